@@ -19,6 +19,7 @@ _MIN_SLOPE_DAYS = 21
 _RECENT_DAYS = 56
 _MAX_BENDS = 8
 _MAX_PLACES = 400
+_MAX_SWEEPS = 20
 _EXACT_FIT = 1e-12
 
 
@@ -38,6 +39,7 @@ def _find_bends(y: np.ndarray, fixed: np.ndarray) -> list[int]:
     if days < _MIN_SLOPE_DAYS:
         return []
     places = np.unique(np.linspace(0, days - _MIN_SLOPE_DAYS, _MAX_PLACES).astype(int))
+    places = places[(places == 0) | (places >= _MIN_SLOPE_DAYS)]
     unexplained = np.column_stack([_ramps(days, places) / days, y])
     unexplained -= fixed @ (np.linalg.pinv(fixed) @ unexplained)
     gram = unexplained.T @ unexplained
@@ -50,19 +52,25 @@ def _find_bends(y: np.ndarray, fixed: np.ndarray) -> list[int]:
         gains = np.where(crowded, -np.inf, (overlap**2 / np.maximum(squares, _EXACT_FIT))[:-1])
         return int(gains.argmax()), max(squares[-1] - gains.max(), 0)
 
-    def criterion(squares: float, bends: int) -> float:
-        return days * np.log(squares + _EXACT_FIT * (1 + y @ y)) + 2 * bends * np.log(days)
-
-    chosen, scored = [], [(criterion(gram[-1, -1], 0), [])]
+    def settle(chosen: list[int]) -> tuple[float, list[int]]:
+        squares = gram[-1, -1]
+        for _ in range(_MAX_SWEEPS):
+            earlier = chosen
+            for _ in earlier:
+                place, squares = best_addition(chosen[1:])
+                chosen = [*chosen[1:], place]
+            if chosen == earlier:
+                break
+        misfit = days * np.log(squares + _EXACT_FIT * (1 + y @ y))
+        return misfit + 2 * len(chosen) * np.log(days), chosen
+
+    best = latest = settle([])
     room = min(_MAX_BENDS, (days + _MIN_SLOPE_DAYS) // (2 * _MIN_SLOPE_DAYS))
-    while len(chosen) < min(room, len(min(scored)[1]) + 3):
-        place, squares = best_addition(chosen)
-        chosen = [*chosen, place]
-        for _ in range(4 * (len(chosen) - 1)):
-            place, squares = best_addition(chosen[1:])
-            chosen = [*chosen[1:], place]
-        scored.append((criterion(squares, len(chosen)), chosen))
-    return sorted(places[min(scored)[1]])
+    while len(latest[1]) < min(room, len(best[1]) + 3):
+        latest = settle([*latest[1], best_addition(latest[1])[0]])
+        best = min(best, latest)
+    pruned = [settle([place for place in best[1] if place != spare]) for spare in best[1]]
+    return sorted(places[min([best, *pruned])[1]])
 
 
 def _continue_series(
@@ -90,20 +98,24 @@ def _continue_series(
     adjusted = y - past[:, :WEEK_DAYS] @ weights[:WEEK_DAYS]
     weights[WEEK_DAYS:] = np.linalg.lstsq(past[:, WEEK_DAYS:], adjusted, rcond=None)[0]
 
-    slopes = (calendar[:days, None] >= bends) @ weights[fixed.shape[1] :] / days
-    changepoints = int(np.count_nonzero(bends))
-    drift = _drift_variance(slopes.var(), changepoints / days, horizon)
+    slope_changes = weights[fixed.shape[1] :] / days
+    drift = _drift_variance(slope_changes[bends > 0], y - past @ weights, horizon)
     variance = noise * (1 + np.sum((future @ solver) ** 2, axis=1)) + drift
-    return future @ weights, np.sqrt(variance), slopes[-1], changepoints, weights[WEEK_DAYS - 1]
+    summary = slope_changes.sum(), int(np.count_nonzero(bends)), weights[WEEK_DAYS - 1]
+    return future @ weights, np.sqrt(variance), *summary
 
 
-def _drift_variance(slope_variance: float, bends_per_day: float, horizon: int) -> np.ndarray:
-    """Return the variance due to future bends, if they come as often and as large as past ones.
+def _drift_variance(slope_changes: np.ndarray, residuals: np.ndarray, horizon: int) -> np.ndarray:
+    """Return the variance that comes from the trend not staying as it was fitted.
 
-    Each new slope holds until the next bend, so it builds up over fewer days than remain.
+    Bends are expected as often and as large as before, each holding until the next. The level also
+    wanders in ways too brief for a bend, which shows as covariance between successive residuals.
     """
-    days_in_force = np.cumsum((1 - bends_per_day) ** np.arange(horizon))
-    return bends_per_day * slope_variance * np.cumsum(days_in_force**2)
+    days, steps = len(residuals), np.arange(horizon)
+    days_in_force = np.cumsum((1 - len(slope_changes) / days) ** steps)
+    from_bends = np.sum(slope_changes**2) / days * np.cumsum(days_in_force**2)
+    wander = max(residuals[1:] @ residuals[:-1] / days, 0)
+    return from_bends + wander * (steps + 1) / WEEK_DAYS
 
 
 def changepoint_forecast(packed: DataFrame, horizon: int = DEFAULT_HORIZON_DAYS) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.relational import join_lookup
+from earshot.operators.relational import broadcast_if_few, join_lookup
 from earshot.runtime import materialize
 
 _STEPS_PER_JOB = 6
@@ -25,30 +25,28 @@ def stationary_scores(
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, got {damping}.")
     links = materialize(_walk_links(materialize(edges)))
-    is_own = F.col("source") == F.col("target")
+    is_own, score, jump = F.col("source") == F.col("target"), F.col("score"), 1 - damping
     scores = links.where(is_own).select("source", F.lit(1.0).alias("score"))
-    jump = 1 - damping
-    while True:
+    nodes = scores.count()
+    step = [
+        (jump + damping * F.sum(F.col("share") * score)).alias("score"),
+        F.max(F.when(is_own, score)).alias("earlier"),
+    ]
+    change = score - F.col("earlier")
+    total = 1.0
+    while nodes:
         for _ in range(_STEPS_PER_JOB):
-            scores = (
-                join_lookup(links, scores.select("source", "score"), ["source"])
-                .groupBy("target")
-                .agg(
-                    (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-                    F.max(F.when(is_own, F.col("score"))).alias("earlier"),
-                    F.max("is_dead_end").alias("is_dead_end"),
-                )
-                .withColumnRenamed("target", "source")
-            )
+            current = broadcast_if_few(scores.select("source", "score"), nodes)
+            flows = join_lookup(links, current, ["source"], "left")
+            scores = flows.groupBy(F.col("target").alias("source")).agg(*step)
         scores = materialize(scores)
-        jumping = F.col("score") * F.when(F.col("is_dead_end"), 1.0).otherwise(1 - damping)
-        total, moved, balanced_jump = scores.agg(
-            F.sum("score"), F.max(F.abs(F.col("score") - F.col("earlier"))), F.avg(jumping)
-        ).first()
-        if total is None or moved <= tolerance * jump:
-            share = F.col("score") / (total or 1.0)
-            return scores.select(F.col("source").alias("node"), share.alias("score"))
-        jump = balanced_jump
+        total, moved, gained = scores.agg(F.sum(score), F.max(F.abs(change)), F.avg(change)).first()
+        if moved <= tolerance * jump:
+            break
+        # The common factor is the slowest part to settle, but it can be read off: as much must
+        # jump away from the nodes as lands on them.
+        scores = scores.withColumn("score", jump + (score - jump) * (jump / (jump - gained)))
+    return scores.select(F.col("source").alias("node"), (score / total).alias("score"))
 
 
 def _walk_links(edges: DataFrame) -> DataFrame:
@@ -63,19 +61,9 @@ def _walk_links(edges: DataFrame) -> DataFrame:
         .groupBy("source")
         .agg(F.sum("weight").alias("outflow"))
     )
-    own = nodes.select(
-        "source",
-        F.col("source").alias("target"),
-        F.lit(0.0).alias("share"),
-        (F.col("outflow") == 0).alias("is_dead_end"),
-    )
-    shares = join_lookup(moves, nodes, ["source"]).select(
-        "source",
-        "target",
-        (F.col("weight") / F.col("outflow")).alias("share"),
-        F.lit(False).alias("is_dead_end"),
-    )
-    return shares.unionByName(own)
+    own = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
+    share = (F.col("weight") / F.col("outflow")).alias("share")
+    return join_lookup(moves, nodes, ["source"], "left").select("source", "target", share).union(own)
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

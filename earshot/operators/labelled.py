@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from earshot.functions.clock import epoch_seconds
 from earshot.operators.daily import SESSION_COUNT, with_date
-from earshot.operators.rankings import DEFAULT_SESSIONS, Length, broadcast_top, length_order
-from earshot.operators.relational import join_lookup, require_columns
+from earshot.operators.rankings import DEFAULT_SESSIONS, Length, length_order
+from earshot.operators.relational import broadcast_if_few, join_lookup, require_columns
 
 
 def longest_sessions(
@@ -31,7 +31,7 @@ def longest_sessions(
         .limit(limit)
         .select("session_key")
     )
-    return join_lookup(labelled, broadcast_top(chosen, limit), ["session_key"], "left_semi")
+    return join_lookup(labelled, broadcast_if_few(chosen, limit), ["session_key"], "left_semi")
 
 
 def top_users(labelled: DataFrame, limit: int = 1) -> DataFrame:

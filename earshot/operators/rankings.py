@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.clock import WEEK_DAYS, epoch_seconds, utc_date
-from earshot.operators.relational import join_lookup, top_per_group
+from earshot.operators.relational import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_few,
+    join_lookup,
+    top_per_group,
+)
 from earshot.operators.sessions import (
     DEFAULT_GAP_SEC,
     SONG,
@@ -20,7 +25,6 @@ from earshot.runtime import materialize
 
 DEFAULT_SESSIONS = 50
 DEFAULT_SONGS = 10
-MAX_BROADCAST_ROWS = 100_000
 
 Length = Literal["track_count", "duration"]
 
@@ -33,11 +37,6 @@ def length_order(by: Length, track_count: Column, duration: Column) -> Column:
     return lengths[by].desc_nulls_last()
 
 
-def broadcast_top(rows: DataFrame, limit: int) -> DataFrame:
-    """Mark a ranking of at most ``limit`` rows for broadcast, unless that limit is too high."""
-    return F.broadcast(rows) if limit <= MAX_BROADCAST_ROWS else rows
-
-
 def song_order() -> list[Column | str]:
     """Return the chart order: most plays first, ties by id and then by name."""
     return [F.desc("play_count"), *SONG]
@@ -105,16 +104,29 @@ def longest_sessions(
         .withColumn("track_count", F.when(undated, 1).otherwise(F.col("track_count")))
         .orderBy(length_order(by, F.col("track_count"), span_duration()), "user_id", "session_no")
         .limit(limit)
+        .transform(_computed_once, limit)
     )
     quotas = chosen.where(undated).groupBy("user_id").agg(F.count("*").alias("_quota"))
     plays = plays.drop("session_no", "session_key")
     return (
-        _plays_within(plays, broadcast_top(chosen, limit))
-        .unionByName(_first_undated_plays(plays, broadcast_top(quotas, limit), limit))
+        _plays_within(plays, broadcast_if_few(chosen, limit))
+        .unionByName(_first_undated_plays(plays, broadcast_if_few(quotas, limit), limit))
         .select(*plays.columns, session_key().alias("session_key"))
     )
 
 
+def _computed_once(top: DataFrame, limit: int) -> DataFrame:
+    """Let several branches of a plan share one evaluation of a ranking of at most ``limit`` rows.
+
+    Spark runs equal scalar subqueries once, whereas it would rank again for every join.
+    """
+    if limit > MAX_BROADCAST_ROWS:
+        return materialize(top)
+    ranking = top.agg(F.collect_list(F.struct(*top.columns))).scalar()
+    single_row = top.sparkSession.range(0, 1, numPartitions=1)
+    return single_row.select(ranking.alias("ranking")).select(F.inline("ranking"))
+
+
 def _plays_within(plays: DataFrame, sessions: DataFrame, *carried: str) -> DataFrame:
     """Keep the plays inside the given session spans, adding ``session_no`` and ``carried``."""
     bounds = sessions.select("user_id", "session_no", "first_second", "last_second", *carried)

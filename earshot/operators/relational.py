@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows of a few short columns; this many stay within some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def require_columns(rows: DataFrame, *names: str) -> None:
     """Raise a ``ValueError`` that names the columns which ``rows`` lacks."""
@@ -13,6 +16,11 @@ def require_columns(rows: DataFrame, *names: str) -> None:
         raise ValueError(f"The input lacks the column(s) {missing}; it has {rows.columns}.")
 
 
+def broadcast_if_few(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Mark narrow rows for broadcast if ``most_rows``, a limit or a count of them, is low enough."""
+    return F.broadcast(rows) if most_rows <= MAX_BROADCAST_ROWS else rows
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from earshot.functions.clock import epoch_seconds
 from earshot.operators.profiles import known_users
-from earshot.operators.relational import join_lookup, require_columns
+from earshot.operators.relational import require_columns
 
 DEFAULT_GAP_SEC = 1200
 SONG = ("track_id", "track_name")
@@ -39,7 +39,7 @@ def slot_of(second: Column, gap_sec: int) -> Column:
 
 def session_key(user: str = "user_id") -> Column:
     """Return the name of a session: its user, an underscore and its number."""
-    return F.concat_ws("_", user, "session_no")
+    return F.concat(F.col(user).cast("string"), F.lit("_"), F.col("session_no").cast("string"))
 
 
 def span_duration() -> Column:
@@ -134,9 +134,13 @@ def session_slots(
     ``split_by`` names columns, such as a date, whose values get separate rows within a slot.
     """
     slots = activity_slots(plays, gap_sec, [user, *split_by], time=time, aggregates=aggregates)
-    if profiles is not None:
-        slots = slots.join(known_users(profiles).toDF(user), user, "left_semi")
-    return number_spans(slots, gap_sec, [user])
+    return number_spans(_keep_known(slots, profiles, user), gap_sec, [user])
+
+
+def _keep_known(summaries: DataFrame, profiles: DataFrame | None, user: str) -> DataFrame:
+    if profiles is None:
+        return summaries
+    return summaries.join(known_users(profiles).toDF(user), user, "left_semi")
 
 
 def session_spans(
@@ -162,6 +166,7 @@ def sessionize(
 
     A user's sessions are numbered from 1: plays without a time first, by song if the input has
     song columns, then the rest by time. With ``profiles``, only known users' rows are returned.
+    Otherwise all rows are, and those without a user get null labels.
 
     Raises:
         ValueError: if the ``user`` or ``time`` column is missing.
@@ -172,19 +177,15 @@ def sessionize(
     numbers = session_slots(plays, gap_sec, profiles=profiles, user=user, time=time).select(
         user, F.col("slot").alias("_slot"), "session_no"
     )
-    dated = plays.where(second.isNotNull()).withColumn("_slot", slot_of(second, gap_sec))
-    undated = plays.where(second.isNull())
-    if profiles is not None:
-        undated = join_lookup(undated, known_users(profiles).toDF(user), [user], "left_semi")
-    return (
-        join_lookup(dated, numbers, [user, "_slot"])
-        .drop("_slot")
-        .unionByName(_number_undated(undated, user))
-        .withColumn("session_key", session_key(user))
-    )
+    is_undated = second.isNull() & F.col(user).isNotNull()
+    slotted = plays.where(~is_undated).withColumn("_slot", slot_of(second, gap_sec))
+    dated = slotted.join(numbers, [user, "_slot"], "left" if profiles is None else "inner")
+    undated = _number_undated(plays.where(is_undated), user, profiles)
+    labelled = dated.select(*plays.columns, "session_no").unionByName(undated)
+    return labelled.withColumn("session_key", session_key(user))
 
 
-def _number_undated(undated: DataFrame, user: str) -> DataFrame:
+def _number_undated(undated: DataFrame, user: str, profiles: DataFrame | None) -> DataFrame:
     """Number each user's rows from 1 in song order, in pieces that spread over many tasks.
 
     Equal rows are counted instead of sorted. The distinct ones are shelved by the opening
@@ -198,7 +199,7 @@ def _number_undated(undated: DataFrame, user: str) -> DataFrame:
     distinct = (
         undated.groupBy(*undated.columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_shelf", shelf)
+        .withColumn("_shelf", F.array(shelf))
     )
 
     def copies_before(groups: Sequence[str], ordering: Sequence[str]) -> Column:
@@ -208,11 +209,12 @@ def _number_undated(undated: DataFrame, user: str) -> DataFrame:
     shelves = (
         distinct.groupBy(user, "_shelf")
         .agg(F.sum(copies).alias("_copies"))
+        .transform(_keep_known, profiles, user)
         .select(user, "_shelf", copies_before([user], ["_shelf"]).alias("_shelf_start"))
     )
     placed = distinct.withColumn("_place", copies_before([user, "_shelf"], order))
     before = F.col("_shelf_start") + F.col("_place")
-    chunks = join_lookup(placed, shelves, [user, "_shelf"]).select(
+    chunks = placed.join(shelves, [user, "_shelf"]).select(
         *undated.columns,
         (before + copies).alias("_last"),
         F.explode(F.sequence(before + 1, before + copies, F.lit(_COPIES_PER_CHUNK))).alias("_from"),

@@ -96,8 +96,9 @@ def heavy_songs(plays: DataFrame, min_share: float = 0.001, max_error: float = 0
             F.call_function("approx_top_k_accumulate", item, tracked).alias("sketch"),
             F.count("*").alias("plays"),
         )
+        # Without a key, tasks that get no rows would emit a blank sketch, which Spark cannot store.
+        .groupBy(F.lit(True).alias("all_plays"))
         .agg(merged.alias("sketch"), F.sum("plays").alias("total_plays"))
-        .where(F.col("total_plays") > 0)
         .select(
             "total_plays",
             F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_reported))),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from earshot.operators.rankings import DEFAULT_SESSIONS, DEFAULT_SONGS, broadcast_top, song_order
-from earshot.operators.relational import join_lookup, top_per_group
+from earshot.operators.rankings import DEFAULT_SESSIONS, DEFAULT_SONGS, song_order
+from earshot.operators.relational import broadcast_if_few, join_lookup, top_per_group
 from earshot.operators.sessions import SONG, activity_slots, number_spans, slot_of, span_totals
 from earshot.runtime import materialize
 from earshot.sources.parquet import VersionedTable
@@ -111,7 +111,7 @@ class LongestSessionSongStream(FeedJob):
             .orderBy(F.desc("plays"), *_SESSION)
             .limit(self.sessions)
         )
-        return join_lookup(rows, broadcast_top(chosen, self.sessions), _SESSION, "left_semi")
+        return join_lookup(rows, broadcast_if_few(chosen, self.sessions), _SESSION, "left_semi")
 
     def _still_contending(self, rows: DataFrame) -> DataFrame:
         """Forget the closed sessions that are not among the longest closed ones."""
