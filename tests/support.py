@@ -2,15 +2,25 @@
 
 import datetime
 import math
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 UTC = datetime.timezone.utc
 START = datetime.datetime(2024, 3, 4, tzinfo=UTC)
 SONG_PLAYS = "user_id string, ts timestamp, track_id string, track_name string"
+WEEKLY_PATTERN = [1, 2, 1, 3, 4, 6, 5]
+
+
+class SimulatedStop(Exception):
+    """Stands for a job being killed."""
 
 
 def at(seconds: float) -> datetime.datetime:
@@ -23,6 +33,39 @@ def day(number: int) -> datetime.date:
     return START.date() + datetime.timedelta(days=number)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Build a DataFrame through Arrow, which needs no Python tasks to read."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def packed(spark: SparkSession, series: Mapping[str, Iterable], key: str = "user_id") -> DataFrame:
+    """Build packed series that all start on ``day(0)``."""
+    histories = {name: [float(value) for value in values] for name, values in series.items()}
+    rows = [(name, day(len(history) - 1), history) for name, history in histories.items()]
+    return frame(spark, rows, f"{key} string, last_date date, history array<double>")
+
+
+def paths(result: DataFrame | pa.Table, *columns: str, key: str = "user_id") -> dict[str, np.ndarray]:
+    """Return for each key a matrix with one row per named column, in order of ``date``."""
+    table = (result.toArrow() if isinstance(result, DataFrame) else result).to_pandas()
+    groups = table.sort_values("date").groupby(key)
+    return {name: group[list(columns)].to_numpy(dtype=float).T for name, group in groups}
+
+
+def until_done(step: Callable, *arguments):
+    """Run a step again after every simulated stop, as a scheduler would, and return its result."""
+    while True:
+        try:
+            return step(*arguments)
+        except SimulatedStop:
+            continue
+        except StreamingQueryException as error:
+            if SimulatedStop.__name__ not in str(error):
+                raise
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Return a result's rows in a fixed order, with timestamps in UTC and floats sorted last."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
