@@ -21,7 +21,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=question, description=question)
         command.add_argument("plays_path", help="play file or folder, tab-separated, no header")
         command.add_argument("profiles_path", help="profile file or folder, with a header")
-        command.add_argument("output_path", help="folder for the CSV output, replaced on a rerun")
+        command.add_argument("output_path", help="folder below which the CSV reports are put")
         command.add_argument("--gap-sec", type=int, default=DEFAULT_GAP_SEC)
         return command
 

@@ -25,8 +25,14 @@ from earshot.forecasting.arima_math import (
 from earshot.forecasting.baselines import fill_with_simple_forecast, last_week
 from earshot.functions.arrow import list_column, list_rows, number_column, with_computed
 from earshot.operators.relational import join_lookup
-from earshot.operators.series import DEFAULT_HOLDOUT_DAYS, DEFAULT_HORIZON_DAYS, unpack_forecasts
-from earshot.runtime import task_count
+from earshot.operators.series import (
+    DEFAULT_HOLDOUT_DAYS,
+    DEFAULT_HORIZON_DAYS,
+    hold_out,
+    score_rows,
+    unpack_forecasts,
+)
+from earshot.runtime import spread
 
 # Differencing uses up eight days, and two whole weeks must remain.
 MIN_FIT_DAYS = MEMORY + 2 * PERIOD
@@ -39,6 +45,8 @@ CANDIDATE_ORDERS = {
     "full": COEFFICIENTS,
 }
 
+_DAYS_PER_BLOCK = 1 << 16
+
 Solver = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -53,7 +61,10 @@ def _solve_in_blocks(batch: pa.RecordBatch, solve: Solver, outputs: int) -> np.n
     days = np.array([row.shape[1] if np.isfinite(row).all() else 0 for row in series])
     grain = 2 ** np.maximum(np.frexp(days)[1] - 2, 5)
     widths = np.where(days >= MIN_FIT_DAYS, -(-days // grain) * grain, 0)
-    pending = [np.flatnonzero(widths == width) for width in np.unique(widths[widths > 0])]
+    pending = []
+    for width in np.unique(widths[widths > 0]):
+        rows, size = np.flatnonzero(widths == width), max(_DAYS_PER_BLOCK // width, 1)
+        pending += np.split(rows, range(size, len(rows), size))
     results = np.full((len(series), outputs), np.nan)
     while pending:
         rows = pending.pop()
@@ -71,11 +82,6 @@ def _solve_in_blocks(batch: pa.RecordBatch, solve: Solver, outputs: int) -> np.n
     return results
 
 
-def _spread(packed: DataFrame) -> DataFrame:
-    """Deal the series out evenly. Fitting is slow per byte, so Spark must not merge the tasks."""
-    return packed.repartition(task_count(packed.sparkSession))
-
-
 def _is_estimable(min_days: int) -> Column:
     """Tell whether a series is long enough, and more than an exact weekly pattern plus a line."""
     history = F.col("history")
@@ -101,7 +107,7 @@ def fit_models(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         return [number_column(column) for column in _solve_in_blocks(batch, solve, len(fitted)).T]
 
-    estimable = _spread(packed.where(_is_estimable(MIN_FIT_DAYS)))
+    estimable = spread(packed.where(_is_estimable(MIN_FIT_DAYS)))
     models = with_computed(estimable, compute, ", ".join(f"{name} double" for name in fitted))
     return models.where(F.col("log_likelihood").isNotNull()).select(
         *keys,
@@ -127,18 +133,9 @@ def select_orders(packed: DataFrame, keys: Sequence[str], min_days: int = 56) ->
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         return [list_column(_solve_in_blocks(batch, solve, len(CANDIDATE_ORDERS)))]
 
-    estimable = _spread(packed.where(_is_estimable(min_days)))
-    lowest = (F.array_position("scores", F.array_min("scores")) - 1).alias("lowest")
-    return (
-        with_computed(estimable, compute, "scores array<double>")
-        .select(*keys, lowest, F.posexplode("scores").alias("index", "aic"))
-        .select(
-            *keys,
-            F.get(F.lit(list(CANDIDATE_ORDERS)), "index").alias("candidate"),
-            "aic",
-            (F.col("index") == F.col("lowest")).alias("is_chosen"),
-        )
-    )
+    estimable = spread(packed.where(_is_estimable(min_days)))
+    scored = with_computed(estimable, compute, "scores array<double>")
+    return score_rows(scored, keys, list(CANDIDATE_ORDERS)).toDF(*keys, "candidate", "aic", "is_chosen")
 
 
 def with_coefficients(packed: DataFrame, coefficients: Mapping[str, float]) -> DataFrame:
@@ -179,7 +176,7 @@ def extend(packed: DataFrame, horizon: int = DEFAULT_HORIZON_DAYS, exact: bool =
         return [list_column(means), list_column(stddevs), number_column(effects)]
 
     added = "means array<double>, stddevs array<double>, effect double"
-    return fill_with_simple_forecast(with_computed(_spread(packed), compute, added), horizon)
+    return fill_with_simple_forecast(with_computed(spread(packed), compute, added), horizon)
 
 
 def forecast(
@@ -197,18 +194,9 @@ def backtest(
     The rows are those of ``forecast`` plus ``actual``, ``absolute_error``, ``train_days`` and
     ``naive``, the value that repeating the last training week predicts. Nothing is floored.
     """
-    train_days = F.size("history") - holdout_days
-    training = packed.where(train_days > 0).withColumns(
-        {
-            "train_days": train_days,
-            "actuals": F.slice("history", train_days + 1, holdout_days),
-            "history": F.slice("history", 1, train_days),
-            "last_date": F.date_sub("last_date", holdout_days),
-        }
-    )
     actual = F.element_at("actuals", F.col("step"))
     return (
-        unpack_forecasts(extend(training, holdout_days, exact))
+        unpack_forecasts(extend(hold_out(packed, holdout_days), holdout_days, exact))
         .withColumns(
             {
                 "actual": actual,

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from earshot.functions.arrow import list_column, list_rows, with_computed
 from earshot.functions.clock import WEEK_DAYS
 from earshot.operators.series import DEFAULT_HORIZON_DAYS, unpack_forecasts
-from earshot.runtime import task_count
+from earshot.runtime import spread
 
 _MIN_EFFECT_DAYS = 14
 _MIN_SLOPE_DAYS = 21
 _RECENT_DAYS = 56
 _MAX_BENDS = 8
 _MAX_PLACES = 400
+_MAX_MATRIX_CELLS = 4_000_000
 _MAX_SWEEPS = 20
 _EXACT_FIT = 1e-12
 
@@ -38,7 +39,8 @@ def _find_bends(y: np.ndarray, fixed: np.ndarray) -> list[int]:
     days = len(y)
     if days < _MIN_SLOPE_DAYS:
         return []
-    places = np.unique(np.linspace(0, days - _MIN_SLOPE_DAYS, _MAX_PLACES).astype(int))
+    resolution = np.clip(_MAX_MATRIX_CELLS // days, 2 * _MAX_BENDS, _MAX_PLACES)
+    places = np.unique(np.linspace(0, days - _MIN_SLOPE_DAYS, resolution).astype(int))
     places = places[(places == 0) | (places >= _MIN_SLOPE_DAYS)]
     unexplained = np.column_stack([_ramps(days, places) / days, y])
     unexplained -= fixed @ (np.linalg.pinv(fixed) @ unexplained)
@@ -118,12 +120,12 @@ def _drift_variance(slope_changes: np.ndarray, residuals: np.ndarray, horizon: i
     return from_bends + wander * (steps + 1) / WEEK_DAYS
 
 
-def changepoint_forecast(packed: DataFrame, horizon: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
-    """Forecast packed series that have ``holiday_days`` (see ``holidays.with_holidays``).
+def extend(packed: DataFrame, horizon: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
+    """Add ``means`` and ``stddevs`` to packed series with ``holiday_days`` (see ``holidays``).
 
-    Returns ``step``, ``date``, ``mean`` and ``stddev``, with the series' final ``trend_per_day``,
-    ``changepoint_count`` and ``holiday_effect``. Short series get the parts that they can support:
-    a level at first, effects from two weeks on, and a slope from three.
+    The series' final ``trend_per_day``, ``changepoint_count`` and ``holiday_effect`` are added as
+    well. Short series get the parts that they can support: a level at first, effects from two
+    weeks on, and a slope from three.
     """
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -136,5 +138,9 @@ def changepoint_forecast(packed: DataFrame, horizon: int = DEFAULT_HORIZON_DAYS)
         "means array<double>, stddevs array<double>, trend_per_day double, "
         "changepoint_count int, holiday_effect double"
     )
-    extended = with_computed(packed.repartition(task_count(packed.sparkSession)), compute, added)
-    return unpack_forecasts(extended.drop("history", "holiday_days"))
+    return with_computed(spread(packed), compute, added)
+
+
+def changepoint_forecast(packed: DataFrame, horizon: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
+    """Return the result of ``extend`` as rows with ``step``, ``date``, ``mean`` and ``stddev``."""
+    return unpack_forecasts(extend(packed, horizon).drop("history", "holiday_days"))

@@ -1,11 +1,16 @@
-"""Summaries of the rows that ``arima.backtest`` returns."""
+"""Judge forecasts on held-out days: summaries of ``arima.backtest``, and a contest of models."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.numeric import interval_width
+from earshot.forecasting import arima, changepoints
+from earshot.forecasting.baselines import last_week
+from earshot.functions.numeric import array_mean, interval_width
+from earshot.operators.series import DEFAULT_HOLDOUT_DAYS, hold_out, score_rows
+
+_RECENT_DAYS = 28
 
 
 def errors_by_series(backtest: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,3 +30,33 @@ def coverage_by_step(backtest: DataFrame, confidence: float = 0.95) -> DataFrame
         F.avg("absolute_error").alias("mae"),
         F.avg(2 * margin).alias("mean_width"),
     )
+
+
+def compare_models(
+    packed: DataFrame, keys: Sequence[str], holdout_days: int = DEFAULT_HOLDOUT_DAYS
+) -> DataFrame:
+    """Score two simple and two fitted models on the same holdout of series with ``holiday_days``.
+
+    Returns ``model``, the ``mae`` of its forecasts as they would be published, floored at 0, and
+    ``is_best``; ties go to the simpler model. Series need four weeks to train on.
+    """
+
+    def mae(means: Column | str) -> Column:
+        errors = F.zip_with("actuals", means, lambda y, mean: F.abs(y - F.greatest(mean, F.lit(0))))
+        return array_mean(errors)
+
+    recent_mean = array_mean(F.slice("history", -_RECENT_DAYS, _RECENT_DAYS))
+    scores = {
+        "recent_mean": mae(F.array_repeat(recent_mean, holdout_days)),
+        "last_week": mae(F.transform(F.sequence(F.lit(1), F.lit(holdout_days)), last_week)),
+        "changepoint_trend": mae("means"),
+        "seasonal_arima": mae("arima_means"),
+    }
+    training = hold_out(packed.where(F.size("history") >= _RECENT_DAYS + holdout_days), holdout_days)
+    seasonal = arima.extend(training, holdout_days).withColumnRenamed("means", "arima_means")
+    return (
+        changepoints.extend(seasonal.drop("stddevs"), holdout_days)
+        .select(*keys, F.array(*scores.values()).alias("scores"))
+        .transform(score_rows, keys, list(scores))
+        .toDF(*keys, "model", "mae", "is_best")
+    )

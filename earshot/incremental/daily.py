@@ -24,7 +24,7 @@ class DailySessionStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_sec: int = DEFAULT_GAP_SEC):
-        self.table = VersionedTable(spark, folder, _SCHEMA, DAY_KEYS)
+        self.table = VersionedTable(spark, folder, _SCHEMA, DAY_KEYS, time="date")
         self.gap_sec = gap_sec
 
     def counts(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:

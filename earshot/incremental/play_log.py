@@ -13,25 +13,29 @@ class PlayLog:
     """Distinct plays. A play is identified by all columns of ``schema``, null equalling null."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str = PLAY_SCHEMA):
-        self.table = VersionedTable(spark, folder, schema)
+        self.table = VersionedTable(spark, folder, f"{schema}, fingerprint int", time="ts")
         self._identity = StructType.fromDDL(schema).names
 
+    def plays(self, before: int | None = None) -> DataFrame:
+        """Return the plays stored now, or those stored ahead of the version ``before``."""
+        return self.table.read(before).drop("fingerprint")
+
     def build(self, plays: DataFrame) -> None:
         """Store the distinct plays as version 0."""
-        self.table.replace(0, plays.select(*self._identity).distinct())
+        self.table.replace(0, self._fingerprinted(plays).distinct())
 
     def merge(self, version: int, delivery: DataFrame) -> DataFrame:
         """Add the delivered plays that the log lacks, and return them.
 
-        The log is first narrowed to the plays whose 8-byte fingerprint was delivered, which Spark
-        can do without a shuffle for far larger deliveries than whole rows would allow. Only those
-        are compared in full, so a fingerprint collision loses nothing.
+        The log is first narrowed by time and a hash of the row. Those twelve bytes let Spark do
+        without a shuffle of the log for far larger deliveries than whole rows would. What is left
+        is compared in full, so a hash collision loses nothing.
         """
-        offered = delivery.select(*self._identity)
-        fingerprint = F.xxhash64(*self._identity)
-        fingerprints = offered.select(fingerprint.alias("fingerprint")).distinct()
-        stored = self.table.read(before=version).withColumn("fingerprint", fingerprint)
-        similar = stored.join(fingerprints, "fingerprint", "left_semi")
+        offered = self._fingerprinted(delivery)
+        similar = self.table.read(before=version, matching=offered.select("ts", "fingerprint"))
         absent = join_lookup(offered.distinct(), similar, self._identity, "left_anti")
         self.table.upsert(version, absent)
-        return self.table.written_in(version)
+        return self.table.written_in(version).drop("fingerprint")
+
+    def _fingerprinted(self, plays: DataFrame) -> DataFrame:
+        return plays.select(*self._identity, F.hash(*self._identity).alias("fingerprint"))

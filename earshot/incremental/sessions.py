@@ -31,7 +31,7 @@ class SessionStore:
     def build(self, plays: DataFrame) -> None:
         """Store the plays and their sessions as version 0."""
         self.log.build(plays)
-        sessions = session_spans(self.log.table.read(before=1), self.gap_sec)
+        sessions = session_spans(self.log.plays(before=1), self.gap_sec)
         self.table.replace(0, sessions.select("user_id", *span_times(), "track_count"))
 
     def apply(self, version: int, delivery: DataFrame) -> None:

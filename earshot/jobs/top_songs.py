@@ -25,8 +25,8 @@ def run(
     songs: int = DEFAULT_SONGS,
     by: Length = "track_count",
 ) -> DataFrame:
-    """Write the ranking to the CSV folder ``output_path``, most played first, and return it."""
+    """Write the ranking, most played first, to the CSV folder ``<output_path>/top_songs``."""
     plays = complete_plays(read_plays(spark, plays_path))
     profiles = read_profiles(spark, profiles_path)
     longest = longest_sessions(plays, sessions, by, gap_sec, profiles=profiles)
-    return publish_csv(top_songs(longest, songs), output_path)
+    return publish_csv(top_songs(longest, songs), f"{output_path}/top_songs")

@@ -11,16 +11,17 @@ from earshot.runtime import materialize
 _NAME = ("artist_key", "track_key")
 
 
+def _with_name_keys(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"artist_key": name_key("artist_name"), "track_key": name_key("track_name")})
+
+
 def _plays_per_name(plays: DataFrame) -> DataFrame:
     """Count plays per name key and track id, folding case once per spelling, not once per play."""
     return (
         plays.groupBy("artist_name", "track_name", "track_id")
         .count()
-        .groupBy(
-            name_key("artist_name").alias("artist_key"),
-            name_key("track_name").alias("track_key"),
-            "track_id",
-        )
+        .transform(_with_name_keys)
+        .groupBy(*_NAME, "track_id")
         .agg(F.sum("count").alias("plays"))
     )
 
@@ -70,3 +71,33 @@ def identity_groups(plays: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"), F.sum("plays").alias("group_plays")
     )
     return join_lookup(tracks.select("track_id", "group_id"), groups, ["group_id"])
+
+
+def repair_songs(plays: DataFrame) -> DataFrame:
+    """Give all plays of a song one ``track_id`` and one ``track_name``, keeping every row.
+
+    A missing id is first recovered from the name. The id then becomes that of its identity group,
+    and the name the group's most played spelling. Plays that remain without an id are unchanged.
+    """
+    reported = ["artist_name", "track_name", "track_id"]
+    proposals = recover_track_ids(plays).select(*_NAME, F.col("track_id").alias("proposed_id"))
+    groups = identity_groups(plays).select(F.col("track_id").alias("known_id"), "group_id")
+    variants = materialize(
+        plays.groupBy(*reported)
+        .count()
+        .transform(_with_name_keys)
+        .transform(join_lookup, proposals, _NAME, "left")
+        .withColumn("known_id", F.coalesce("track_id", "proposed_id"))
+        .transform(join_lookup, groups, ["known_id"])
+        .select(*reported, "group_id", "count")
+    )
+    titles = (
+        variants.where(F.col("track_name").isNotNull())
+        .groupBy("group_id", "track_name")
+        .agg(F.sum("count").alias("plays"))
+        .groupBy("group_id")
+        .agg(F.min_by("track_name", F.struct(-F.col("plays"), "track_name")).alias("title"))
+    )
+    repairs = join_lookup(variants.drop("count"), titles, ["group_id"], "left")
+    repaired = {"track_id": F.col("group_id"), "track_name": F.coalesce("title", "track_name")}
+    return join_lookup(plays, repairs, reported, "left").withColumns(repaired).select(plays.columns)

@@ -81,6 +81,19 @@ def pack_series(dense: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return dense.groupBy(*keys).agg(F.max("date").alias("last_date"), days["v"].alias("history"))
 
 
+def hold_out(packed: DataFrame, holdout_days: int = DEFAULT_HOLDOUT_DAYS) -> DataFrame:
+    """Move the last days of every longer packed series to ``actuals``, and count ``train_days``."""
+    train_days = F.size("history") - holdout_days
+    return packed.where(train_days > 0).withColumns(
+        {
+            "train_days": train_days,
+            "actuals": F.slice("history", train_days + 1, holdout_days),
+            "history": F.slice("history", 1, train_days),
+            "last_date": F.date_sub("last_date", holdout_days),
+        }
+    )
+
+
 def unpack_forecasts(extended: DataFrame) -> DataFrame:
     """Turn the arrays ``means`` and ``stddevs`` into one row per date after ``last_date``.
 
@@ -96,6 +109,17 @@ def unpack_forecasts(extended: DataFrame) -> DataFrame:
     )
 
 
+def score_rows(scored: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Turn the array ``scores`` into ``name``, ``score`` and ``is_lowest``, true for one row per key."""
+    lowest = (F.array_position("scores", F.array_min("scores")) - 1).alias("lowest")
+    return scored.select(*keys, lowest, F.posexplode("scores").alias("index", "score")).select(
+        *keys,
+        F.get(F.lit(list(names)), "index").alias("name"),
+        "score",
+        (F.col("index") == F.col("lowest")).alias("is_lowest"),
+    )
+
+
 def autocorrelation(
     dense: DataFrame, keys: Sequence[str], value: str, max_lag: int = 14, min_days: int = 28
 ) -> DataFrame:

@@ -111,7 +111,7 @@ def approx_distinct_listeners(
 ) -> DataFrame:
     """Store a small sketch per day, and merge those into distinct users and songs per period."""
     daily = sketches.daily_audience_sketches(of_known_users(*dated_log(spark, data_dir)))
-    stored = publish_parquet(daily, output or work_folder(spark, "audience-sketches"))
+    stored = publish_parquet(daily, work_folder(spark, "audience-sketches", output))
     return sketches.roll_up_audience(stored)
 
 

@@ -87,7 +87,7 @@ def song_counts_csv_export(
 ) -> DataFrame:
     """Publish the play counts of all songs as CSV, and return what reads back from it."""
     counts = song_counts(of_known_users(*complete_log(spark, data_dir)))
-    return publish_csv(counts, output or work_folder(spark, "song-counts"))
+    return publish_csv(counts, work_folder(spark, "song-counts", output))
 
 
 SONG_COUNTS_CSV_EXPORT_SQL = f"""
@@ -97,7 +97,7 @@ SELECT track_id, track_name, count(*) AS play_count FROM plays WHERE {IS_CLEAN_S
 def top_songs_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole job from raw files to CSV: the top 10 songs within the 50 longest sessions."""
     plays, profiles = (_unpacked(spark, data_dir, name) for name in ("play_lines", "profile_lines"))
-    return top_songs.run(spark, plays, profiles, output or work_folder(spark, "top-songs"))
+    return top_songs.run(spark, plays, profiles, work_folder(spark, "top-songs", output))
 
 
 TOP_SONGS_JOB_SQL = f"""
@@ -111,5 +111,5 @@ def top_user_forecast_job(
 ) -> DataFrame:
     """Run the whole job from raw files to CSV: backtest and forecast the user with most sessions."""
     plays, profiles = (_unpacked(spark, data_dir, name) for name in ("play_lines", "profile_lines"))
-    output = output or work_folder(spark, "top-user-forecast")
+    output = work_folder(spark, "top-user-forecast", output)
     return top_user_forecast.run(spark, plays, profiles, output).forecast

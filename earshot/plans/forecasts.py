@@ -41,20 +41,20 @@ def _backtestable(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_forecasts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store 90 days of forecast sessions with 95% bounds for every user, one model each."""
     forecasts = forecast_sessions(packed_user_days(spark, data_dir))
-    return publish_parquet(forecasts, output or work_folder(spark, "user-forecasts"))
+    return publish_parquet(forecasts, work_folder(spark, "user-forecasts", output))
 
 
 def user_backtests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish as CSV how each user's model predicts their last 30 days from the days before."""
     backtests = backtest_sessions(packed_user_days(spark, data_dir))
-    return publish_csv(backtests, output or work_folder(spark, "user-backtests"))
+    return publish_csv(backtests, work_folder(spark, "user-backtests", output))
 
 
 def top_user_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish as CSV the 30-day backtest of the user with most sessions, and log its error."""
     plays, profiles = complete_log(spark, data_dir)
     series = user_series(daily.top_user_daily_sessions(plays, profiles=profiles))
-    return publish_backtest(series, output or work_folder(spark, "top-user-backtest")).rows
+    return publish_backtest(series, work_folder(spark, "top-user-backtest", output)).rows
 
 
 def backtest_mae(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def forecast_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_model_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every user's seasonal ARIMA coefficients, for ``arima.with_models`` to reuse."""
     models = arima.fit_models(packed_user_days(spark, data_dir), USER)
-    return publish_parquet(models, output or work_folder(spark, "seasonal-models"))
+    return publish_parquet(models, work_folder(spark, "seasonal-models", output))
 
 
 def model_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,16 +182,25 @@ SELECT a.user_id, first_date + future_t::INT AS date,
 FROM ahead a JOIN centres c ON a.user_id = c.user_id AND future_t % 7 = weekday"""
 
 
-def changepoint_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast every user's sessions from a trend that may bend, weekdays and their holidays."""
+def _series_with_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     plays, profiles = dated_log(spark, data_dir)
     series = user_series(daily.user_daily_sessions(plays))
     located = series.join(user_attributes(profiles, "country"), "user_id")
-    rows = changepoint_forecast(with_holidays(located, read_table(spark, data_dir, "holidays")))
+    return with_holidays(located, read_table(spark, data_dir, "holidays"))
+
+
+def changepoint_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every user's sessions from a trend that may bend, weekdays and their holidays."""
+    rows = changepoint_forecast(_series_with_holidays(spark, data_dir))
     explained_by = ["trend_per_day", "changepoint_count", "holiday_effect"]
     return rows.select(*USER, "date", *bounded_forecast("forecasted_sessions"), *explained_by)
 
 
+def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find per user whether seasonal ARIMA, a bending trend or a simple rule forecasts best."""
+    return evaluation.compare_models(_series_with_holidays(spark, data_dir), USER)
+
+
 def session_duration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast 90 days of average session duration for users with 28 or more listening days."""
     durations = daily.daily_session_duration(dated_sessions(spark, data_dir))

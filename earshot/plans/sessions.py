@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.functions.clock import HOUR_SEC
-from earshot.operators import diagnostics, sequences, sessions
+from earshot.operators import diagnostics, labelled, sequences, sessions
 from earshot.operators.cleaning import complete_plays
 from earshot.operators.sessions import SONG
 from earshot.plans.inputs import (
@@ -13,7 +13,7 @@ from earshot.plans.inputs import (
     dated_log,
     session_tables_sql,
 )
-from earshot.runtime import work_folder
+from earshot.runtime import materialize, work_folder
 from earshot.sources.parquet import publish_parquet
 from earshot.sources.tables import read_table
 
@@ -32,7 +32,7 @@ FROM labelled"""
 def session_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one row per session with its bounds, duration, plays and distinct songs."""
     table = sessions.describe_sessions(sessionize(spark, data_dir))
-    return publish_parquet(table, output or work_folder(spark, "sessions"))
+    return publish_parquet(table, work_folder(spark, "sessions", output))
 
 
 SESSION_TABLE_SQL = f"""{WITH_SESSIONS}
@@ -61,6 +61,20 @@ SELECT event_id, ts, user_id, event_type, value, props,
 FROM gaps"""
 
 
+def longest_event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every event of the 50 event sessions that last longest, ranked by their labels."""
+    return labelled.longest_sessions(materialize(sessionize_events(spark, data_dir)), by="duration")
+
+
+LONGEST_EVENT_SESSIONS_SQL = f"""
+WITH labelled AS ({SESSIONIZE_EVENTS_SQL})
+FROM labelled SEMI JOIN (
+    SELECT user_id, session_no FROM labelled GROUP BY user_id, session_no
+    ORDER BY date_trunc('second', max(ts)) - date_trunc('second', min(ts)) DESC, user_id, session_no
+    LIMIT 50
+) USING (user_id, session_no)"""
+
+
 def gap_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the 20-minute rule by describing the sessions that six gap limits give."""
     plays, profiles = dated_log(spark, data_dir)

@@ -10,16 +10,16 @@ from earshot.plans.rankings import SELECT_TOP_SONGS_OF_LONGEST
 from earshot.runtime import work_folder
 from earshot.sources.tables import read_table
 from earshot.streaming.charts import LongestSessionSongStream, TrendingSongStream
-from earshot.streaming.feed import FeedJob, replay
+from earshot.streaming.feed import FeedJob, busiest_users, replay
 from earshot.streaming.forecasts import ForecastMonitor, ForecastUpdateStream
 from earshot.streaming.ingest import CleanPlayStream
 from earshot.streaming.sessions import DailySessionStream, SessionStream
 
 
 def _replayed(spark: SparkSession, data_dir: str, kind: type[FeedJob], **options) -> DataFrame:
-    profiles = read_table(spark, data_dir, "profiles")
-    job = kind(spark, work_folder(spark, kind.__name__), profiles, **options)
-    return replay(job, read_table(spark, data_dir, "play_feed"))
+    feed, profiles = (read_table(spark, data_dir, name) for name in ("play_feed", "profiles"))
+    folder = work_folder(spark, kind.__name__)
+    return replay(kind(spark, folder, profiles, hot_users=busiest_users(feed), **options), feed)
 
 
 def stream_clean_plays(spark: SparkSession, data_dir: str) -> DataFrame:

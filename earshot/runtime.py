@@ -26,8 +26,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the shared folder for the files of one run."""
+def work_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """Return the folder ``label`` below ``parent``, or else an unused one in the shared folder."""
+    if parent is not None:
+        return f"{parent}/{label}"
     return f"{shared_folder(spark)}/earshot/{label}-{uuid.uuid4().hex}"
 
 
@@ -38,6 +40,14 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in matches or ()]
 
 
+def check_replaceable(spark: SparkSession, folder: str, suffix: str) -> None:
+    """Refuse to let a report replace anything but the part files of an earlier report."""
+    for path in list_paths(spark, f"{folder}/*"):
+        name = path.rsplit("/", 1)[-1]
+        if not (name.startswith(("_", ".")) or name.startswith("part-") and name.endswith(suffix)):
+            raise FileExistsError(f"{folder} is not an earlier report: it holds {name}.")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and return that table.
 
@@ -56,6 +66,11 @@ def task_count(spark: SparkSession) -> int:
     return int(configured) if configured else spark.sparkContext.defaultParallelism
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal small but costly rows, such as series to fit, evenly over tasks that Spark will not merge."""
+    return rows.repartition(task_count(rows.sparkSession))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and put the earlier ones back after it."""

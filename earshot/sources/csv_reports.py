@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from earshot.runtime import check_replaceable
+
 # Spark's defaults escape with backslashes and trim spaces on writing, which alters names.
 _DIALECT = {
     "header": True,
@@ -19,6 +21,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a CSV folder in place of any earlier one. Null is a bare field, empty text ``""``."""
+    check_replaceable(rows.sparkSession, folder, ".csv")
     rows.write.options(**_DIALECT).csv(folder, mode="overwrite")
 
 

@@ -1,19 +1,23 @@
 """Parquet tables that jobs replace as a whole, or keep current one delivery at a time."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from earshot.functions.clock import epoch_seconds, utc_month
 from earshot.operators.relational import join_lookup
-from earshot.runtime import list_paths
+from earshot.runtime import check_replaceable, list_paths
+
+_SNAPSHOTS, _CHANGES = "snapshots", "changes"
 
 
 def publish_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` in place of any earlier table in ``folder``, and return the written table."""
+    """Write ``rows`` in place of an earlier table in ``folder``, and return the written table."""
+    check_replaceable(rows.sparkSession, folder, ".parquet")
     rows.write.parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -22,89 +26,111 @@ def publish_parquet(rows: DataFrame, folder: str) -> DataFrame:
 class VersionedTable:
     """A Parquet snapshot plus one folder of changed rows per later delivery.
 
-    A delivery costs only the rows that it changes, wherever in the history they fall, and touches
-    no earlier file. It counts once Spark has left ``_SUCCESS`` in its folder. A job that stops
-    midway therefore leaves the table as it was, and can simply be run again: a finished version
-    is not written twice. One job at a time may write, in rising order of version.
+    A delivery writes only the rows that it changes, wherever in the history they fall, and always
+    to a new folder. It counts once Spark has left ``_SUCCESS`` there. A job that stops midway
+    therefore leaves the table as it was, and can simply be run again: a finished version is not
+    written twice. One job at a time may write, in rising order of version.
 
     The rows that a version holds for a key replace all earlier rows of that key. Without
-    ``keys``, versions only add rows.
+    ``keys``, versions only add rows. Snapshots are partitioned by the month of the column
+    ``time``, if given, so that looking up a delivery skips the months that it does not reach.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str] = ()
+    time: str | None = None
+    compact_every: int = 256
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """Return the current rows, or the rows as they were ahead of the version ``before``.
 
-        ``matching``, which has some of the key columns, limits the result to the keys in it.
+        ``matching`` limits the result to the rows that equal one of its rows in all its columns.
         """
-        base = max(self._versions("snapshots", before), default=None)
-        later = [v for v in self._versions("changes", before) if base is None or v > base]
-        parts = [] if base is None else [self._load("snapshots", [base])]
-        if later or not parts:
-            parts.append(self._load("changes", later))
-        rows = reduce(DataFrame.unionByName, parts).where(~F.col("is_removal"))
+        base = max(self._finished(_SNAPSHOTS, before=before), default=-1)
+        later = self._finished(_CHANGES, after=base, before=before)
+        rows = changes = self._load(_CHANGES, later)
+        if base >= 0:
+            rows = self._snapshot(base, matching).unionByName(changes)
         if matching is not None:
             rows = join_lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        if self.keys and len(later) + (base is not None) > 1:
-            newest = parts[-1].groupBy(*self.keys).agg(F.max("version").alias("newest"))
+        if self.keys and len(later) + (base >= 0) > 1:
+            newest = changes.groupBy(*self.keys).agg(F.max("version").alias("newest"))
             replaced = F.col("version") < F.col("newest")
             rows = join_lookup(rows, newest, self.keys, "left_anti", replaced)
-        return rows.drop("is_removal", "version")
+        return self._present(rows)
 
     def changed_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """Return the rows as of ``version`` and as of now, for the keys upserted in between."""
-        later = [v for v in self._versions("changes") if v > version]
-        touched = self._load("changes", later).select(*self.keys)
+        touched = self._load(_CHANGES, self._finished(_CHANGES, after=version)).select(*self.keys)
         return self.read(version + 1, touched), self.read(matching=touched)
 
     def written_in(self, version: int) -> DataFrame:
         """Return the rows that one call of ``upsert`` stored."""
-        rows = self._load("changes", [version])
-        return rows.where(~F.col("is_removal")).drop("is_removal", "version")
+        return self._present(self._load(_CHANGES, [version]))
 
     def removed_in(self, version: int) -> DataFrame:
         """Return the keys that one call of ``upsert`` removed."""
-        return self._load("changes", [version]).where("is_removal").select(*self.keys)
+        return self._load(_CHANGES, [version]).where("is_removal").select(*self.keys)
 
-    def latest_version(self) -> int | None:
-        """Return the newest finished version, or None for a table that was never written."""
-        return max(self._versions("*"), default=None)
+    def latest_version(self) -> int:
+        """Return the newest finished version, or -1 for a table that was never written."""
+        return max(self._finished("*"), default=-1)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table as of ``version``."""
-        self._write("snapshots", version, rows, False)
+        self._write(_SNAPSHOTS, version, rows, False)
 
     def upsert(self, version: int, rows: DataFrame, remove: Column | bool = False) -> None:
         """Store ``rows`` in place of their keys' earlier rows; ``remove`` marks keys to drop."""
-        self._write("changes", version, rows, remove)
+        self._write(_CHANGES, version, rows, remove)
+        if version and version % self.compact_every == 0:
+            self.compact()
 
     def compact(self) -> None:
-        """Fold the changes so far into a snapshot. Later reads need no older folder."""
-        version = self.latest_version()
-        if version is not None:
-            self.replace(version, self.read())
+        """Fold the changes so far into a snapshot. Later versions need no older folder."""
+        self.replace(self.latest_version(), self.read())
 
     def _write(self, kind: str, version: int, rows: DataFrame, remove: Column | bool) -> None:
-        if version in self._versions(kind):
+        if version in self._finished(kind):
             return
-        if version < (self.latest_version() or 0):
+        if version < max(self.latest_version(), 0):
             raise ValueError(f"Version {version} is older than the table in {self.folder}.")
         columns = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)]
-        flagged = rows.select(*columns, F.lit(remove).alias("is_removal"))
-        flagged.write.parquet(f"{self.folder}/{kind}/version={version}", mode="overwrite")
-
-    def _load(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, is_removal boolean, version bigint")
-        if versions:
-            reader = reader.option("basePath", f"{self.folder}/{kind}")
-        rows = reader.parquet(*[f"{self.folder}/{kind}/version={v}" for v in versions])
-        return rows if versions else rows.limit(0)
-
-    def _versions(self, kind: str, before: int | None = None) -> list[int]:
-        markers = list_paths(self.spark, f"{self.folder}/{kind}/version=*/_SUCCESS")
-        found = [int(marker.split("/")[-2].removeprefix("version=")) for marker in markers]
-        return sorted(version for version in found if before is None or version < before)
+        rows, partitions = rows.select(*columns, F.lit(remove).alias("is_removal")), []
+        if self.time and kind == _SNAPSHOTS:
+            rows, partitions = rows.withColumn("month", self._month(rows)), ["month"]
+        path = f"{self.folder}/{kind}/version={version}/attempt={uuid.uuid4()}"
+        rows.write.parquet(path, partitionBy=partitions)
+
+    def _snapshot(self, version: int, matching: DataFrame | None) -> DataFrame:
+        if not self.time:
+            return self._load(_SNAPSHOTS, [version])
+        rows = self._load(_SNAPSHOTS, [version], "month date")
+        if matching is not None and self.time in matching.columns:
+            months = matching.agg(F.collect_set(self._month(matching))).first()[0]
+            rows = rows.where(F.col("month").isin(months) | F.col("month").isNull())
+        return rows.drop("month")
+
+    def _month(self, rows: DataFrame) -> Column:
+        return utc_month(epoch_seconds(rows, self.time))
+
+    def _load(self, kind: str, versions: Iterable[int], *partitions: str) -> DataFrame:
+        bookkeeping = ["is_removal boolean", "version bigint", "attempt string", *partitions]
+        reader = self.spark.read.schema(", ".join([self.schema, *bookkeeping]))
+        if not versions:
+            return reader.parquet().limit(0).drop("attempt")
+        paths = map(self._finished(kind).__getitem__, versions)
+        return reader.option("basePath", f"{self.folder}/{kind}").parquet(*paths).drop("attempt")
+
+    def _finished(self, kind: str, after: int = -1, before: int | None = None) -> dict[int, str]:
+        """Return the folder of each finished version that lies strictly between two others."""
+        markers = list_paths(self.spark, f"{self.folder}/{kind}/version=*/attempt=*/_SUCCESS")
+        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        found = {int(path.split("/")[-2].removeprefix("version=")): path for path in folders}
+        return {v: path for v, path in found.items() if after < v and (before is None or v < before)}
+
+    @staticmethod
+    def _present(rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("is_removal")).drop("is_removal", "version")

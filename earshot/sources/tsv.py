@@ -22,7 +22,8 @@ PROFILE_HEADER = ("#id", "gender", "age", "country", "signup")
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the parts of ``line_text`` between tabs, trailing empty ones included."""
-    return lines.withColumn("fields", F.split("line_text", "\t"))
+    # As a plain column, the split would be copied into every later filter and run once for each.
+    return lines.withColumn("fields", F.explode(F.array(F.split("line_text", "\t"))))
 
 
 def typed_fields(schema: str | T.StructType) -> list[Column]:

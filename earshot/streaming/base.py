@@ -10,7 +10,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from earshot.runtime import settings, task_count
 from earshot.sources.parquet import VersionedTable
 
-_MERGE_SESSIONS_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_STREAMING = "spark.sql.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
+
+# A day of plays is too much state for the heap. RocksDB keeps it on disk and saves only changes.
+_ON_A_CLUSTER = {
+    f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a local disk the default file manager starts several shell commands for every state file,
+# and Hadoop already keeps checksums.
+_ON_ONE_MACHINE = {
+    f"{_STREAMING}.checkpointFileManagerClass": (
+        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @dataclass
@@ -33,14 +48,19 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """Return the job's answer for everything that it has processed so far."""
 
+    def tuning(self) -> dict[str, str]:
+        """Return the settings that the job runs with, unless the session has chosen others."""
+        is_local = self.spark.sparkContext.master.split("[")[0] == "local"
+        return (_ON_ONE_MACHINE if is_local else _ON_A_CLUSTER) | {
+            "spark.sql.shuffle.partitions": str(task_count(self.spark)),
+            f"{_STREAMING}.noDataMicroBatches.enabled": "false",
+        }
+
     def start(self, source: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job with the arguments of ``DataStreamWriter.trigger``; by default every minute."""
         trigger = trigger or {"processingTime": "1 minute"}
-        tuning = {
-            "spark.sql.shuffle.partitions": str(task_count(self.spark)),
-            _MERGE_SESSIONS_BEFORE_SHUFFLE: "true",
-        }
-        with settings(self.spark, tuning):
+        unset = {k: v for k, v in self.tuning().items() if self.spark.conf.get(k, None) is None}
+        with settings(self.spark, unset):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.progress_folder(name))
                 for name, writer in self.writers(source).items()

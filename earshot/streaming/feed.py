@@ -1,13 +1,16 @@
 """The live feed of plays: reading it, admitting its rows, and replaying a recording of it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.clock import DAY_SEC, arrived_within
-from earshot.operators.cleaning import dated_plays, of_known_users
+from earshot.operators.cleaning import dated_plays
+from earshot.operators.profiles import identified, known_users
 from earshot.operators.sessions import DEFAULT_GAP_SEC
+from earshot.runtime import list_paths
 from earshot.sources.deliveries import DEFAULT_DELIVERIES, split_by_arrival
 from earshot.sources.tables import FEED_SCHEMA
 from earshot.streaming.base import StreamingJob
@@ -16,8 +19,14 @@ PLAY_IDENTITY = ("user_id", "ts", "track_id", "track_name")
 
 
 def watch_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the Parquet files of feed rows that land in a folder."""
-    return spark.readStream.schema(FEED_SCHEMA).parquet(folder)
+    """Stream the Parquet files of feed rows that land below a folder."""
+    return spark.readStream.schema(FEED_SCHEMA).parquet(folder, recursiveFileLookup=True)
+
+
+def busiest_users(plays: DataFrame, count: int = 8) -> list[str]:
+    """Return the ids with most rows in earlier plays, as ``hot_users`` for a ``FeedJob``."""
+    ranking = identified(plays).groupBy("user_id").count().orderBy(F.desc("count"), "user_id")
+    return [row["user_id"] for row in ranking.take(count)]
 
 
 @dataclass
@@ -26,11 +35,16 @@ class FeedJob(StreamingJob):
 
     Lateness is judged on each row's own ``received_at``, so the result does not depend on how the
     feed is cut into batches. The batches must come in order of ``received_at``.
+
+    Stateful streams run without adaptive execution, which elsewhere splits the join with the
+    profiles for a hot account. The ``hot_users`` are therefore looked up apart, without a shuffle.
+    They affect the speed alone.
     """
 
     profiles: DataFrame
     max_delay_sec: int = DAY_SEC
     gap_sec: int = DEFAULT_GAP_SEC
+    hot_users: Sequence[str] = ()
 
     def admitted(self, feed: DataFrame) -> DataFrame:
         """Return the clean, punctual plays, watermarked on ``played_at``: ``ts`` cut to seconds.
@@ -40,8 +54,12 @@ class FeedJob(StreamingJob):
         frees state and never drops an admitted play.
         """
         punctual = dated_plays(feed).where(arrived_within(self.max_delay_sec))
+        known, is_hot = known_users(self.profiles), F.col("user_id").isin(list(self.hot_users))
+        hot = punctual.where(is_hot).join(F.broadcast(known.where(is_hot)), "user_id", "left_semi")
         return (
-            of_known_users(punctual, self.profiles)
+            punctual.where(~is_hot)
+            .join(known, "user_id", "left_semi")
+            .union(hot)
             .select(*PLAY_IDENTITY, F.timestamp_seconds(F.unix_seconds("ts")).alias("played_at"))
             .withWatermark("played_at", f"{self.max_delay_sec + 1} seconds")
         )
@@ -52,12 +70,14 @@ class FeedJob(StreamingJob):
 
 
 def replay(job: FeedJob, recorded: DataFrame, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
-    """Run a new job over a recorded feed, for a backfill or a trial, and return its result.
+    """Run a job over a recorded feed, for a backfill or a trial, and return its result.
 
     The recording lands period by period, and the job resumes from its saved progress for each.
+    A replay that was stopped can be called again.
     """
     landing = f"{job.folder}/landing"
-    for delivery in split_by_arrival(recorded, deliveries):
-        delivery.write.parquet(landing, mode="append")
+    for number, delivery in enumerate(split_by_arrival(recorded, deliveries)):
+        if not list_paths(job.spark, f"{landing}/{number}/_SUCCESS"):
+            delivery.write.parquet(f"{landing}/{number}", mode="append")
         job.catch_up(watch_feed(job.spark, landing))
     return job.result()

@@ -26,6 +26,13 @@ class SessionStream(FeedJob):
     they are half a second longer than the gap: a pause of exactly the gap continues a session.
     """
 
+    def tuning(self) -> dict[str, str]:
+        """Merge before the shuffle, and close sessions without waiting for the next delivery."""
+        return super().tuning() | {
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+            "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+        }
+
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         sessions = (
             self.distinct_plays(source)

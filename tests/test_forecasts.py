@@ -90,6 +90,22 @@ def test_the_bending_trend_beats_repeating_last_week(spark, listening):
     assert np.mean(np.abs(mean - actual) <= 1.96 * stddev) > 0.8
 
 
+def test_the_model_contest_scores_every_model_on_the_same_days(spark, data_dir, listening):
+    rows = forecasts.forecast_model_comparison(spark, data_dir).toPandas()
+    predicted = paths(forecasts.user_backtests(spark, data_dir), "predicted_sessions")
+    assert set(rows.user_id) == {user for user, y in listening.items() if len(y) >= 58}
+    for user, own in rows.set_index("model").groupby("user_id"):
+        train, test = np.split(listening[user], [-30])
+        means = {
+            "recent_mean": train[-28:].mean(),
+            "last_week": np.resize(train[-7:], 30),
+            "seasonal_arima": predicted[user][0].clip(0),
+        }
+        for model, mean in means.items():
+            assert own.mae[model] == pytest.approx(np.abs(test - mean).mean())
+        assert len(own) == 4 and own.mae[own.is_best].tolist() == [own.mae.min()]
+
+
 def test_missing_dates_are_not_zeros(spark):
     days = [n for n in range(90) if n % 5]
     rows = [("constant", day(n), 600.0) for n in days if n % 7 != 3]

@@ -36,13 +36,15 @@ def plays_of(spark, **seconds):
 
 
 def test_a_delivery_sent_again_adds_no_play(spark, tmp_path):
-    log = PlayLog(spark, str(tmp_path), "a string, b string")
-    until_done(log.build, frame(spark, [("x", None)] * 2, log.table.schema))
+    schema = "ts timestamp, a string, b string"
     # Spark's hash skips nulls, so the first two rows share a fingerprint.
-    delivery = frame(spark, [("x", None), (None, "x"), (None, None), (None, None)], log.table.schema)
-    assert rows_of(until_done(log.merge, 1, delivery)) == [(None, None), (None, "x")]
+    old, lookalike, blank = (at(0), "x", None), (at(0), None, "x"), (None, None, None)
+    log = PlayLog(spark, str(tmp_path), schema)
+    until_done(log.build, frame(spark, [old, old], schema))
+    delivery = frame(spark, [old, lookalike, blank, blank], schema)
+    assert rows_of(until_done(log.merge, 1, delivery)) == [blank, lookalike]
     assert rows_of(until_done(log.merge, 2, delivery)) == []
-    assert log.table.read().count() == 3
+    assert log.plays().count() == 3
 
 
 def test_sessions_equal_a_rebuild(spark, tmp_path, old_and_new):

@@ -32,11 +32,11 @@ def test_top_songs_are_written_in_order_and_replaced_on_a_rerun(tmp_path):
     plays = [("u", 0, "a"), ("u", 60, "b"), ("u", 120, "b"), ("v", 0, "c"), ("v", 5, "c")]
     plays += [("stranger", n, "d") for n in range(9)]
     run(tmp_path, "top-songs", plays, "--sessions", "1")
-    header, records = report(tmp_path / "out")
+    header, records = report(tmp_path / "out" / "top_songs")
     assert header == ["track_id", "track_name", "play_count"]
     assert records == [["b", "Song, b", "2"], ["a", "Song, a", "1"]]
     run(tmp_path, "top-songs", plays, "--sessions", "1", "--gap-sec", "30")
-    assert report(tmp_path / "out")[1] == [["c", "Song, c", "2"]]
+    assert report(tmp_path / "out" / "top_songs")[1] == [["c", "Song, c", "2"]]
 
 
 def test_forecast_job_backtests_and_then_skips_the_backtest_of_a_short_history(tmp_path, caplog):

@@ -16,7 +16,7 @@ from earshot.sources.deliveries import split_evenly
 from earshot.sources.parquet import VersionedTable
 from earshot.sources.tables import LINE_SCHEMA
 from earshot.sources.text_files import read_lines, unpack_lines
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, day, frame, rows_of
 
 
 def test_damage_stays_within_its_line(spark, tmp_path):
@@ -67,6 +67,13 @@ def test_csv_reads_back_any_text(spark, tmp_path):
     assert_same_rows(publish_csv(written, str(tmp_path / "report")), written)
 
 
+def test_a_report_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.csv"):
+        publish_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.csv").read_text() == "keep"
+
+
 def test_deliveries_hold_every_row_once_and_in_order(spark):
     numbers = [(-(2**63),), (0,), (0,), (1,), (2**63 - 1,)]
     parts = split_evenly(frame(spark, numbers, "n bigint"), F.col("n"), 4)
@@ -95,7 +102,7 @@ def test_an_unfinished_version_is_invisible_and_a_finished_one_is_final(spark, t
     before = rows_of(table.read())
     unfinished = frame(spark, [("a", 8, False)], f"{table.schema}, is_removal boolean")
     writer = unfinished.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(f"{table.folder}/changes/version=2")
+    writer.parquet(f"{table.folder}/changes/version=2/attempt=stopped")
     assert rows_of(table.read()) == before
     for value in (9, 10):
         table.upsert(2, frame(spark, [("a", value)], table.schema))
@@ -104,6 +111,16 @@ def test_an_unfinished_version_is_invisible_and_a_finished_one_is_final(spark, t
         table.upsert(1, table.read())
 
 
+def test_a_lookup_opens_only_the_months_that_it_needs(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "date date", time="date", compact_every=2)
+    for version, date in enumerate([day(0), day(40), None]):
+        table.upsert(version, frame(spark, [(date,)], table.schema))
+    # April's files are ruined on purpose, so that reading one would fail the test.
+    ruined = [path.write_text("") for path in tmp_path.rglob("month=2024-04-01/*.parquet")]
+    wanted = frame(spark, [(day(0),), (day(1),), (None,)], table.schema)
+    assert ruined and rows_of(table.read(matching=wanted)) == [(None,), (day(0),)]
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     configured = spark.conf.get(runtime.CHECKPOINT_SETTING)
     assert all(configured in path for path in runtime.materialize(spark.range(3)).inputFiles())
