@@ -17,8 +17,8 @@ _INSTANT_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 def epoch_seconds(rows: DataFrame, name: str = "ts") -> Column:
     """Return a time column of ``rows`` as epoch seconds, dropping any fraction.
 
-    The column may hold instants, zoneless timestamps or dates (both read as UTC), epoch seconds,
-    or text that Spark can cast to an instant.
+    The column may hold timestamps, dates, epoch seconds or ISO 8601 text. A time of day without a
+    zone is read as UTC.
     """
     time, kind = F.col(name), rows.schema[name].dataType
     if isinstance(kind, T.NumericType):
@@ -28,7 +28,9 @@ def epoch_seconds(rows: DataFrame, name: str = "ts") -> Column:
     if isinstance(kind, T.TimestampNTZType):
         clock = F.hour(time) * HOUR_SEC + F.minute(time) * 60 + F.second(time)
         return midnight(time.cast("date")) + clock
-    return F.unix_seconds(time.try_cast("timestamp"))
+    if isinstance(kind, T.StringType):
+        time = F.coalesce(F.concat(time, F.lit("Z")).try_cast("timestamp"), time.try_cast("timestamp"))
+    return F.unix_seconds(time)
 
 
 def midnight(date: Column | datetime.date) -> Column:

@@ -74,7 +74,7 @@ def _history_features(dense: DataFrame, keys: Sequence[str], value: str) -> Data
     total, days, baseline = F.col("total_before"), F.col("days_before"), F.col("baseline")
 
     def recent_mean(span: int) -> Column:
-        return (total - F.lag(total, span, 0).over(in_order)) / F.greatest(F.least(days, F.lit(span)), F.lit(1))
+        return F.try_divide(total - F.lag(total, span, 0).over(in_order), F.least(days, F.lit(span)))
 
     def same_weekday(weeks: range) -> Column:
         values = [F.coalesce(F.col(f"week_{week}"), baseline) for week in weeks]

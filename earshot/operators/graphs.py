@@ -24,19 +24,19 @@ def stationary_scores(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, got {damping}.")
-    links = materialize(_walk_links(materialize(edges)))
-    is_own, score, jump = F.col("source") == F.col("target"), F.col("score"), 1 - damping
-    scores = links.where(is_own).select("source", F.lit(1.0).alias("score"))
-    nodes = scores.count()
+    edges = materialize(edges)
+    nodes = materialize(_number_nodes(edges))
+    links, node_count = materialize(_walk_links(edges, nodes)), nodes.count()
+    score, jump = F.col("score"), 1 - damping
     step = [
         (jump + damping * F.sum(F.col("share") * score)).alias("score"),
-        F.max(F.when(is_own, score)).alias("earlier"),
+        F.max(F.when(F.col("source") == F.col("target"), score)).alias("earlier"),
     ]
     change = score - F.col("earlier")
-    total = 1.0
-    while nodes:
+    scores, total = nodes.select(F.col("id").alias("source"), F.lit(1.0).alias("score")), 1.0
+    while node_count:
         for _ in range(_STEPS_PER_JOB):
-            current = broadcast_if_few(scores.select("source", "score"), nodes)
+            current = broadcast_if_few(scores.select("source", "score"), node_count)
             flows = join_lookup(links, current, ["source"], "left")
             scores = flows.groupBy(F.col("target").alias("source")).agg(*step)
         scores = materialize(scores)
@@ -46,24 +46,35 @@ def stationary_scores(
         # The common factor is the slowest part to settle, but it can be read off: as much must
         # jump away from the nodes as lands on them.
         scores = scores.withColumn("score", jump + (score - jump) * (jump / (jump - gained)))
-    return scores.select(F.col("source").alias("node"), (score / total).alias("score"))
+    named = nodes.join(scores, F.col("id") == F.col("source"))
+    return named.select("node", (score / total).alias("score"))
 
 
-def _walk_links(edges: DataFrame) -> DataFrame:
-    """Give edges their ``share`` of the source's weight, and every node an empty link to itself.
+def _number_nodes(edges: DataFrame) -> DataFrame:
+    """Give each node its ``outflow`` and an ``id``, which is cheaper to join on in every step."""
+    return (
+        edges.where(F.col("source").isNotNull())
+        .select(F.col("source").alias("node"), "weight")
+        .union(edges.select("target", F.lit(0)))
+        .groupBy("node")
+        .agg(F.sum("weight").alias("outflow"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+
+
+def _walk_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Link ids by their ``share`` of the source's outflow, and give each an empty link to itself.
 
     The empty link keeps nodes without inflow in each step and carries their earlier score along.
     """
-    moves = edges.where(F.col("source").isNotNull())
-    nodes = (
-        moves.select("source", "weight")
-        .unionByName(edges.select(F.col("target").alias("source"), F.lit(0).alias("weight")))
-        .groupBy("source")
-        .agg(F.sum("weight").alias("outflow"))
-    )
-    own = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
     share = (F.col("weight") / F.col("outflow")).alias("share")
-    return join_lookup(moves, nodes, ["source"], "left").select("source", "target", share).union(own)
+    return (
+        join_lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"])
+        .select(F.col("id").alias("source"), F.col("target").alias("node"), share)
+        .transform(join_lookup, nodes, ["node"], "left")
+        .select("source", F.col("id").alias("target"), "share")
+        .union(nodes.select("id", "id", F.lit(0.0)))
+    )
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -47,8 +47,8 @@ def top_per_group(
 ) -> DataFrame:
     """Keep the first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies a literal limit on ``row_number`` in every task before the shuffle, so a large
-    group sends only ``limit`` rows per task to the one that ranks it.
+    Spark applies a limit of up to 1,000 on ``row_number`` in every task before the shuffle, so a
+    large group sends only ``limit`` rows per task to the one that ranks it.
     """
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)

@@ -2,5 +2,6 @@
 
 Queries that store something write below the session's shared folder (see ``runtime``), to a new
 place on every call. Those with an ``output`` argument write below that instead, replacing
-their earlier output. A constant ``<NAME>_SQL`` states the same result in plain DuckDB SQL, for the tests.
+their earlier output. A constant ``<NAME>_SQL`` states the same result in plain DuckDB SQL, for
+the tests.
 """

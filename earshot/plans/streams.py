@@ -1,8 +1,10 @@
 """Queries that replay the recorded feed through a streaming job and return its final result."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.forecasting.baselines import recent_weekday_means
+from earshot.functions.clock import epoch_seconds, utc_date
 from earshot.operators.cleaning import of_known_users
 from earshot.operators.daily import SESSION_COUNT, total_daily_sessions
 from earshot.plans.inputs import IS_CLEAN_SQL, dated_log, session_tables_sql, user_days
@@ -97,5 +99,7 @@ def stream_forecast_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every user on the log, then advance the models and their forecasts as feed days close."""
     plays, profiles = dated_log(spark, data_dir)
     job = ForecastUpdateStream(spark, work_folder(spark, "forecast-updates"), profiles)
-    job.prepare(of_known_users(plays, profiles))
-    return replay(job, read_table(spark, data_dir, "play_feed"))
+    feed = read_table(spark, data_dir, "play_feed")
+    feed_start = feed.agg(F.min(utc_date(epoch_seconds(feed, "received_at")))).first()[0]
+    job.prepare(of_known_users(plays, profiles), feed_start)
+    return replay(job, feed)

@@ -87,10 +87,14 @@ class ForecastUpdateStream(FeedJob):
         """The published forecasts, with ``as_of``: the last day that they take into account."""
         return self.table("forecasts", f"{SESSION_FORECAST_SCHEMA}, as_of date")
 
-    def prepare(self, plays: DataFrame) -> None:
-        """Fit and publish from the clean, dated plays of the log, before the stream first starts."""
+    def prepare(self, plays: DataFrame, feed_start: datetime.date | None = None) -> None:
+        """Fit and publish from the clean, dated plays of the log, before the stream first starts.
+
+        The log's days count as closed, except any from ``feed_start`` on, such as a wrong clock gives.
+        """
         self.days.build(plays)
-        self._advance(0, self.days.counts(before=1).agg(F.max("date")).first()[0])
+        closed = self.days.counts(before=1).where(F.col("date") < (feed_start or datetime.date.max))
+        self._advance(0, closed.agg(F.max("date")).first()[0])
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         return {"forecasts": source.writeStream.foreachBatch(self._take_in)}

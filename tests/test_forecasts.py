@@ -59,7 +59,8 @@ def test_order_selection_ranks_nested_models_consistently(spark, data_dir, liste
 def test_order_volumes_are_forecast_near_their_steady_level(spark, data_dir):
     sql = """SELECT o_orderpriority, count(*) / date_diff('day', min(o_orderdate), max(o_orderdate))
         FROM orders GROUP BY 1"""
-    found = paths(forecasts.order_volume_forecast(spark, data_dir), "forecasted_orders", key="o_orderpriority")
+    rows = forecasts.order_volume_forecast(spark, data_dir)
+    found = paths(rows, "forecasted_orders", key="o_orderpriority")
     assert {key: means.mean() for key, means in found.items()} == pytest.approx(
         dict(rows_of(run_sql(sql, data_dir))), rel=0.15
     )

@@ -52,7 +52,7 @@ def test_negative_gap_is_rejected(spark):
     [
         ("bigint", [-1, 1199, 2400]),
         ("double", [-0.5, 1199.9, 2400.0]),
-        ("string", ["2024-03-04T00:00:00Z", "2024-03-04T00:20:00Z", "2024-03-04T00:40:01Z"]),
+        ("string", ["2024-03-04 00:00:00", "2024-03-04T00:20:00Z", "2024-03-04T02:40:01+02:00"]),
         # The test session's zone skips 02:00 to 03:00 on this date.
         ("timestamp_ntz", [datetime.datetime(2024, 3, 10, *t) for t in [(1, 50), (2, 10), (3, 10)]]),
     ],

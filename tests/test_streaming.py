@@ -8,6 +8,7 @@ from earshot.forecasting.arima_math import COEFFICIENTS
 from earshot.plans import streams
 from earshot.sources.tables import FEED_SCHEMA, read_table
 from earshot.sources.text_files import watch_lines
+from earshot.streaming import base
 from earshot.streaming.base import StreamingJob
 from earshot.streaming.charts import LongestSessionSongStream
 from earshot.streaming.feed import replay, watch_feed
@@ -66,6 +67,12 @@ def test_sessions_do_not_depend_on_batch_sizes(spark, awkward_dir, tmp_path, del
     assert_same_rows(result, run_sql(streams.STREAM_SESSIONS_SQL, awkward_dir))
 
 
+def test_sessions_under_the_settings_for_a_cluster(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(base, "_ON_ONE_MACHINE", base._ON_A_CLUSTER)
+    expected = run_sql(streams.STREAM_SESSIONS_SQL, awkward_dir)
+    assert_same_rows(streams.stream_sessions(spark, awkward_dir), expected)
+
+
 def test_a_session_stays_open_exactly_as_long_as_a_play_can_join_it(spark, tmp_path, profiles):
     job = SessionStream(spark, str(tmp_path), profiles)
     deliver(job, ("u", 0, 0, "t"), ("v", DAY + 1200, DAY + 1200, "t"))
