@@ -1,16 +1,18 @@
-"""The command line for the two file-to-report jobs."""
+"""The command line for the two file-to-report jobs and the ready-made queries."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from earshot.jobs import top_songs, top_user_forecast
 from earshot.operators.rankings import DEFAULT_SESSIONS, DEFAULT_SONGS, Length
 from earshot.operators.series import DEFAULT_HOLDOUT_DAYS, DEFAULT_HORIZON_DAYS
 from earshot.operators.sessions import DEFAULT_GAP_SEC
+from earshot.plans import all_queries
+from earshot.sources.parquet import publish_parquet
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -34,17 +36,34 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--holdout-days", type=int, default=DEFAULT_HOLDOUT_DAYS)
     forecast.add_argument("--horizon-days", type=int, default=DEFAULT_HORIZON_DAYS)
     forecast.add_argument("--users", type=int, default=1)
+
+    commands.add_parser("list", help="Name the ready-made queries and what each answers.")
+    query = commands.add_parser("query", help="Run a ready-made query on a folder of Parquet tables.")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="as shown by 'list'")
+    query.add_argument("data_dir", help="folder with plays.parquet, profiles.parquet and so on")
+    query.add_argument("--output-path", help="store the result as the Parquet table <path>/<name>")
     return parser
 
 
+def _run_query(spark: SparkSession, name: str, data_dir: str, output_path: str | None) -> DataFrame:
+    result = all_queries()[name](spark, data_dir)
+    return result if output_path is None else publish_parquet(result, f"{output_path}/{name}")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the chosen job on the session that ``spark-submit`` configured, and show its report."""
     options = vars(_parser().parse_args(argv))
     command = options.pop("command")
+    if command == "list":
+        for name, query in all_queries().items():
+            print(f"{name}: {query.__doc__}")
+        return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("earshot").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"earshot {command}").getOrCreate()
     if command == "top-songs":
         top_songs.run(spark, **options).show(options["songs"], truncate=False)
-    else:
+    elif command == "forecast":
         top_user_forecast.run(spark, **options).forecast.show(truncate=False)
+    else:
+        _run_query(spark, **options).show()

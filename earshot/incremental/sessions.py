@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.incremental.play_log import PlayLog
+from earshot.operators.relational import join_lookup
 from earshot.operators.sessions import (
     DEFAULT_GAP_SEC,
     activity_slots,
@@ -38,16 +39,10 @@ class SessionStore:
         """Write the inserts, updates and deletes that a delivery of plays causes.
 
         A stored session's bounds and count say all that matters about its plays, so the new plays
-        are merged with their users' sessions and no old play is sessionized again.
+        are merged with the sessions around them and no old play is sessionized again.
         """
         added = self.log.merge(version, delivery)
-        stored = self.table.read(before=version, matching=added.select("user_id")).select(
-            "user_id",
-            F.unix_seconds("session_start").alias("first_second"),
-            F.unix_seconds("session_end").alias("last_second"),
-            "track_count",
-            F.col("session_start").alias("old_start"),
-        )
+        stored = self._sessions_near(added, version)
         spans = activity_slots(added, self.gap_sec).unionByName(stored, allowMissingColumns=True)
         starts = F.array_union(F.array("session_start"), "old_starts")
         changes = (
@@ -65,6 +60,22 @@ class SessionStore:
         )
         self.table.upsert(version, changes, remove=F.col("session_start") != F.col("new_start"))
 
+    def _sessions_near(self, plays: DataFrame, version: int) -> DataFrame:
+        """Return, as spans, the sessions within a gap of the period that each user's plays cover."""
+        periods = plays.groupBy("user_id").agg(
+            (F.unix_seconds(F.min("ts")) - self.gap_sec).alias("since"),
+            (F.unix_seconds(F.max("ts")) + self.gap_sec).alias("until"),
+        )
+        stored = self.table.read(before=version, matching=plays.select("user_id")).select(
+            "user_id",
+            F.unix_seconds("session_start").alias("first_second"),
+            F.unix_seconds("session_end").alias("last_second"),
+            "track_count",
+            F.col("session_start").alias("old_start"),
+        )
+        overlaps = (F.col("last_second") >= F.col("since")) & (F.col("first_second") <= F.col("until"))
+        return join_lookup(stored, periods, ["user_id"], "left_semi", overlaps)
+
 
 def session_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Return the ``insert``, ``update`` and ``delete`` rows that turn one table into another."""

@@ -9,6 +9,7 @@ from earshot.functions.clock import DAY_SEC, WEEK_DAYS, day_number, utc_date, ut
 from earshot.operators.daily import with_date
 from earshot.operators.profiles import known_users
 from earshot.operators.sessions import opens_run, span_duration
+from earshot.runtime import materialize
 
 _DAY_HOURS = 24
 
@@ -176,32 +177,23 @@ def rolling_active_users(user_days: DataFrame, windows: Sequence[int] = (1, 7, 2
     """Count exactly the distinct users active in the last ``n`` dates, as ``users_<n>d``.
 
     On any date a user is counted through their latest active day only, which stands until their
-    next one. Active days are tallied by how long they stand before they are spread over the
-    dates that they cover, so that step grows with the calendar and not with the users.
+    next one. Active days are first tallied by how long they stand. That leaves ``max(windows)``
+    rows per date at most, so every later step grows with the calendar and not with the users.
     """
-    next_date = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
-    stands = F.least(F.datediff(next_date, "date"), F.lit(max(windows)))
-    tallies = user_days.select("date", stands.alias("stands")).groupBy("date", "stands").count()
-    return (
-        _spread_over_calendar(tallies)
-        .groupBy(F.date_add("date", "age").alias("date"))
-        .agg(
-            *[
-                F.sum(
-                    F.when(F.col("age") < F.least("stands", F.lit(n)), F.col("count")).otherwise(0)
-                ).alias(f"users_{n}d")
-                for n in windows
-            ]
-        )
-    )
 
+    def users_within(days: int) -> Column:
+        counts = F.col("age") < F.least("stands", F.lit(days))
+        return F.sum(F.when(counts, F.col("count")).otherwise(0)).alias(f"users_{days}d")
 
-def _spread_over_calendar(tallies: DataFrame) -> DataFrame:
-    """Repeat each tally at every ``age`` that it stands for, and on through wholly idle dates."""
-    later = Window.orderBy(F.desc(F.unix_date("date"))).rangeBetween(Window.unboundedPreceding, -1)
-    until_next = F.datediff(F.min("date").over(later), "date")
-    until_end = F.zeroifnull(F.datediff(F.max("date").over(later), "date"))
-    oldest = F.least(F.greatest("stands", until_next) - 1, until_end)
-    return tallies.withColumn("oldest", oldest).withColumn(
-        "age", F.explode(F.sequence(F.lit(0), "oldest"))
+    next_date = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
+    stands = F.least(F.datediff(next_date, "date"), F.lit(max(windows))).alias("stands")
+    tallies = materialize(user_days.select("date", stands).groupBy("date", "stands").count())
+    calendar = tallies.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    offsets = F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))).alias("offset")
+    dates = calendar.select("first", offsets).select(F.date_add("first", "offset").alias("date"))
+    active = (
+        tallies.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands") - 1)))
+        .groupBy(F.date_add("date", "age").alias("date"))
+        .agg(*map(users_within, windows))
     )
+    return dates.join(active, "date", "left").fillna(0)

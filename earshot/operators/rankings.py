@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.clock import WEEK_DAYS, epoch_seconds, utc_date
+from earshot.operators.cleaning import of_known_users
 from earshot.operators.relational import (
     MAX_BROADCAST_ROWS,
     broadcast_if_few,
@@ -167,19 +168,32 @@ def top_songs_in_longest_sessions_by_group(
     return chart.select(group, "song_rank", *SONG, "play_count")
 
 
-def weekly_chart(plays: DataFrame, limit: int = DEFAULT_SONGS) -> DataFrame:
-    """Chart the top songs of each UTC week, with their listeners and their rank a week earlier.
+def weekly_chart(plays: DataFrame, profiles: DataFrame, limit: int = DEFAULT_SONGS) -> DataFrame:
+    """Chart known users' top songs of each UTC week, with listeners and the rank a week earlier.
 
-    The earlier rank can lie anywhere in the catalogue. Rather than sort a whole week in one task,
-    it is found by counting the songs that were at least as high, for the charted songs only.
+    Distinct listeners are costly to count, so a second scan counts them for charted songs only.
     """
-    week = F.trunc(utc_date(epoch_seconds(plays)), "week").alias("week_start")
-    counts = materialize(
-        plays.groupBy(week, *SONG).agg(
-            F.count("*").alias("play_count"), F.count_distinct("user_id").alias("listener_count")
-        )
-    )
+    entry = ["week_start", *SONG]
+    plays = plays.withColumn("week_start", F.trunc(utc_date(epoch_seconds(plays)), "week"))
+    counts = materialize(song_counts(of_known_users(plays, profiles), ["week_start"]))
     chart = materialize(top_per_group(counts, ["week_start"], song_order(), limit, "song_rank"))
+    listeners = (
+        of_known_users(join_lookup(plays, chart, entry, "left_semi"), profiles)
+        .groupBy(*entry)
+        .agg(F.count_distinct("user_id").alias("listener_count"))
+    )
+    return (
+        chart.join(listeners, entry)
+        .join(_previous_ranks(counts, chart), entry, "left")
+        .select("week_start", "song_rank", *SONG, "play_count", "listener_count", "previous_rank")
+    )
+
+
+def _previous_ranks(counts: DataFrame, chart: DataFrame) -> DataFrame:
+    """Return the rank that charted songs had a week earlier, anywhere in the catalogue.
+
+    Rather than sort a whole week in one task, this counts the songs that stood at least as high.
+    """
     week_before = counts.select(
         F.date_add("week_start", WEEK_DAYS).alias("week_start"),
         *SONG,
@@ -188,11 +202,8 @@ def weekly_chart(plays: DataFrame, limit: int = DEFAULT_SONGS) -> DataFrame:
     returning = materialize(week_before.join(chart, ["week_start", *SONG], "left_semi"))
     rivals = week_before.select("week_start", F.col("standing").alias("rival"))
     at_least_as_high = F.col("rival") <= F.col("standing")
-    previous = (
+    return (
         join_lookup(rivals, returning, ["week_start"], condition=at_least_as_high)
         .groupBy("week_start", *SONG)
         .agg(F.count("*").cast("int").alias("previous_rank"))
     )
-    return chart.join(previous, ["week_start", *SONG], "left").select(
-        "week_start", "song_rank", *SONG, "play_count", "listener_count", "previous_rank"
-    )

@@ -5,3 +5,33 @@ place on every call. Those with an ``output`` argument write below that instead,
 their earlier output. A constant ``<NAME>_SQL`` states the same result in plain DuckDB SQL, for
 the tests.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "cleaning",
+    "sessions",
+    "rankings",
+    "audience",
+    "series",
+    "forecasts",
+    "learning",
+    "files",
+    "incremental",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Return every query by name: the public functions that the topic modules define."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in inspect.getmembers(module, inspect.isfunction)
+        if member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -113,7 +113,7 @@ GROUP BY country, track_id, track_name QUALIFY song_rank <= 10"""
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the top 10 songs of each week, with their listeners and last week's position."""
-    return rankings.weekly_chart(of_known_users(*dated_log(spark, data_dir)))
+    return rankings.weekly_chart(*dated_log(spark, data_dir))
 
 
 WEEKLY_SONG_CHART_SQL = f"""{WITH_DATED_SESSIONS},

@@ -3,6 +3,7 @@
 import csv
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 
 from earshot.cli import main
@@ -54,3 +55,10 @@ def test_forecast_job_backtests_and_then_skips_the_backtest_of_a_short_history(t
     assert "Skipped the backtest" in caplog.text
     assert report(tmp_path / "out" / "backtest")[1] == []
     assert len(report(tmp_path / "out" / "forecast")[1]) == 5
+
+
+def test_ready_made_queries_are_listed_and_run(tmp_path, data_dir, capsys):
+    main(["list"])
+    assert "top_songs: Rank the 10 most played songs" in capsys.readouterr().out
+    main(["query", "top_songs", data_dir, "--output-path", str(tmp_path)])
+    assert pq.read_table(tmp_path / "top_songs").num_rows == 10

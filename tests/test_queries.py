@@ -1,26 +1,17 @@
 """Every named query against its SQL statement, on real, awkward and empty tables."""
 
-import importlib
 import inspect
 import math
-import pkgutil
 
 import pytest
 
-from earshot import plans
+from earshot.plans import all_queries
 from tests.support import assert_same_rows, rows_of, run_sql
 
-
-def _queries():
-    for found in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{found.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if found.name != "inputs" and function.__module__ == module.__name__ and name[0] != "_":
-                yield pytest.param(function, getattr(module, f"{name.upper()}_SQL", None), id=name)
-
-
-STATED = [case for case in _queries() if case.values[1]]
-UNSTATED = [pytest.param(case.values[0], id=case.id) for case in _queries() if not case.values[1]]
+QUERIES = all_queries()
+SQL = {name: getattr(inspect.getmodule(q), f"{name.upper()}_SQL", None) for name, q in QUERIES.items()}
+STATED = [pytest.param(query, SQL[name], id=name) for name, query in QUERIES.items() if SQL[name]]
+UNSTATED = [pytest.param(query, id=name) for name, query in QUERIES.items() if not SQL[name]]
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "data_dir", "empty_dir"])
