@@ -1,4 +1,4 @@
-"""Judge forecasts on held-out days: summaries of ``arima.backtest``, and a contest of models."""
+"""Score forecasts on held-out days: summaries of ``arima.backtest``, and a contest of models."""
 
 from collections.abc import Sequence
 

@@ -32,6 +32,11 @@ class Outcome(NamedTuple):
     forecast: DataFrame
 
 
+def _in_report_order(rows: DataFrame) -> DataFrame:
+    """Keep each user's dates together and in order, in one file unless the report is large."""
+    return rows.hint("rebalance", "user_id").sortWithinPartitions("user_id", "date")
+
+
 def publish_backtest(
     series: DataFrame, folder: str, holdout_days: int = DEFAULT_HOLDOUT_DAYS
 ) -> Backtest:
@@ -40,7 +45,7 @@ def publish_backtest(
     If the history is too short, this warns and writes the header alone, so that an earlier run's
     backtest is not mistaken for this one's.
     """
-    rows = publish_csv(backtest_sessions(series, holdout_days), folder)
+    rows = publish_csv(_in_report_order(backtest_sessions(series, holdout_days)), folder)
     mae = rows.agg(F.avg("absolute_error")).first()[0]
     if mae is None:
         _log.warning("Skipped the backtest: it needs over %d days of history.", holdout_days)
@@ -68,5 +73,5 @@ def run(
     days = top_user_daily_sessions(plays, users, gap_sec, profiles=profiles)
     series = materialize(user_series(days))
     backtest = publish_backtest(series, f"{output_path}/backtest", holdout_days)
-    forecast = forecast_sessions(series, horizon_days).drop("is_fallback")
+    forecast = _in_report_order(forecast_sessions(series, horizon_days).drop("is_fallback"))
     return Outcome(backtest, publish_csv(forecast, f"{output_path}/forecast"))

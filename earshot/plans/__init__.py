@@ -1,9 +1,10 @@
 """Ready-made queries over a folder of Parquet tables, each a function of ``(spark, data_dir)``.
 
 Queries that store something write below the session's shared folder (see ``runtime``), to a new
-place on every call. Those with an ``output`` argument write below that instead, replacing
-their earlier output. A constant ``<NAME>_SQL`` states the same result in plain DuckDB SQL, for
-the tests.
+place on every call. Given ``output``, they write below that folder instead. Called on it again, a
+report replaces itself, and a stored table or a stream carries on from where it stopped.
+
+A constant ``<NAME>_SQL`` states the same result in plain DuckDB SQL, for the tests.
 """
 
 import importlib

@@ -28,9 +28,9 @@ def _log_and_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return of_known_users(plays, profiles), clean
 
 
-def merge_feed_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_feed_into_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge overlapping and late deliveries into the stored log, and count plays added per date."""
-    log = PlayLog(spark, work_folder(spark, "play-log"))
+    log = PlayLog(spark, work_folder(spark, "play-log", output))
     log.build(read_table(spark, data_dir, "plays"))
     deliveries = split_by_arrival(read_table(spark, data_dir, "play_feed"))
     merged = log.plays(before=1).withColumn("is_added", F.lit(False))
@@ -60,10 +60,10 @@ _WITH_OLD_AND_NEW = f"""WITH {session_tables_sql(_OLD_PLAYS_SQL, "old_")},
 {session_tables_sql(f"{_OLD_PLAYS_SQL} UNION {_distinct_plays_sql('play_feed')}", "new_")}"""
 
 
-def upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the stored sessions current under new and late plays, and return the net change."""
     plays, deliveries = _log_and_deliveries(spark, data_dir)
-    store = SessionStore(spark, work_folder(spark, "session-store"))
+    store = SessionStore(spark, work_folder(spark, "session-store", output))
     store.build(plays)
     for version, delivery in enumerate(deliveries, start=1):
         store.apply(version, delivery)
@@ -80,10 +80,10 @@ FROM old_sessions o FULL JOIN new_sessions n USING (user_id, first_second)
 WHERE o.last_second IS DISTINCT FROM n.last_second OR o.track_count <> n.track_count"""
 
 
-def refresh_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_daily_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Correct the stored daily session counts under new and late plays, and list the corrections."""
     plays, deliveries = _log_and_deliveries(spark, data_dir)
-    store = DailySessionStore(spark, work_folder(spark, "daily-session-store"))
+    store = DailySessionStore(spark, work_folder(spark, "daily-session-store", output))
     store.build(plays)
     for version, delivery in enumerate(deliveries, start=1):
         store.apply(version, delivery)
@@ -96,19 +96,19 @@ SELECT user_id, date, coalesce(o.total_session_count, 0) AS old_count,
 FROM new_user_days n LEFT JOIN old_user_days o USING (user_id, date) WHERE old_count <> new_count"""
 
 
-def refresh_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_forecasts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all forecasts, then refit and replace only those of users whom the feed changes."""
     plays, profiles = dated_log(spark, data_dir)
     feed = read_table(spark, data_dir, "play_feed").where(arrived_within(MAX_FORECAST_DELAY_SEC))
-    store = ForecastStore(spark, work_folder(spark, "forecast-store"))
+    store = ForecastStore(spark, work_folder(spark, "forecast-store", output))
     store.build(of_known_users(plays, profiles))
     store.apply(1, of_known_users(dated_plays(feed), profiles))
     return store.report(1)
 
 
-def apply_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_profile_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge out-of-order upserts and deletes into the stored profiles, and return those."""
-    store = ProfileStore(spark, work_folder(spark, "profile-store"))
+    store = ProfileStore(spark, work_folder(spark, "profile-store", output))
     store.build(read_table(spark, data_dir, "profiles"))
     deliveries = split_evenly(read_table(spark, data_dir, "profile_changes"), F.col("change_id"))
     for version, delivery in enumerate(deliveries, start=1):
@@ -126,10 +126,10 @@ UNION
 SELECT *, NULL FROM profiles ANTI JOIN last_changes USING (user_id) WHERE user_id IS NOT NULL"""
 
 
-def reclean_after_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reclean_after_profile_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Admit or remove users' plays in the stored clean log as their profiles appear or vanish."""
     plays, profiles = read_table(spark, data_dir, "plays"), read_table(spark, data_dir, "profiles")
-    log = CleanLog(spark, work_folder(spark, "clean-log"))
+    log = CleanLog(spark, work_folder(spark, "clean-log", output))
     log.build(plays, profiles)
     changes = read_table(spark, data_dir, "profile_changes")
     return log.reclean(1, plays, users_after(profiles, changes))

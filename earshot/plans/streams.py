@@ -18,15 +18,17 @@ from earshot.streaming.ingest import CleanPlayStream
 from earshot.streaming.sessions import DailySessionStream, SessionStream
 
 
-def _replayed(spark: SparkSession, data_dir: str, kind: type[FeedJob], **options) -> DataFrame:
+def _replayed(
+    spark: SparkSession, data_dir: str, output: str | None, kind: type[FeedJob], **options
+) -> DataFrame:
     feed, profiles = (read_table(spark, data_dir, name) for name in ("play_feed", "profiles"))
-    folder = work_folder(spark, kind.__name__)
+    folder = work_folder(spark, kind.__name__, output)
     return replay(kind(spark, folder, profiles, hot_users=busiest_users(feed), **options), feed)
 
 
-def stream_clean_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_plays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the feed of incomplete plays, unknown users and redeliveries; set late rows aside."""
-    return _replayed(spark, data_dir, CleanPlayStream)
+    return _replayed(spark, data_dir, output, CleanPlayStream)
 
 
 STREAM_CLEAN_PLAYS_SQL = f"""
@@ -35,9 +37,9 @@ WHERE {IS_CLEAN_SQL} AND epoch_us(received_at) - epoch_us(ts) BETWEEN 0 AND 8640
 _WITH_FEED_SESSIONS = f"WITH {session_tables_sql(STREAM_CLEAN_PLAYS_SQL)}"
 
 
-def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Form sessions continuously from the feed, allowing plays to arrive up to a day late."""
-    return _replayed(spark, data_dir, SessionStream)
+    return _replayed(spark, data_dir, output, SessionStream)
 
 
 STREAM_SESSIONS_SQL = f"""{_WITH_FEED_SESSIONS}
@@ -46,25 +48,27 @@ SELECT user_id, to_timestamp(first_second) AS session_start, to_timestamp(last_s
 FROM sessions"""
 
 
-def stream_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every user's daily session counts current from the feed."""
-    return _replayed(spark, data_dir, DailySessionStream)
+    return _replayed(spark, data_dir, output, DailySessionStream)
 
 
 STREAM_DAILY_SESSIONS_SQL = f"{_WITH_FEED_SESSIONS} FROM user_days"
 
 
-def stream_top_songs_in_longest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_songs_in_longest_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the top 10 songs within the 50 sessions with most plays current over the feed."""
-    return _replayed(spark, data_dir, LongestSessionSongStream)
+    return _replayed(spark, data_dir, output, LongestSessionSongStream)
 
 
 STREAM_TOP_SONGS_IN_LONGEST_SESSIONS_SQL = _WITH_FEED_SESSIONS + SELECT_TOP_SONGS_OF_LONGEST
 
 
-def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_songs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Chart the feed's top 10 songs over 24-hour windows that start every six hours."""
-    return _replayed(spark, data_dir, TrendingSongStream)
+    return _replayed(spark, data_dir, output, TrendingSongStream)
 
 
 STREAM_TRENDING_SONGS_SQL = f"""{_WITH_FEED_SESSIONS},
@@ -77,11 +81,11 @@ WINDOW w AS (PARTITION BY window_start ORDER BY play_count DESC, track_id, track
 QUALIFY song_rank <= 10"""
 
 
-def stream_forecast_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flag the feed's dates whose sessions stray over 25% from the log's recent weekday mean."""
     totals = total_daily_sessions(user_days(spark, data_dir))
     expected = recent_weekday_means(totals, SESSION_COUNT)
-    return _replayed(spark, data_dir, ForecastMonitor, expected=expected)
+    return _replayed(spark, data_dir, output, ForecastMonitor, expected=expected)
 
 
 STREAM_FORECAST_MONITOR_SQL = f"""{_WITH_FEED_SESSIONS},
@@ -95,10 +99,10 @@ FROM (SELECT date, sum(total_session_count)::BIGINT AS actual_sessions FROM user
 LEFT JOIN usual ON isodow(date) = weekday"""
 
 
-def stream_forecast_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit every user on the log, then advance the models and their forecasts as feed days close."""
     plays, profiles = dated_log(spark, data_dir)
-    job = ForecastUpdateStream(spark, work_folder(spark, "forecast-updates"), profiles)
+    job = ForecastUpdateStream(spark, work_folder(spark, "forecast-updates", output), profiles)
     feed = read_table(spark, data_dir, "play_feed")
     feed_start = feed.agg(F.min(utc_date(epoch_seconds(feed, "received_at")))).first()[0]
     job.prepare(of_known_users(plays, profiles), feed_start)

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 
 def unpack_lines(lines: DataFrame, folder: str) -> None:
-    """Add the files archived in ``lines`` (``file_name``, ``line_id``, ``line_text``) to a folder."""
+    """Write the files archived in ``lines`` (``file_name``, ``line_id``, ``line_text``) to a new folder."""
     (
         lines.select(_folder_name(F.col("file_name")).alias("file"), "line_id", "line_text")
         .repartitionByRange("file", "line_id")
         .sortWithinPartitions("file", "line_id")
         .drop("line_id")
-        .write.mode("append")
-        .partitionBy("file")
+        .write.partitionBy("file")
         .text(folder)
     )
 

@@ -26,7 +26,7 @@ from earshot.streaming.sessions import DailySessionStream
 
 @dataclass(kw_only=True)
 class ForecastMonitor(DailySessionStream):
-    """Judge each date's total sessions against ``expected``, seven values from Monday to Sunday.
+    """Compare each date's total sessions with ``expected``, seven values from Monday to Sunday.
 
     A date is an alert if it strays by more than the share ``tolerance`` of what was expected. Its
     verdict is written with its first plays and revised as more of them arrive.

@@ -24,7 +24,7 @@ class PlayFileStream(StreamingJob):
         return self.appended("plays", PLAY_SCHEMA)
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Add the typed play columns and a ``verdict``: ``accepted``, or a line's first fault."""
     columns = typed_fields(PLAY_SCHEMA)
     verdict = (
@@ -54,12 +54,12 @@ class QuarantiningLoader(StreamingJob):
         return self.table("quarantine", "file_name string, line_text string, verdict string")
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"load": judge_lines(source).writeStream.foreachBatch(self._store)}
+        return {"load": classify_lines(source).writeStream.foreachBatch(self._store)}
 
-    def _store(self, judged: DataFrame, batch_id: int) -> None:
+    def _store(self, lines: DataFrame, batch_id: int) -> None:
         accepted = F.col("verdict") == "accepted"
-        self.plays.upsert(batch_id, judged.where(accepted))
-        self.quarantine.upsert(batch_id, judged.where(~accepted))
+        self.plays.upsert(batch_id, lines.where(accepted))
+        self.quarantine.upsert(batch_id, lines.where(~accepted))
 
     def result(self) -> DataFrame:
         """Count the lines that the two tables hold, per file and verdict."""

@@ -21,6 +21,14 @@ def test_query_equals_its_sql(spark, request, query, sql, tables):
     assert_same_rows(query(spark, folder), run_sql(sql, folder))
 
 
+@pytest.mark.parametrize(
+    "name", ["session_table", "merge_feed_into_log", "reclean_after_profile_changes", "stream_clean_plays"]
+)
+def test_running_again_on_the_same_output_changes_nothing(spark, awkward_dir, tmp_path, name):
+    for _ in range(2):
+        assert_same_rows(QUERIES[name](spark, awkward_dir, str(tmp_path)), run_sql(SQL[name], awkward_dir))
+
+
 @pytest.mark.parametrize("query", UNSTATED)
 def test_model_gives_finite_rows_on_awkward_tables(spark, awkward_dir, query):
     # naive_mae is null by definition where there is no full week to repeat.
