@@ -5,11 +5,13 @@ here by forward selection under an information criterion, which needs neither sa
 tuned to the size of the counts.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from earshot.functions.arrow import list_column, list_rows, with_computed
+from earshot.functions.arrow import list_rows, with_computed
 from earshot.functions.clock import WEEK_DAYS
 from earshot.operators.series import DEFAULT_HORIZON_DAYS, unpack_forecasts
 from earshot.runtime import spread
@@ -22,9 +24,21 @@ _MAX_PLACES = 400
 _MAX_MATRIX_CELLS = 4_000_000
 _MAX_SWEEPS = 20
 _EXACT_FIT = 1e-12
+_RANK_TOLERANCE = 1e-10
+
+# The model's columns: six weekday contrasts, the holiday, then the level and one ramp per bend.
+_WEEKDAYS, _HOLIDAY, _TREND = slice(0, 6), slice(6, 7), slice(7, None)
+
+
+class _Continuation(NamedTuple):
+    means: np.ndarray
+    stddevs: np.ndarray
+    trend_per_day: float
+    changepoint_count: np.int32
+    holiday_effect: float
 
 
-def _ramps(days: int, starts: np.ndarray | list[int]) -> np.ndarray:
+def _ramps(days: int, starts: np.ndarray) -> np.ndarray:
     """Return one column per start: 0 up to that day, then rising by 1 per day."""
     return np.maximum(np.arange(days, dtype=float)[:, None] - starts, 0)
 
@@ -43,10 +57,11 @@ def _find_bends(y: np.ndarray, fixed: np.ndarray) -> list[int]:
     places = np.unique(np.linspace(0, days - _MIN_SLOPE_DAYS, resolution).astype(int))
     places = places[(places == 0) | (places >= _MIN_SLOPE_DAYS)]
     unexplained = np.column_stack([_ramps(days, places) / days, y])
-    unexplained -= fixed @ (np.linalg.pinv(fixed) @ unexplained)
+    unexplained -= fixed @ (np.linalg.pinv(fixed, _RANK_TOLERANCE) @ unexplained)
     gram = unexplained.T @ unexplained
 
     def best_addition(chosen: list[int]) -> tuple[int, float]:
+        """Return the free place that helps most beside ``chosen``, and the squared error left."""
         weights = np.linalg.solve(gram[np.ix_(chosen, chosen)], gram[chosen])
         squares = gram.diagonal() - (gram[chosen] * weights).sum(axis=0)
         overlap = gram[-1] - gram[-1, chosen] @ weights
@@ -55,6 +70,7 @@ def _find_bends(y: np.ndarray, fixed: np.ndarray) -> list[int]:
         return int(gains.argmax()), max(squares[-1] - gains.max(), 0)
 
     def settle(chosen: list[int]) -> tuple[float, list[int]]:
+        """Move each bend in turn to its best place until none moves; return criterion and places."""
         squares = gram[-1, -1]
         for _ in range(_MAX_SWEEPS):
             earlier = chosen
@@ -75,36 +91,52 @@ def _find_bends(y: np.ndarray, fixed: np.ndarray) -> list[int]:
     return sorted(places[min([best, *pruned])[1]])
 
 
-def _continue_series(
-    y: np.ndarray, holiday_days: np.ndarray, horizon: int
-) -> tuple[np.ndarray, np.ndarray, float, int, float]:
-    """Return means, standard deviations, final slope, number of changepoints and holiday effect."""
-    days, calendar = len(y), np.arange(len(y) + horizon)
-    weekly = np.eye(WEEK_DAYS)[calendar % WEEK_DAYS, 1:] - 1 / WEEK_DAYS
-    effects = np.column_stack([weekly, np.isin(calendar, holiday_days)]) * (days >= _MIN_EFFECT_DAYS)
-    fixed = np.column_stack([effects, np.ones(len(calendar))])
-    bends = np.array(_find_bends(y, fixed[:days]), dtype=int)
-    past, future = np.split(np.column_stack([fixed, _ramps(len(calendar), bends) / days]), [days])
-    solver = np.linalg.pinv(past)
-    weights = solver @ y
-    misses = (y - past @ weights) ** 2
-    spare_days = days - np.rint(np.trace(solver @ past))
-    noise = max(misses.mean(), misses[-_RECENT_DAYS:].mean()) * days / max(spare_days, 1)
-    if days < _MIN_EFFECT_DAYS:
-        noise = max(noise, y.mean())
-
-    # Keep of each effect only the share that noise would not explain, then refit the trend.
-    for columns in (slice(0, WEEK_DAYS - 1), slice(WEEK_DAYS - 1, WEEK_DAYS)):
-        explained = np.sum((past[:, columns] @ weights[columns]) ** 2)
-        weights[columns] *= max(1 - len(weights[columns]) * noise / max(explained, _EXACT_FIT), 0)
-    adjusted = y - past[:, :WEEK_DAYS] @ weights[:WEEK_DAYS]
-    weights[WEEK_DAYS:] = np.linalg.lstsq(past[:, WEEK_DAYS:], adjusted, rcond=None)[0]
+def _calendar_terms(days: int, horizon: int, holiday_days: np.ndarray) -> np.ndarray:
+    """Return the columns ``_WEEKDAYS`` and ``_HOLIDAY``, 0 for a short series, and a constant."""
+    calendar = np.arange(days + horizon)
+    weekdays = np.eye(WEEK_DAYS)[calendar % WEEK_DAYS, 1:] - 1 / WEEK_DAYS
+    effects = np.column_stack([weekdays, np.isin(calendar, holiday_days)])
+    return np.column_stack([effects * (days >= _MIN_EFFECT_DAYS), np.ones(len(calendar))])
+
 
+def _noise_variance(y: np.ndarray, fitted: np.ndarray, parameters: float) -> float:
+    """Return the day-to-day variance: that of all days or of the recent ones, whichever is larger.
+
+    A few days cannot show how much a count varies, so theirs is at least the mean.
+    """
+    misses = (y - fitted) ** 2
+    noise = max(misses.mean(), misses[-_RECENT_DAYS:].mean()) * len(y) / max(len(y) - parameters, 1)
+    return noise if len(y) >= _MIN_EFFECT_DAYS else max(noise, y.mean())
+
+
+def _shrink_effects(y: np.ndarray, terms: np.ndarray, weights: np.ndarray, noise: float) -> np.ndarray:
+    """Keep of each effect only the share that noise would not explain, then refit the trend."""
+    shrunk = np.zeros_like(weights)
+    for effect in (_WEEKDAYS, _HOLIDAY):
+        explained = max(np.sum((terms[:, effect] @ weights[effect]) ** 2), _EXACT_FIT)
+        shrunk[effect] = weights[effect] * max(1 - len(weights[effect]) * noise / explained, 0)
+    shrunk[_TREND] = np.linalg.lstsq(terms[:, _TREND], y - terms @ shrunk)[0]
+    return shrunk
+
+
+def _continue_series(y: np.ndarray, holiday_days: np.ndarray, horizon: int) -> _Continuation:
+    days = len(y)
+    fixed = _calendar_terms(days, horizon, holiday_days)
+    bends = np.array(_find_bends(y, fixed[:days]), dtype=int)
+    past, future = np.split(np.column_stack([fixed, _ramps(days + horizon, bends) / days]), [days])
+    solver = np.linalg.pinv(past, _RANK_TOLERANCE)
+    noise = _noise_variance(y, past @ (solver @ y), np.trace(solver @ past))
+    weights = _shrink_effects(y, past, solver @ y, noise)
     slope_changes = weights[fixed.shape[1] :] / days
-    drift = _drift_variance(slope_changes[bends > 0], y - past @ weights, horizon)
-    variance = noise * (1 + np.sum((future @ solver) ** 2, axis=1)) + drift
-    summary = slope_changes.sum(), int(np.count_nonzero(bends)), weights[WEEK_DAYS - 1]
-    return future @ weights, np.sqrt(variance), *summary
+    from_fit = noise * np.sum((future @ (solver @ solver.T)) * future, axis=1)
+    from_drift = _drift_variance(slope_changes[bends > 0], y - past @ weights, horizon)
+    return _Continuation(
+        means=future @ weights,
+        stddevs=np.sqrt(noise + from_fit + from_drift),
+        trend_per_day=slope_changes.sum(),
+        changepoint_count=np.int32(np.count_nonzero(bends)),
+        holiday_effect=weights[_HOLIDAY].item(),
+    )
 
 
 def _drift_variance(slope_changes: np.ndarray, residuals: np.ndarray, horizon: int) -> np.ndarray:
@@ -130,9 +162,8 @@ def extend(packed: DataFrame, horizon: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         series = zip(list_rows(batch["history"]), list_rows(batch["holiday_days"]))
-        means, stddevs, slopes, counts, effects = zip(*[_continue_series(*s, horizon) for s in series])
-        paths = [list_column(np.array(means)), list_column(np.array(stddevs))]
-        return [*paths, pa.array(slopes), pa.array(counts, pa.int32()), pa.array(effects)]
+        results = [_continue_series(y, holiday_days, horizon) for y, holiday_days in series]
+        return [pa.array(column) for column in zip(*results)]
 
     added = (
         "means array<double>, stddevs array<double>, trend_per_day double, "

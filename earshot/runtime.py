@@ -1,5 +1,6 @@
 """What the jobs need from the Spark session: shared storage, parallelism and scoped settings."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -33,16 +34,17 @@ def work_folder(spark: SparkSession, label: str, parent: str | None = None) -> s
     return f"{shared_folder(spark)}/earshot/{label}-{uuid.uuid4().hex}"
 
 
-def list_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """Return the paths that match a glob pattern, on any storage that Spark can read."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Return the paths below ``folder`` that match a glob pattern, on any storage that Spark can read."""
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
     matches = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
     return [match.getPath().toString() for match in matches or ()]
 
 
 def check_replaceable(spark: SparkSession, folder: str, suffix: str) -> None:
     """Refuse to let a report replace anything but the part files of an earlier report."""
-    for path in list_paths(spark, f"{folder}/*"):
+    for path in list_paths(spark, folder, "*"):
         name = path.rsplit("/", 1)[-1]
         if not (name.startswith(("_", ".")) or name.startswith("part-") and name.endswith(suffix)):
             raise FileExistsError(f"{folder} is not an earlier report: it holds {name}.")

@@ -126,7 +126,7 @@ class VersionedTable:
 
     def _finished(self, kind: str, after: int = -1, before: int | None = None) -> dict[int, str]:
         """Return the folder of each finished version that lies strictly between two others."""
-        markers = list_paths(self.spark, f"{self.folder}/{kind}/version=*/attempt=*/_SUCCESS")
+        markers = list_paths(self.spark, self.folder, f"{kind}/version=*/attempt=*/_SUCCESS")
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         found = {int(path.split("/")[-2].removeprefix("version=")): path for path in folders}
         return {v: path for v, path in found.items() if after < v and (before is None or v < before)}

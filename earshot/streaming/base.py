@@ -1,5 +1,6 @@
 """What all streaming jobs share: a home folder, saved progress, and two ways to run."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from earshot.runtime import settings, task_count
 from earshot.sources.parquet import VersionedTable
 
+# A query copies the session's settings as it starts, so jobs must not start at the same moment.
+_STARTING = threading.Lock()
+
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
@@ -59,13 +63,15 @@ class StreamingJob(ABC):
     def start(self, source: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job with the arguments of ``DataStreamWriter.trigger``; by default every minute."""
         trigger = trigger or {"processingTime": "1 minute"}
-        unset = {k: v for k, v in self.tuning().items() if self.spark.conf.get(k, None) is None}
-        with settings(self.spark, unset):
+        with _STARTING, settings(self.spark, self._unset(self.tuning())):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.progress_folder(name))
                 for name, writer in self.writers(source).items()
             ]
 
+    def _unset(self, values: dict[str, str]) -> dict[str, str]:
+        return {name: value for name, value in values.items() if self.spark.conf.get(name, None) is None}
+
     def catch_up(self, source: DataFrame) -> None:
         """Process all that ``source`` holds now and has not been processed yet, then stop."""
         queries = self.start(source, availableNow=True)

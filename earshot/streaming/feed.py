@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.arrow import thin_copies
 from earshot.functions.clock import DAY_SEC, arrived_within
 from earshot.operators.cleaning import dated_plays
 from earshot.operators.profiles import identified, known_users
@@ -47,26 +48,28 @@ class FeedJob(StreamingJob):
     hot_users: Sequence[str] = ()
 
     def admitted(self, feed: DataFrame) -> DataFrame:
-        """Return the clean, punctual plays, watermarked on ``played_at``: ``ts`` cut to seconds.
-
-        Rows dated after their arrival are gone before the watermark sees them, so a wrong clock
-        cannot push it ahead. It trails by one second more than the allowed delay, so it only ever
-        frees state and never drops an admitted play.
-        """
-        punctual = dated_plays(feed).where(arrived_within(self.max_delay_sec))
+        """Return the clean, punctual plays of known users."""
+        punctual = dated_plays(feed).where(arrived_within(self.max_delay_sec)).select(*PLAY_IDENTITY)
         known, is_hot = known_users(self.profiles), F.col("user_id").isin(list(self.hot_users))
         hot = punctual.where(is_hot).join(F.broadcast(known.where(is_hot)), "user_id", "left_semi")
-        return (
-            punctual.where(~is_hot)
-            .join(known, "user_id", "left_semi")
-            .union(hot)
-            .select(*PLAY_IDENTITY, F.timestamp_seconds(F.unix_seconds("ts")).alias("played_at"))
-            .withWatermark("played_at", f"{self.max_delay_sec + 1} seconds")
-        )
+        return punctual.where(~is_hot).join(known, "user_id", "left_semi").union(hot)
+
+    def watermarked(self, admitted: DataFrame) -> DataFrame:
+        """Add ``played_at``, which is ``ts`` cut to seconds, and put the watermark on it.
+
+        Rows dated after their arrival were not admitted, so a wrong clock cannot push it ahead. It
+        trails by one second more than the allowed delay, so it frees state but drops no play.
+        """
+        timed = admitted.withColumn("played_at", F.timestamp_seconds(F.unix_seconds("ts")))
+        return timed.withWatermark("played_at", f"{self.max_delay_sec + 1} seconds")
 
     def distinct_plays(self, feed: DataFrame) -> DataFrame:
-        """Return the admitted plays without redeliveries."""
-        return self.admitted(feed).dropDuplicates([*PLAY_IDENTITY, "played_at"])
+        """Return the admitted plays, watermarked and without redeliveries.
+
+        Streaming deduplication shuffles every row that it gets, so a flood of copies is thinned first.
+        """
+        plays = self.watermarked(thin_copies(self.admitted(feed)))
+        return plays.dropDuplicates([*PLAY_IDENTITY, "played_at"])
 
 
 def replay(job: FeedJob, recorded: DataFrame, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
@@ -77,7 +80,7 @@ def replay(job: FeedJob, recorded: DataFrame, deliveries: int = DEFAULT_DELIVERI
     """
     landing = f"{job.folder}/landing"
     for number, delivery in enumerate(split_by_arrival(recorded, deliveries)):
-        if not list_paths(job.spark, f"{landing}/{number}/_SUCCESS"):
+        if not list_paths(job.spark, landing, f"{number}/_SUCCESS"):
             delivery.write.parquet(f"{landing}/{number}", mode="append")
         job.catch_up(watch_feed(job.spark, landing))
     return job.result()

@@ -60,7 +60,7 @@ class SessionStream(FeedJob):
     def open_sessions(self) -> DataFrame:
         """Return the sessions that may still grow, read from the saved state without closing them."""
         progress = self.progress_folder("sessions")
-        if not list_paths(self.spark, f"{progress}/commits/[0-9]*"):
+        if not list_paths(self.spark, progress, "commits/[0-9]*"):
             return self.closed_sessions().limit(0)
         return self._describe(self.spark.read.format("statestore").load(progress).select("value.*"))
 
@@ -88,7 +88,7 @@ class DailySessionStream(FeedJob):
             "seconds", lambda second, i: (i == 0) | (second - F.get("seconds", i - 1) > self.gap_sec)
         )
         changed = (
-            self.admitted(source)
+            self.watermarked(self.admitted(source))
             .groupBy("user_id", F.window("played_at", "1 day"))
             .agg(F.sort_array(F.collect_set(second_of_day)).alias("seconds"))
             .select(

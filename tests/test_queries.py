@@ -2,6 +2,7 @@
 
 import inspect
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,11 +15,16 @@ STATED = [pytest.param(query, SQL[name], id=name) for name, query in QUERIES.ite
 UNSTATED = [pytest.param(query, id=name) for name, query in QUERIES.items() if not SQL[name]]
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "data_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "sql"), STATED)
-def test_query_equals_its_sql(spark, request, query, sql, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, folder), run_sql(sql, folder))
+def test_query_equals_its_sql(spark, awkward_dir, data_dir, empty_dir, subtests, query, sql):
+    def compare(folder):
+        assert_same_rows(query(spark, folder), run_sql(sql, folder))
+
+    with ThreadPoolExecutor() as pool:
+        comparisons = {folder: pool.submit(compare, folder) for folder in (awkward_dir, data_dir, empty_dir)}
+    for folder, comparison in comparisons.items():
+        with subtests.test(tables=folder):
+            comparison.result()
 
 
 @pytest.mark.parametrize(

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.functions.arrow import thin_copies
 from earshot.operators.cleaning import of_known_users
 from earshot.operators.sessions import activity_slots, sessionize
 from earshot.plans import rankings, series, sessions
 from earshot.plans.inputs import complete_log
 from earshot.runtime import settings
+from tests.support import assert_same_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = NO_BROADCAST | {
@@ -41,6 +43,14 @@ def test_slots_are_bounded_by_the_calendar_and_not_by_the_plays(spark):
     assert activity_slots(one_day).count() == 72
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(lopsided):
+    plays = lopsided.drop("track_id")
+    thinned = thin_copies(plays)
+    assert "Exchange" not in thinned._jdf.queryExecution().executedPlan().toString()
+    assert thinned.where("user_id = -1").count() == plays.rdd.getNumPartitions()
+    assert_same_rows(thinned.distinct(), plays.distinct())
+
+
 def test_labelling_splits_a_hot_slot(spark, lopsided):
     with settings(spark, TINY_PARTITIONS):
         assert "skew=true" in executed_plan(sessionize(lopsided))

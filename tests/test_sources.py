@@ -7,6 +7,7 @@ from itertools import product
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from earshot import runtime
@@ -53,9 +54,12 @@ def test_any_tsv_is_read_by_its_header_or_by_a_schema(spark, tmp_path):
 def test_unpacked_files_keep_their_names_and_order(spark, tmp_path):
     lines = [(3, "a", "third"), (1, "a", "first"), (2, "a", ""), (4, "../é *%+~", "x"), (5, "", "y")]
     archive = frame(spark, lines, LINE_SCHEMA)
-    unpack_lines(archive, str(tmp_path))
-    assert_same_rows(read_lines(spark, str(tmp_path)), archive.drop("line_id"))
-    parts = sorted((tmp_path / "file=a.parts").glob("part-*"))
+    folder = tmp_path / "unpacked"
+    unpack_lines(archive, str(folder))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        unpack_lines(archive, str(folder))
+    assert_same_rows(read_lines(spark, str(folder)), archive.drop("line_id"))
+    parts = sorted((folder / "file=a.parts").glob("part-*"))
     assert "".join(part.read_text() for part in parts) == "first\n\nthird\n"
 
 
@@ -67,11 +71,14 @@ def test_csv_reads_back_any_text(spark, tmp_path):
     assert_same_rows(publish_csv(written, str(tmp_path / "report")), written)
 
 
-def test_a_report_never_replaces_other_files(spark, tmp_path):
-    (tmp_path / "notes.csv").write_text("keep")
+@pytest.mark.parametrize("name", ["reports", "reports [old]"])
+def test_a_report_never_replaces_other_files(spark, tmp_path, name):
+    notes = tmp_path / name / "notes.csv"
+    notes.parent.mkdir()
+    notes.write_text("keep")
     with pytest.raises(FileExistsError, match="notes.csv"):
-        publish_csv(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.csv").read_text() == "keep"
+        publish_csv(spark.range(1), str(notes.parent))
+    assert notes.read_text() == "keep"
 
 
 def test_deliveries_hold_every_row_once_and_in_order(spark):

@@ -1,5 +1,7 @@
 """Streams give the same result however the feed is cut and wherever they are stopped."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +62,22 @@ def test_a_stop_after_every_write_changes_nothing(spark, awkward_dir, monkeypatc
     assert_same_rows(getattr(streams, name)(spark, awkward_dir), expected)
 
 
+@pytest.mark.parametrize("name", ["stream_clean_plays", "stream_sessions"])
+def test_a_stop_between_writing_files_and_saving_progress(spark, awkward_dir, monkeypatch, name):
+    catch_up = StreamingJob.catch_up
+
+    def lose_the_last_commit_and_resume(job, source):
+        catch_up(job, source)
+        for commits in Path(job.folder).glob("progress/*/commits"):
+            last = max(int(path.name) for path in commits.glob("[0-9]*"))
+            (commits / str(last)).unlink()
+        catch_up(job, source)
+
+    monkeypatch.setattr(StreamingJob, "catch_up", lose_the_last_commit_and_resume)
+    expected = run_sql(getattr(streams, f"{name.upper()}_SQL"), awkward_dir)
+    assert_same_rows(getattr(streams, name)(spark, awkward_dir), expected)
+
+
 @pytest.mark.parametrize("deliveries", [1, 6])
 def test_sessions_do_not_depend_on_batch_sizes(spark, awkward_dir, tmp_path, deliveries):
     job = SessionStream(spark, str(tmp_path), read_table(spark, awkward_dir, "profiles"))
