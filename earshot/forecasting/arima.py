@@ -139,51 +139,62 @@ def select_orders(packed: DataFrame, keys: Sequence[str], min_days: int = 56) ->
 
 
 def with_coefficients(packed: DataFrame, coefficients: Mapping[str, float]) -> DataFrame:
-    """Give every series the same coefficients, so that forecasting does not estimate any."""
-    return packed.withColumns({name: F.lit(float(coefficients[name])) for name in COEFFICIENTS})
+    """Give every series the same ``coefficients``, so that forecasting does not estimate any."""
+    return packed.withColumn("coefficients", F.lit([float(coefficients[name]) for name in COEFFICIENTS]))
 
 
 def with_models(packed: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each series the coefficients that ``fit_models`` stored for its key, if there are any."""
-    return join_lookup(packed, models.select(*keys, *COEFFICIENTS), keys, "left")
+    """Give each series the ``coefficients`` that ``fit_models`` stored for its key, if there are any."""
+    stored = models.select(*keys, F.array(*COEFFICIENTS).alias("coefficients"))
+    return join_lookup(packed, stored, keys, "left")
 
 
 def extend(packed: DataFrame, horizon: int = DEFAULT_HORIZON_DAYS, exact: bool = True) -> DataFrame:
     """Add the arrays ``means`` and ``stddevs`` for the ``horizon`` days after each series.
 
-    Coefficient columns on the input are used as they are; where they are absent or null, they are
-    estimated. With an array ``regressor`` beside ``history``, its ``effect`` is estimated as well
-    and left out of the means. Without ``exact``, errors before the series began are taken to be 0.
-    Series that are too short or fail to fit get a simple forecast, marked by ``is_fallback``.
+    A series' ``coefficients`` are used as they are. Where they are absent or null they are
+    estimated, and filled in unless the series was too regular to tell anything about them.
+    Without ``exact``, errors before the series began are taken to be 0.
+
+    With an array ``regressor`` beside ``history``, its ``effect`` is estimated as well and left
+    out of the means. Series that are too short or fail to fit get a simple forecast, marked by
+    ``is_fallback``.
     """
     if horizon < 1:
         raise ValueError(f"The horizon must be at least one day, got {horizon}.")
-    supplied = [name for name in COEFFICIENTS if name in packed.columns]
+    if "coefficients" not in packed.columns:
+        packed = packed.withColumn("coefficients", F.lit(None).cast("array<double>"))
+    unknown = [np.nan] * len(COEFFICIENTS)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        given = np.full((batch.num_rows, len(COEFFICIENTS)), np.nan)
-        for name in supplied:
-            given[:, COEFFICIENTS.index(name)] = batch[name].to_numpy(zero_copy_only=False)
+        given = np.array([row or unknown for row in batch["coefficients"].to_pylist()], dtype=float)
 
         def solve(rows: np.ndarray, signals: np.ndarray, days: np.ndarray) -> np.ndarray:
             coefficients = given[rows]
-            unknown = np.isnan(coefficients).any(axis=1)
-            coefficients[unknown] = estimate(difference(signals[unknown]), days[unknown] - MEMORY)
-            return np.column_stack(project(signals, days, coefficients, horizon, exact))
+            missing = np.isnan(coefficients).any(axis=1)
+            coefficients[missing] = estimate(difference(signals[missing]), days[missing] - MEMORY)
+            means, stddevs, effects = project(signals, days, coefficients, horizon, exact)
+            coefficients[stddevs[:, 0] == 0] = np.nan
+            return np.column_stack([means, stddevs, coefficients, effects])
 
-        results = _solve_in_blocks(batch, solve, 2 * horizon + 1)
-        means, stddevs, effects = results[:, :horizon], results[:, horizon:-1], results[:, -1]
-        return [list_column(means), list_column(stddevs), number_column(effects)]
+        results = _solve_in_blocks(batch, solve, 2 * horizon + len(COEFFICIENTS) + 1)
+        *arrays, effects = np.split(results, [horizon, 2 * horizon, -1], axis=1)
+        return [*map(list_column, arrays), number_column(effects[:, 0])]
 
-    added = "means array<double>, stddevs array<double>, effect double"
-    return fill_with_simple_forecast(with_computed(spread(packed), compute, added), horizon)
+    added = "means array<double>, stddevs array<double>, estimated array<double>, effect double"
+    return (
+        with_computed(spread(packed), compute, added)
+        .withColumn("coefficients", F.coalesce("coefficients", "estimated"))
+        .drop("estimated")
+        .transform(fill_with_simple_forecast, horizon)
+    )
 
 
 def forecast(
     packed: DataFrame, horizon: int = DEFAULT_HORIZON_DAYS, exact: bool = True
 ) -> DataFrame:
     """Return the result of ``extend`` as rows with ``step``, ``date``, ``mean`` and ``stddev``."""
-    return unpack_forecasts(extend(packed, horizon, exact).drop("history", "regressor"))
+    return unpack_forecasts(extend(packed, horizon, exact).drop("history", "regressor", "coefficients"))
 
 
 def backtest(
@@ -204,5 +215,5 @@ def backtest(
                 "naive": last_week(F.col("step")),
             }
         )
-        .drop("history", "actuals")
+        .drop("history", "actuals", "coefficients")
     )

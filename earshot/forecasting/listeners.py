@@ -1,6 +1,6 @@
 """The forecast and backtest of users' daily sessions, laid out as they are published."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.forecasting import arima
@@ -11,6 +11,7 @@ from earshot.operators.series import (
     DEFAULT_HORIZON_DAYS,
     fill_calendar,
     pack_series,
+    unpack_forecasts,
 )
 
 USER = ("user_id",)
@@ -20,16 +21,21 @@ SESSION_FORECAST_SCHEMA = (
 )
 
 
-def user_series(user_days: DataFrame, end: Column | None = None) -> DataFrame:
-    """Pack users' daily session counts into gap-free series, optionally running on to ``end``."""
-    return pack_series(fill_calendar(user_days, USER, SESSION_COUNT, end=end), USER, SESSION_COUNT)
+def user_series(user_days: DataFrame) -> DataFrame:
+    """Pack users' daily session counts into gap-free series."""
+    return pack_series(fill_calendar(user_days, USER, SESSION_COUNT), USER, SESSION_COUNT)
 
 
 def forecast_sessions(
     series: DataFrame, horizon: int = DEFAULT_HORIZON_DAYS, exact: bool = True
 ) -> DataFrame:
-    """Forecast packed user series as rows of ``SESSION_FORECAST_SCHEMA``, floored at 0."""
-    rows = arima.forecast(series, horizon, exact)
+    """Forecast packed user series by seasonal ARIMA, as a ``forecast_table``."""
+    return forecast_table(arima.extend(series, horizon, exact))
+
+
+def forecast_table(extended: DataFrame) -> DataFrame:
+    """Lay out extended user series as rows of ``SESSION_FORECAST_SCHEMA``, floored at 0."""
+    rows = unpack_forecasts(extended)
     return rows.select(*USER, "date", *bounded_forecast("forecasted_sessions"), "is_fallback")
 
 

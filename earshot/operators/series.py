@@ -81,6 +81,24 @@ def pack_series(dense: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return dense.groupBy(*keys).agg(F.max("date").alias("last_date"), days["v"].alias("history"))
 
 
+def append_days(
+    packed: DataFrame, later: DataFrame, keys: Sequence[str], value: str, end: Column
+) -> DataFrame:
+    """Run packed series on to ``end`` with the ``later`` days' values, and 0 on idle days.
+
+    Keys that occur only in ``later`` start a series of their own, with null in any other column.
+    """
+    nothing = F.array().cast("array<double>")
+    fresh = pack_series(fill_calendar(later, keys, value, end=end), keys, value)
+    old, new = F.coalesce("history", nothing), F.coalesce("_fresh", nothing)
+    idle = F.array_repeat(F.lit(0.0), F.zeroifnull(F.datediff(end, "last_date") - F.size(new)))
+    return (
+        packed.join(fresh.select(*keys, F.col("history").alias("_fresh")), list(keys), "full")
+        .withColumns({"history": F.concat(old, idle, new), "last_date": end})
+        .drop("_fresh")
+    )
+
+
 def hold_out(packed: DataFrame, holdout_days: int = DEFAULT_HOLDOUT_DAYS) -> DataFrame:
     """Move the last days of every longer packed series to ``actuals``, and count ``train_days``."""
     train_days = F.size("history") - holdout_days

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.forecasting.baselines import recent_weekday_means
-from earshot.functions.clock import epoch_seconds, utc_date
 from earshot.operators.cleaning import of_known_users
 from earshot.operators.daily import SESSION_COUNT, total_daily_sessions
 from earshot.plans.inputs import IS_CLEAN_SQL, dated_log, session_tables_sql, user_days
@@ -104,6 +103,6 @@ def stream_forecast_updates(spark: SparkSession, data_dir: str, output: str | No
     plays, profiles = dated_log(spark, data_dir)
     job = ForecastUpdateStream(spark, work_folder(spark, "forecast-updates", output), profiles)
     feed = read_table(spark, data_dir, "play_feed")
-    feed_start = feed.agg(F.min(utc_date(epoch_seconds(feed, "received_at")))).first()[0]
-    job.prepare(of_known_users(plays, profiles), feed_start)
+    feed_start_sec = feed.agg(F.unix_seconds(F.min("received_at"))).first()[0]
+    job.prepare(of_known_users(plays, profiles), feed_start_sec)
     return replay(job, feed)

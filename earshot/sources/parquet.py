@@ -1,7 +1,7 @@
 """Parquet tables that jobs replace as a whole, or keep current one delivery at a time."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,13 +116,14 @@ class VersionedTable:
     def _month(self, rows: DataFrame) -> Column:
         return utc_month(epoch_seconds(rows, self.time))
 
-    def _load(self, kind: str, versions: Iterable[int], *partitions: str) -> DataFrame:
+    def _load(self, kind: str, versions: Collection[int], *partitions: str) -> DataFrame:
         bookkeeping = ["is_removal boolean", "version bigint", "attempt string", *partitions]
-        reader = self.spark.read.schema(", ".join([self.schema, *bookkeeping]))
+        schema = ", ".join([self.schema, *bookkeeping])
         if not versions:
-            return reader.parquet().limit(0).drop("attempt")
-        paths = map(self._finished(kind).__getitem__, versions)
-        return reader.option("basePath", f"{self.folder}/{kind}").parquet(*paths).drop("attempt")
+            return self.spark.createDataFrame([], schema).limit(0).drop("attempt")
+        folders = self._finished(kind)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{kind}")
+        return reader.parquet(*[folders[version] for version in versions]).drop("attempt")
 
     def _finished(self, kind: str, after: int = -1, before: int | None = None) -> dict[int, str]:
         """Return the folder of each finished version that lies strictly between two others."""

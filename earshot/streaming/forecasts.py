@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from earshot.forecasting import arima
-from earshot.forecasting.arima_math import COEFFICIENTS
-from earshot.forecasting.listeners import (
-    SESSION_FORECAST_SCHEMA,
-    USER,
-    forecast_sessions,
-    user_series,
-)
-from earshot.functions.clock import utc_date
+from earshot.forecasting.listeners import SESSION_FORECAST_SCHEMA, USER, forecast_table
+from earshot.functions.clock import DAY_SEC
 from earshot.incremental.daily import DailySessionStore
 from earshot.operators.daily import SESSION_COUNT, total_daily_sessions
-from earshot.operators.series import DEFAULT_HORIZON_DAYS
+from earshot.operators.series import DEFAULT_HORIZON_DAYS, append_days
 from earshot.sources.parquet import VersionedTable
 from earshot.streaming.feed import FeedJob
 from earshot.streaming.sessions import DailySessionStream
 
+_EPOCH = datetime.date(1970, 1, 1)
+_MODEL_SCHEMA = (
+    "user_id string, last_date date, history array<double>, coefficients array<double>, "
+    "means array<double>, stddevs array<double>, is_fallback boolean"
+)
+# A slowly moving level and weekly pattern, which is what most regular listeners' fits describe.
+_STEADY_COEFFICIENTS = [0.0, -0.9, 0.0, -0.97]
+
 
 @dataclass(kw_only=True)
 class ForecastMonitor(DailySessionStream):
@@ -65,8 +67,8 @@ class ForecastUpdateStream(FeedJob):
 
     A day closes once the arrival clock has passed its end by the allowed delay. Every series then
     runs on to that day, with 0 for users who were idle, so all forecasts start on the first open
-    day. Coefficients are estimated once per user, as soon as the series allows it. After that,
-    advancing a model is one pass of its filter, about a hundredth of the cost of a fit.
+    day. Coefficients are estimated once per user, as soon as they have enough active days. After
+    that, advancing a model is one pass of its filter, a small fraction of the cost of a fit.
     """
 
     horizon: int = DEFAULT_HORIZON_DAYS
@@ -78,45 +80,60 @@ class ForecastUpdateStream(FeedJob):
 
     @property
     def models(self) -> VersionedTable:
-        """The coefficients of the users who have been fitted."""
-        fields = ", ".join(f"{name} double" for name in COEFFICIENTS)
-        return self.table("models", f"user_id string, {fields}")
+        """One row per user: the series up to the last closed day, as ``arima.extend`` returns it."""
+        return self.table("models", _MODEL_SCHEMA)
 
     @property
     def forecasts(self) -> VersionedTable:
         """The published forecasts, with ``as_of``: the last day that they take into account."""
         return self.table("forecasts", f"{SESSION_FORECAST_SCHEMA}, as_of date")
 
-    def prepare(self, plays: DataFrame, feed_start: datetime.date | None = None) -> None:
+    def prepare(self, plays: DataFrame, feed_start_sec: int | None = None) -> None:
         """Fit and publish from the clean, dated plays of the log, before the stream first starts.
 
-        The log's days count as closed, except any from ``feed_start`` on, such as a wrong clock gives.
+        The models cover the days that are closed at the epoch second when the feed starts, by
+        default that of the log's last play. The log's later days wait until they close.
         """
         self.days.build(plays)
-        closed = self.days.counts(before=1).where(F.col("date") < (feed_start or datetime.date.max))
-        self._advance(0, closed.agg(F.max("date")).first()[0])
+        if feed_start_sec is None:
+            feed_start_sec = plays.agg(F.unix_seconds(F.max("ts"))).first()[0]
+        self._advance(0, feed_start_sec)
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         return {"forecasts": source.writeStream.foreachBatch(self._take_in)}
 
     def _take_in(self, feed: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        self.days.apply(version, self.admitted(feed))
-        first_open = utc_date(F.unix_seconds(F.max("received_at")) - self.max_delay_sec)
-        self._advance(version, feed.agg(F.date_sub(first_open, 1)).first()[0])
-
-    def _advance(self, version: int, closed: datetime.date | None) -> None:
-        published = self.forecasts.read(before=version).select("as_of").first()
-        if closed is None or (published is not None and published["as_of"] >= closed):
+        self.days.apply(batch_id + 1, self.admitted(feed))
+        self._advance(batch_id + 1, feed.agg(F.unix_seconds(F.max("received_at"))).first()[0])
+
+    def _advance(self, version: int, now_sec: int | None) -> None:
+        """Append the days that have closed by ``now_sec`` to the models, if there are any."""
+        if now_sec is None:
             return
+        closed = _EPOCH + datetime.timedelta(days=(now_sec - self.max_delay_sec) // DAY_SEC - 1)
+        models = self.models.read(before=version).select(*USER, "last_date", "history", "coefficients")
+        (reached,) = models.select("last_date").first() or (None,)
         counts = self.days.counts(before=version + 1).where(F.col("date") <= closed)
-        unfitted = counts.join(self.models.read(before=version), "user_id", "anti")
-        self.models.upsert(version, arima.fit_models(user_series(unfitted, F.lit(closed)), USER))
-        series = user_series(counts, F.lit(closed))
-        modelled = arima.with_models(series, self.models.read(before=version + 1), USER)
-        forecasts = forecast_sessions(modelled, self.horizon).withColumn("as_of", F.lit(closed))
-        self.forecasts.replace(version, forecasts)
+        if reached is not None:
+            if reached >= closed:
+                return
+            counts = counts.where(F.col("date") > reached)
+        series = append_days(models, counts, USER, SESSION_COUNT, F.lit(closed))
+        self.models.replace(version, arima.extend(_steady_if_sparse(series), self.horizon))
+        forecasts = forecast_table(self.models.read(before=version + 1))
+        self.forecasts.replace(version, forecasts.withColumn("as_of", F.lit(closed)))
 
     def result(self) -> DataFrame:
         """Return the latest forecasts."""
         return self.forecasts.read()
+
+
+def _steady_if_sparse(series: DataFrame) -> DataFrame:
+    """Lend steady coefficients to series with few active days, until they can be given their own.
+
+    A fit to little but zeros takes the first day of a user's return for the start of a steep trend.
+    """
+    steady = F.lit(_STEADY_COEFFICIENTS)
+    is_sparse = F.size(F.array_remove("history", 0.0)) < arima.MIN_FIT_DAYS
+    own = F.nullif("coefficients", steady)
+    return series.withColumn("coefficients", F.when(is_sparse, steady).otherwise(own))

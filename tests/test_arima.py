@@ -34,7 +34,7 @@ def test_fits_report_the_exact_likelihood_and_beat_a_grid(spark, counts):
 def test_stored_models_forecast_as_the_gaussian_does_and_as_a_refit_does(spark, counts):
     series = packed(spark, counts)
     models = arima.fit_models(series, USER).checkpoint()
-    reused = arima.forecast(arima.with_models(series, models, USER), 20).drop(*COEFFICIENTS)
+    reused = arima.forecast(arima.with_models(series, models, USER), 20)
     assert rows_of(reused) == rows_of(arima.forecast(series, 20))
     found = paths(reused, "mean", "stddev")
     for model in models.collect():

@@ -6,8 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.forecasting.arima_math import COEFFICIENTS
+from earshot.forecasting.listeners import USER
+from earshot.operators.daily import SESSION_COUNT, user_daily_sessions
+from earshot.operators.series import fill_calendar, pack_series
 from earshot.plans import streams
+from earshot.plans.inputs import dated_log
 from earshot.sources.tables import FEED_SCHEMA, read_table
 from earshot.sources.text_files import watch_lines
 from earshot.streaming import base
@@ -125,18 +128,37 @@ def test_models_advance_over_closed_days_without_being_refitted(spark, tmp_path,
     log = [("u", at(n * DAY + k * 5000), "t", "n") for n, count in enumerate(y) for k in range(count)]
     job = ForecastUpdateStream(spark, str(tmp_path), profiles)
     until_done(job.prepare, frame(spark, log, SONG_PLAYS))
-    coefficients = tuple(job.models.read().select(*COEFFICIENTS).first())
+    coefficients = job.models.read().first()["coefficients"]
 
-    deliver(job, ("u", 40 * DAY, 40 * DAY, "t"), ("v", 41 * DAY, 42 * DAY - 1, "t"))
+    on_last_logged_day = ("u", 40 * DAY - 5000, 40 * DAY, "t")
+    deliver(job, on_last_logged_day, ("u", 40 * DAY, 40 * DAY, "t"), ("v", 41 * DAY, 42 * DAY - 1, "t"))
     assert rows_of(job.result().select("user_id", "as_of").distinct()) == [("u", day(39))]
 
     deliver(job, ("u", 41 * DAY - 1, 42 * DAY - 1, "t"), ("u", 43 * DAY, 44 * DAY, "t"))
     span = job.result().groupBy("user_id", "as_of").agg(F.min("date"), F.count("*"))
     assert rows_of(span) == [(user, day(42), day(43), 90) for user in "uv"]
-    expected = gaussian.forecast([*y, 2, 0, 0], coefficients, 90)[0].clip(0)
+    expected = gaussian.forecast([*y[:-1], y[-1] + 1, 2, 0, 0], coefficients, 90)[0].clip(0)
     np.testing.assert_allclose(paths(job.result(), "forecasted_sessions")["u"][0], expected, atol=1e-6)
 
 
+def test_a_returning_listener_gets_no_runaway_forecast(spark, tmp_path, profiles):
+    job = ForecastUpdateStream(spark, str(tmp_path), profiles)
+    job.prepare(frame(spark, [("u", at(0), "t", "n")], SONG_PLAYS), int(at(200 * DAY).timestamp()))
+    deliver(job, ("u", 201 * DAY, 201 * DAY, "t"), ("v", 203 * DAY, 203 * DAY, "t"))
+    assert 0 < paths(job.result(), "forecasted_sessions")["u"].max() < 1
+
+
+def test_advanced_series_equal_those_built_in_one_go(spark, awkward_dir, tmp_path):
+    (as_of,) = streams.stream_forecast_updates(spark, awkward_dir, str(tmp_path)).select("as_of").first()
+    plays, profiles = dated_log(spark, awkward_dir)
+    job = ForecastUpdateStream(spark, str(tmp_path / "forecast-updates"), profiles)
+    feed = job.admitted(read_table(spark, awkward_dir, "play_feed"))
+    days = user_daily_sessions(plays.select(feed.columns).union(feed), profiles=profiles)
+    dense = fill_calendar(days.where(F.col("date") <= as_of), USER, SESSION_COUNT, end=F.lit(as_of))
+    expected = pack_series(dense, USER, SESSION_COUNT)
+    assert_same_rows(job.models.read().select(expected.columns), expected)
+
+
 @pytest.mark.usefixtures("stop_after_every_write")
 def test_each_landing_file_is_loaded_once(spark, tmp_path):
     # The damaged lines are made up for the test.
