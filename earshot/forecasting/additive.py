@@ -72,11 +72,21 @@ def level_weekday_forecast(
     exact weekly pattern is kept whole, a chance one vanishes. Returns ``date``, ``mean`` and
     ``stddev``.
     """
-    y, weight, mass = F.col(value), F.col("weight"), F.col("mass")
+    models = _weekday_models(_weighted_weekday_sums(observed, keys, value, half_life), keys)
+    future = _future_dates(models.where(F.col("values") >= min_values), horizon)
+    effect = F.zeroifnull(F.try_element_at("effects", F.weekday("date")))
+    return future.select(*keys, "date", (F.col("level") + F.col("trust") * effect).alias("mean"), "stddev")
+
+
+def _weighted_weekday_sums(
+    observed: DataFrame, keys: Sequence[str], value: str, half_life: float
+) -> DataFrame:
+    """Sum each weekday's weights, as ``mass``, and its offsets from the series' weighted ``level``."""
+    y, weight = F.col(value), F.col("weight")
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("date"))
     whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offset = y - F.col("level")
-    weekdays = (
+    return (
         observed.withColumn("weight", F.pow(0.5, F.row_number().over(newest_first) / half_life))
         .withColumn("level", F.sum(weight * y).over(whole) / F.sum(weight).over(whole))
         .groupBy(*keys, F.weekday("date").alias("weekday"))
@@ -90,25 +100,22 @@ def level_weekday_forecast(
             F.sum(weight * offset * offset).alias("squares"),
         )
     )
+
+
+def _weekday_models(weekdays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Split each series' variance into weekday effects and noise, and derive the effects' ``trust``."""
+    mass = F.sum("mass")
     # The weight that fitting uses up: by one mean per weekday, and by the common level alone.
-    spent = F.sum(F.try_divide("squared_mass", mass))
-    spent_on_level = F.sum("squared_mass") / F.sum(mass)
-    between = F.sum(mass * F.col("effect") ** 2)
-    noise = F.greatest(F.try_divide(F.sum("squares") - between, F.sum(mass) - spent), F.lit(0.0))
+    spent, spent_on_level = F.sum(F.try_divide("squared_mass", "mass")), F.sum("squared_mass") / mass
+    between = F.sum(F.col("mass") * F.col("effect") ** 2)
+    noise = F.greatest(F.try_divide(F.sum("squares") - between, mass - spent), F.lit(0.0))
     trust = F.greatest(1 - F.try_divide(noise * (spent - spent_on_level), between), F.lit(0.0))
-    fit_error = (spent_on_level + trust * (spent - spent_on_level)) / F.sum(mass)
-    models = (
-        weekdays.groupBy(*keys)
-        .agg(
-            F.sum("values").alias("values"),
-            F.max("level").alias("level"),
-            F.max("last_date").alias("last_date"),
-            _by_weekday(F.col("effect")).alias("effects"),
-            trust.alias("trust"),
-            F.sqrt(noise * (1 + fit_error)).alias("stddev"),
-        )
-        .where(F.col("values") >= min_values)
+    fit_error = (spent_on_level + trust * (spent - spent_on_level)) / mass
+    return weekdays.groupBy(*keys).agg(
+        F.sum("values").alias("values"),
+        F.max("level").alias("level"),
+        F.max("last_date").alias("last_date"),
+        _by_weekday(F.col("effect")).alias("effects"),
+        trust.alias("trust"),
+        F.sqrt(noise * (1 + fit_error)).alias("stddev"),
     )
-    effect = F.zeroifnull(F.try_element_at("effects", F.weekday("date")))
-    mean = F.col("level") + F.col("trust") * effect
-    return _future_dates(models, horizon).select(*keys, "date", mean.alias("mean"), "stddev")

@@ -24,19 +24,36 @@ COEFFICIENTS = ("ar", "ma", "seasonal_ar", "seasonal_ma")
 PERIOD = 7
 MEMORY = PERIOD + 1
 
+# Differencing steady counts twice puts the best moving-average terms next to -1, so those get room.
 _LIMITS = np.array([0.99, 0.9995, 0.99, 0.9995])
+_MIN_VARIANCE = 1e-12
+
+# The search: its starting grid, finite-difference width, strides and stopping rule.
 _START_LEVELS = (0.0, -0.8, 0.8)
-_STEP_LENGTHS = np.array([2.0, 1.0, 0.4, 0.08])
 _PROBE = 1e-4
+_MIN_CURVATURE = 1e-6
+_FLAT_STRIDE, _MAX_STRIDE = 0.15, 0.5
+_STEP_LENGTHS = np.array([2.0, 1.0, 0.4, 0.08])
 _MIN_GAIN = 1e-4
 _MAX_NEWTON_STEPS = 60
-_MIN_VARIANCE = 1e-12
+
+# Evaluating this many series days at a time keeps the arrays within the processor's cache.
 _DAYS_PER_PASS = 1 << 15
 _LAG = np.subtract.outer(np.arange(MEMORY), np.arange(MEMORY))
 
 
 class Smoothed(NamedTuple):
-    """What the observed days say under given coefficients."""
+    """What the observed days say under given coefficients.
+
+    Attributes:
+        log_likelihood: that of w, at the best ``sigma2`` and ``effect``.
+        sigma2: the variance of the errors.
+        effect: the regressor's weight; 0 without a regressor or if it never varies.
+        past: the best estimate of what earlier days add to each of the first eight.
+        past_covariance: the covariance of that estimate, over ``sigma2``.
+        responses: the errors that each channel would imply without a past, followed by the errors
+            that one unit of each of the eight unknowns accounts for.
+    """
 
     log_likelihood: np.ndarray
     sigma2: np.ndarray
@@ -56,6 +73,7 @@ def _divide(values: np.ndarray, factor: np.ndarray | float, lag: int) -> None:
     factor = -factor
     while lag < values.shape[-1]:
         _multiply(values, factor, lag)
+        # Vanishing factors become 0 before they turn into slow subnormal numbers.
         factor, lag = factor * factor * (np.abs(factor) > 1e-9), 2 * lag
 
 
@@ -73,7 +91,12 @@ def difference(signals: np.ndarray) -> np.ndarray:
 
 
 def _stationary_past(coefficients: np.ndarray) -> np.ndarray:
-    """Return the covariance, over sigma2, of what earlier days add to the first eight of w."""
+    """Return the covariance, over sigma2, of what earlier days add to the first eight of w.
+
+    The autoregressive part alone has closed-form autocovariances. Passing them through both
+    moving-average factors gives those of w. Over eight days the model reads
+    ``left @ w = right @ e + past``, with ``past`` independent of ``e``, which leaves its covariance.
+    """
     ar, ma, seasonal_ar, seasonal_ma = coefficients.T
     left, right = _polynomial(-ar, -seasonal_ar), _polynomial(ma, seasonal_ma)
     powers = np.vander(ar, MEMORY, increasing=True).T
@@ -108,6 +131,7 @@ def smooth(w: np.ndarray, days: np.ndarray, coefficients: np.ndarray, exact: boo
     responses = np.concatenate([filtered[:, :channels], delayed], axis=1)
     responses *= (np.arange(width) < days[:, None, None]).astype(float)
 
+    # Integrating the past out is a ridge regression of the errors on its eight responses.
     gram = responses @ responses.mT
     prior = _stationary_past(coefficients) if exact else np.zeros((count, MEMORY, MEMORY))
     widened = np.eye(MEMORY) + prior @ gram[:, channels:, channels:]
@@ -171,13 +195,14 @@ def _newton_step(
     for index, (i, j) in enumerate(pairs):
         curvature[:, i, j] = curvature[:, j, i] = diagonal[:, index] - up[:, i] - up[:, j]
 
+    # A coefficient at its limit stays there unless the loss falls towards the inside.
     movable = (np.abs(point) < limits) | (slope * point > 0)
     curvature = np.where(movable[:, :, None] & movable[:, None], curvature / _PROBE**2, unit)
     bend, directions = np.linalg.eigh(curvature)
     pull = -((slope * movable)[:, None] @ directions)[:, 0]
     # Where the loss is flat or bends down, Newton's length says nothing; try a moderate stride.
-    stride = np.where(bend > 1e-6, pull / np.maximum(bend, 1e-6), 0.15 * np.sign(pull))
-    step = (directions @ np.clip(stride, -0.5, 0.5)[:, :, None]).mT
+    stride = np.divide(pull, bend, out=_FLAT_STRIDE * np.sign(pull), where=bend > _MIN_CURVATURE)
+    step = (directions @ np.clip(stride, -_MAX_STRIDE, _MAX_STRIDE)[:, :, None]).mT
     trials = np.clip(point[:, None] + _STEP_LENGTHS[:, None] * step, -limits, limits)
     losses = np.column_stack([current, loss(rows, trials)])
     options = np.concatenate([point[:, None], trials], axis=1)
@@ -207,7 +232,8 @@ def project(
     values, errors = np.zeros((2, known + horizon, MEMORY + 2, len(days)))
     recent = tail(fit.responses, days - MEMORY, MEMORY)
     values[:known, 0] = without_effect(tail(signals, days, known)).T
-    errors[MEMORY:known, 0] = (without_effect(recent) - (fit.past[:, None] @ recent[:, channels:])[:, 0]).T
+    due_to_past = (fit.past[:, None] @ recent[:, channels:])[:, 0]
+    errors[MEMORY:known, 0] = (without_effect(recent) - due_to_past).T
     errors[MEMORY:known, 1:-1] = recent[:, channels:].T
     errors[known, -1] = 1
     changes = np.zeros_like(values)

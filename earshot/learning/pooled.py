@@ -68,7 +68,10 @@ def lag_regression(
 
 
 def _history_features(dense: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Describe each day by the days before it, as a ``baseline`` and an array of ``features``."""
+    """Describe each day by the days before it, as a ``baseline`` and an array of ``features``.
+
+    Moving means are differences of one running total, which is cheaper than a sliding frame each.
+    """
     in_order = Window.partitionBy(*keys).orderBy("date")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     total, days, baseline = F.col("total_before"), F.col("days_before"), F.col("baseline")

@@ -74,6 +74,7 @@ def _steps(
         step_before.alias("handover"),
     )
     handover = F.when(F.col("second") - F.col("handover.second") <= gap_sec, F.col("handover"))
+    # A merge join leaves the steps partitioned by slot, which the window then needs anyway.
     return (
         timed.groupBy(*timed.columns)
         .agg(F.count("*").alias("copies"))

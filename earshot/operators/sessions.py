@@ -196,11 +196,9 @@ def _number_undated(undated: DataFrame, user: str, profiles: DataFrame | None) -
     shelvable = isinstance(undated.schema[order[0]].dataType, T.StringType)
     shelf = F.left(order[0], F.lit(_SHELF_CHARACTERS)) if shelvable else F.col(order[0])
     copies = F.col("_copies")
-    distinct = (
-        undated.groupBy(*undated.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_shelf", F.array(shelf))
-    )
+    counted = undated.groupBy(*undated.columns).agg(F.count("*").alias("_copies"))
+    # Wrapped in an array, the shelf of a null track id can be joined on like any other.
+    distinct = counted.withColumn("_shelf", F.array(shelf))
 
     def copies_before(groups: Sequence[str], ordering: Sequence[str]) -> Column:
         window = Window.partitionBy(*groups).orderBy(*ordering)
@@ -214,6 +212,7 @@ def _number_undated(undated: DataFrame, user: str, profiles: DataFrame | None) -
     )
     placed = distinct.withColumn("_place", copies_before([user, "_shelf"], order))
     before = F.col("_shelf_start") + F.col("_place")
+    # A much-copied row is expanded in two steps with a shuffle between, so that many tasks share it.
     chunks = placed.join(shelves, [user, "_shelf"]).select(
         *undated.columns,
         (before + copies).alias("_last"),

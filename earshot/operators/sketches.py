@@ -86,6 +86,7 @@ def heavy_songs(plays: DataFrame, min_share: float = 0.001, max_error: float = 0
         raise ValueError("max_error must be positive and smaller than min_share.")
     most_reported = math.ceil(1 / (min_share - max_error))
     tracked = F.lit(max(most_reported, math.ceil(_FREQUENT_ITEMS_ERROR / max_error)))
+    # The sketch takes one string per item. A hexadecimal id cannot hold the separator.
     item = F.concat(F.hex("track_id"), F.lit(":"), "track_name")
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     parts = F.split("item", ":", 2)

@@ -13,6 +13,7 @@ from earshot.operators.relational import join_lookup
 from earshot.runtime import check_replaceable, list_paths
 
 _SNAPSHOTS, _CHANGES = "snapshots", "changes"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def publish_parquet(rows: DataFrame, folder: str) -> DataFrame:
@@ -102,7 +103,7 @@ class VersionedTable:
         if self.time and kind == _SNAPSHOTS:
             rows, partitions = rows.withColumn("month", self._month(rows)), ["month"]
         path = f"{self.folder}/{kind}/version={version}/attempt={uuid.uuid4()}"
-        rows.write.parquet(path, partitionBy=partitions)
+        rows.write.option(_MARK_SUCCESS, True).parquet(path, partitionBy=partitions)
 
     def _snapshot(self, version: int, matching: DataFrame | None) -> DataFrame:
         if not self.time:

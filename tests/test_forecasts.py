@@ -1,14 +1,24 @@
 """The other forecasts on exact patterns, and all fitted forecasts on held-out listening."""
 
+import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from earshot.forecasting.additive import level_weekday_forecast
+from earshot.forecasting.arima_math import COEFFICIENTS
 from earshot.forecasting.changepoints import changepoint_forecast
 from earshot.forecasting.hierarchy import reconcile, reconciled_forecast
+from earshot.forecasting.listeners import forecast_sessions, user_series
+from earshot.operators.cleaning import dated_plays
+from earshot.operators.daily import user_daily_sessions
 from earshot.plans import forecasts
+from earshot.plans.incremental import refresh_forecasts
+from earshot.plans.inputs import dated_log
+from earshot.plans.rankings import TOP_USER_BY_SESSIONS_SQL
 from earshot.plans.series import DAILY_SESSION_DURATION_SQL, DAILY_SESSIONS_FILLED_SQL
+from earshot.sources.tables import read_table
 from tests import gaussian
 from tests.support import WEEKLY_PATTERN, day, frame, packed, paths, rows_of, run_sql
 
@@ -40,6 +50,46 @@ def test_backtests_beat_repeating_last_week(spark, data_dir, listening):
     assert mae < naive_mae
 
 
+def test_the_top_users_backtest_is_their_part_of_everyones(spark, data_dir, listening):
+    ((user, _),) = rows_of(run_sql(TOP_USER_BY_SESSIONS_SQL, data_dir))
+    own = forecasts.top_user_backtest(spark, data_dir)
+    assert rows_of(own) == rows_of(forecasts.user_backtests(spark, data_dir).where(F.col("user_id") == user))
+    np.testing.assert_array_equal(paths(own, "actual_sessions")[user][0], listening[user][-30:])
+
+
+def test_every_estimable_series_is_stored_with_its_likelihood(spark, data_dir, listening):
+    models = forecasts.seasonal_model_fit(spark, data_dir).collect()
+    estimable = {user for user, y in listening.items() if len(y) >= 22 and gaussian.differenced(y).any()}
+    assert {model.user_id for model in models} == estimable
+    for model in models:
+        expected = gaussian.log_likelihood(listening[model.user_id], [model[n] for n in COEFFICIENTS])
+        assert (model.log_likelihood, model.sigma2) == pytest.approx(expected, abs=1e-4)
+
+
+def test_refreshed_forecasts_equal_refitting_everyone(spark, data_dir):
+    plays, profiles = dated_log(spark, data_dir)
+    delay_sec = (F.unix_micros("received_at") - F.unix_micros("ts")) / 1e6
+    feed = read_table(spark, data_dir, "play_feed").where(delay_sec.between(0, 30 * 86400))
+    old, new = (
+        user_series(user_daily_sessions(dated_plays(log), profiles=profiles)).checkpoint()
+        for log in (plays, plays.union(feed.select(plays.columns)))
+    )
+    before = {user: series for user, *series in rows_of(old)}
+    means = paths(forecast_sessions(new), "forecasted_sessions")
+    report = rows_of(refresh_forecasts(spark, data_dir))
+    for row, (user, *series) in zip(report, rows_of(new), strict=True):
+        action = "new" if user not in before else "kept" if before[user] == series else "refit"
+        assert row == (user, action, series[0] + datetime.timedelta(1), pytest.approx(means[user].sum()))
+
+
+def test_holidays_lift_the_largest_countrys_forecast(spark, data_dir):
+    rows = forecasts.country_holiday_forecast(spark, data_dir).toPandas()
+    listed = set(rows_of(run_sql("SELECT country, holiday_date FROM holidays", data_dir)))
+    assert rows.is_holiday.tolist() == [pair in listed for pair in zip(rows.country, rows.date)]
+    assert set(rows.groupby("country").size()) == {90}
+    assert rows.holiday_effect[rows.forecasted_sessions.idxmax()] > 0
+
+
 def test_bounds_mostly_hold_and_widen(spark, data_dir, listening):
     steps = forecasts.forecast_interval_coverage(spark, data_dir).orderBy("step").toPandas()
     assert steps.step.tolist() == list(range(1, 31))

@@ -68,7 +68,10 @@ def test_csv_reads_back_any_text(spark, tmp_path):
     texts = [None, "x" * 20_000, "name", *{"".join(p) for p in product(pieces, repeat=3)}]
     rows = [(number, text, text) for number, text in enumerate(texts)]
     written = frame(spark, rows, "n bigint, name string, again string").select("name", "n", "again")
-    assert_same_rows(publish_csv(written, str(tmp_path / "report")), written)
+    report = publish_csv(written, str(tmp_path / "report"))
+    assert_same_rows(report, written)
+    assert_same_rows(report.where("again = ''").select("n"), written.where("again = ''").select("n"))
+    assert report.count() == len(rows)
 
 
 @pytest.mark.parametrize("name", ["reports", "reports [old]"])
@@ -118,6 +121,12 @@ def test_an_unfinished_version_is_invisible_and_a_finished_one_is_final(spark, t
         table.upsert(1, table.read())
 
 
+def test_versions_finish_where_the_cluster_turns_success_markers_off(spark, table):
+    with runtime.settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.upsert(1, frame(spark, [("c", 5)], table.schema))
+    assert table.latest_version() == 1
+
+
 def test_a_lookup_opens_only_the_months_that_it_needs(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "date date", time="date", compact_every=2)
     for version, date in enumerate([day(0), day(40), None]):
