@@ -1,8 +1,8 @@
-"""The command line for the two file-to-report jobs and the ready-made queries."""
+"""The command line: the two report jobs, the streams, and the ready-made queries."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,57 +13,119 @@ from earshot.operators.series import DEFAULT_HOLDOUT_DAYS, DEFAULT_HORIZON_DAYS
 from earshot.operators.sessions import DEFAULT_GAP_SEC
 from earshot.plans import all_queries
 from earshot.sources.parquet import publish_parquet
+from earshot.sources.text_files import watch_lines
+from earshot.streaming.base import StreamingJob
+from earshot.streaming.charts import LongestSessionSongStream, TrendingSongStream
+from earshot.streaming.feed import watch_feed
+from earshot.streaming.ingest import CleanPlayStream, QuarantiningLoader
+from earshot.streaming.sessions import DailySessionStream, SessionStream
+
+_FEED_JOBS = {
+    "clean-plays": CleanPlayStream,
+    "sessions": SessionStream,
+    "daily-sessions": DailySessionStream,
+    "trending-songs": TrendingSongStream,
+    "top-songs": LongestSessionSongStream,
+}
+
+
+def _session() -> SparkSession:
+    """Return the session as ``spark-submit`` or the cluster's defaults configured it."""
+    return SparkSession.builder.appName("earshot").getOrCreate()
+
+
+def _top_songs(**options) -> None:
+    """Rank the songs played most within the longest listening sessions."""
+    top_songs.run(_session(), **options).show(options["songs"], truncate=False)
+
+
+def _forecast(**options) -> None:
+    """Backtest and forecast the daily sessions of the users with most sessions."""
+    top_user_forecast.run(_session(), **options).forecast.show(truncate=False)
+
+
+def _load(landing_path: str, job_path: str, every: str | None) -> None:
+    """Load landing play files into a typed table once each, and quarantine their bad lines."""
+    spark = _session()
+    _follow(QuarantiningLoader(spark, job_path), watch_lines(spark, landing_path), every)
+
+
+def _stream(
+    job: str, landing_path: str, profiles_path: str, job_path: str, every: str | None, **options
+) -> None:
+    """Keep a result current from the Parquet files of the live feed."""
+    spark = _session()
+    stream = _FEED_JOBS[job](spark, job_path, spark.read.parquet(profiles_path), **options)
+    _follow(stream, watch_feed(spark, landing_path), every)
+
+
+def _follow(job: StreamingJob, source: DataFrame, every: str | None) -> None:
+    if every is None:
+        job.catch_up(source)
+        job.result().show()
+    else:
+        job.start(source, processingTime=every)
+        job.spark.streams.awaitAnyTermination()
+
+
+def _list() -> None:
+    """Name the ready-made queries and say what each answers."""
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
+def _query(name: str, data_dir: str, output_path: str | None) -> None:
+    """Run a ready-made query on a folder of Parquet tables."""
+    result = all_queries()[name](_session(), data_dir)
+    if output_path is not None:
+        result = publish_parquet(result, f"{output_path}/{name}")
+    result.show()
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="earshot", description="Listening-session analytics.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def job(name: str, question: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=question, description=question)
-        command.add_argument("plays_path", help="play file or folder, tab-separated, no header")
-        command.add_argument("profiles_path", help="profile file or folder, with a header")
-        command.add_argument("output_path", help="folder below which the CSV reports are put")
-        command.add_argument("--gap-sec", type=int, default=DEFAULT_GAP_SEC)
-        return command
+    def command(name: str, run: Callable[..., None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
 
-    ranking = job("top-songs", top_songs.__doc__)
+    ranking, forecast = command("top-songs", _top_songs), command("forecast", _forecast)
+    for report in (ranking, forecast):
+        report.add_argument("plays_path", help="play file or folder, tab-separated, no header")
+        report.add_argument("profiles_path", help="profile file or folder, with a header")
+        report.add_argument("output_path", help="folder below which the CSV reports are put")
+        report.add_argument("--gap-sec", type=int, default=DEFAULT_GAP_SEC)
     ranking.add_argument("--sessions", type=int, default=DEFAULT_SESSIONS)
     ranking.add_argument("--songs", type=int, default=DEFAULT_SONGS)
     ranking.add_argument("--by", choices=get_args(Length), default="track_count")
-
-    forecast = job("forecast", top_user_forecast.__doc__)
     forecast.add_argument("--holdout-days", type=int, default=DEFAULT_HOLDOUT_DAYS)
     forecast.add_argument("--horizon-days", type=int, default=DEFAULT_HORIZON_DAYS)
     forecast.add_argument("--users", type=int, default=1)
 
-    commands.add_parser("list", help="Name the ready-made queries and what each answers.")
-    query = commands.add_parser("query", help="Run a ready-made query on a folder of Parquet tables.")
+    load, stream = command("load", _load), command("stream", _stream)
+    load.add_argument("landing_path", help="folder in which tab-separated play files arrive")
+    stream.add_argument("job", choices=_FEED_JOBS)
+    stream.add_argument("landing_path", help="folder in which the feed's files arrive")
+    stream.add_argument("profiles_path", help="Parquet table of profiles")
+    stream.add_argument("--gap-sec", type=int, default=DEFAULT_GAP_SEC)
+    stream.add_argument("--hot-users", nargs="*", default=(), help="accounts with very many plays")
+    for follower in (load, stream):
+        follower.add_argument("job_path", help="folder for the job's tables and saved progress")
+        follower.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    command("list", _list)
+    query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="as shown by 'list'")
     query.add_argument("data_dir", help="folder with plays.parquet, profiles.parquet and so on")
     query.add_argument("--output-path", help="store the result as the Parquet table <path>/<name>")
     return parser
 
 
-def _run_query(spark: SparkSession, name: str, data_dir: str, output_path: str | None) -> DataFrame:
-    result = all_queries()[name](spark, data_dir)
-    return result if output_path is None else publish_parquet(result, f"{output_path}/{name}")
-
-
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the chosen job on the session that ``spark-submit`` configured, and show its report."""
+    """Run one command."""
     options = vars(_parser().parse_args(argv))
-    command = options.pop("command")
-    if command == "list":
-        for name, query in all_queries().items():
-            print(f"{name}: {query.__doc__}")
-        return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("earshot").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"earshot {command}").getOrCreate()
-    if command == "top-songs":
-        top_songs.run(spark, **options).show(options["songs"], truncate=False)
-    elif command == "forecast":
-        top_user_forecast.run(spark, **options).forecast.show(truncate=False)
-    else:
-        _run_query(spark, **options).show()
+    options.pop("run")(**options)

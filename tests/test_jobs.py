@@ -1,7 +1,8 @@
-"""The two whole jobs, from files on disk through the command line to CSV."""
+"""Whole jobs, from files on disk through the command line to their output."""
 
 import csv
 import logging
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -62,3 +63,15 @@ def test_ready_made_queries_are_listed_and_run(tmp_path, data_dir, capsys):
     assert "top_songs: Rank the 10 most played songs" in capsys.readouterr().out
     main(["query", "top_songs", data_dir, "--output-path", str(tmp_path)])
     assert pq.read_table(tmp_path / "top_songs").num_rows == 10
+
+
+def test_landing_files_are_followed(tmp_path, data_dir, capsys):
+    files, feed = tmp_path / "files", tmp_path / "feed"
+    for landing in (files, feed):
+        landing.mkdir()
+    (files / "a.tsv").write_text("u\t2024-03-04T00:00:00Z\t\t\tt\tn")
+    shutil.copy(f"{data_dir}/play_feed.parquet", feed)
+    main(["load", str(files), str(tmp_path / "loaded")])
+    assert "accepted" in capsys.readouterr().out
+    main(["stream", "daily-sessions", str(feed), f"{data_dir}/profiles.parquet", str(tmp_path / "daily")])
+    assert "2024-07" in capsys.readouterr().out

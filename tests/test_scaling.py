@@ -89,3 +89,12 @@ def test_a_filter_on_one_user_reaches_every_scan_of_the_plays(spark, data_dir):
     plan = executed_plan(sessionize(plays).where(F.col("user_id") == "u_00000042"))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert scans and all("EqualTo(user_id,u_00000042)" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("query", [sessions.sessionize, sessions.song_transitions])
+def test_results_are_rebuilt_after_all_shuffle_output_is_lost(spark, awkward_dir, query):
+    result = query(spark, awkward_dir)
+    before = result.toArrow()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result, before)
