@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.forecasting.arima import with_models
+from earshot.forecasting.listeners import USER, forecast_sessions, user_series
 from earshot.functions.clock import DAY_SEC, arrived_within
 from earshot.incremental.daily import DailySessionStore, count_changes
 from earshot.incremental.forecasts import ForecastStore
@@ -10,7 +12,8 @@ from earshot.incremental.play_log import PlayLog
 from earshot.incremental.profiles import CleanLog, ProfileStore, users_after
 from earshot.incremental.sessions import SessionStore, session_changes
 from earshot.operators.cleaning import dated_plays, of_known_users
-from earshot.operators.daily import with_date
+from earshot.operators.daily import user_daily_sessions, with_date
+from earshot.plans.forecasts import seasonal_model_fit
 from earshot.plans.inputs import IS_CLEAN_SQL, dated_log, session_tables_sql
 from earshot.runtime import work_folder
 from earshot.sources.deliveries import split_by_arrival, split_evenly
@@ -96,16 +99,27 @@ SELECT user_id, date, coalesce(o.total_session_count, 0) AS old_count,
 FROM new_user_days n LEFT JOIN old_user_days o USING (user_id, date) WHERE old_count <> new_count"""
 
 
+def _recent_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dated_plays(read_table(spark, data_dir, "play_feed")).where(arrived_within(MAX_FORECAST_DELAY_SEC))
+
+
 def refresh_forecasts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all forecasts, then refit and replace only those of users whom the feed changes."""
     plays, profiles = dated_log(spark, data_dir)
-    feed = read_table(spark, data_dir, "play_feed").where(arrived_within(MAX_FORECAST_DELAY_SEC))
     store = ForecastStore(spark, work_folder(spark, "forecast-store", output))
     store.build(of_known_users(plays, profiles))
-    store.apply(1, of_known_users(dated_plays(feed), profiles))
+    store.apply(1, of_known_users(_recent_feed(spark, data_dir), profiles))
     return store.report(1)
 
 
+def forecast_from_stored_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Forecast from the log and the feed with the models stored for the log, fitting newcomers only."""
+    plays, profiles = dated_log(spark, data_dir)
+    everything = plays.unionByName(_recent_feed(spark, data_dir).select(plays.columns))
+    series = user_series(user_daily_sessions(everything, profiles=profiles))
+    return forecast_sessions(with_models(series, seasonal_model_fit(spark, data_dir, output), USER))
+
+
 def apply_profile_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge out-of-order upserts and deletes into the stored profiles, and return those."""
     store = ProfileStore(spark, work_folder(spark, "profile-store", output))

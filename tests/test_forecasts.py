@@ -14,7 +14,7 @@ from earshot.forecasting.listeners import forecast_sessions, user_series
 from earshot.operators.cleaning import dated_plays
 from earshot.operators.daily import user_daily_sessions
 from earshot.plans import forecasts
-from earshot.plans.incremental import refresh_forecasts
+from earshot.plans.incremental import forecast_from_stored_models, refresh_forecasts
 from earshot.plans.inputs import dated_log
 from earshot.plans.rankings import TOP_USER_BY_SESSIONS_SQL
 from earshot.plans.series import DAILY_SESSION_DURATION_SQL, DAILY_SESSIONS_FILLED_SQL
@@ -66,14 +66,28 @@ def test_every_estimable_series_is_stored_with_its_likelihood(spark, data_dir, l
         assert (model.log_likelihood, model.sigma2) == pytest.approx(expected, abs=1e-4)
 
 
-def test_refreshed_forecasts_equal_refitting_everyone(spark, data_dir):
+@pytest.fixture(scope="module")
+def series_without_and_with_feed(spark, data_dir):
     plays, profiles = dated_log(spark, data_dir)
     delay_sec = (F.unix_micros("received_at") - F.unix_micros("ts")) / 1e6
     feed = read_table(spark, data_dir, "play_feed").where(delay_sec.between(0, 30 * 86400))
-    old, new = (
+    return [
         user_series(user_daily_sessions(dated_plays(log), profiles=profiles)).checkpoint()
         for log in (plays, plays.union(feed.select(plays.columns)))
-    )
+    ]
+
+
+def test_stored_coefficients_are_applied_to_the_longer_series(spark, data_dir, series_without_and_with_feed):
+    histories = {user: history for user, _, history in rows_of(series_without_and_with_feed[1])}
+    found = paths(forecast_from_stored_models(spark, data_dir), "forecasted_sessions")
+    assert found.keys() == histories.keys()
+    for model in forecasts.seasonal_model_fit(spark, data_dir).collect():
+        means, _ = gaussian.forecast(histories[model.user_id], [model[n] for n in COEFFICIENTS], 90)
+        np.testing.assert_allclose(found[model.user_id][0], means.clip(0), atol=1e-6)
+
+
+def test_refreshed_forecasts_equal_refitting_everyone(spark, data_dir, series_without_and_with_feed):
+    old, new = series_without_and_with_feed
     before = {user: series for user, *series in rows_of(old)}
     means = paths(forecast_sessions(new), "forecasted_sessions")
     report = rows_of(refresh_forecasts(spark, data_dir))
