@@ -24,6 +24,7 @@ class ForecastStore:
 
     def apply(self, version: int, delivery: DataFrame) -> None:
         """Take in a delivery, and replace all forecast rows of the users whose counts it changes."""
+        self.table.require_in_step(self.days.table, version)
         self.days.apply(version, delivery)
         changed = self.days.changes_in(version).select("user_id")
         series = user_series(self.days.counts(version + 1, matching=changed))

@@ -82,6 +82,7 @@ class CleanLog:
 
         Returns those users with ``action``, ``admitted`` or ``removed``, and their ``play_count``.
         """
+        self.table.require_in_step(self.users, version)
         before, after = self.users.read(before=version), known_users(profiles)
         came, went = after.join(before, "user_id", "anti"), before.join(after, "user_id", "anti")
         is_removed = F.col("action") == "removed"

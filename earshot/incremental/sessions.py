@@ -41,6 +41,7 @@ class SessionStore:
         A stored session's bounds and count say all that matters about its plays, so the new plays
         are merged with the sessions around them and no old play is sessionized again.
         """
+        self.table.require_in_step(self.log.table, version)
         added = self.log.merge(version, delivery)
         stored = self._sessions_near(added, version)
         spans = activity_slots(added, self.gap_sec).unionByName(stored, allowMissingColumns=True)

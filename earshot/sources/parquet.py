@@ -79,6 +79,12 @@ class VersionedTable:
         """Return the newest finished version, or -1 for a table that was never written."""
         return max(self._finished("*"), default=-1)
 
+    def require_in_step(self, source: "VersionedTable", version: int) -> None:
+        """Refuse ``version`` while this table lacks an earlier one of the table it is derived from."""
+        pending = source.latest_version()
+        if self.latest_version() < pending < version:
+            raise ValueError(f"Version {pending} stopped midway; apply it again before {version}.")
+
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table as of ``version``."""
         self._write(_SNAPSHOTS, version, rows, False)

@@ -15,7 +15,17 @@ from earshot.operators.sessions import session_spans, span_times
 from earshot.plans.incremental import APPLY_PROFILE_CHANGES_SQL, RECLEAN_AFTER_PROFILE_CHANGES_SQL
 from earshot.sources.deliveries import split_evenly
 from earshot.sources.tables import read_table
-from tests.support import SONG_PLAYS, assert_same_rows, at, day, frame, rows_of, run_sql, until_done
+from tests.support import (
+    SONG_PLAYS,
+    SimulatedStop,
+    assert_same_rows,
+    at,
+    day,
+    frame,
+    rows_of,
+    run_sql,
+    until_done,
+)
 
 pytestmark = pytest.mark.usefixtures("stop_after_every_write")
 
@@ -70,6 +80,14 @@ def test_a_late_play_joins_two_sessions(spark, tmp_path):
     assert rows_of(days.changes_in(1)) == [("u", day(0), 2, 1)]
 
 
+def test_a_half_applied_delivery_cannot_be_skipped(spark, tmp_path):
+    store = SessionStore(spark, str(tmp_path))
+    with pytest.raises(SimulatedStop):
+        store.apply(1, plays_of(spark, u=[0]))
+    with pytest.raises(ValueError, match="Version 1 stopped midway"):
+        store.apply(2, plays_of(spark, u=[60]))
+
+
 def test_daily_counts_equal_a_rebuild(spark, tmp_path, old_and_new):
     plays, deliveries, everything = old_and_new
     store = DailySessionStore(spark, str(tmp_path))
