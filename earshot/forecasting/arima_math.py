@@ -162,7 +162,7 @@ def estimate(w: np.ndarray, days: np.ndarray, free: Sequence[str] = COEFFICIENTS
         found = [smooth(w[owners[p]], days[owners[p]], flat[p]).log_likelihood for p in passes]
         return np.nan_to_num(-np.concatenate(found), nan=np.inf).reshape(len(rows), -1)
 
-    grid = np.array(list(product(_START_LEVELS, repeat=len(free))))
+    grid = _starting_grid(axes)
     rows = np.flatnonzero(((w[:, 0] != 0) & (np.arange(w.shape[-1]) < days[:, None])).any(axis=1))
     best = np.zeros((len(w), len(free)))
     if free and len(rows):
@@ -177,6 +177,13 @@ def estimate(w: np.ndarray, days: np.ndarray, free: Sequence[str] = COEFFICIENTS
     return best @ axes
 
 
+def _starting_grid(axes: np.ndarray) -> np.ndarray:
+    """Return the grid over the free coefficients, without points whose two sides cancel to 0."""
+    grid = np.array(list(product(_START_LEVELS, repeat=len(axes))))
+    left, right = (grid @ axes)[:, 0::2], (grid @ axes)[:, 1::2]
+    return grid[~((left != 0) & (left == -right)).any(axis=1)]
+
+
 def _newton_step(
     loss: Callable[[np.ndarray, np.ndarray], np.ndarray],
     rows: np.ndarray,
