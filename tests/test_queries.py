@@ -4,27 +4,56 @@ import inspect
 import math
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from earshot.plans import all_queries
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
 SQL = {name: getattr(inspect.getmodule(q), f"{name.upper()}_SQL", None) for name, q in QUERIES.items()}
-STATED = [pytest.param(query, SQL[name], id=name) for name, query in QUERIES.items() if SQL[name]]
-UNSTATED = [pytest.param(query, id=name) for name, query in QUERIES.items() if not SQL[name]]
+STATED = [name for name in QUERIES if SQL[name]]
+UNSTATED = [name for name in QUERIES if not SQL[name]]
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_query_equals_its_sql(spark, awkward_dir, data_dir, empty_dir, subtests, query, sql):
-    def compare(folder):
-        assert_same_rows(query(spark, folder), run_sql(sql, folder))
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """Run all selected cases side by side, since none of them keeps more than one core busy."""
 
-    with ThreadPoolExecutor() as pool:
-        comparisons = {folder: pool.submit(compare, folder) for folder in (awkward_dir, data_dir, empty_dir)}
-    for folder, comparison in comparisons.items():
-        with subtests.test(tables=folder):
-            comparison.result()
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "started" in item.fixturenames]
+    cases = [(params["name"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {(name, tables): pool.submit(run, name, request.getfixturevalue(tables)) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started, name, tables):
+    return started[name, tables].result()
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "data_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_sql(request, result, name, tables):
+    assert_same_rows(result, run_sql(SQL[name], request.getfixturevalue(tables)))
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_model_gives_finite_rows(result):
+    # naive_mae is null by definition where there is no full week to repeat.
+    doubles = [f.name for f in result.schema if pa.types.is_floating(f.type) and f.name != "naive_mae"]
+    assert result.num_rows > 0
+    assert all(math.isfinite(value) for column in doubles for value in result[column].to_pylist())
+
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_model_gives_no_rows(result):
+    assert result.num_rows == 0
 
 
 @pytest.mark.parametrize(
@@ -33,18 +62,3 @@ def test_query_equals_its_sql(spark, awkward_dir, data_dir, empty_dir, subtests,
 def test_running_again_on_the_same_output_changes_nothing(spark, awkward_dir, tmp_path, name):
     for _ in range(2):
         assert_same_rows(QUERIES[name](spark, awkward_dir, str(tmp_path)), run_sql(SQL[name], awkward_dir))
-
-
-@pytest.mark.parametrize("query", UNSTATED)
-def test_model_gives_finite_rows_on_awkward_tables(spark, awkward_dir, query):
-    # naive_mae is null by definition where there is no full week to repeat.
-    result = query(spark, awkward_dir).drop("naive_mae")
-    doubles = [index for index, (_, kind) in enumerate(result.dtypes) if kind == "double"]
-    rows = rows_of(result)
-    assert rows
-    assert all(math.isfinite(row[index]) for row in rows for index in doubles)
-
-
-@pytest.mark.parametrize("query", UNSTATED)
-def test_model_gives_no_rows_on_empty_tables(spark, empty_dir, query):
-    assert rows_of(query(spark, empty_dir)) == []
