@@ -44,9 +44,10 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def check_replaceable(spark: SparkSession, folder: str, suffix: str) -> None:
     """Refuse to let a report replace anything but the part files of an earlier report."""
+    written_by_spark = rf"part-.*{re.escape(suffix)}|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*"
     for path in list_paths(spark, folder, "*"):
         name = path.rsplit("/", 1)[-1]
-        if not (name.startswith(("_", ".")) or name.startswith("part-") and name.endswith(suffix)):
+        if not re.fullmatch(written_by_spark, name):
             raise FileExistsError(f"{folder} is not an earlier report: it holds {name}.")
 
 

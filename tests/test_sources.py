@@ -74,9 +74,9 @@ def test_csv_reads_back_any_text(spark, tmp_path):
     assert report.count() == len(rows)
 
 
-@pytest.mark.parametrize("name", ["reports", "reports [old]"])
+@pytest.mark.parametrize("name", ["reports/notes.csv", "reports [old]/notes.csv", "reports/.notes.csv"])
 def test_a_report_never_replaces_other_files(spark, tmp_path, name):
-    notes = tmp_path / name / "notes.csv"
+    notes = tmp_path / name
     notes.parent.mkdir()
     notes.write_text("keep")
     with pytest.raises(FileExistsError, match="notes.csv"):
