@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import joined_columns, map_blocks, run_heads, store
+from earshot.llm.batches import joined_columns, map_blocks, run_heads
+from earshot.llm.steps import store
 
 Anchors = tuple[np.ndarray, np.ndarray, np.ndarray]
 

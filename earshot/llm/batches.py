@@ -12,25 +12,9 @@ from pyspark.sql.types import StructType
 
 from earshot.functions.arrow import list_rows
 from earshot.operators.relational import require_columns
-from earshot.runtime import materialize, settings
 
 BLOCK_BYTES = 2 << 20
 
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * BLOCK_BYTES),
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
-}
-
-
-def store(rows: DataFrame) -> DataFrame:
-    """Write a step to the shared folder, and have Spark release the shuffle files that led to it.
-
-    A job's peak use of disk is then that of its largest step rather than the sum of all.
-    """
-    with settings(rows.sparkSession, _STEP_SETTINGS):
-        return materialize(rows)
-
 
 def text_bytes(docs: DataFrame) -> DataFrame:
     """Return each row's ``doc_id``, and its ``text`` as UTF-8 bytes that are never null."""

@@ -16,8 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import joined_columns, map_documents, map_groups, store, text_bytes
+from earshot.llm.batches import joined_columns, map_documents, map_groups, text_bytes
 from earshot.llm.hashing import sequence_hashes, token_hashes
+from earshot.llm.steps import store
 from earshot.llm.tiles import TILE, block_count, meet, with_tiles
 from earshot.operators.graphs import component_roots
 from earshot.operators.relational import broadcast_if_few, join_lookup

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.anchors import Anchors, covered, marked_ranges, marked_spans, repeated_ranges
-from earshot.llm.batches import map_documents, map_groups, run_heads, store, text_bytes
+from earshot.llm.batches import map_documents, map_groups, run_heads, text_bytes
 from earshot.llm.hashing import GOLDEN, slice_hashes
+from earshot.llm.steps import store
 from earshot.operators.relational import join_lookup
 
 _ENTRIES = "phrase binary, following binary, doc_id long, place int"

@@ -4,12 +4,19 @@ They report digests and counts where the operators return whole texts. A constan
 states the same result in plain DuckDB SQL, for the tests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.llm.decontamination import find_contamination
 from earshot.llm.difference_cover import remove_repeated_passages
+from earshot.llm.embedding_dedup import near_duplicate_vectors
+from earshot.llm.licences import scan_licences
+from earshot.llm.line_dedup import remove_repeated_lines
 from earshot.llm.minmax_hash import near_duplicate_groups
+from earshot.llm.mixing import cyclic_weights, plan_mix
 from earshot.llm.prefix_free import remove_repeated_bytes
+from earshot.llm.sharding import assign_shards, stored_size
+from earshot.llm.toxicity import fit_toxicity, score_toxicity
 from earshot.sources.tables import read_table
 
 
@@ -18,6 +25,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.8)
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group of near copies: chains of cosines of at least 0.93 within a label."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once 100-byte strings that also start earlier in the corpus are cut."""
     cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"), match_bytes=100)
@@ -29,3 +41,96 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once all copies of repeated 35-word windows are cut."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window_words=35)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+REPEATED_PASSAGE_REMOVAL_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM split
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS passage
+    FROM words
+), judged AS (
+    SELECT doc_id, word, place, place + 34 <= n_words AND count(*) OVER (PARTITION BY passage) > 1 AS repeated
+    FROM windows
+), marked AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id)
+GROUP BY doc_id
+"""
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps once lines of 40 characters in 5 documents stay only in the last."""
+    cut = remove_repeated_lines(read_table(spark, data_dir, "documents"), min_documents=5, min_length=40)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+REPEATED_LINE_REMOVAL_SQL = r"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), lines AS (
+    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
+    FROM lines
+), common AS (
+    SELECT line_key, max(doc_id) AS keeper FROM keyed WHERE length(line_key) >= 40
+    GROUP BY line_key HAVING count(DISTINCT doc_id) >= 5
+), judged AS (
+    SELECT *, coalesce(doc_id <> keeper, false) AS dropped FROM keyed LEFT JOIN common USING (line_key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels outside a held-out fifth of the ids."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~_is_held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items each document holds, word for word or with other numbers, names and units."""
+    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def declared_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, and how restrictive they are."""
+    return scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words to take of each document so that sources weigh 1, 2, 3, 1, ... in a mix of the same size."""
+    docs = read_table(spark, data_dir, "documents")
+    plan = plan_mix(docs, cyclic_weights(docs, (1, 2, 3)), max_copies=3)
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 8 shards of equal row counts, clustered by language, source and length."""
+    dimensions = ["lang", "source", "n_chars"]
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", *dimensions, stored_size().alias("size"), checksum)
+    return assign_shards(docs, dimensions, shards=8).select(
+        *("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
