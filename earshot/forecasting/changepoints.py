@@ -19,10 +19,6 @@ from earshot.runtime import spread
 _MIN_EFFECT_DAYS = 14
 _MIN_SLOPE_DAYS = 21
 _RECENT_DAYS = 56
-_MAX_BENDS = 8
-_MAX_PLACES = 400
-_MAX_MATRIX_CELLS = 4_000_000
-_MAX_SWEEPS = 20
 _EXACT_FIT = 1e-12
 _RANK_TOLERANCE = 1e-10
 
@@ -36,6 +32,7 @@ class _Continuation(NamedTuple):
     trend_per_day: float
     changepoint_count: np.int32
     holiday_effect: float
+    model_terms: str
 
 
 def _ramps(days: int, starts: np.ndarray) -> np.ndarray:
@@ -43,52 +40,92 @@ def _ramps(days: int, starts: np.ndarray) -> np.ndarray:
     return np.maximum(np.arange(days, dtype=float)[:, None] - starts, 0)
 
 
-def _find_bends(y: np.ndarray, fixed: np.ndarray) -> list[int]:
-    """Return the days on which the slope changes; day 0 stands for a slope from the start.
+def _ramp_products(values: np.ndarray) -> np.ndarray:
+    """Return the product of ``values`` with the ramp that starts on each day, by summing twice from the end."""
+    tail = np.cumsum(values[::-1], axis=0)
+    return (np.cumsum(tail, axis=0) - tail)[::-1]
+
 
-    Bends are added where they help most, at least three weeks apart, and the earlier ones are
-    then placed again. The set with the best Schwarz criterion wins, a bend costing two parameters:
-    its day and its size.
+class _BendSearch:
+    """Compares sets of bends on one series, in time proportional to its days for all places at once.
+
+    A bend may lie on any day that leaves three weeks to its neighbours and to both ends; day 0 stands
+    for a slope from the start. Sets are judged by the Schwarz criterion, a bend costing two
+    parameters: its day and its size.
     """
-    days = len(y)
-    if days < _MIN_SLOPE_DAYS:
-        return []
-    resolution = np.clip(_MAX_MATRIX_CELLS // days, 2 * _MAX_BENDS, _MAX_PLACES)
-    places = np.unique(np.linspace(0, days - _MIN_SLOPE_DAYS, resolution).astype(int))
-    places = places[(places == 0) | (places >= _MIN_SLOPE_DAYS)]
-    unexplained = np.column_stack([_ramps(days, places) / days, y])
-    unexplained -= fixed @ (np.linalg.pinv(fixed, _RANK_TOLERANCE) @ unexplained)
-    gram = unexplained.T @ unexplained
-
-    def best_addition(chosen: list[int]) -> tuple[int, float]:
-        """Return the free place that helps most beside ``chosen``, and the squared error left."""
-        weights = np.linalg.solve(gram[np.ix_(chosen, chosen)], gram[chosen])
-        squares = gram.diagonal() - (gram[chosen] * weights).sum(axis=0)
-        overlap = gram[-1] - gram[-1, chosen] @ weights
-        crowded = (np.abs(places[:, None] - places[chosen]) < _MIN_SLOPE_DAYS).any(axis=1)
-        gains = np.where(crowded, -np.inf, (overlap**2 / np.maximum(squares, _EXACT_FIT))[:-1])
-        return int(gains.argmax()), max(squares[-1] - gains.max(), 0)
-
-    def settle(chosen: list[int]) -> tuple[float, list[int]]:
-        """Move each bend in turn to its best place until none moves; return criterion and places."""
-        squares = gram[-1, -1]
-        for _ in range(_MAX_SWEEPS):
-            earlier = chosen
-            for _ in earlier:
-                place, squares = best_addition(chosen[1:])
-                chosen = [*chosen[1:], place]
-            if chosen == earlier:
+
+    def __init__(self, y: np.ndarray, fixed: np.ndarray):
+        self.days, self.calendar = len(y), np.arange(len(y))
+        vectors, strengths, _ = np.linalg.svd(fixed, full_matrices=False)
+        self._fixed = vectors[:, strengths > _RANK_TOLERANCE * strengths[0]]
+        self._y, self._floor = self._unexplained(y), _EXACT_FIT * (1 + y @ y)
+        self._ramp_squares = np.cumsum(self.calendar**2)[::-1] - (_ramp_products(self._fixed) ** 2).sum(axis=1)
+        inside = (self.calendar >= _MIN_SLOPE_DAYS) & (self.calendar <= self.days - _MIN_SLOPE_DAYS)
+        self._allowed = inside | (self.calendar == 0)
+
+    def criterion(self, bends: list[int]) -> float:
+        """Return the Schwarz criterion of a set; lower is better."""
+        misses = self._fit(bends)[1]
+        return self.days * np.log(misses @ misses + self._floor) + 2 * len(bends) * np.log(self.days)
+
+    def with_best_addition(self, bends: list[int]) -> list[int]:
+        """Return ``bends`` followed by the free day that helps most, if any is free."""
+        basis, misses = self._fit(bends)
+        squares = self._ramp_squares - (_ramp_products(basis) ** 2).sum(axis=1)
+        gains = np.where(self._allowed, _ramp_products(misses) ** 2 / np.maximum(squares, _EXACT_FIT), -1)
+        for bend in bends:
+            gains[max(bend - _MIN_SLOPE_DAYS + 1, 0) : bend + _MIN_SLOPE_DAYS] = -1
+        return [*bends, int(gains.argmax())] if gains.max() >= 0 else bends
+
+    def settled(self, bends: list[int]) -> tuple[float, list[int]]:
+        """Move the bends, one by one and all together, for as long as that lowers the criterion."""
+        score = self.criterion(bends)
+        while bends:
+            swept = bends
+            for _ in bends:
+                swept = self.with_best_addition(swept[1:])
+            lowest, moved = min((self.criterion(option), option) for option in (swept, self._shifted(swept)))
+            if lowest >= score or sorted(moved) == sorted(bends):
                 break
-        misfit = days * np.log(squares + _EXACT_FIT * (1 + y @ y))
-        return misfit + 2 * len(chosen) * np.log(days), chosen
+            score, bends = lowest, moved
+        return score, sorted(bends)
+
+    def _shifted(self, bends: list[int]) -> list[int]:
+        """Move all bends at once: the step that a fit adds to a ramp tells where it should have begun."""
+        starts = np.array(sorted(bends))
+        ramps = _ramps(self.days, starts)
+        terms = self._unexplained(np.hstack([ramps, (ramps > 0) & (starts > 0)]))
+        slopes, steps = np.split(np.linalg.lstsq(terms, self._y)[0], 2)
+        shifts = np.divide(steps, slopes, out=np.zeros(len(starts)), where=slopes != 0)
+        moved = np.clip(np.rint(starts - shifts), 0, self.days - 1).astype(int)
+        is_valid = self._allowed[moved].all() and (np.diff(moved) >= _MIN_SLOPE_DAYS).all()
+        return moved.tolist() if is_valid else bends
 
-    best = latest = settle([])
-    room = min(_MAX_BENDS, (days + _MIN_SLOPE_DAYS) // (2 * _MIN_SLOPE_DAYS))
-    while len(latest[1]) < min(room, len(best[1]) + 3):
-        latest = settle([*latest[1], best_addition(latest[1])[0]])
+    def _fit(self, bends: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        basis = np.linalg.qr(self._unexplained(_ramps(self.days, np.array(bends))))[0]
+        return basis, self._y - basis @ (basis.T @ self._y)
+
+    def _unexplained(self, values: np.ndarray) -> np.ndarray:
+        return values - self._fixed @ (self._fixed.T @ values)
+
+
+def _find_bends(y: np.ndarray, fixed: np.ndarray) -> list[int]:
+    """Return the days on which the slope changes, as many as the criterion asks for.
+
+    Bends are added until three in a row have not helped, and then dropped for as long as that helps.
+    """
+    if len(y) < _MIN_SLOPE_DAYS:
+        return []
+    search = _BendSearch(y, fixed)
+    best = latest = search.settled([])
+    while len(latest[1]) < len(best[1]) + 3 and (grown := search.with_best_addition(latest[1])) != latest[1]:
+        latest = search.settled(grown)
         best = min(best, latest)
-    pruned = [settle([place for place in best[1] if place != spare]) for spare in best[1]]
-    return sorted(places[min([best, *pruned])[1]])
+    while True:
+        pruned = [search.settled([bend for bend in best[1] if bend != spare]) for spare in best[1]]
+        if min([best, *pruned]) == best:
+            return best[1]
+        best = min(pruned)
 
 
 def _calendar_terms(days: int, horizon: int, holiday_days: np.ndarray) -> np.ndarray:
@@ -136,6 +173,7 @@ def _continue_series(y: np.ndarray, holiday_days: np.ndarray, horizon: int) -> _
         trend_per_day=slope_changes.sum(),
         changepoint_count=np.int32(np.count_nonzero(bends)),
         holiday_effect=weights[_HOLIDAY].item(),
+        model_terms=("level", "level_and_effects", "full")[(days >= _MIN_EFFECT_DAYS) + (days >= _MIN_SLOPE_DAYS)],
     )
 
 
@@ -156,8 +194,8 @@ def extend(packed: DataFrame, horizon: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
     """Add ``means`` and ``stddevs`` to packed series with ``holiday_days`` (see ``holidays``).
 
     The series' final ``trend_per_day``, ``changepoint_count`` and ``holiday_effect`` are added as
-    well. Short series get the parts that they can support: a level at first, effects from two
-    weeks on, and a slope from three.
+    well. Short series get the parts that they can support, as told by ``model_terms``: a ``level``
+    at first, ``level_and_effects`` from two weeks on, and the ``full`` model from three.
     """
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -167,7 +205,7 @@ def extend(packed: DataFrame, horizon: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
 
     added = (
         "means array<double>, stddevs array<double>, trend_per_day double, "
-        "changepoint_count int, holiday_effect double"
+        "changepoint_count int, holiday_effect double, model_terms string"
     )
     return with_computed(spread(packed), compute, added)
 

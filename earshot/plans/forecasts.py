@@ -30,6 +30,7 @@ from earshot.sources.parquet import publish_parquet
 from earshot.sources.tables import read_table
 
 SUPPLIED_COEFFICIENTS = {"ar": 0.2, "ma": -0.7, "seasonal_ar": 0.1, "seasonal_ma": -0.8}
+MODEL_TABLE = "seasonal-models"
 
 
 def _backtestable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def forecast_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_model_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every user's seasonal ARIMA coefficients, for ``arima.with_models`` to reuse."""
     models = arima.fit_models(packed_user_days(spark, data_dir), USER)
-    return publish_parquet(models, work_folder(spark, "seasonal-models", output))
+    return publish_parquet(models, work_folder(spark, MODEL_TABLE, output))
 
 
 def model_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +193,7 @@ def _series_with_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 def changepoint_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every user's sessions from a trend that may bend, weekdays and their holidays."""
     rows = changepoint_forecast(_series_with_holidays(spark, data_dir))
-    explained_by = ["trend_per_day", "changepoint_count", "holiday_effect"]
+    explained_by = ["trend_per_day", "changepoint_count", "holiday_effect", "model_terms"]
     return rows.select(*USER, "date", *bounded_forecast("forecasted_sessions"), *explained_by)
 
 
