@@ -45,6 +45,8 @@ CANDIDATE_ORDERS = {
     "full": COEFFICIENTS,
 }
 
+# A forecast that strays further from 0 than this many times its series' peak has run away.
+_PLAUSIBLE_PEAKS = 3
 _DAYS_PER_BLOCK = 1 << 16
 
 Solver = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -82,6 +84,24 @@ def _solve_in_blocks(batch: pa.RecordBatch, solve: Solver, outputs: int) -> np.n
     return results
 
 
+def series_extremes(values: np.ndarray) -> np.ndarray:
+    """Return a series' largest size, and its largest rise and largest fall from one week to the next."""
+    weekly = values[PERIOD:] - values[:-PERIOD]
+    return np.array([np.abs(values).max(), weekly.max(), -weekly.min()])
+
+
+def runs_away(means: np.ndarray, stddevs: np.ndarray, extremes: np.ndarray) -> np.ndarray:
+    """Mark the forecasts that leave the range which their ``series_extremes`` make plausible.
+
+    The likeliest model of a short or sparse series can take one busy day for the start of a steep
+    trend. A trend is believed only as far as every single week bore it out, or if the fit is exact.
+    """
+    peak, largest_rise, largest_fall = extremes.T
+    steady = np.maximum(-np.minimum(largest_rise, largest_fall), 0) * means.shape[1] / PERIOD
+    is_exact = stddevs[:, 0] <= 1e-6 * peak
+    return ~is_exact & (np.abs(means).max(axis=1) > _PLAUSIBLE_PEAKS * (peak + steady))
+
+
 def _is_estimable(min_days: int) -> Column:
     """Tell whether a series is long enough, and more than an exact weekly pattern plus a line."""
     history = F.col("history")
@@ -154,11 +174,12 @@ def extend(packed: DataFrame, horizon: int = DEFAULT_HORIZON_DAYS, exact: bool =
 
     A series' ``coefficients`` are used as they are. Where they are absent or null they are
     estimated, and filled in unless the series was too regular to tell anything about them.
-    Without ``exact``, errors before the series began are taken to be 0.
+    Without ``exact``, errors before the series began are taken to be 0, and the recursion's result
+    stands whatever it is.
 
     With an array ``regressor`` beside ``history``, its ``effect`` is estimated as well and left
-    out of the means. Series that are too short or fail to fit get a simple forecast, marked by
-    ``is_fallback``.
+    out of the means. Series that are too short, fail to fit or whose forecast ``runs_away`` get a
+    simple forecast, marked by ``is_fallback``.
     """
     if horizon < 1:
         raise ValueError(f"The horizon must be at least one day, got {horizon}.")
@@ -175,6 +196,10 @@ def extend(packed: DataFrame, horizon: int = DEFAULT_HORIZON_DAYS, exact: bool =
             coefficients[missing] = estimate(difference(signals[missing]), days[missing] - MEMORY)
             means, stddevs, effects = project(signals, days, coefficients, horizon, exact)
             coefficients[stddevs[:, 0] == 0] = np.nan
+            if exact:
+                extremes = np.array([series_extremes(y[:count]) for y, count in zip(signals[:, 0], days)])
+                failed = runs_away(means, stddevs, extremes)
+                means[failed] = effects[failed] = np.nan
             return np.column_stack([means, stddevs, coefficients, effects])
 
         results = _solve_in_blocks(batch, solve, 2 * horizon + len(COEFFICIENTS) + 1)

@@ -13,6 +13,7 @@ Arrays have one series per row. ``coefficients`` has the columns ``COEFFICIENTS`
 the shape (series, channel, day): channel 0 is the series and channel 1, if present, a regressor.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from itertools import combinations, product
 from typing import NamedTuple
@@ -35,7 +36,7 @@ _MIN_CURVATURE = 1e-6
 _FLAT_STRIDE, _MAX_STRIDE = 0.15, 0.5
 _STEP_LENGTHS = np.array([2.0, 1.0, 0.4, 0.08])
 _MIN_GAIN = 1e-4
-_MAX_NEWTON_STEPS = 60
+_MAX_NEWTON_STEPS = 300
 
 # Evaluating this many series days at a time keeps the arrays within the processor's cache.
 _DAYS_PER_PASS = 1 << 15
@@ -77,7 +78,7 @@ def _divide(values: np.ndarray, factor: np.ndarray | float, lag: int) -> None:
         factor, lag = factor * factor * (np.abs(factor) > 1e-9), 2 * lag
 
 
-def _polynomial(daily: np.ndarray, weekly: np.ndarray) -> np.ndarray:
+def polynomial(daily: np.ndarray, weekly: np.ndarray) -> np.ndarray:
     """Return the terms of (1 + daily B)(1 + weekly B^7)."""
     terms = np.zeros((len(daily), MEMORY + 1))
     terms[:, 0], terms[:, 1], terms[:, PERIOD], terms[:, MEMORY] = 1, daily, weekly, daily * weekly
@@ -90,7 +91,7 @@ def difference(signals: np.ndarray) -> np.ndarray:
     return daily[..., PERIOD:] - daily[..., :-PERIOD]
 
 
-def _stationary_past(coefficients: np.ndarray) -> np.ndarray:
+def stationary_past(coefficients: np.ndarray) -> np.ndarray:
     """Return the covariance, over sigma2, of what earlier days add to the first eight of w.
 
     The autoregressive part alone has closed-form autocovariances. Passing them through both
@@ -98,7 +99,7 @@ def _stationary_past(coefficients: np.ndarray) -> np.ndarray:
     ``left @ w = right @ e + past``, with ``past`` independent of ``e``, which leaves its covariance.
     """
     ar, ma, seasonal_ar, seasonal_ma = coefficients.T
-    left, right = _polynomial(-ar, -seasonal_ar), _polynomial(ma, seasonal_ma)
+    left, right = polynomial(-ar, -seasonal_ar), polynomial(ma, seasonal_ma)
     powers = np.vander(ar, MEMORY, increasing=True).T
     scale = (1 - seasonal_ar * powers[PERIOD]) * (1 - ar * ar) * (1 - seasonal_ar * seasonal_ar)
     lags = list((powers + seasonal_ar * powers[::-1]) / scale)
@@ -133,7 +134,7 @@ def smooth(w: np.ndarray, days: np.ndarray, coefficients: np.ndarray, exact: boo
 
     # Integrating the past out is a ridge regression of the errors on its eight responses.
     gram = responses @ responses.mT
-    prior = _stationary_past(coefficients) if exact else np.zeros((count, MEMORY, MEMORY))
+    prior = stationary_past(coefficients) if exact else np.zeros((count, MEMORY, MEMORY))
     widened = np.eye(MEMORY) + prior @ gram[:, channels:, channels:]
     covariance = np.linalg.solve(widened, prior)
     past = covariance @ gram[:, channels:, :channels]
@@ -174,6 +175,9 @@ def estimate(w: np.ndarray, days: np.ndarray, free: Sequence[str] = COEFFICIENTS
             rows, lowest = rows[gaining], reached[gaining]
             if not len(rows):
                 break
+        else:
+            message = "%d fits were still improving after %d steps; their best points are used."
+            logging.getLogger(__name__).warning(message, len(rows), _MAX_NEWTON_STEPS)
     return best @ axes
 
 

@@ -9,6 +9,8 @@ from earshot.functions.clock import WEEK_DAYS
 from earshot.functions.numeric import array_mean
 from earshot.operators.series import DEFAULT_HOLDOUT_DAYS
 
+SIMPLE_WEEKS = 3
+
 
 def last_week(step: Column) -> Column:
     """Repeat the last seven values of ``history`` up to ``step`` days ahead; null if it has fewer."""
@@ -19,36 +21,40 @@ def last_week(step: Column) -> Column:
 def fill_with_simple_forecast(extended: DataFrame, horizon: int) -> DataFrame:
     """Fill in ``means`` and ``stddevs`` where either is null, and mark that in ``is_fallback``.
 
-    A series of over a week repeats its last week, with errors that add up from week to week.
-    A shorter one continues its mean. A few days cannot show how much a count varies, so the
-    variance is taken to be at least the mean, as for a Poisson count.
+    A series of over a week repeats each weekday's mean over its last whole weeks, up to
+    ``SIMPLE_WEEKS``, with errors that add up from week to week. A shorter one continues its mean.
+    A few days cannot show how much a count varies, so the variance is taken to be at least the
+    mean, as for a Poisson count.
     """
-    history, days, missing = F.col("history"), F.size("history"), F.col("is_fallback")
+    recent, days, missing = F.col("_recent"), F.size("_recent"), F.col("is_fallback")
     level, variance, weekly = F.col("_level"), F.col("_variance"), days > WEEK_DAYS
-    on_last_week = F.transform(history, lambda y, day: y - F.get(history, day - WEEK_DAYS))
+    on_last_week = F.transform(recent, lambda y, day: y - F.get(recent, day - WEEK_DAYS))
     misses = F.when(weekly, F.array_compact(on_last_week)).otherwise(
-        F.transform(history, lambda y: y - level)
+        F.transform(recent, lambda y: y - level)
     )
     steps = F.sequence(F.lit(1), F.lit(horizon))
 
     def mean(step: Column) -> Column:
-        return F.when(weekly, last_week(step)).otherwise(level)
+        same_weekday = F.sequence(days % WEEK_DAYS + (step - 1) % WEEK_DAYS, days - 1, F.lit(WEEK_DAYS))
+        return F.when(weekly, array_mean(F.transform(same_weekday, lambda day: recent[day]))).otherwise(level)
 
     def stddev(step: Column) -> Column:
         return F.sqrt(variance * F.when(weekly, F.ceil(step / WEEK_DAYS)).otherwise(1 + 1 / days))
 
     observed_variance = array_mean(F.transform(misses, lambda miss: miss * miss))
+    span = F.least(F.size("history"), F.lit(SIMPLE_WEEKS * WEEK_DAYS))
     return (
         extended.withColumn("is_fallback", F.col("means").isNull() | F.col("stddevs").isNull())
-        .withColumn("_level", F.when(missing, array_mean(history)))
-        .withColumn("_variance", F.when(missing, F.greatest(observed_variance, level)))
+        .withColumn("_recent", F.when(missing, F.slice("history", -span, span)))
+        .withColumn("_level", array_mean(recent))
+        .withColumn("_variance", F.greatest(observed_variance, level))
         .withColumns(
             {
                 "means": F.when(missing, F.transform(steps, mean)).otherwise(F.col("means")),
                 "stddevs": F.when(missing, F.transform(steps, stddev)).otherwise(F.col("stddevs")),
             }
         )
-        .drop("_level", "_variance")
+        .drop("_recent", "_level", "_variance")
     )
 
 

@@ -4,8 +4,9 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from earshot.forecasting import arima
+from earshot.forecasting import arima, running
 from earshot.forecasting.arima_math import COEFFICIENTS
 from earshot.forecasting.holidays import holiday_forecast
 from earshot.forecasting.listeners import USER, backtest_sessions, forecast_sessions
@@ -86,7 +87,8 @@ def test_short_and_unfittable_series_fall_back_without_harming_others(spark, cou
     found = paths(arima.forecast(packed(spark, series), 8), "mean", "is_fallback")
     assert found["day"].tolist() == [[4] * 8, [True] * 8]
     assert found["week"].tolist() == [[3, 4, 5, 6, 7, 8, 9, 3], [True] * 8]
-    assert found["huge"].tolist() == [np.resize(overflowing[-7:], 8).tolist(), [True] * 8]
+    weekday_means = overflowing[-21:].reshape(3, 7).mean(axis=0)
+    np.testing.assert_allclose(found["huge"], [np.resize(weekday_means, 8), [True] * 8])
     assert not found["fine"][1].any()
 
 
@@ -102,3 +104,27 @@ def test_a_constant_on_holidays_is_learned_and_continued(spark):
     assert sorted(found) == ["North", "South"]
     np.testing.assert_allclose(found["North"], [festive[70:], [5] * 90, is_holiday], atol=1e-9)
     np.testing.assert_allclose(found["South"], [weekly[70:], [0] * 90, is_holiday], atol=1e-9)
+
+
+def test_a_fit_that_runs_away_is_replaced_and_marked_but_a_steady_climb_is_not(spark):
+    climb = 2 * np.arange(25) + np.random.default_rng(0).normal(0, 0.5, 25)
+    series = packed(spark, {"returning": [1] + [0] * 60 + [1], "climbing": climb})
+    found = paths(arima.forecast(series), "mean", "is_fallback")
+    assert found["returning"][1].all() and 0 < found["returning"][0].max() < 1
+    assert not found["climbing"][1].any() and found["climbing"][0, -1] == pytest.approx(228, rel=0.1)
+
+
+def test_running_models_forecast_as_if_they_had_kept_every_day(spark, counts):
+    whole = counts | {"returning": [1] + [0] * 60 + [1], "regular": np.resize(WEEKLY_PATTERN, 50), "brief": [2] * 12}
+    models = packed(spark, {name: y[:-9] for name, y in whole.items()})
+    models = models.withColumns({name: F.lit(None).cast("array<double>") for name in ("coefficients", "state")})
+    for days in (slice(-9, -8), slice(-8, None)):
+        fresh = packed(spark, {name: y[days] for name, y in whole.items()}).selectExpr("user_id", "history AS fresh")
+        moved = running.advance(models).join(fresh, "user_id")
+        models = moved.withColumn("history", F.concat("history", "fresh")).select(models.columns).checkpoint()
+    found = running.advance(models).checkpoint()
+    expected = arima.extend(packed(spark, whole).join(found.select("user_id", "coefficients"), "user_id"))
+    for ours, theirs in zip(*[rows.orderBy("user_id").collect() for rows in (found, expected)], strict=True):
+        np.testing.assert_allclose([ours.means, ours.stddevs], [theirs.means, theirs.stddevs], atol=1e-6)
+        assert ours.is_fallback == theirs.is_fallback
+        assert ours.user_id in ("regular", "brief") or len(ours.history) == running.KEPT_DAYS
