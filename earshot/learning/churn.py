@@ -1,6 +1,7 @@
 """Estimate which recent listeners will stay away, from how such listeners behaved before."""
 
 import datetime
+import logging
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -10,10 +11,6 @@ from pyspark.sql import functions as F
 from earshot.functions.numeric import linear_score
 from earshot.runtime import materialize
 
-_TRAINING_DATES = 12
-_DAYS_BETWEEN_TRAINING_DATES = 14
-_MIN_EXAMPLES_PER_OUTCOME = 10
-
 
 def _snapshots(
     user_days: DataFrame, dates: list[datetime.date], recent_days: int, horizon_days: int
@@ -49,24 +46,36 @@ def _snapshots(
 
 
 def churn_probabilities(
-    user_days: DataFrame, cutoff: datetime.date, recent_days: int = 28, horizon_days: int = 30
+    user_days: DataFrame,
+    cutoff: datetime.date,
+    recent_days: int = 28,
+    horizon_days: int = 30,
+    training_interval_days: int = 14,
+    training_dates: int | None = None,
 ) -> DataFrame:
     """Score the users active in the ``recent_days`` before ``cutoff`` by logistic regression.
 
     ``user_days`` is the output of ``audience.active_days``. The model is trained on the same
-    question asked at earlier dates, all of whose answers were known before ``cutoff``. ``churned``
-    is what really happened afterwards. Where the history holds too few of either outcome to learn
-    from, the probability simply rises with ``idle_days``.
+    question asked at earlier dates, all of whose answers were known before ``cutoff``. They lie
+    ``training_interval_days`` apart and reach back to the start of the log, or only as far as
+    ``training_dates`` of them do. ``churned`` is what really happened afterwards.
+
+    Nothing can be learned unless both outcomes occur. Everyone then gets the smoothed share of past
+    churn, and a warning is logged.
     """
-    earlier = [
-        cutoff - datetime.timedelta(horizon_days + index * _DAYS_BETWEEN_TRAINING_DATES)
-        for index in range(_TRAINING_DATES)
-    ]
+    user_days = materialize(user_days)
+    latest, interval = cutoff - datetime.timedelta(horizon_days), training_interval_days
+    if training_dates is None:
+        first_date = user_days.agg(F.min("date")).first()[0] or latest
+        training_dates = (latest - first_date).days // interval + 1
+    earlier = [latest - datetime.timedelta(index * interval) for index in range(training_dates)]
     snapshots = materialize(_snapshots(user_days, [cutoff, *earlier], recent_days, horizon_days))
     training = snapshots.where(F.col("as_of") < cutoff)
-    outcomes = training.agg(F.count_if("churned"), F.count_if(~F.col("churned"))).first()
-    probability = F.col("idle_days") / (recent_days + 1)
-    if min(outcomes) >= _MIN_EXAMPLES_PER_OUTCOME:
+    churned, stayed = training.agg(F.count_if("churned"), F.count_if(~F.col("churned"))).first()
+    if not (churned and stayed):
+        logging.getLogger(__name__).warning("Cannot learn from %d churned and %d staying users.", churned, stayed)
+        probability = F.lit((churned + 1) / (churned + stayed + 2))
+    else:
         labelled = training.select(
             array_to_vector("features").alias("features"),
             F.col("churned").cast("double").alias("label"),

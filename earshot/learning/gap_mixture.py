@@ -1,5 +1,6 @@
 """Learn what separates the gaps within sessions from those between them."""
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +37,8 @@ def _maximize(batch: pa.RecordBatch) -> Iterator[tuple]:
         misfit = (total / count - mean[:, None]) ** 2 / (2 * variance[:, None])
         evidence = np.log(weight / np.sqrt(variance))[:, None] - misfit
         membership, earlier = np.exp(evidence - np.logaddexp(*evidence)), fitted
+    else:
+        logging.getLogger(__name__).warning("The gap mixture was still moving after %d steps.", _MAX_ITERATIONS)
     for name, values in zip(COMPONENTS, fitted.tolist()):
         yield name, *values
 

@@ -17,8 +17,6 @@ from earshot.runtime import materialize
 
 BASELINE_DAYS = 14
 
-_MIN_EXAMPLES_PER_FEATURE = 20
-
 
 def _solve_exactly(system: list[list[int]]) -> list[float] | None:
     """Solve normal equations, right-hand side last, in fractions; None unless there is one answer.
@@ -111,19 +109,19 @@ def next_day_predictions(
     """Predict each day from ``cutoff`` on with one ridge regression trained on the days before.
 
     The model learns a correction to ``baseline``, the mean of the last 14 days, from shorter and
-    longer means and the weekday. With too little to learn from it makes no correction. Returns
-    ``date``, ``actual``, ``baseline`` and ``predicted``.
+    longer means and the weekday. The fewer the examples, the more the penalty shrinks the weights;
+    without any there is no correction. Returns ``date``, ``actual``, ``baseline`` and ``predicted``.
     """
     examples = materialize(_history_features(dense, keys, value))
     training = examples.where(F.col("date") < cutoff)
     size, width = training.agg(F.count("*"), F.max(F.size("features"))).first()
     correction = F.lit(0.0)
-    if size and size >= _MIN_EXAMPLES_PER_FEATURE * width:
+    if size:
         labelled = training.select(
             array_to_vector("features").alias("features"),
             (F.col("actual") - F.col("baseline")).alias("label"),
         )
-        model = LinearRegression(solver="normal", regParam=0.01).fit(labelled)
+        model = LinearRegression(solver="normal", regParam=0.01 + width / size).fit(labelled)
         correction = linear_score("features", model.coefficients, model.intercept)
     predicted = floor_at_zero(F.col("baseline") + correction).alias("predicted")
     later = examples.where(F.col("date") >= cutoff)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.forecasting.listeners import USER
 from earshot.functions.clock import midnight
-from earshot.learning import churn, gap_mixture, next_song, pooled, segments
+from earshot.learning import artists, churn, gap_mixture, next_song, pooled, segments
 from earshot.operators.audience import active_days
 from earshot.operators.daily import SESSION_COUNT
 from earshot.operators.sequences import play_gaps
@@ -56,3 +56,12 @@ def next_song_prediction(
     plays, profiles = dated_log(spark, data_dir)
     earlier = plays.where(F.col("ts") < F.timestamp_seconds(midnight(cutoff)))
     return next_song.suggest_next_tracks(earlier, profiles)
+
+
+def artist_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Learn from everyone's history which ten unheard artists to recommend to each listener."""
+    plays, profiles = dated_log(spark, data_dir)
+    earlier = plays.where(F.col("ts") < F.timestamp_seconds(midnight(cutoff)))
+    return artists.recommend_artists(earlier, profiles)

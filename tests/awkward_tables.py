@@ -99,7 +99,7 @@ def write_awkward_tables(folder: Path, seed: int = 1, plays_per_user: int = 220)
     plays += rng.sample(plays, len(plays) // 10)
     plays += [("u", at(n * _DAY), None, None, "t1", "Song") for n in range(130) if n % 7 < 4]
     before_1970 = datetime.datetime(1969, 12, 31, 23, 59, 59, 500_000, datetime.timezone.utc)
-    plays.append(("early", before_1970, None, None, "t1", "Song"))
+    plays.append(("early", before_1970, "a3", None, "t1", "Song"))
     listed = [user for user in _USERS if user != "stranger"]
     profiles = [_profile(rng, user) for user in listed + listed[:4]] + [("early", *[None] * 4)]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from earshot.learning import churn, gap_mixture, pooled, segments
 from earshot.operators.audience import active_days
 from earshot.plans import learning
-from earshot.plans.inputs import WITH_DATED_SESSIONS, WITH_SERIES, dated_log, filled_user_days
+from earshot.plans.inputs import IS_CLEAN_SQL, WITH_DATED_SESSIONS, WITH_SERIES, dated_log, filled_user_days
 from earshot.plans.learning import DEFAULT_CUTOFF
 from tests.support import assert_same_rows, day, frame, rows_of, run_sql
 
@@ -85,6 +85,38 @@ def test_churn_probabilities_ignore_later_plays(spark, data_dir):
     assert_same_rows(first, second)
 
 
+def test_models_learn_from_a_handful_of_examples(spark):
+    weekly = frame(spark, [("u", day(n), 9 * (n % 7 == 5)) for n in range(77)], "user_id string, date date, y bigint")
+    days = pooled.next_day_predictions(weekly, ["user_id"], "y", day(70)).toPandas()
+    assert ((days.predicted - days.actual) ** 2).mean() < 0.1 * ((days.baseline - days.actual) ** 2).mean()
+
+    active = {"regular": range(100), "left": [65], "also left": [50], "newcomer": [99]}
+    rows = [(user, day(n), 1) for user, own in active.items() for n in own]
+    scored = churn.churn_probabilities(frame(spark, rows, "user_id string, date date, play_count bigint"), day(100))
+    chances = dict(rows_of(scored.select("user_id", "churn_probability")))
+    assert chances["newcomer"] > 2 * chances["regular"]
+
+
+def test_recommended_artists_are_unheard_and_beat_the_most_popular(spark, large_data_dir):
+    sql = f"""SELECT user_id, artist_id, min(ts) < DATE '{DEFAULT_CUTOFF}' FROM plays
+        WHERE {IS_CLEAN_SQL} AND ts IS NOT NULL AND artist_id IS NOT NULL GROUP BY ALL"""
+    heard, later = defaultdict(set), defaultdict(set)
+    for user, artist, is_earlier in rows_of(run_sql(sql, large_data_dir)):
+        (heard if is_earlier else later)[user].add(artist)
+    listeners = Counter(artist for own in heard.values() for artist in own)
+    popular = sorted(listeners, key=lambda artist: (-listeners[artist], artist))
+    rows = learning.artist_recommendations(spark, large_data_dir).toPandas().sort_values("suggestion_rank")
+    assert set(rows.user_id) == set(heard)
+    hits = popular_hits = 0
+    for user, own in rows.groupby("user_id"):
+        unheard = [artist for artist in popular if artist not in heard[user]]
+        assert list(own.suggestion_rank) == list(range(1, min(len(unheard), 10) + 1))
+        assert own.artist_id.is_unique and set(own.artist_id) <= set(unheard) and own.score.is_monotonic_decreasing
+        hits += len(later[user] & set(own.artist_id))
+        popular_hits += len(later[user] & set(unheard[:10]))
+    assert hits > 1.3 * popular_hits
+
+
 def test_each_listener_is_nearest_to_their_own_segment(spark, data_dir):
     users = learning.listener_segments(spark, data_dir).toPandas().sort_values("user_id")
     sql = f"""{WITH_DATED_SESSIONS}
