@@ -4,10 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.text import name_key
+from earshot.operators.cleaning import of_known_users
 from earshot.operators.graphs import component_roots
-from earshot.operators.relational import join_lookup
+from earshot.operators.profiles import known_users
+from earshot.operators.rankings import DEFAULT_SONGS, chart_ranks, song_order
+from earshot.operators.relational import broadcast_if_few, join_lookup, top_per_group
+from earshot.operators.sequences import collapse_resubmissions
+from earshot.operators.sessions import SONG
 from earshot.runtime import materialize
 
+SPELLING = ("artist_name", "track_name", "track_id")
+
 _NAME = ("artist_key", "track_key")
 
 
@@ -15,15 +22,13 @@ def _with_name_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"artist_key": name_key("artist_name"), "track_key": name_key("track_name")})
 
 
-def _plays_per_name(plays: DataFrame) -> DataFrame:
-    """Count plays per name key and track id, folding case once per spelling, not once per play."""
-    return (
-        plays.groupBy("artist_name", "track_name", "track_id")
-        .count()
-        .transform(_with_name_keys)
-        .groupBy(*_NAME, "track_id")
-        .agg(F.sum("count").alias("plays"))
-    )
+def _spellings(plays: DataFrame, *aggregates: Column) -> DataFrame:
+    """Count plays per ``SPELLING``, so that case is folded once for each and not once per play."""
+    return _with_name_keys(plays.groupBy(*SPELLING).agg(F.count("*").alias("count"), *aggregates))
+
+
+def _plays_per_name(spellings: DataFrame) -> DataFrame:
+    return spellings.groupBy(*_NAME, "track_id").agg(F.sum("count").alias("plays"))
 
 
 def _is_named() -> Column:
@@ -36,10 +41,14 @@ def recover_track_ids(plays: DataFrame) -> DataFrame:
     The proposal is the id played most under that name, ties going to the smallest, or null if
     the name never has an id.
     """
+    return _proposals(_spellings(plays))
+
+
+def _proposals(spellings: DataFrame) -> DataFrame:
     has_id = F.col("track_id").isNotNull()
     preference = F.when(has_id, F.struct(-F.col("plays"), "track_id"))
     return (
-        _plays_per_name(plays.where((F.trim("artist_name") != "") & (F.trim("track_name") != "")))
+        _plays_per_name(spellings.where((F.trim("artist_name") != "") & (F.trim("track_name") != "")))
         .groupBy(*_NAME)
         .agg(
             F.sum(F.when(~has_id, F.col("plays"))).alias("missing_plays"),
@@ -56,7 +65,11 @@ def identity_groups(plays: DataFrame) -> DataFrame:
     Each id is linked to the smallest id of its name only, so a name with many ids gives as many
     links and not all of their pairs. A group is called by its smallest id.
     """
-    counts = materialize(_plays_per_name(plays.where(F.col("track_id").isNotNull())))
+    return _groups(_spellings(plays))
+
+
+def _groups(spellings: DataFrame) -> DataFrame:
+    counts = materialize(_plays_per_name(spellings.where(F.col("track_id").isNotNull())))
     named = counts.where(_is_named())
     smallest = named.groupBy(*_NAME).agg(F.min("track_id").alias("target"))
     links = join_lookup(named, smallest, _NAME).select(F.col("track_id").alias("source"), "target")
@@ -73,23 +86,19 @@ def identity_groups(plays: DataFrame) -> DataFrame:
     return join_lookup(tracks.select("track_id", "group_id"), groups, ["group_id"])
 
 
-def repair_songs(plays: DataFrame) -> DataFrame:
-    """Give all plays of a song one ``track_id`` and one ``track_name``, keeping every row.
+def _repairs(spellings: DataFrame) -> DataFrame:
+    """Return the ``group_id`` and ``title`` of each spelling that can be given both.
 
     A missing id is first recovered from the name. The id then becomes that of its identity group,
-    and the name the group's most played spelling. Plays that remain without an id are unchanged.
+    and the title the group's most played one.
     """
-    reported = ["artist_name", "track_name", "track_id"]
-    proposals = recover_track_ids(plays).select(*_NAME, F.col("track_id").alias("proposed_id"))
-    groups = identity_groups(plays).select(F.col("track_id").alias("known_id"), "group_id")
+    proposals = _proposals(spellings).select(*_NAME, F.col("track_id").alias("proposed_id"))
+    groups = _groups(spellings).select(F.col("track_id").alias("known_id"), "group_id")
     variants = materialize(
-        plays.groupBy(*reported)
-        .count()
-        .transform(_with_name_keys)
-        .transform(join_lookup, proposals, _NAME, "left")
+        join_lookup(spellings, proposals, _NAME, "left")
         .withColumn("known_id", F.coalesce("track_id", "proposed_id"))
         .transform(join_lookup, groups, ["known_id"])
-        .select(*reported, "group_id", "count")
+        .select(*SPELLING, "group_id", "count")
     )
     titles = (
         variants.where(F.col("track_name").isNotNull())
@@ -98,6 +107,31 @@ def repair_songs(plays: DataFrame) -> DataFrame:
         .groupBy("group_id")
         .agg(F.min_by("track_name", F.struct(-F.col("plays"), "track_name")).alias("title"))
     )
-    repairs = join_lookup(variants.drop("count"), titles, ["group_id"], "left")
-    repaired = {"track_id": F.col("group_id"), "track_name": F.coalesce("title", "track_name")}
-    return join_lookup(plays, repairs, reported, "left").withColumns(repaired).select(plays.columns)
+    return materialize(join_lookup(variants.drop("count"), titles, ["group_id"]))
+
+
+def chart_after_repair(plays: DataFrame, profiles: DataFrame, limit: int = DEFAULT_SONGS) -> DataFrame:
+    """Chart known users' songs with ids recovered, spellings merged and resubmissions collapsed.
+
+    Beside ``song_rank`` and ``play_count`` stand ``rank_before`` and ``play_count_before``: those of the
+    song's best-placed id and name in the plain chart of the same plays, or null if it had none. Plays
+    without a time count in both. One scan counts the spellings and a second collapses resubmissions.
+    """
+    flagged = join_lookup(plays, known_users(profiles).withColumn("is_known", F.lit(True)), ["user_id"], "left")
+    spellings = materialize(_spellings(flagged, F.count("is_known").alias("play_count")))
+    repairs, total = _repairs(spellings), F.sum("play_count").alias("play_count")
+    repaired = join_lookup(of_known_users(plays, profiles), repairs, SPELLING)
+    reports = collapse_resubmissions(repaired.select("user_id", "ts", "group_id", "title").toDF("user_id", "ts", *SONG))
+    reports = reports.withColumn("play_count", F.when(F.col("ts").isNull(), F.col("report_count")).otherwise(1))
+    top = reports.groupBy(*SONG).agg(total).orderBy(*song_order()).limit(limit)
+    after = materialize(top_per_group(top, [], song_order(), limit, "song_rank"))
+
+    plain = spellings.dropna(subset=SONG).where(F.col("play_count") > 0).groupBy(*SONG).agg(total)
+    charted = repairs.join(broadcast_if_few(after.selectExpr("track_id AS group_id"), limit), "group_id")
+    best = materialize(top_per_group(plain.join(charted, list(SONG)), ["group_id"], song_order(), 1, "place"))
+    before = chart_ranks(plain, best).selectExpr(
+        "group_id AS track_id", "song_rank AS rank_before", "play_count AS play_count_before"
+    )
+    return after.join(before, "track_id", "left").select(
+        "song_rank", *SONG, "play_count", "rank_before", "play_count_before"
+    )

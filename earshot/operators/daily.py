@@ -39,6 +39,14 @@ def user_daily_sessions(
     return _user_days(plays, gap_sec, profiles).drop("last_session_no")
 
 
+def daily_sessions_of(
+    plays: DataFrame, user_id: object, gap_sec: int = DEFAULT_GAP_SEC, *, profiles: DataFrame | None = None
+) -> DataFrame:
+    """Return one user's ``user_daily_sessions`` in date order; an unknown user has none."""
+    own = plays.where(F.col("user_id") == user_id)
+    return user_daily_sessions(own, gap_sec, profiles=profiles).drop("user_id").orderBy("date")
+
+
 def total_daily_sessions(user_days: DataFrame, *groups: str) -> DataFrame:
     """Add users' daily counts up per group and date. No session has two users, so this is exact."""
     return user_days.groupBy(*groups, "date").agg(F.sum(SESSION_COUNT).alias(SESSION_COUNT))

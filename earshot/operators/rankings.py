@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.clock import WEEK_DAYS, epoch_seconds, utc_date
 from earshot.operators.cleaning import of_known_users
-from earshot.operators.relational import (
-    MAX_BROADCAST_ROWS,
-    broadcast_if_few,
-    join_lookup,
-    top_per_group,
-)
+from earshot.operators.relational import broadcast_if_few, join_lookup, top_per_group
 from earshot.operators.sessions import (
     DEFAULT_GAP_SEC,
     SONG,
@@ -27,6 +22,9 @@ from earshot.runtime import materialize
 DEFAULT_SESSIONS = 50
 DEFAULT_SONGS = 10
 
+# Up to this many ids are worth spelling out in a filter.
+_MAX_LISTED_USERS = 1000
+
 Length = Literal["track_count", "duration"]
 
 
@@ -84,7 +82,7 @@ def top_users(
     )
 
 
-def longest_sessions(
+def longest_spans(
     plays: DataFrame,
     limit: int = DEFAULT_SESSIONS,
     by: Length = "track_count",
@@ -92,23 +90,40 @@ def longest_sessions(
     *,
     profiles: DataFrame | None = None,
 ) -> DataFrame:
-    """Return every play of the ``limit`` longest sessions, with its ``session_key`` added.
-
-    Ties go to the smaller user id, then the earlier session. Sessions are ranked on their slots;
-    the winners' bounds then filter a second scan, so the plays themselves are never shuffled.
-    """
+    """Return the spans of the ``limit`` longest sessions; ties by user id, then the earlier session."""
     undated = F.col("first_second").isNull()
     contenders = F.when(undated, F.sequence(F.lit(1), F.least("track_count", F.lit(limit))))
-    chosen = (
+    return (
         session_spans(plays, gap_sec, profiles=profiles)
         .withColumn("session_no", F.explode(contenders.otherwise(F.array("session_no"))))
         .withColumn("track_count", F.when(undated, 1).otherwise(F.col("track_count")))
         .orderBy(length_order(by, F.col("track_count"), span_duration()), "user_id", "session_no")
         .limit(limit)
-        .transform(_computed_once, limit)
     )
-    quotas = chosen.where(undated).groupBy("user_id").agg(F.count("*").alias("_quota"))
+
+
+def longest_sessions(
+    plays: DataFrame,
+    limit: int = DEFAULT_SESSIONS,
+    by: Length = "track_count",
+    gap_sec: int = DEFAULT_GAP_SEC,
+    *,
+    profiles: DataFrame | None = None,
+) -> DataFrame:
+    """Return every play of the ``longest_spans``, with its ``session_key`` added.
+
+    Sessions are ranked at once, on their slots. The winners' users and bounds then filter a second
+    scan, which can skip the other users' row groups, and the plays themselves are never shuffled.
+    """
+    chosen = longest_spans(plays, limit, by, gap_sec, profiles=profiles)
     plays = plays.drop("session_no", "session_key")
+    if limit <= _MAX_LISTED_USERS:
+        winners = chosen.toArrow()
+        chosen = plays.sparkSession.createDataFrame(winners, chosen.schema)
+        plays = plays.where(F.col("user_id").isin(winners["user_id"].unique().to_pylist()))
+    else:
+        chosen = materialize(chosen)
+    quotas = chosen.where(F.col("first_second").isNull()).groupBy("user_id").agg(F.count("*").alias("_quota"))
     return (
         _plays_within(plays, broadcast_if_few(chosen, limit))
         .unionByName(_first_undated_plays(plays, broadcast_if_few(quotas, limit), limit))
@@ -116,16 +131,18 @@ def longest_sessions(
     )
 
 
-def _computed_once(top: DataFrame, limit: int) -> DataFrame:
-    """Let several branches of a plan share one evaluation of a ranking of at most ``limit`` rows.
+def chart_ranks(counts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add to a few ``chosen`` rows of song ``counts`` their ``song_rank`` among all of them.
 
-    Spark runs equal scalar subqueries once, whereas it would rank again for every join.
+    Rather than sort all songs in one task, this counts those that stand at least as high.
     """
-    if limit > MAX_BROADCAST_ROWS:
-        return materialize(top)
-    ranking = top.agg(F.collect_list(F.struct(*top.columns))).scalar()
-    single_row = top.sparkSession.range(0, 1, numPartitions=1)
-    return single_row.select(ranking.alias("ranking")).select(F.inline("ranking"))
+    standing = F.struct((-F.col("play_count")).alias("fewer_plays"), *SONG)
+    marks = chosen.agg(F.collect_set(standing)).scalar()
+    passed = counts.withColumn("marks", marks).select(
+        F.explode(F.filter("marks", lambda mark: standing <= mark)).alias("standing")
+    )
+    ranks = passed.groupBy("standing").agg(F.count("*").cast("int").alias("song_rank"))
+    return chosen.join(ranks, standing == F.col("standing"), "left").drop("standing")
 
 
 def _plays_within(plays: DataFrame, sessions: DataFrame, *carried: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Operators that look at consecutive plays: gaps, transitions, repeat loops and resubmissions.
 
 Plays are ordered by second and then by song. They are sorted only within one user's slot (see
-``sessions``); what came before a slot is handed over through the much smaller table of slots.
-All inputs must have a time.
+``sessions``); what came before a slot is handed over through the much smaller table of slots. A slot
+that holds a large share of all plays is cut into parts that hand over likewise. All inputs must have
+a time.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from earshot.functions.clock import epoch_seconds
-from earshot.operators.relational import join_lookup
+from earshot.operators.relational import broadcast_if_few, join_lookup
 from earshot.operators.sessions import (
     DEFAULT_GAP_SEC,
     SONG,
@@ -20,7 +21,9 @@ from earshot.operators.sessions import (
     session_slots,
     slot_of,
 )
-from earshot.runtime import materialize
+from earshot.runtime import materialize, task_count
+
+_CUTS_PER_TASK = 8
 
 
 def play_gaps(plays: DataFrame, *, profiles: DataFrame | None = None) -> DataFrame:
@@ -47,8 +50,28 @@ def play_gaps(plays: DataFrame, *, profiles: DataFrame | None = None) -> DataFra
     )
 
 
-def _in_slot(columns: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy("user_id", "slot").orderBy("second", *columns)
+def _in_part(columns: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy("user_id", "slot", "part").orderBy("second", *columns)
+
+
+def _slot_cuts(timed: DataFrame, step: Column, gap_sec: int, most: int) -> DataFrame:
+    """Return for crowded slots the sorted ``cuts``: the last step of each part but the final one.
+
+    They are drawn from all plays, ``most`` in all, so a slot is cut in proportion to its share.
+    """
+    drawn = timed.orderBy(F.xxhash64(*timed.columns)).limit(most)
+    slots = drawn.groupBy("user_id", slot_of(F.col("second"), gap_sec).alias("slot"))
+    crowded = slots.agg(F.sort_array(F.collect_set(step)).alias("cuts")).where(F.size("cuts") > 1)
+    return broadcast_if_few(materialize(crowded), most)
+
+
+def _with_part(steps: DataFrame, step: Column, most_cuts: int) -> DataFrame:
+    """Replace ``cuts`` by ``part``, the number of them that lie before the step, found by bisection."""
+    part, steps = F.col("part"), steps.withColumn("part", F.lit(0))
+    for stride in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
+        is_past = F.get("cuts", part + stride - 1) < step
+        steps = steps.withColumn("part", F.when(is_past, part + stride).otherwise(part))
+    return steps.drop("cuts")
 
 
 def _steps(
@@ -73,14 +96,22 @@ def _steps(
         F.sum("track_count").over(whole_session).alias("session_track_count"),
         step_before.alias("handover"),
     )
+    most_cuts = _CUTS_PER_TASK * task_count(plays.sparkSession)
+    cuts = _slot_cuts(timed, step, gap_sec, most_cuts)
+    before_parts = F.concat(F.array("handover"), F.coalesce("cuts", F.array()))
+    handovers = handovers.join(cuts, ["user_id", "slot"], "left").select(
+        *handovers.drop("handover").columns, F.posexplode(before_parts).alias("part", "handover")
+    )
     handover = F.when(F.col("second") - F.col("handover.second") <= gap_sec, F.col("handover"))
-    # A merge join leaves the steps partitioned by slot, which the window then needs anyway.
+    # A merge join leaves the steps partitioned by part, which the window then needs anyway.
     return (
         timed.groupBy(*timed.columns)
         .agg(F.count("*").alias("copies"))
         .withColumn("slot", slot_of(F.col("second"), gap_sec))
-        .join(handovers.hint("merge"), ["user_id", "slot"])
-        .withColumn("previous", F.coalesce(F.lag(step).over(_in_slot(columns)), handover))
+        .join(cuts, ["user_id", "slot"], "left")
+        .transform(_with_part, step, most_cuts)
+        .join(handovers.hint("merge"), ["user_id", "slot", "part"])
+        .withColumn("previous", F.coalesce(F.lag(step).over(_in_part(columns)), handover))
         .drop("handover")
     )
 
@@ -138,8 +169,8 @@ def repeat_loops(
 ) -> DataFrame:
     """Find the runs of at least ``min_plays`` consecutive plays of one song within a session.
 
-    Runs are first found inside each slot. A piece numbered 0 continues a run from the slot before.
-    Short pieces that touch neither edge of their slot are whole runs, and so need no second look.
+    Runs are first found inside each part of a slot. A piece numbered 0 continues a run from the part before.
+    Short pieces that touch neither edge of their part are whole runs, and so need no second look.
     """
     continues = F.struct(*[F.col("previous")[name].alias(name) for name in SONG]) == F.struct(*SONG)
     run = ["user_id", "session_no", "session_track_count", *SONG]
@@ -147,18 +178,18 @@ def repeat_loops(
         _steps(plays, SONG, gap_sec, profiles)
         .withColumns(
             {
-                "piece": F.sum(F.when(continues, 0).otherwise(1)).over(_in_slot(SONG)),
-                "ends_slot": F.lead("second").over(_in_slot(SONG)).isNull(),
+                "piece": F.sum(F.when(continues, 0).otherwise(1)).over(_in_part(SONG)),
+                "ends_part": F.lead("second").over(_in_part(SONG)).isNull(),
             }
         )
-        .groupBy(*run, "slot", "piece")
+        .groupBy(*run, "slot", "part", "piece")
         .agg(
             F.min("second").alias("first_second"),
             F.max("second").alias("last_second"),
             F.sum("copies").alias("plays"),
-            F.max("ends_slot").alias("ends_slot"),
+            F.max("ends_part").alias("ends_part"),
         )
-        .where((F.col("piece") == 0) | F.col("ends_slot") | (F.col("plays") >= min_plays))
+        .where((F.col("piece") == 0) | F.col("ends_part") | (F.col("plays") >= min_plays))
     )
     runs_so_far = F.count_if(F.col("piece") > 0).over(
         Window.partitionBy(*run).orderBy("first_second")

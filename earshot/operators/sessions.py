@@ -17,17 +17,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from earshot.functions.clock import epoch_seconds
 from earshot.operators.profiles import known_users
 from earshot.operators.relational import require_columns
+from earshot.runtime import materialize
 
 DEFAULT_GAP_SEC = 1200
 SONG = ("track_id", "track_name")
 
 _COPIES_PER_CHUNK = 10_000
-_SHELF_CHARACTERS = 3
 
 
 def slot_of(second: Column, gap_sec: int) -> Column:
@@ -117,6 +116,38 @@ def merge_spans(
     return number_spans(spans, gap_sec, keys).groupBy(*keys, "session_no").agg(*span_totals())
 
 
+def session_upserts(fresh: DataFrame, stored: DataFrame, gap_sec: int = DEFAULT_GAP_SEC) -> DataFrame:
+    """Merge ``fresh`` spans into the ``stored`` sessions around them, and return the sessions that change.
+
+    Each comes once with its own ``first_second``, and with ``is_absorbed`` set once more under the
+    ``first_second`` of every other stored session that it has swallowed.
+    """
+    spans = fresh.unionByName(stored.withColumn("old_start", F.col("first_second")), allowMissingColumns=True)
+    start = F.explode(F.array_union(F.array("first_second"), "old_starts"))
+    return (
+        number_spans(spans, gap_sec)
+        .groupBy("user_id", "session_no")
+        .agg(*span_totals(), F.count("*").alias("spans"), F.collect_list("old_start").alias("old_starts"))
+        .where(F.col("spans") > F.size("old_starts"))
+        .withColumn("start", start)
+        .select(
+            *("user_id", F.col("start").alias("first_second"), "last_second", "track_count"),
+            (F.col("start") != F.col("first_second")).alias("is_absorbed"),
+        )
+    )
+
+
+def slot_ends(plays: DataFrame, gap_sec: int = DEFAULT_GAP_SEC, *, profiles: DataFrame | None = None) -> DataFrame:
+    """Return as ``user_id`` and ``ts`` only the first and last second of each slot of dated plays.
+
+    They make the same sessions as all the plays and, for gaps under a day, touch the same dates on any
+    clock. With ``profiles``, only known users stay.
+    """
+    slots = _keep_known(activity_slots(plays, gap_sec), profiles, "user_id")
+    ends = F.array_distinct(F.array(*span_times()))
+    return slots.select("user_id", F.explode(ends).alias("ts"))
+
+
 def session_slots(
     plays: DataFrame,
     gap_sec: int = DEFAULT_GAP_SEC,
@@ -188,32 +219,28 @@ def sessionize(
 def _number_undated(undated: DataFrame, user: str, profiles: DataFrame | None) -> DataFrame:
     """Number each user's rows from 1 in song order, in pieces that spread over many tasks.
 
-    Equal rows are counted instead of sorted. The distinct ones are shelved by the opening
-    characters of their track id, which keeps their order; shelves are numbered separately and
-    then shifted by the sizes of the shelves before them.
+    Equal rows are counted instead of sorted. The distinct ones are stored once, cut into ranges of
+    the full sort key; ranges are numbered separately and shifted by the sizes of those before them.
     """
-    order = [name for name in SONG if name in undated.columns] or [user]
-    shelvable = isinstance(undated.schema[order[0]].dataType, T.StringType)
-    shelf = F.left(order[0], F.lit(_SHELF_CHARACTERS)) if shelvable else F.col(order[0])
-    copies = F.col("_copies")
+    order, copies = [user, *(name for name in SONG if name in undated.columns)], F.col("_copies")
     counted = undated.groupBy(*undated.columns).agg(F.count("*").alias("_copies"))
-    # Wrapped in an array, the shelf of a null track id can be joined on like any other.
-    distinct = counted.withColumn("_shelf", F.array(shelf))
+    ranged = counted.repartitionByRange(*order, F.xxhash64(*undated.columns))
+    distinct = materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
     def copies_before(groups: Sequence[str], ordering: Sequence[str]) -> Column:
         window = Window.partitionBy(*groups).orderBy(*ordering)
         return F.sum(copies).over(window.rowsBetween(Window.unboundedPreceding, 0)) - copies
 
-    shelves = (
-        distinct.groupBy(user, "_shelf")
+    ranges = (
+        distinct.groupBy(user, "_range")
         .agg(F.sum(copies).alias("_copies"))
         .transform(_keep_known, profiles, user)
-        .select(user, "_shelf", copies_before([user], ["_shelf"]).alias("_shelf_start"))
+        .select(user, "_range", copies_before([user], ["_range"]).alias("_range_start"))
     )
-    placed = distinct.withColumn("_place", copies_before([user, "_shelf"], order))
-    before = F.col("_shelf_start") + F.col("_place")
+    placed = distinct.withColumn("_place", copies_before([user, "_range"], [*order, *undated.columns]))
+    before = F.col("_range_start") + F.col("_place")
     # A much-copied row is expanded in two steps with a shuffle between, so that many tasks share it.
-    chunks = placed.join(shelves, [user, "_shelf"]).select(
+    chunks = placed.join(ranges, [user, "_range"]).select(
         *undated.columns,
         (before + copies).alias("_last"),
         F.explode(F.sequence(before + 1, before + copies, F.lit(_COPIES_PER_CHUNK))).alias("_from"),

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import catalogue, cleaning
 from earshot.operators.profiles import type_profiles
-from earshot.operators.rankings import top_songs
 from earshot.operators.sequences import collapse_resubmissions
 from earshot.plans.inputs import IS_CLEAN_SQL, WITH_DATED_SESSIONS, dated_log
 from earshot.sources.tables import read_table
@@ -105,24 +104,33 @@ WINDOW w AS (PARTITION BY group_id)"""
 
 
 def top_songs_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the top 10 songs with ids recovered, spellings merged and resubmissions collapsed."""
+    """Show how recovering ids, merging spellings and collapsing resubmissions change the top 10 songs."""
     plays, profiles = read_table(spark, data_dir, "plays"), read_table(spark, data_dir, "profiles")
-    repaired = cleaning.dated_plays(catalogue.repair_songs(plays))
-    return top_songs(collapse_resubmissions(cleaning.of_known_users(repaired, profiles)))
+    return catalogue.chart_after_repair(plays, profiles)
 
 
 TOP_SONGS_AFTER_REPAIR_SQL = f"""
-WITH grouped AS (
+WITH groups AS ({SONG_IDENTITY_GROUPS_SQL}),
+grouped AS (
     SELECT user_id, epoch(date_trunc('second', ts)) AS second, group_id, track_name
     FROM plays p
     LEFT JOIN ({RECOVER_TRACK_IDS_SQL}) r
         ON artist_key = lower(trim(artist_name, ' ')) AND track_key = lower(trim(track_name, ' '))
-    JOIN ({SONG_IDENTITY_GROUPS_SQL}) g ON g.track_id = coalesce(p.track_id, r.track_id)),
+    JOIN groups g ON g.track_id = coalesce(p.track_id, r.track_id)),
 titles AS (
     SELECT group_id, track_name FROM grouped WHERE track_name IS NOT NULL GROUP BY group_id, track_name
     QUALIFY row_number() OVER (PARTITION BY group_id ORDER BY count(*) DESC, track_name) = 1),
 originals AS (
-    SELECT group_id FROM grouped WHERE second IS NOT NULL AND user_id IN (SELECT user_id FROM profiles)
-    QUALIFY coalesce(second - lag(second) OVER (PARTITION BY user_id, group_id ORDER BY second) > 10, true))
-SELECT group_id AS track_id, track_name, count(*) AS play_count FROM originals JOIN titles USING (group_id)
-GROUP BY ALL ORDER BY play_count DESC, track_id LIMIT 10"""
+    SELECT group_id FROM grouped WHERE user_id IN (SELECT user_id FROM profiles)
+    QUALIFY coalesce(second - lag(second) OVER (PARTITION BY user_id, group_id ORDER BY second) > 10, true)),
+plain AS (
+    SELECT track_id, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, track_id, track_name) AS place
+    FROM plays WHERE {IS_CLEAN_SQL} GROUP BY track_id, track_name),
+earlier AS (
+    SELECT group_id, min(place)::INT AS rank_before, max(n) AS play_count_before
+    FROM plain JOIN groups USING (track_id) GROUP BY group_id)
+SELECT row_number() OVER (ORDER BY play_count DESC, group_id)::INT AS song_rank, group_id AS track_id,
+    track_name, play_count, rank_before, play_count_before
+FROM (SELECT group_id, count(*) AS play_count FROM originals GROUP BY group_id)
+JOIN titles USING (group_id) LEFT JOIN earlier USING (group_id)
+QUALIFY song_rank <= 10"""

@@ -7,7 +7,7 @@ from earshot.operators.cleaning import complete_plays, dated_plays
 from earshot.operators.daily import SESSION_COUNT, total_daily_sessions, user_daily_sessions
 from earshot.operators.profiles import user_countries
 from earshot.operators.series import fill_calendar
-from earshot.operators.sessions import session_spans
+from earshot.operators.sessions import session_spans, slot_ends
 from earshot.sources.tables import read_table
 
 
@@ -29,6 +29,12 @@ def dated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_spans(plays, profiles=profiles)
 
 
+def known_slot_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the few plays that decide known users' daily counts, without shuffling the others."""
+    plays, profiles = dated_log(spark, data_dir)
+    return slot_ends(plays, profiles=profiles)
+
+
 def user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return known users' sessions per active date."""
     plays, profiles = dated_log(spark, data_dir)

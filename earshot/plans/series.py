@@ -6,6 +6,7 @@ from earshot.forecasting.listeners import USER
 from earshot.operators import daily, series
 from earshot.operators.daily import SESSION_COUNT
 from earshot.operators.profiles import with_local_date
+from earshot.operators.sessions import slot_ends
 from earshot.plans.inputs import (
     COUNTRY_OF_SQL,
     WITH_DATED_SESSIONS,
@@ -20,6 +21,9 @@ from earshot.plans.inputs import (
 )
 from earshot.sources.tables import read_table
 
+# The account that many devices share.
+DEFAULT_USER = "u_00000042"
+
 
 def daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all users' sessions per UTC date; one that crosses midnight counts on both dates."""
@@ -31,6 +35,16 @@ DAILY_SESSIONS_SQL = f"""{WITH_SESSIONS}
 SELECT date, count(DISTINCT (user_id, session_no)) AS total_session_count FROM labelled GROUP BY ALL"""
 
 
+def daily_sessions_for_user(spark: SparkSession, data_dir: str, user_id: str = DEFAULT_USER) -> DataFrame:
+    """Count one named user's sessions per UTC date, in date order."""
+    plays, profiles = complete_log(spark, data_dir)
+    return daily.daily_sessions_of(plays, user_id, profiles=profiles)
+
+
+DAILY_SESSIONS_FOR_USER_SQL = f"""{WITH_SESSIONS}
+SELECT date, total_session_count FROM user_days WHERE user_id = '{DEFAULT_USER}' ORDER BY date NULLS FIRST"""
+
+
 def top_user_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count sessions per date for the user who has most sessions."""
     plays, profiles = complete_log(spark, data_dir)
@@ -45,7 +59,7 @@ WHERE user_id = (SELECT user_id FROM sessions GROUP BY user_id ORDER BY count(*)
 def daily_sessions_local_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count sessions per date on each listener's own clock."""
     plays, profiles = dated_log(spark, data_dir)
-    local = with_local_date(plays, profiles, read_table(spark, data_dir, "countries"))
+    local = with_local_date(slot_ends(plays), profiles, read_table(spark, data_dir, "countries"))
     return daily.total_daily_sessions(daily.user_daily_sessions(local))
 
 
