@@ -1,6 +1,7 @@
 """The command line: the two report jobs, the streams, and the ready-made queries."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from typing import get_args
@@ -74,9 +75,12 @@ def _list() -> None:
         print(f"{name}: {query.__doc__}")
 
 
-def _query(name: str, data_dir: str, output_path: str | None) -> None:
+def _query(name: str, data_dir: str, output_path: str | None, **options) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = all_queries()[name](_session(), data_dir)
+    query = all_queries()[name]
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{name} takes no {', '.join(unknown)}.")
+    result = query(_session(), data_dir, **options)
     if output_path is not None:
         result = publish_parquet(result, f"{output_path}/{name}")
     result.show()
@@ -97,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
         report.add_argument("profiles_path", help="profile file or folder, with a header")
         report.add_argument("output_path", help="folder below which the CSV reports are put")
         report.add_argument("--gap-sec", type=int, default=DEFAULT_GAP_SEC)
+        report.add_argument("--iso-times", action="store_true", help="accept fractions, offsets and no zone")
     ranking.add_argument("--sessions", type=int, default=DEFAULT_SESSIONS)
     ranking.add_argument("--songs", type=int, default=DEFAULT_SONGS)
     ranking.add_argument("--by", choices=get_args(Length), default="track_count")
@@ -110,7 +115,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing_path", help="folder in which the feed's files arrive")
     stream.add_argument("profiles_path", help="Parquet table of profiles")
     stream.add_argument("--gap-sec", type=int, default=DEFAULT_GAP_SEC)
-    stream.add_argument("--hot-users", nargs="*", default=(), help="accounts with very many plays")
     for follower in (load, stream):
         follower.add_argument("job_path", help="folder for the job's tables and saved progress")
         follower.add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -120,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="as shown by 'list'")
     query.add_argument("data_dir", help="folder with plays.parquet, profiles.parquet and so on")
     query.add_argument("--output-path", help="store the result as the Parquet table <path>/<name>")
+    query.add_argument("--user-id", default=argparse.SUPPRESS, help="the user for daily_sessions_for_user")
     return parser
 
 

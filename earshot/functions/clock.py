@@ -12,6 +12,7 @@ WEEK_DAYS = 7
 
 # An instant such as 2024-03-05T18:04:09Z. The calendar has no year 0000.
 _INSTANT_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
+_ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?"
 
 
 def epoch_seconds(rows: DataFrame, name: str = "ts") -> Column:
@@ -69,6 +70,12 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT_PATTERN), text.try_cast("timestamp"))
 
 
+def parse_iso_instant(text: Column) -> Column:
+    """Like ``parse_instant``, but with up to six fraction digits, and ``Z``, an offset or nothing for UTC."""
+    zoned = F.when(text.rlike(rf"{_ISO_TIME}(Z|[+-]\d\d(:?\d\d)?)\z"), text)
+    return zoned.when(text.rlike(rf"{_ISO_TIME}\z"), F.concat(text, F.lit("Z"))).try_cast("timestamp")
+
+
 def arrived_within(max_delay_sec: int) -> Column:
     """Tell whether a feed row was received 0 to ``max_delay_sec`` seconds after it was played."""
     delay = F.unix_micros("received_at") - F.unix_micros("ts")

@@ -24,9 +24,10 @@ def run(
     sessions: int = DEFAULT_SESSIONS,
     songs: int = DEFAULT_SONGS,
     by: Length = "track_count",
+    iso_times: bool = False,
 ) -> DataFrame:
     """Write the ranking, most played first, to the CSV folder ``<output_path>/top_songs``."""
-    plays = complete_plays(read_plays(spark, plays_path))
+    plays = complete_plays(read_plays(spark, plays_path, iso_times))
     profiles = read_profiles(spark, profiles_path)
     longest = longest_sessions(plays, sessions, by, gap_sec, profiles=profiles)
     return publish_csv(top_songs(longest, songs), f"{output_path}/top_songs")

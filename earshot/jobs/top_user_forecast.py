@@ -63,12 +63,13 @@ def run(
     holdout_days: int = DEFAULT_HOLDOUT_DAYS,
     horizon_days: int = DEFAULT_HORIZON_DAYS,
     users: int = 1,
+    iso_times: bool = False,
 ) -> Outcome:
     """Backtest and forecast the ``users`` users with most sessions, each with two separate fits.
 
     The reports go to the CSV folders ``backtest`` and ``forecast`` below ``output_path``.
     """
-    plays = complete_plays(read_plays(spark, plays_path))
+    plays = complete_plays(read_plays(spark, plays_path, iso_times))
     profiles = read_profiles(spark, profiles_path)
     days = top_user_daily_sessions(plays, users, gap_sec, profiles=profiles)
     series = materialize(user_series(days))

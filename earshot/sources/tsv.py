@@ -3,6 +3,9 @@
 The exports have no quoting, so lines are split at tabs and nothing else is special: a title that
 opens with a quote swallows no fields. Damage stays within its line. Surplus fields are dropped,
 and empty, missing or unparsable ones become null.
+
+Times are written like ``2024-03-05T18:04:09Z``. With ``iso_times``, the readers also accept fractions
+of a second, and an offset or nothing in place of the ``Z``.
 """
 
 from collections.abc import Sequence
@@ -11,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from earshot.functions.clock import parse_instant
+from earshot.functions.clock import parse_instant, parse_iso_instant
 from earshot.functions.text import null_if_empty
 from earshot.operators.relational import join_lookup
 from earshot.sources.tables import PLAY_SCHEMA
@@ -26,26 +29,26 @@ def split_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.explode(F.array(F.split("line_text", "\t"))))
 
 
-def typed_fields(schema: str | T.StructType) -> list[Column]:
+def typed_fields(schema: str | T.StructType, iso_times: bool = False) -> list[Column]:
     """Return the columns of ``schema``, taken from ``fields`` by position."""
     declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    parse_time = parse_iso_instant if iso_times else parse_instant
 
-    def typed(text: Column, kind: T.DataType) -> Column:
-        return parse_instant(text) if isinstance(kind, T.TimestampType) else text.try_cast(kind)
+    def typed(position: int, kind: T.DataType) -> Column:
+        # Taking the first field from the line lets a filter on it drop lines before they are split.
+        text = null_if_empty(F.get("fields", position) if position else F.substring_index("line_text", "\t", 1))
+        return parse_time(text) if isinstance(kind, T.TimestampType) else text.try_cast(kind)
 
-    return [
-        typed(null_if_empty(F.get("fields", position)), field.dataType).alias(field.name)
-        for position, field in enumerate(declared)
-    ]
+    return [typed(position, field.dataType).alias(field.name) for position, field in enumerate(declared)]
 
 
 def _records(lines: DataFrame) -> DataFrame:
     return split_fields(lines.where(F.col("line_text").rlike(r"(?U)\S")))
 
 
-def parse_by_position(lines: DataFrame, schema: str | T.StructType) -> DataFrame:
+def parse_by_position(lines: DataFrame, schema: str | T.StructType, iso_times: bool = False) -> DataFrame:
     """Turn every line that is not blank into a row of ``schema``. Works on streams as well."""
-    return _records(lines).select(*typed_fields(schema))
+    return _records(lines).select(*typed_fields(schema, iso_times))
 
 
 def parse_by_header(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -68,20 +71,22 @@ def parse_by_header(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*[field(name) for name in names])
 
 
-def read_tsv(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
+def read_tsv(
+    spark: SparkSession, path: str, schema: str | T.StructType | None = None, iso_times: bool = False
+) -> DataFrame:
     """Read headerless files into ``schema``, or without one, as text named by the first line."""
     lines = read_lines(spark, path)
     if schema is not None:
-        return parse_by_position(lines, schema)
+        return parse_by_position(lines, schema, iso_times)
     header = _records(lines).first()
     if header is None:
         raise ValueError(f"Found no header line in {path}.")
     return parse_by_header(lines, header["fields"])
 
 
-def read_plays(spark: SparkSession, path: str) -> DataFrame:
+def read_plays(spark: SparkSession, path: str, iso_times: bool = False) -> DataFrame:
     """Read headerless play files into the typed six-column schema."""
-    return read_tsv(spark, path, PLAY_SCHEMA)
+    return read_tsv(spark, path, PLAY_SCHEMA, iso_times)
 
 
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:

@@ -65,6 +65,13 @@ def test_ready_made_queries_are_listed_and_run(tmp_path, data_dir, capsys):
     assert pq.read_table(tmp_path / "top_songs").num_rows == 10
 
 
+def test_daily_counts_of_a_named_user(tmp_path, awkward_dir):
+    for user, is_known in {"u ": True, "stranger": False}.items():
+        main(["query", "daily_sessions_for_user", awkward_dir, "--user-id", user, "--output-path", str(tmp_path)])
+        dates = pq.read_table(tmp_path / "daily_sessions_for_user")["date"].drop_null().to_pylist()
+        assert bool(dates) == is_known and dates == sorted(dates)
+
+
 def test_landing_files_are_followed(tmp_path, data_dir, capsys):
     files, feed = tmp_path / "files", tmp_path / "feed"
     for landing in (files, feed):
