@@ -44,17 +44,6 @@ def map_batches(
     return rows.mapInArrow(replace, schema)
 
 
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the rows that repeat within one batch, as a combine step ahead of a full deduplication."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema.toNullable())
-
-
 def list_rows(column: pa.ListArray) -> list[np.ndarray]:
     """Return each list of a numeric list column as an array; null elements become NaN."""
     values, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()

@@ -23,13 +23,15 @@ class DailySessionStore:
     therefore needs neither the old plays nor any record of what was delivered before.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_sec: int = DEFAULT_GAP_SEC):
-        self.table = VersionedTable(spark, folder, _SCHEMA, DAY_KEYS, time="date")
+    def __init__(self, spark: SparkSession, folder: str, gap_sec: int = DEFAULT_GAP_SEC, period_days: int = 28):
+        self.table = VersionedTable(spark, folder, _SCHEMA, DAY_KEYS, "date", period_days)
         self.gap_sec = gap_sec
 
-    def counts(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def counts(
+        self, before: int | None = None, matching: DataFrame | None = None, since_sec: int | None = None
+    ) -> DataFrame:
         """Return the counts alone; the arguments are those of ``VersionedTable.read``."""
-        return self.table.read(before, matching).drop("spans")
+        return self.table.read(before, matching, since_sec=since_sec).drop("spans")
 
     def build(self, plays: DataFrame) -> None:
         """Store the counts of ``plays`` as version 0."""

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.clock import DAY_SEC, day_number
 from earshot.incremental.play_log import PlayLog
 from earshot.operators.relational import join_lookup
 from earshot.operators.sessions import (
     DEFAULT_GAP_SEC,
     activity_slots,
-    number_spans,
     session_spans,
+    session_upserts,
     span_times,
-    span_totals,
 )
 from earshot.sources.parquet import VersionedTable
 
@@ -22,11 +22,18 @@ _SESSION_SCHEMA = "user_id string, session_start timestamp, session_end timestam
 
 
 class SessionStore:
-    """The sessions of clean, dated plays, beside the log that keeps repeats from counting twice."""
+    """The sessions of clean, dated plays, beside the log that keeps repeats from counting twice.
+
+    Sessions are filed by their start, so a delivery reads only the periods that it has plays in or
+    just after. The few sessions that last over a day are kept where every delivery sees them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, gap_sec: int = DEFAULT_GAP_SEC):
+        is_long = F.unix_seconds("session_end") - F.unix_seconds("session_start") > DAY_SEC
         self.log = PlayLog(spark, f"{folder}/plays", _PLAY_SCHEMA)
-        self.table = VersionedTable(spark, f"{folder}/sessions", _SESSION_SCHEMA, SESSION_KEYS)
+        self.table = VersionedTable(
+            spark, f"{folder}/sessions", _SESSION_SCHEMA, SESSION_KEYS, "session_start", timeless=is_long
+        )
         self.gap_sec = gap_sec
 
     def build(self, plays: DataFrame) -> None:
@@ -42,40 +49,26 @@ class SessionStore:
         are merged with the sessions around them and no old play is sessionized again.
         """
         self.table.require_in_step(self.log.table, version)
-        added = self.log.merge(version, delivery)
-        stored = self._sessions_near(added, version)
-        spans = activity_slots(added, self.gap_sec).unionByName(stored, allowMissingColumns=True)
-        starts = F.array_union(F.array("session_start"), "old_starts")
-        changes = (
-            number_spans(spans, self.gap_sec)
-            .groupBy("user_id", "session_no")
-            .agg(
-                *span_totals(),
-                F.count("slot").alias("new_slots"),
-                F.collect_list("old_start").alias("old_starts"),
-            )
-            .where(F.col("new_slots") > 0)
-            .select("user_id", *span_times(), "track_count", "old_starts")
-            .withColumn("new_start", F.col("session_start"))
-            .withColumn("session_start", F.explode(starts))
-        )
-        self.table.upsert(version, changes, remove=F.col("session_start") != F.col("new_start"))
+        fresh = activity_slots(self.log.merge(version, delivery), self.gap_sec)
+        changes = session_upserts(fresh, self._sessions_near(fresh, version), self.gap_sec)
+        self.table.upsert(version, changes.select("*", *span_times()), remove=F.col("is_absorbed"))
 
-    def _sessions_near(self, plays: DataFrame, version: int) -> DataFrame:
-        """Return, as spans, the sessions within a gap of the period that each user's plays cover."""
-        periods = plays.groupBy("user_id").agg(
-            (F.unix_seconds(F.min("ts")) - self.gap_sec).alias("since"),
-            (F.unix_seconds(F.max("ts")) + self.gap_sec).alias("until"),
+    def _sessions_near(self, fresh: DataFrame, version: int) -> DataFrame:
+        """Return, as spans, the sessions within a gap of the hours that a user's new spans cover on any day."""
+        reaches = fresh.groupBy("user_id", day_number("first_second")).agg(
+            (F.min("first_second") - self.gap_sec).alias("since"),
+            (F.max("last_second") + self.gap_sec).alias("until"),
         )
-        stored = self.table.read(before=version, matching=plays.select("user_id")).select(
+        start_days = reaches.select(F.explode(F.sequence(day_number("since") - 1, day_number("until"))).alias("day"))
+        starts = start_days.select((F.col("day") * DAY_SEC).alias("session_start"))
+        stored = self.table.read(version, fresh.select("user_id"), during=starts).select(
             "user_id",
             F.unix_seconds("session_start").alias("first_second"),
             F.unix_seconds("session_end").alias("last_second"),
             "track_count",
-            F.col("session_start").alias("old_start"),
         )
         overlaps = (F.col("last_second") >= F.col("since")) & (F.col("first_second") <= F.col("until"))
-        return join_lookup(stored, periods, ["user_id"], "left_semi", overlaps)
+        return join_lookup(stored, reaches, ["user_id"], "left_semi", overlaps)
 
 
 def session_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -13,22 +13,22 @@ from earshot.incremental.profiles import CleanLog, ProfileStore, users_after
 from earshot.incremental.sessions import SessionStore, session_changes
 from earshot.operators.cleaning import dated_plays, of_known_users
 from earshot.operators.daily import user_daily_sessions, with_date
-from earshot.plans.forecasts import seasonal_model_fit
-from earshot.plans.inputs import IS_CLEAN_SQL, dated_log, session_tables_sql
-from earshot.runtime import work_folder
+from earshot.operators.profile_history import profile_versions, sessions_by_version
+from earshot.plans.forecasts import MODEL_TABLE
+from earshot.plans.inputs import IS_CLEAN_SQL, dated_log, known_slot_ends, session_tables_sql
+from earshot.runtime import list_paths, work_folder
 from earshot.sources.deliveries import split_by_arrival, split_evenly
+from earshot.sources.parquet import publish_parquet
 from earshot.sources.tables import read_table
 
 # Forecasts ignore feed rows older than this on arrival: a wrong clock would stretch a series.
 MAX_FORECAST_DELAY_SEC = 30 * DAY_SEC
 
 
-def _log_and_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[DataFrame]]:
-    """Return the clean, dated plays of the log and of each delivery of the feed."""
-    plays, profiles = dated_log(spark, data_dir)
-    deliveries = split_by_arrival(read_table(spark, data_dir, "play_feed"))
-    clean = [of_known_users(dated_plays(delivery), profiles) for delivery in deliveries]
-    return of_known_users(plays, profiles), clean
+def _clean_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Return the clean, dated plays of each delivery of the feed."""
+    feed, profiles = (read_table(spark, data_dir, name) for name in ("play_feed", "profiles"))
+    return [of_known_users(dated_plays(delivery), profiles) for delivery in split_by_arrival(feed)]
 
 
 def merge_feed_into_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,10 +65,9 @@ _WITH_OLD_AND_NEW = f"""WITH {session_tables_sql(_OLD_PLAYS_SQL, "old_")},
 
 def upsert_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the stored sessions current under new and late plays, and return the net change."""
-    plays, deliveries = _log_and_deliveries(spark, data_dir)
     store = SessionStore(spark, work_folder(spark, "session-store", output))
-    store.build(plays)
-    for version, delivery in enumerate(deliveries, start=1):
+    store.build(of_known_users(*dated_log(spark, data_dir)))
+    for version, delivery in enumerate(_clean_deliveries(spark, data_dir), start=1):
         store.apply(version, delivery)
     return session_changes(*store.table.changed_since(0))
 
@@ -85,10 +84,9 @@ WHERE o.last_second IS DISTINCT FROM n.last_second OR o.track_count <> n.track_c
 
 def refresh_daily_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Correct the stored daily session counts under new and late plays, and list the corrections."""
-    plays, deliveries = _log_and_deliveries(spark, data_dir)
     store = DailySessionStore(spark, work_folder(spark, "daily-session-store", output))
-    store.build(plays)
-    for version, delivery in enumerate(deliveries, start=1):
+    store.build(known_slot_ends(spark, data_dir))
+    for version, delivery in enumerate(_clean_deliveries(spark, data_dir), start=1):
         store.apply(version, delivery)
     return count_changes(*store.table.changed_since(0))
 
@@ -99,25 +97,35 @@ SELECT user_id, date, coalesce(o.total_session_count, 0) AS old_count,
 FROM new_user_days n LEFT JOIN old_user_days o USING (user_id, date) WHERE old_count <> new_count"""
 
 
-def _recent_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dated_plays(read_table(spark, data_dir, "play_feed")).where(arrived_within(MAX_FORECAST_DELAY_SEC))
+def _recent_feed(spark: SparkSession, data_dir: str, max_delay_sec: int = MAX_FORECAST_DELAY_SEC) -> DataFrame:
+    return dated_plays(read_table(spark, data_dir, "play_feed")).where(arrived_within(max_delay_sec))
 
 
 def refresh_forecasts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all forecasts, then refit and replace only those of users whom the feed changes."""
-    plays, profiles = dated_log(spark, data_dir)
+    profiles = read_table(spark, data_dir, "profiles")
     store = ForecastStore(spark, work_folder(spark, "forecast-store", output))
-    store.build(of_known_users(plays, profiles))
+    store.build(known_slot_ends(spark, data_dir))
     store.apply(1, of_known_users(_recent_feed(spark, data_dir), profiles))
     return store.report(1)
 
 
-def forecast_from_stored_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Forecast from the log and the feed with the models stored for the log, fitting newcomers only."""
+def forecast_from_stored_models(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_delay_sec: int = MAX_FORECAST_DELAY_SEC
+) -> DataFrame:
+    """Forecast from the log and the feed with stored models, fitting only the users who have none.
+
+    The models are those that ``seasonal_model_fit`` left below ``output``; they are read and never
+    changed. A feed row counts if it arrived 0 to ``max_delay_sec`` after it was played, since a
+    single wrong clock would otherwise stretch a series by decades.
+    """
     plays, profiles = dated_log(spark, data_dir)
-    everything = plays.unionByName(_recent_feed(spark, data_dir).select(plays.columns))
+    everything = plays.unionByName(_recent_feed(spark, data_dir, max_delay_sec).select(plays.columns))
     series = user_series(user_daily_sessions(everything, profiles=profiles))
-    return forecast_sessions(with_models(series, seasonal_model_fit(spark, data_dir, output), USER))
+    folder = work_folder(spark, MODEL_TABLE, output)
+    if list_paths(spark, folder, "*.parquet"):
+        series = with_models(series, spark.read.parquet(folder), USER)
+    return forecast_sessions(series)
 
 
 def apply_profile_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -155,3 +163,32 @@ SELECT user_id, if(change_kind = 'upsert', 'admitted', 'removed') AS action,
 FROM last_changes LEFT JOIN plays USING (user_id)
 WHERE (change_kind = 'upsert') <> (user_id IN (SELECT user_id FROM profiles WHERE user_id IS NOT NULL))
 GROUP BY ALL"""
+
+
+def profile_history_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every profile's versions, and credit each session to the version under which it began."""
+    plays, feed, profiles, changes = (
+        read_table(spark, data_dir, name) for name in ("plays", "play_feed", "profiles", "profile_changes")
+    )
+    history = publish_parquet(profile_versions(profiles, changes), work_folder(spark, "profile-history", output))
+    everything = dated_plays(plays.union(feed.select(plays.columns))).drop("artist_id", "artist_name").distinct()
+    countries = history.select("user_id", "country", "valid_from", "valid_to")
+    return sessions_by_version(everything, countries).drop("valid_to")
+
+
+PROFILE_HISTORY_SESSIONS_SQL = f"""
+WITH states AS (
+    SELECT user_id, changed_at AS valid_from, changed_at AS since, change_kind, country
+    FROM profile_changes WHERE change_kind IN ('upsert', 'delete')
+    QUALIFY row_number() OVER (PARTITION BY user_id, changed_at ORDER BY change_id DESC) = 1
+    UNION ALL
+    SELECT user_id, NULL, '-infinity'::TIMESTAMPTZ, 'upsert', min(country) FROM profiles GROUP BY user_id),
+versioned AS (
+    FROM (SELECT user_id, ts, track_id, track_name FROM plays
+          UNION SELECT user_id, ts, track_id, track_name FROM play_feed) p
+    ASOF JOIN (SELECT * RENAME (user_id AS holder) FROM states) ON user_id = holder AND ts >= since
+    WHERE change_kind = 'upsert' AND ts IS NOT NULL AND track_id IS NOT NULL AND track_name IS NOT NULL),
+{session_tables_sql("FROM versioned")}
+SELECT user_id, to_timestamp(min(second)) AS session_start, to_timestamp(max(second)) AS session_end,
+    count(*) AS track_count, first(country ORDER BY ts) AS country, first(valid_from ORDER BY ts) AS valid_from
+FROM labelled GROUP BY user_id, session_no"""

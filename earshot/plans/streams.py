@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.forecasting.baselines import recent_weekday_means
-from earshot.operators.cleaning import of_known_users
 from earshot.operators.daily import SESSION_COUNT, total_daily_sessions
-from earshot.plans.inputs import IS_CLEAN_SQL, dated_log, session_tables_sql, user_days
+from earshot.plans.inputs import IS_CLEAN_SQL, known_slot_ends, session_tables_sql, user_days
 from earshot.plans.rankings import SELECT_TOP_SONGS_OF_LONGEST
 from earshot.runtime import work_folder
 from earshot.sources.tables import read_table
 from earshot.streaming.charts import LongestSessionSongStream, TrendingSongStream
-from earshot.streaming.feed import FeedJob, busiest_users, replay
+from earshot.streaming.feed import FeedJob, replay
 from earshot.streaming.forecasts import ForecastMonitor, ForecastUpdateStream
 from earshot.streaming.ingest import CleanPlayStream
 from earshot.streaming.sessions import DailySessionStream, SessionStream
@@ -22,7 +21,7 @@ def _replayed(
 ) -> DataFrame:
     feed, profiles = (read_table(spark, data_dir, name) for name in ("play_feed", "profiles"))
     folder = work_folder(spark, kind.__name__, output)
-    return replay(kind(spark, folder, profiles, hot_users=busiest_users(feed), **options), feed)
+    return replay(kind(spark, folder, profiles, **options), feed)
 
 
 def stream_clean_plays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -100,9 +99,8 @@ LEFT JOIN usual ON isodow(date) = weekday"""
 
 def stream_forecast_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit every user on the log, then advance the models and their forecasts as feed days close."""
-    plays, profiles = dated_log(spark, data_dir)
+    feed, profiles = (read_table(spark, data_dir, name) for name in ("play_feed", "profiles"))
     job = ForecastUpdateStream(spark, work_folder(spark, "forecast-updates", output), profiles)
-    feed = read_table(spark, data_dir, "play_feed")
     feed_start_sec = feed.agg(F.unix_seconds(F.min("received_at"))).first()[0]
-    job.prepare(of_known_users(plays, profiles), feed_start_sec)
+    job.prepare(known_slot_ends(spark, data_dir), feed_start_sec)
     return replay(job, feed)

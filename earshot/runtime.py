@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.split("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="earshot-"))
     return context.getCheckpointDir()
@@ -42,6 +42,16 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in matches or ()]
 
 
+def write_at_once(rows: DataFrame, draft_folder: str, folder: str) -> None:
+    """Write ``rows`` as Parquet to a new ``folder`` whose files all appear at the same moment."""
+    spark, draft = rows.sparkSession, f"{draft_folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(draft)
+    source, target = (spark._jvm.org.apache.hadoop.fs.Path(path) for path in (draft, folder))
+    storage = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if storage.exists(target) or not (storage.mkdirs(target.getParent()) and storage.rename(source, target)):
+        raise OSError(f"Could not move {draft} to {folder}.")
+
+
 def check_replaceable(spark: SparkSession, folder: str, suffix: str) -> None:
     """Refuse to let a report replace anything but the part files of an earlier report."""
     written_by_spark = rf"part-.*{re.escape(suffix)}|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*"

@@ -1,18 +1,22 @@
 """Parquet tables that jobs replace as a whole, or keep current one delivery at a time."""
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.functions.clock import epoch_seconds, utc_month
+from earshot.functions.clock import DAY_SEC, epoch_seconds
 from earshot.operators.relational import join_lookup
 from earshot.runtime import check_replaceable, list_paths
 
-_SNAPSHOTS, _CHANGES = "snapshots", "changes"
+_SNAPSHOTS, _MERGED, _CHANGES = "snapshots", "merged", "changes"
+_ERA_VERSIONS = 256
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -23,6 +27,12 @@ def publish_parquet(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class _Version(NamedTuple):
+    number: int
+    kind: str
+    path: str
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A Parquet snapshot plus one folder of changed rows per later delivery.
@@ -32,9 +42,13 @@ class VersionedTable:
     therefore leaves the table as it was, and can simply be run again: a finished version is not
     written twice. One job at a time may write, in rising order of version.
 
-    The rows that a version holds for a key replace all earlier rows of that key. Without
-    ``keys``, versions only add rows. Snapshots are partitioned by the month of the column
-    ``time``, if given, so that looking up a delivery skips the months that it does not reach.
+    The rows that a version holds for a key replace all earlier rows of that key, and every
+    ``compact_every`` versions they are folded into a snapshot. Without ``keys``, versions only add
+    rows, and only those latest versions are merged, so that no row is rewritten twice.
+
+    Given a column ``time``, rows are partitioned into periods of ``period_days``, and a lookup skips
+    the periods that it does not reach. Rows without a time, and those marked by ``timeless``, are
+    read by every lookup.
     """
 
     spark: SparkSession
@@ -42,21 +56,33 @@ class VersionedTable:
     schema: str
     keys: Sequence[str] = ()
     time: str | None = None
+    period_days: int = 28
+    timeless: Column | bool = False
     compact_every: int = 256
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        during: DataFrame | None = None,
+        since_sec: int | None = None,
+    ) -> DataFrame:
         """Return the current rows, or the rows as they were ahead of the version ``before``.
 
         ``matching`` limits the result to the rows that equal one of its rows in all its columns.
+        ``during``, which holds the column ``time``, limits it to the periods of those times, and
+        ``since_sec`` to the periods from that epoch second on.
         """
-        base = max(self._finished(_SNAPSHOTS, before=before), default=-1)
-        later = self._finished(_CHANGES, after=base, before=before)
-        rows = changes = self._load(_CHANGES, later)
-        if base >= 0:
-            rows = self._snapshot(base, matching).unionByName(changes)
+        versions = self._versions(before)
+        rows, changes = self._load(versions), self._load(versions[1:])
+        if during is None and matching is not None and self.time in matching.columns:
+            during = matching
+        if versions and (during is not None or since_sec is not None):
+            is_reached = self._reached(during, since_sec)
+            rows, changes = rows.where(is_reached), changes.where(is_reached)
         if matching is not None:
             rows = join_lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        if self.keys and len(later) + (base >= 0) > 1:
+        if self.keys and len(versions) > 1:
             newest = changes.groupBy(*self.keys).agg(F.max("version").alias("newest"))
             replaced = F.col("version") < F.col("newest")
             rows = join_lookup(rows, newest, self.keys, "left_anti", replaced)
@@ -64,20 +90,20 @@ class VersionedTable:
 
     def changed_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """Return the rows as of ``version`` and as of now, for the keys upserted in between."""
-        touched = self._load(_CHANGES, self._finished(_CHANGES, after=version)).select(*self.keys)
+        touched = self._load(self._changes(after=version)).select(*self.keys)
         return self.read(version + 1, touched), self.read(matching=touched)
 
     def written_in(self, version: int) -> DataFrame:
         """Return the rows that one call of ``upsert`` stored."""
-        return self._present(self._load(_CHANGES, [version]))
+        return self._present(self._load(self._changes(version - 1, version + 1)))
 
     def removed_in(self, version: int) -> DataFrame:
         """Return the keys that one call of ``upsert`` removed."""
-        return self._load(_CHANGES, [version]).where("is_removal").select(*self.keys)
+        return self._load(self._changes(version - 1, version + 1)).where("is_removal").select(*self.keys)
 
     def latest_version(self) -> int:
         """Return the newest finished version, or -1 for a table that was never written."""
-        return max(self._finished("*"), default=-1)
+        return max((version.number for version in self._versions()), default=-1)
 
     def require_in_step(self, source: "VersionedTable", version: int) -> None:
         """Refuse ``version`` while this table lacks an earlier one of the table it is derived from."""
@@ -96,49 +122,80 @@ class VersionedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the changes so far into a snapshot. Later versions need no older folder."""
-        self.replace(self.latest_version(), self.read())
+        """Fold the latest changes into one folder. Later versions do not need theirs."""
+        changes = [version for version in self._versions() if version.kind == _CHANGES]
+        if changes and self.keys:
+            self.replace(changes[-1].number, self.read())
+        elif changes:
+            self._write(_MERGED, changes[-1].number, self._load(changes), False)
 
     def _write(self, kind: str, version: int, rows: DataFrame, remove: Column | bool) -> None:
-        if version in self._finished(kind):
+        parent = f"{kind}/era={version // _ERA_VERSIONS}"
+        if self._finished(f"{parent}/version={version}"):
             return
         if version < max(self.latest_version(), 0):
             raise ValueError(f"Version {version} is older than the table in {self.folder}.")
         columns = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)]
         rows, partitions = rows.select(*columns, F.lit(remove).alias("is_removal")), []
-        if self.time and kind == _SNAPSHOTS:
-            rows, partitions = rows.withColumn("month", self._month(rows)), ["month"]
-        path = f"{self.folder}/{kind}/version={version}/attempt={uuid.uuid4()}"
+        if self.time:
+            period = F.when(~F.lit(self.timeless), self._period(epoch_seconds(rows, self.time)))
+            rows, partitions = rows.withColumn("period", period).hint("rebalance", "period"), ["period"]
+        path = f"{self.folder}/{parent}/version={version}/attempt={uuid.uuid4()}"
         rows.write.option(_MARK_SUCCESS, True).parquet(path, partitionBy=partitions)
 
-    def _snapshot(self, version: int, matching: DataFrame | None) -> DataFrame:
-        if not self.time:
-            return self._load(_SNAPSHOTS, [version])
-        rows = self._load(_SNAPSHOTS, [version], "month date")
-        if matching is not None and self.time in matching.columns:
-            months = matching.agg(F.collect_set(self._month(matching))).first()[0]
-            rows = rows.where(F.col("month").isin(months) | F.col("month").isNull())
-        return rows.drop("month")
-
-    def _month(self, rows: DataFrame) -> Column:
-        return utc_month(epoch_seconds(rows, self.time))
-
-    def _load(self, kind: str, versions: Collection[int], *partitions: str) -> DataFrame:
-        bookkeeping = ["is_removal boolean", "version bigint", "attempt string", *partitions]
-        schema = ", ".join([self.schema, *bookkeeping])
-        if not versions:
-            return self.spark.createDataFrame([], schema).limit(0).drop("attempt")
-        folders = self._finished(kind)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{kind}")
-        return reader.parquet(*[folders[version] for version in versions]).drop("attempt")
-
-    def _finished(self, kind: str, after: int = -1, before: int | None = None) -> dict[int, str]:
-        """Return the folder of each finished version that lies strictly between two others."""
-        markers = list_paths(self.spark, self.folder, f"{kind}/version=*/attempt=*/_SUCCESS")
-        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        found = {int(path.split("/")[-2].removeprefix("version=")): path for path in folders}
-        return {v: path for v, path in found.items() if after < v and (before is None or v < before)}
+    def _period(self, second: Column) -> Column:
+        return F.floor(second / (self.period_days * DAY_SEC))
+
+    def _reached(self, during: DataFrame | None, since_sec: int | None) -> Column:
+        period, is_reached = F.col("period"), F.lit(True)
+        if during is not None:
+            periods = during.agg(F.collect_set(self._period(epoch_seconds(during, self.time))))
+            is_reached &= period.isin(periods.first()[0])
+        if since_sec is not None:
+            is_reached &= period >= self._period(F.lit(since_sec))
+        return is_reached | period.isNull()
+
+    def _load(self, versions: Sequence[_Version]) -> DataFrame:
+        schema = f"{self.schema}, is_removal boolean, era bigint, version bigint, attempt string, period bigint"
+        parts = [
+            self.spark.read.schema(schema)
+            .option("basePath", f"{self.folder}/{kind}")
+            .parquet(*[version.path for version in alike])
+            for kind, alike in groupby(versions, lambda version: version.kind)
+        ]
+        rows = reduce(DataFrame.unionByName, parts or [self.spark.createDataFrame([], schema).limit(0)])
+        return rows.drop("era", "attempt")
+
+    def _versions(self, before: int | None = None) -> list[_Version]:
+        """Return, oldest first, the folders that make up the table ahead of the version ``before``.
+
+        Versions are filed in eras, and the search goes back no further than the last snapshot's.
+        """
+        folded = []
+        for era in reversed(self._eras(_SNAPSHOTS)):
+            if folded := self._finished(f"{_SNAPSHOTS}/era={era}/*", before=before)[-1:]:
+                break
+        if not self.keys:
+            folded += self._finished(f"{_MERGED}/*/*", folded[-1].number if folded else -1, before)
+        return folded + self._changes(folded[-1].number if folded else -1, before)
+
+    def _changes(self, after: int, before: int | None = None) -> list[_Version]:
+        eras = ",".join(str(era) for era in self._eras(_CHANGES) if era >= (after + 1) // _ERA_VERSIONS)
+        return self._finished(f"{_CHANGES}/era={{{eras}}}/*", after, before) if eras else []
+
+    def _eras(self, kind: str) -> list[int]:
+        return sorted(int(path.rsplit("=", 1)[1]) for path in list_paths(self.spark, self.folder, f"{kind}/era=*"))
+
+    def _finished(self, pattern: str, after: int = -1, before: int | None = None) -> list[_Version]:
+        """Return in order the finished versions that match a pattern and lie strictly between two others."""
+        found = {}
+        for marker in list_paths(self.spark, self.folder, f"{pattern}/attempt=*/_SUCCESS"):
+            kind, _, name = marker.split("/")[-5:-2]
+            number = int(name.removeprefix("version="))
+            if after < number and (before is None or number < before):
+                found[number] = _Version(number, kind, marker.removesuffix("/_SUCCESS"))
+        return sorted(found.values())
 
     @staticmethod
     def _present(rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("is_removal")).drop("is_removal", "version")
+        return rows.where(~F.col("is_removal")).drop("is_removal", "version", "period")

@@ -62,11 +62,14 @@ class StreamingJob(ABC):
 
     def start(self, source: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job with the arguments of ``DataStreamWriter.trigger``; by default every minute."""
+        return self._launch(self.writers(source), trigger)
+
+    def _launch(self, writers: dict[str, DataStreamWriter], trigger: dict) -> list[StreamingQuery]:
         trigger = trigger or {"processingTime": "1 minute"}
         with _STARTING, settings(self.spark, self._unset(self.tuning())):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.progress_folder(name))
-                for name, writer in self.writers(source).items()
+                for name, writer in writers.items()
             ]
 
     def _unset(self, values: dict[str, str]) -> dict[str, str]:
@@ -86,9 +89,9 @@ class StreamingJob(ABC):
         """Return the checkpoint location of one of the job's sinks."""
         return f"{self.folder}/progress/{name}"
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> VersionedTable:
-        """Return one of the job's versioned tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def table(self, name: str, schema: str, keys: Sequence[str] = (), time: str | None = None) -> VersionedTable:
+        """Return one of the job's versioned tables, partitioned by the day of ``time`` if that is given."""
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, time, period_days=1)
 
     def append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """Return a sink that appends to the job's Parquet table ``name``."""

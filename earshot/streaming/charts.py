@@ -1,24 +1,27 @@
 """Song rankings kept current from the live feed."""
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from earshot.operators.rankings import DEFAULT_SESSIONS, DEFAULT_SONGS, song_order
 from earshot.operators.relational import broadcast_if_few, join_lookup, top_per_group
-from earshot.operators.sessions import SONG, activity_slots, number_spans, slot_of, span_totals
+from earshot.operators.sessions import SONG, activity_slots, session_upserts, span_totals
 from earshot.runtime import materialize
 from earshot.sources.parquet import VersionedTable
-from earshot.streaming.feed import FeedJob
+from earshot.streaming.feed import StatefulFeedJob
 
 _SONG_COUNT_SCHEMA = "track_id string, track_name string, play_count bigint"
-_SESSION = ("user_id", "first_second", "last_second")
+_SESSION = ("user_id", "first_second", "last_second", "track_count")
+_SESSION_SCHEMA = "user_id string, first_second bigint, last_second bigint, track_count bigint"
+_LONG_AGO = -(2**40)
 
 
 @dataclass(kw_only=True)
-class TrendingSongStream(FeedJob):
+class TrendingSongStream(StatefulFeedJob):
     """Publish the top ``songs`` of every sliding window, unfinished windows included."""
 
     songs: int = DEFAULT_SONGS
@@ -33,8 +36,7 @@ class TrendingSongStream(FeedJob):
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         changed = (
-            self.distinct_plays(source)
-            .groupBy(F.window("played_at", self.window, self.slide), *SONG)
+            source.groupBy(F.window("played_at", self.window, self.slide), *SONG)
             .agg(F.count("*").alias("play_count"))
             .select(F.col("window.start").alias("window_start"), *SONG, "play_count")
         )
@@ -61,25 +63,32 @@ class TrendingSongStream(FeedJob):
 
 
 @dataclass(kw_only=True)
-class LongestSessionSongStream(FeedJob):
+class LongestSessionSongStream(StatefulFeedJob):
     """Publish the top ``songs`` within the ``sessions`` sessions with most plays, open or closed.
 
-    The job remembers plays per song only for the sessions that can still matter: those that are
-    open, and the longest of the closed ones. Open sessions cannot stand in for closed ones, since
-    two of them may yet become one. What is kept thus does not grow with the age of the feed.
+    A batch appends its own plays per song, upserts the sessions that it touches, and ranks one row
+    per open session against the *contenders*: the longest sessions and the longest closed ones. Open
+    sessions cannot stand in for closed ones, since two of them may yet become one. Only contenders
+    have their songs added up, and earlier plays are read again only for a session that becomes one.
     """
 
     songs: int = DEFAULT_SONGS
     sessions: int = DEFAULT_SESSIONS
 
+    @property
+    def pieces(self) -> VersionedTable:
+        """The plays per song that each batch brought to a user's slot, under the second of the first."""
+        return self.table("pieces", f"user_id string, second bigint, {_SONG_COUNT_SCHEMA}", time="second")
+
+    @property
+    def spans(self) -> VersionedTable:
+        """One row per session, filed by its end, which can only move on."""
+        return self.table("spans", _SESSION_SCHEMA, ["user_id", "first_second"], "last_second")
+
     @property
     def contenders(self) -> VersionedTable:
-        """One row per remembered session and song, with the session's bounds."""
-        schema = (
-            "user_id string, first_second bigint, last_second bigint, "
-            "track_id string, track_name string, track_count bigint"
-        )
-        return self.table("contenders", schema)
+        """One row per contender and song. Sessions that ended before ``closed_before`` are final."""
+        return self.table("contenders", f"{_SESSION_SCHEMA}, {_SONG_COUNT_SCHEMA}, closed_before bigint")
 
     @property
     def ranking(self) -> VersionedTable:
@@ -87,50 +96,49 @@ class LongestSessionSongStream(FeedJob):
         return self.table("ranking", _SONG_COUNT_SCHEMA)
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"ranking": self.distinct_plays(source).writeStream.foreachBatch(self._publish)}
+        return {"ranking": source.writeStream.foreachBatch(self._publish)}
 
     def _publish(self, plays: DataFrame, batch_id: int) -> None:
-        fresh = materialize(activity_slots(plays, self.gap_sec, ["user_id", *SONG]).drop("slot"))
-        if fresh.isEmpty():
+        fresh = materialize(activity_slots(plays, self.gap_sec, ["user_id", *SONG]))
+        latest_play = fresh.agg(F.max("last_second")).first()[0]
+        if latest_play is None:
             return
-        remembered = self._still_contending(self.contenders.read(before=batch_id))
-        self.contenders.replace(batch_id, self._join_pieces(remembered.unionByName(fresh)))
-        ranking = (
-            self._longest(self.contenders.read(before=batch_id + 1))
-            .groupBy(*SONG)
-            .agg(F.sum("track_count").alias("play_count"))
-            .orderBy(*song_order())
-            .limit(self.songs)
-        )
-        self.ranking.replace(batch_id, ranking)
-
-    def _longest(self, rows: DataFrame) -> DataFrame:
-        chosen = (
-            rows.groupBy(*_SESSION)
-            .agg(F.sum("track_count").alias("plays"))
-            .orderBy(F.desc("plays"), *_SESSION)
-            .limit(self.sessions)
-        )
-        return join_lookup(rows, broadcast_if_few(chosen, self.sessions), _SESSION, "left_semi")
-
-    def _still_contending(self, rows: DataFrame) -> DataFrame:
-        """Forget the closed sessions that are not among the longest closed ones."""
-        latest_play = rows.agg(F.max("last_second")).scalar()
-        is_open = F.col("last_second") + self.gap_sec + self.max_delay_sec >= latest_play
-        return rows.where(is_open).unionByName(self._longest(rows.where(~is_open)))
-
-    def _join_pieces(self, pieces: DataFrame) -> DataFrame:
-        """Give spans of one song each the bounds of the session that they now lie in."""
-        slot = ["user_id", "slot"]
-        slotted = pieces.withColumn("slot", slot_of(F.col("first_second"), self.gap_sec))
-        session = Window.partitionBy("user_id", "session_no")
-        bounds = number_spans(slotted.groupBy(*slot).agg(*span_totals()), self.gap_sec).select(
-            *slot,
-            F.min("first_second").over(session).alias("first_second"),
-            F.max("last_second").over(session).alias("last_second"),
-        )
-        placed = join_lookup(slotted.drop("first_second", "last_second"), bounds, slot)
-        return placed.groupBy(*_SESSION, *SONG).agg(F.sum("track_count").alias("track_count"))
+        pieces = fresh.withColumnsRenamed({"first_second": "second", "track_count": "play_count"})
+        self.pieces.upsert(batch_id, pieces)
+        self._update_contenders(batch_id, fresh.groupBy("user_id", "slot").agg(*span_totals()), latest_play)
+        contenders = self.contenders.read(before=batch_id + 1)
+        longest = broadcast_if_few(self._longest(contenders.select(*_SESSION).distinct()), self.sessions)
+        counts = contenders.join(longest, list(_SESSION)).groupBy(*SONG).agg(F.sum("play_count").alias("play_count"))
+        self.ranking.replace(batch_id, counts.orderBy(*song_order()).limit(self.songs))
+
+    def _update_contenders(self, batch_id: int, fresh: DataFrame, latest_play: int) -> None:
+        counted, end = self.contenders.read(before=batch_id), F.col("last_second")
+        former = counted.select(*_SESSION).distinct()
+        (since,) = counted.select("closed_before").first() or (_LONG_AGO,)
+        were_open = self.spans.read(batch_id, since_sec=since).where(end >= since)
+        touched = were_open.join(fresh, "user_id", "left_semi")
+        self.spans.upsert(batch_id, session_upserts(fresh, touched, self.gap_sec), remove=F.col("is_absorbed"))
+
+        closed_before = max(since, latest_play - self.max_delay_sec - self.gap_sec)
+        rivals = self.spans.read(batch_id + 1, since_sec=since).where(end >= since).union(former.where(end < since))
+        chosen = materialize(self._longest(rivals).union(self._longest(rivals.where(end < closed_before))).distinct())
+
+        songs = [counted.withColumn("second", F.col("first_second")), self.pieces.written_in(batch_id)]
+        uncounted = were_open.join(former, list(_SESSION), "left_anti").selectExpr("user_id", "first_second AS second")
+        earliest = self._within(uncounted, chosen).agg(F.min("second")).first()[0]
+        if earliest is not None:
+            songs.append(self._within(self.pieces.read(batch_id, since_sec=earliest), former, "left_anti"))
+        songs = reduce(DataFrame.union, [part.select("user_id", "second", *SONG, "play_count") for part in songs])
+        totals = self._within(songs, chosen).groupBy(*_SESSION, *SONG).agg(F.sum("play_count").alias("play_count"))
+        self.contenders.replace(batch_id, totals.withColumn("closed_before", F.lit(closed_before)))
+
+    def _longest(self, sessions: DataFrame) -> DataFrame:
+        return sessions.orderBy(F.desc("track_count"), "user_id", "first_second").limit(self.sessions)
+
+    def _within(self, rows: DataFrame, contenders: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows to the contending session that holds their ``second``."""
+        inside = F.col("second").between(F.col("first_second"), F.col("last_second"))
+        return join_lookup(rows, broadcast_if_few(contenders, 2 * self.sessions), ["user_id"], how, inside)
 
     def result(self) -> DataFrame:
         """Return the ranking."""

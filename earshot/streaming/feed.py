@@ -1,17 +1,16 @@
 """The live feed of plays: reading it, admitting its rows, and replaying a recording of it."""
 
-from collections.abc import Sequence
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from earshot.functions.arrow import thin_copies
 from earshot.functions.clock import DAY_SEC, arrived_within
-from earshot.operators.cleaning import dated_plays
-from earshot.operators.profiles import identified, known_users
+from earshot.operators.cleaning import dated_plays, of_known_users
 from earshot.operators.sessions import DEFAULT_GAP_SEC
-from earshot.runtime import list_paths
+from earshot.runtime import list_paths, write_at_once
 from earshot.sources.deliveries import DEFAULT_DELIVERIES, split_by_arrival
 from earshot.sources.tables import FEED_SCHEMA
 from earshot.streaming.base import StreamingJob
@@ -24,51 +23,65 @@ def watch_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(FEED_SCHEMA).parquet(folder, recursiveFileLookup=True)
 
 
-def busiest_users(plays: DataFrame, count: int = 8) -> list[str]:
-    """Return the ids with most rows in earlier plays, as ``hot_users`` for a ``FeedJob``."""
-    ranking = identified(plays).groupBy("user_id").count().orderBy(F.desc("count"), "user_id")
-    return [row["user_id"] for row in ranking.take(count)]
-
-
 @dataclass
 class FeedJob(StreamingJob):
     """A job on the feed's clean plays that arrive at most ``max_delay_sec`` after their time.
 
     Lateness is judged on each row's own ``received_at``, so the result does not depend on how the
-    feed is cut into batches. The batches must come in order of ``received_at``.
-
-    Stateful streams run without adaptive execution, which elsewhere splits the join with the
-    profiles for a hot account. The ``hot_users`` are therefore looked up apart, without a shuffle.
-    They affect the speed alone.
+    feed is cut into batches. The batches must come in order of ``received_at``. The files behind
+    ``profiles`` are listed again for every batch, so users count from the batch after they sign up.
     """
 
     profiles: DataFrame
     max_delay_sec: int = DAY_SEC
     gap_sec: int = DEFAULT_GAP_SEC
-    hot_users: Sequence[str] = ()
 
-    def admitted(self, feed: DataFrame) -> DataFrame:
-        """Return the clean, punctual plays of known users."""
-        punctual = dated_plays(feed).where(arrived_within(self.max_delay_sec)).select(*PLAY_IDENTITY)
-        known, is_hot = known_users(self.profiles), F.col("user_id").isin(list(self.hot_users))
-        hot = punctual.where(is_hot).join(F.broadcast(known.where(is_hot)), "user_id", "left_semi")
-        return punctual.where(~is_hot).join(known, "user_id", "left_semi").union(hot)
+    def admitted(self, batch: DataFrame) -> DataFrame:
+        """Return the clean, punctual plays of known users in one batch of the feed."""
+        punctual = dated_plays(batch).where(arrived_within(self.max_delay_sec)).select(*PLAY_IDENTITY)
+        return of_known_users(punctual, self._current_users())
 
-    def watermarked(self, admitted: DataFrame) -> DataFrame:
-        """Add ``played_at``, which is ``ts`` cut to seconds, and put the watermark on it.
+    def _current_users(self) -> DataFrame:
+        users, view = self.profiles.select("user_id"), f"profiles_{uuid.uuid4().hex}"
+        users.createTempView(view)
+        users.sparkSession.catalog.refreshTable(view)
+        users.sparkSession.catalog.dropTempView(view)
+        return users
 
-        Rows dated after their arrival were not admitted, so a wrong clock cannot push it ahead. It
-        trails by one second more than the allowed delay, so it frees state but drops no play.
-        """
-        timed = admitted.withColumn("played_at", F.timestamp_seconds(F.unix_seconds("ts")))
-        return timed.withWatermark("played_at", f"{self.max_delay_sec + 1} seconds")
 
-    def distinct_plays(self, feed: DataFrame) -> DataFrame:
-        """Return the admitted plays, watermarked and without redeliveries.
+class StatefulFeedJob(FeedJob):
+    """A feed job whose ``writers`` get the distinct admitted plays, with a watermark on ``played_at``.
+
+    A stream with state can neither split a hot account's join, nor combine copies before its shuffle,
+    nor see new profiles. A stateless stream therefore does all that and writes each batch to the
+    folder ``admitted``, which the stateful ones follow.
+    """
 
-        Streaming deduplication shuffles every row that it gets, so a flood of copies is thinned first.
+    def start(self, source: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
+        """Start the admission, and then the job's own sinks."""
+        (intake,) = self._launch({"intake": source.writeStream.foreachBatch(self.take_in)}, trigger)
+        if trigger.get("availableNow"):
+            intake.awaitTermination()
+        reader = self.spark.readStream.schema(source.select(*PLAY_IDENTITY).schema)
+        return [intake, *super().start(self._distinct(reader.parquet(f"{self.folder}/admitted/*")), **trigger)]
+
+    def take_in(self, batch: DataFrame, batch_id: int) -> None:
+        """Pass on a batch's distinct plays, and its latest arrival as the ``ts`` of a row without a user."""
+        if not list_paths(self.spark, self.folder, f"admitted/{batch_id}"):
+            clock = batch.agg(F.max("received_at").alias("ts")).dropna()
+            rows = self.admitted(batch).distinct().unionByName(clock, allowMissingColumns=True)
+            write_at_once(rows, f"{self.folder}/drafts", f"{self.folder}/admitted/{batch_id}")
+
+    def _distinct(self, admitted: DataFrame) -> DataFrame:
+        """Add ``played_at``, which is ``ts`` cut to seconds, and drop redeliveries.
+
+        No play is dated after its arrival, so the arrival clock drives the watermark. That trails by
+        just over the allowed delay, which frees state at once but drops no play.
         """
-        plays = self.watermarked(thin_copies(self.admitted(feed)))
+        timed = admitted.withColumn("played_at", F.timestamp_seconds(F.unix_seconds("ts")))
+        # Naming the watermarked column keeps Spark from dropping the clock's rows before they count.
+        is_play = F.col("user_id").isNotNull() | F.col("played_at").isNull()
+        plays = timed.withWatermark("played_at", f"{self.max_delay_sec}.25 seconds").where(is_play)
         return plays.dropDuplicates([*PLAY_IDENTITY, "played_at"])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from earshot.forecasting import arima
+from earshot.forecasting import running
 from earshot.forecasting.listeners import SESSION_FORECAST_SCHEMA, USER, forecast_table
 from earshot.functions.clock import DAY_SEC
 from earshot.incremental.daily import DailySessionStore
@@ -19,11 +19,9 @@ from earshot.streaming.sessions import DailySessionStream
 
 _EPOCH = datetime.date(1970, 1, 1)
 _MODEL_SCHEMA = (
-    "user_id string, last_date date, history array<double>, coefficients array<double>, "
+    "user_id string, last_date date, history array<double>, coefficients array<double>, state array<double>, "
     "means array<double>, stddevs array<double>, is_fallback boolean"
 )
-# A slowly moving level and weekly pattern, which is what most regular listeners' fits describe.
-_STEADY_COEFFICIENTS = [0.0, -0.9, 0.0, -0.97]
 
 
 @dataclass(kw_only=True)
@@ -43,12 +41,12 @@ class ForecastMonitor(DailySessionStream):
         schema = "date date, actual_sessions bigint, expected_sessions double, is_alert boolean"
         return self.table("verdicts", schema, ["date"])
 
-    def publish(self, changed: DataFrame, batch_id: int) -> None:
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the counts that one batch changed, then the verdicts of their dates."""
-        super().publish(changed, batch_id)
-        dates = self.counts.written_in(batch_id).select("date")
+        super().publish(batch, batch_id)
+        dates = self.days.table.written_in(batch_id).select("date")
         actual, expected = F.col(SESSION_COUNT), F.get(F.lit(self.expected), F.weekday("date"))
-        verdicts = total_daily_sessions(self.counts.read(batch_id + 1, matching=dates)).select(
+        verdicts = total_daily_sessions(self.days.counts(batch_id + 1, matching=dates)).select(
             "date",
             actual.alias("actual_sessions"),
             expected.alias("expected_sessions"),
@@ -67,8 +65,9 @@ class ForecastUpdateStream(FeedJob):
 
     A day closes once the arrival clock has passed its end by the allowed delay. Every series then
     runs on to that day, with 0 for users who were idle, so all forecasts start on the first open
-    day. Coefficients are estimated once per user, as soon as they have enough active days. After
-    that, advancing a model is one pass of its filter, a small fraction of the cost of a fit.
+    day. Coefficients are estimated once per user, on their own series, as soon as that is long enough.
+    After that a model is a state of fixed size that takes in the new days (see ``running``). Every
+    forecast that does not come from the user's own fit is marked by ``is_fallback``.
     """
 
     horizon: int = DEFAULT_HORIZON_DAYS
@@ -76,11 +75,11 @@ class ForecastUpdateStream(FeedJob):
     @property
     def days(self) -> DailySessionStore:
         """The daily counts of the log and the feed together."""
-        return DailySessionStore(self.spark, f"{self.folder}/daily_sessions", self.gap_sec)
+        return DailySessionStore(self.spark, f"{self.folder}/daily_sessions", self.gap_sec, period_days=14)
 
     @property
     def models(self) -> VersionedTable:
-        """One row per user: the series up to the last closed day, as ``arima.extend`` returns it."""
+        """One row per user: the model as of the last closed day, as ``running.advance`` returns it."""
         return self.table("models", _MODEL_SCHEMA)
 
     @property
@@ -111,29 +110,20 @@ class ForecastUpdateStream(FeedJob):
         if now_sec is None:
             return
         closed = _EPOCH + datetime.timedelta(days=(now_sec - self.max_delay_sec) // DAY_SEC - 1)
-        models = self.models.read(before=version).select(*USER, "last_date", "history", "coefficients")
+        models = self.models.read(before=version).drop("means", "stddevs", "is_fallback")
         (reached,) = models.select("last_date").first() or (None,)
-        counts = self.days.counts(before=version + 1).where(F.col("date") <= closed)
-        if reached is not None:
-            if reached >= closed:
-                return
+        if reached is None:
+            counts = self.days.counts(version + 1)
+        elif reached < closed:
+            counts = self.days.counts(version + 1, since_sec=(reached - _EPOCH).days * DAY_SEC)
             counts = counts.where(F.col("date") > reached)
-        series = append_days(models, counts, USER, SESSION_COUNT, F.lit(closed))
-        self.models.replace(version, arima.extend(_steady_if_sparse(series), self.horizon))
+        else:
+            return
+        series = append_days(models, counts.where(F.col("date") <= closed), USER, SESSION_COUNT, F.lit(closed))
+        self.models.replace(version, running.advance(series, self.horizon))
         forecasts = forecast_table(self.models.read(before=version + 1))
         self.forecasts.replace(version, forecasts.withColumn("as_of", F.lit(closed)))
 
     def result(self) -> DataFrame:
         """Return the latest forecasts."""
         return self.forecasts.read()
-
-
-def _steady_if_sparse(series: DataFrame) -> DataFrame:
-    """Lend steady coefficients to series with few active days, until they can be given their own.
-
-    A fit to little but zeros takes the first day of a user's return for the start of a steep trend.
-    """
-    steady = F.lit(_STEADY_COEFFICIENTS)
-    is_sparse = F.size(F.array_remove("history", 0.0)) < arima.MIN_FIT_DAYS
-    own = F.nullif("coefficients", steady)
-    return series.withColumn("coefficients", F.when(is_sparse, steady).otherwise(own))

@@ -10,7 +10,7 @@ from earshot.sources.parquet import VersionedTable
 from earshot.sources.tables import FEED_SCHEMA, PLAY_SCHEMA
 from earshot.sources.tsv import parse_by_position, split_fields, typed_fields
 from earshot.streaming.base import StreamingJob
-from earshot.streaming.feed import PLAY_IDENTITY, FeedJob
+from earshot.streaming.feed import PLAY_IDENTITY, StatefulFeedJob
 
 
 class PlayFileStream(StreamingJob):
@@ -72,16 +72,22 @@ class QuarantiningLoader(StreamingJob):
         )
 
 
-class CleanPlayStream(FeedJob):
+class CleanPlayStream(StatefulFeedJob):
     """Append the feed's clean plays once each, and all its mistimed rows to a side table."""
 
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+    @property
+    def _mistimed(self) -> VersionedTable:
+        return self.table("set_aside", f"{FEED_SCHEMA}, reason string")
+
+    def take_in(self, batch: DataFrame, batch_id: int) -> None:
+        """Set a batch's mistimed rows aside, and pass on its plays."""
         reason = F.when(F.col("ts") > F.col("received_at"), "dated_ahead").otherwise("too_late")
-        set_aside = source.where(~arrived_within(self.max_delay_sec)).withColumn("reason", reason)
-        return {
-            "plays": self.append_to("plays", self.distinct_plays(source).select(*PLAY_IDENTITY)),
-            "set_aside": self.append_to("set_aside", set_aside),
-        }
+        mistimed = batch.where(~arrived_within(self.max_delay_sec))
+        self._mistimed.upsert(batch_id, mistimed.withColumn("reason", reason))
+        super().take_in(batch, batch_id)
+
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"plays": self.append_to("plays", source.select(*PLAY_IDENTITY))}
 
     def result(self) -> DataFrame:
         """Return the clean plays."""
@@ -89,4 +95,4 @@ class CleanPlayStream(FeedJob):
 
     def set_aside(self) -> DataFrame:
         """Return the feed rows that were ``too_late`` or ``dated_ahead``, as told by ``reason``."""
-        return self.appended("set_aside", f"{FEED_SCHEMA}, reason string")
+        return self._mistimed.read()

@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from earshot.functions.clock import DAY_SEC, utc_date
-from earshot.incremental.daily import DAY_KEYS
-from earshot.operators.daily import SESSION_COUNT
+from earshot.incremental.daily import DailySessionStore
 from earshot.operators.sessions import span_duration, span_times
 from earshot.runtime import list_paths
-from earshot.sources.parquet import VersionedTable
-from earshot.streaming.feed import FeedJob
+from earshot.streaming.feed import FeedJob, StatefulFeedJob
 
 _SESSION_SCHEMA = (
     "user_id string, session_start timestamp, session_end timestamp, "
@@ -18,7 +15,7 @@ _SESSION_SCHEMA = (
 )
 
 
-class SessionStream(FeedJob):
+class SessionStream(StatefulFeedJob):
     """Append each session to a table as soon as no admissible play can change it.
 
     Every task merges its own plays into session pieces before the shuffle, so a shared account
@@ -34,11 +31,7 @@ class SessionStream(FeedJob):
         }
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        sessions = (
-            self.distinct_plays(source)
-            .groupBy("user_id", F.session_window("played_at", f"{self.gap_sec}.5 seconds"))
-            .count()
-        )
+        sessions = source.groupBy("user_id", F.session_window("played_at", f"{self.gap_sec}.5 seconds")).count()
         return {"sessions": self.append_to("sessions", self._describe(sessions))}
 
     def _describe(self, windows: DataFrame) -> DataFrame:
@@ -72,40 +65,22 @@ class SessionStream(FeedJob):
 class DailySessionStream(FeedJob):
     """Keep a table of every user's sessions per UTC date up to date, open sessions included.
 
-    The state of a user's day is the set of its seconds that have a play, at most 86,400 numbers.
-    Redeliveries cannot change it, and the count follows from it: the seconds that come more than
-    the gap after the one before. The watermark frees a day once no play for it can be admitted.
+    The table is the job's only state. A user's day holds just the bounds of its sessions, and a batch
+    reads only the dates that it has plays on.
     """
 
     @property
-    def counts(self) -> VersionedTable:
+    def days(self) -> DailySessionStore:
         """The stored counts by user and date."""
-        return self.table("counts", f"user_id string, date date, {SESSION_COUNT} bigint", DAY_KEYS)
+        return DailySessionStore(self.spark, f"{self.folder}/counts", self.gap_sec, period_days=1)
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        second_of_day = F.pmod(F.unix_seconds("played_at"), DAY_SEC).cast("int")
-        openers = F.filter(
-            "seconds", lambda second, i: (i == 0) | (second - F.get("seconds", i - 1) > self.gap_sec)
-        )
-        changed = (
-            self.watermarked(self.admitted(source))
-            .groupBy("user_id", F.window("played_at", "1 day"))
-            .agg(F.sort_array(F.collect_set(second_of_day)).alias("seconds"))
-            .select(
-                "user_id",
-                utc_date(F.unix_seconds("window.start")).alias("date"),
-                F.size(openers).alias(SESSION_COUNT),
-            )
-        )
-        return {"counts": changed.writeStream.outputMode("update").foreachBatch(self.publish)}
+        return {"counts": source.writeStream.foreachBatch(self.publish)}
 
-    def publish(self, changed: DataFrame, batch_id: int) -> None:
-        """Upsert the counts that one batch changed."""
-        if self.counts.latest_version() == batch_id:
-            # A repeated batch has nothing left to write, but must still run to rebuild its state.
-            changed.write.save(format="noop", mode="append")
-        self.counts.upsert(batch_id, changed)
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert the counts of the users and dates that one batch has plays on."""
+        self.days.apply(batch_id, self.admitted(batch))
 
     def result(self) -> DataFrame:
         """Return the counts."""
-        return self.counts.read()
+        return self.days.counts()

@@ -20,7 +20,8 @@ from earshot.plans.rankings import TOP_USER_BY_SESSIONS_SQL
 from earshot.plans.series import DAILY_SESSION_DURATION_SQL, DAILY_SESSIONS_FILLED_SQL
 from earshot.sources.tables import read_table
 from tests import gaussian
-from tests.support import WEEKLY_PATTERN, day, frame, packed, paths, rows_of, run_sql
+from tests.awkward_tables import write_tables
+from tests.support import WEEKLY_PATTERN, at, day, frame, packed, paths, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,20 @@ def test_every_user_gets_ninety_ordered_forecasts(spark, data_dir, listening):
     assert found.keys() == listening.keys()
     for user, (lower, mean, upper, is_fallback) in found.items():
         assert len(mean) == 90 and ((0 <= lower) & (lower <= mean) & (mean <= upper)).all()
-        assert is_fallback.all() == (len(listening[user]) < 22)
+        assert is_fallback.all() or len(listening[user]) >= 22
+    long = [found[user][3, 0] for user, y in listening.items() if len(y) >= 90]
+    assert np.mean(long) < 0.05
+
+
+def test_no_forecast_runs_away_and_long_series_follow_their_fit(spark, large_data_dir):
+    series = paths(run_sql(DAILY_SESSIONS_FILLED_SQL, large_data_dir), "total_session_count")
+    found = paths(forecasts.user_forecasts(spark, large_data_dir), "forecasted_sessions")
+    assert all(found[user].max() <= 3 * y.max() for user, y in series.items())
+    near_their_fit = []
+    for model in forecasts.seasonal_model_fit(spark, large_data_dir).where("series_days BETWEEN 90 AND 120").collect():
+        means, stddevs = gaussian.forecast(series[model.user_id][0], [model[n] for n in COEFFICIENTS], 90)
+        near_their_fit.append((abs(found[model.user_id][0] - means.clip(0)) <= stddevs).all())
+    assert len(near_their_fit) >= 20 and np.mean(near_their_fit) >= 0.9
 
 
 def test_backtests_beat_repeating_last_week(spark, data_dir, listening):
@@ -77,13 +91,23 @@ def series_without_and_with_feed(spark, data_dir):
     ]
 
 
-def test_stored_coefficients_are_applied_to_the_longer_series(spark, data_dir, series_without_and_with_feed):
-    histories = {user: history for user, _, history in rows_of(series_without_and_with_feed[1])}
-    found = paths(forecast_from_stored_models(spark, data_dir), "forecasted_sessions")
-    assert found.keys() == histories.keys()
-    for model in forecasts.seasonal_model_fit(spark, data_dir).collect():
-        means, _ = gaussian.forecast(histories[model.user_id], [model[n] for n in COEFFICIENTS], 90)
-        np.testing.assert_allclose(found[model.user_id][0], means.clip(0), atol=1e-6)
+def test_stored_models_are_used_as_they_are_and_only_other_users_are_fitted(
+    spark, data_dir, tmp_path, series_without_and_with_feed
+):
+    series, planted = series_without_and_with_feed[1], [0.3, -0.95, 0.1, -0.9]
+    histories = {user: history for user, _, history in rows_of(series)[::2] if len(history) >= 200}
+    schema = "user_id string, " + ", ".join(f"{name} double" for name in COEFFICIENTS)
+    folder = tmp_path / forecasts.MODEL_TABLE
+    frame(spark, [(user, *planted) for user in histories], schema).write.parquet(str(folder))
+    stored = {path: path.read_bytes() for path in folder.iterdir()}
+
+    found = paths(forecast_from_stored_models(spark, data_dir, str(tmp_path)), "forecasted_sessions")
+    expected = paths(forecast_sessions(series), "forecasted_sessions")
+    expected |= {user: [gaussian.forecast(y, planted, 90)[0].clip(0)] for user, y in histories.items()}
+    assert histories and found.keys() == expected.keys()
+    for user in found:
+        np.testing.assert_allclose(found[user], expected[user], atol=1e-6)
+    assert {path: path.read_bytes() for path in folder.iterdir()} == stored
 
 
 def test_refreshed_forecasts_equal_refitting_everyone(spark, data_dir, series_without_and_with_feed):
@@ -143,6 +167,32 @@ def test_bends_weekdays_and_holidays_are_found_and_continued(spark):
     np.testing.assert_allclose(found["noisy"], expected, atol=0.6)
 
 
+@pytest.mark.parametrize("bends", [[1461], [1462], [97, 215, 330, 436, 561, 677, 790, 913, 1020, 1139, 1251, 1377]])
+def test_any_number_of_bends_is_found_to_the_day_in_a_long_series(spark, bends):
+    t = np.arange(1590)
+    y = 50 + sum((-1) ** n * (0.2 + 0.01 * n) * np.maximum(t - bend, 0) for n, bend in enumerate(bends))
+    rows = changepoint_forecast(packed(spark, {"u": y[:1500]}).withColumn("holiday_days", F.lit([-1])))
+    expected = np.broadcast_arrays(y[1500:], len(bends))
+    np.testing.assert_allclose(paths(rows, "mean", "changepoint_count")["u"], expected, atol=1e-6)
+
+
+def test_a_holiday_reaches_the_forecasts_of_its_own_country_only(spark, tmp_path):
+    holidays = [10, 33, 58, 80]
+    plays = [
+        (user, at(n * 86400 + k * 5000), None, None, "t", "n")
+        for user, days in {"north": 70, "south": 70, "new": 3}.items()
+        for n in range(days)
+        for k in range(5 if n in holidays else 2)
+    ]
+    profiles = [(user, None, None, user.title(), None) for user in ("north", "south", "new")]
+    tables = write_tables(tmp_path, plays=plays, profiles=profiles, holidays=[("North", day(n), "") for n in holidays])
+    rows = forecasts.changepoint_trend_forecast(spark, tables).checkpoint()
+    found = paths(rows, "forecasted_sessions", "holiday_effect")
+    np.testing.assert_allclose(found["north"], [2 + 3 * (np.arange(70, 160) == 80), [3] * 90], atol=1e-6)
+    np.testing.assert_allclose(found["south"][1], 0, atol=1e-9)
+    assert dict(rows_of(rows.select("user_id", "model_terms"))) == {"north": "full", "south": "full", "new": "level"}
+
+
 def test_the_bending_trend_beats_repeating_last_week(spark, listening):
     long = {user: y for user, y in listening.items() if len(y) >= 90}
     training = packed(spark, {user: y[:-30] for user, y in long.items()})

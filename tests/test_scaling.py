@@ -1,17 +1,22 @@
 """Properties of the physical plans that decide whether a query holds up on a cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.functions.arrow import thin_copies
 from earshot.operators.cleaning import of_known_users
+from earshot.operators.rankings import longest_spans
+from earshot.operators.sequences import _steps
 from earshot.operators.sessions import activity_slots, sessionize
 from earshot.plans import rankings, series, sessions
 from earshot.plans.inputs import complete_log
 from earshot.runtime import settings
-from tests.support import assert_same_rows
+from earshot.sources.tsv import read_plays
+from earshot.streaming.feed import watch_feed
+from earshot.streaming.ingest import CleanPlayStream
+from tests.support import assert_same_rows, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = NO_BROADCAST | {
@@ -19,6 +24,7 @@ TINY_PARTITIONS = NO_BROADCAST | {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
+UNMERGED_PARTITIONS = TINY_PARTITIONS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def executed_plan(result):
@@ -27,6 +33,10 @@ def executed_plan(result):
         return result._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
 
 
+def shuffled_steps(plan):
+    return set(re.findall(r"Exchange hashpartitioning.*\n[^A-Z]*(\w+)", plan.split("== Initial Plan ==")[0]))
+
+
 @pytest.fixture
 def lopsided(spark):
     """Plays of which half come from one account within one second."""
@@ -43,12 +53,38 @@ def test_slots_are_bounded_by_the_calendar_and_not_by_the_plays(spark):
     assert activity_slots(one_day).count() == 72
 
 
-def test_a_flood_of_copies_is_thinned_before_any_shuffle(lopsided):
-    plays = lopsided.drop("track_id")
-    thinned = thin_copies(plays)
-    assert "Exchange" not in thinned._jdf.queryExecution().executedPlan().toString()
-    assert thinned.where("user_id = -1").count() == plays.rdd.getNumPartitions()
-    assert_same_rows(thinned.distinct(), plays.distinct())
+def test_a_stream_splits_a_hot_account_unasked_and_passes_on_no_copies(spark, lopsided, tmp_path):
+    plans = []
+
+    class Watched(CleanPlayStream):
+        def admitted(self, batch):
+            plans.append(executed_plan(super().admitted(batch).distinct()))
+            return super().admitted(batch)
+
+    plays = lopsided.selectExpr("string(user_id)", "timestamp_seconds(ts) AS ts", "left(track_id, 3) AS track_id")
+    plays.withColumns({"received_at": F.col("ts"), "track_name": F.lit("n")}).write.parquet(f"{tmp_path}/feed")
+    with settings(spark, TINY_PARTITIONS):
+        Watched(spark, f"{tmp_path}/job", plays.select("user_id")).catch_up(watch_feed(spark, f"{tmp_path}/feed"))
+    assert "skew=true" in plans[0] and not re.search("Python|Arrow", plans[0])
+    assert spark.read.parquet(f"{tmp_path}/job/admitted/0").dropna().count() == plays.distinct().count()
+
+
+def test_the_steps_of_a_hot_slot_are_sorted_in_many_tasks(spark, lopsided):
+    with settings(spark, UNMERGED_PARTITIONS):
+        steps = _steps(lopsided, ["track_id"], 1200, None).where("user_id = -1")
+        steps = steps.select("track_id", F.col("previous.track_id").alias("before"), F.spark_partition_id()).collect()
+    tracks, before, tasks = zip(*sorted(steps))
+    assert before == (None, *tracks[:-1]) and len(tracks) == 30_000
+    assert max(Counter(tasks).values()) < 5000
+
+
+def test_undated_plays_with_a_common_prefix_are_numbered_in_many_tasks(spark):
+    plays = spark.range(20_000).selectExpr("'u' AS user_id", "timestamp(NULL) AS ts", "'trk_' || id AS track_id")
+    with settings(spark, UNMERGED_PARTITIONS):
+        labelled = sessionize(plays)
+    assert [row[1] for row in rows_of(labelled.select("track_id", "session_no"))] == list(range(1, 20_001))
+    ranges = spark.read.parquet(*labelled.inputFiles()).groupBy("_range").count()
+    assert ranges.agg(F.max("count")).first()[0] < 2000
 
 
 def test_labelling_splits_a_hot_slot(spark, lopsided):
@@ -62,13 +98,32 @@ def test_cleaning_splits_a_hot_user_even_before_a_per_user_aggregate(spark, lops
         assert "skew=true" in executed_plan(known.groupBy("user_id").agg(F.max("track_id")))
 
 
-def test_the_main_ranking_shuffles_only_aggregates(spark, data_dir):
+def test_the_main_ranking_shuffles_only_aggregates_and_rescans_only_the_winners(spark, data_dir):
+    plays, profiles = complete_log(spark, data_dir)
+    with settings(spark, NO_BROADCAST):
+        first = executed_plan(longest_spans(plays, profiles=profiles))
+        second = executed_plan(rankings.top_songs_in_longest_sessions(spark, data_dir))
+    assert shuffled_steps(first) == shuffled_steps(second) == {"HashAggregate"}
+    assert "TakeOrderedAndProject(limit=50" in first and "artist_name" not in first + second
+    assert second.count("FileScan") == 1 and "In(user_id" in second
+
+
+def test_a_filter_on_users_drops_lines_before_they_are_split(spark, tmp_path):
+    (tmp_path / "plays.tsv").write_text("u\t2024-03-04T00:00:00Z\t\t\tt\tn")
+    plan = read_plays(spark, str(tmp_path)).where("user_id = 'chosen'")._jdf.queryExecution().optimizedPlan()
+    assert "chosen" in plan.toString().split("Generate")[1]
+
+
+def test_local_dates_shuffle_no_plays(spark, data_dir):
+    with settings(spark, NO_BROADCAST):
+        plan = executed_plan(series.daily_sessions_local_date(spark, data_dir))
+    assert plan.count("plays.parquet") == 1
+    assert "partial_min" in plan.split("plays.parquet")[0].rsplit("Exchange", 1)[1]
+
+
+def test_labelling_scans_the_plays_twice_once_the_undated_are_stored(spark, data_dir):
     with settings(spark, NO_BROADCAST):
-        plan = executed_plan(rankings.top_songs_in_longest_sessions(spark, data_dir))
-    final = plan.split("== Initial Plan ==")[0]
-    shuffled = re.findall(r"Exchange hashpartitioning.*\n[^A-Z]*(\w+)", final)
-    assert shuffled and set(shuffled) == {"HashAggregate"}
-    assert "TakeOrderedAndProject(limit=50" in plan and "artist_name" not in plan
+        assert executed_plan(sessions.sessionize(spark, data_dir)).count("plays.parquet") == 2
 
 
 def test_filling_and_splitting_series_reuse_the_shuffle_by_user(spark, data_dir):

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from earshot import runtime
-from earshot.sources import tsv
+from earshot.sources import parquet, tsv
 from earshot.sources.csv_reports import publish_csv
 from earshot.sources.deliveries import split_evenly
 from earshot.sources.parquet import VersionedTable
@@ -35,6 +35,24 @@ def test_damage_stays_within_its_line(spark, tmp_path):
     ]
 
 
+def test_further_time_forms_are_read_only_on_request(spark, tmp_path):
+    times = {
+        "2024-03-04T00:00:01Z": at(1),
+        "2024-03-04T00:00:01.25Z": at(1.25),
+        "2024-03-04T05:30:00+05:30": at(0),
+        "2024-03-03T16:00:00.123456-08:00": at(0.123456),
+        "2024-03-04T00:00:02": at(2),
+        "2024-02-30T00:00:00+01:00": None,
+        "2024-03-04T00:00:00+25:00": None,
+        "2024-03-04T00:00:00.1234567Z": None,
+        "2024-03-04": None,
+    }
+    (tmp_path / "plays.tsv").write_text("\n".join(f"{text}\t{text}" for text in times))
+    strict, lenient = (tsv.read_plays(spark, str(tmp_path), flag).select("user_id", "ts") for flag in (False, True))
+    assert dict(rows_of(lenient)) == times
+    assert rows_of(strict.dropna()) == [("2024-03-04T00:00:01Z", at(1))]
+
+
 def test_each_profile_file_follows_its_own_header(spark, tmp_path):
     (tmp_path / "a.tsv").write_text("#id\tgender\tage\tcountry\tsignup\nu\tm\t 7\n")
     (tmp_path / "b.tsv").write_text("age\t#id\tsignup\tgender\tcountry\n9\tv\t\tf\tNorth\textra\n")
@@ -105,14 +123,14 @@ def test_a_version_replaces_or_removes_all_rows_of_its_keys(spark, table):
     assert rows_of(table.read()) == [(None, 6), ("a", 5), ("b", 7)]
     table.compact()
     assert rows_of(table.read()) == [(None, 6), ("a", 5), ("b", 7)]
-    assert all("snapshots/version=2" in path for path in table.read().inputFiles())
+    assert all("snapshots/era=0/version=2" in path for path in table.read().inputFiles())
 
 
 def test_an_unfinished_version_is_invisible_and_a_finished_one_is_final(spark, table):
     before = rows_of(table.read())
     unfinished = frame(spark, [("a", 8, False)], f"{table.schema}, is_removal boolean")
     writer = unfinished.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(f"{table.folder}/changes/version=2/attempt=stopped")
+    writer.parquet(f"{table.folder}/changes/era=0/version=2/attempt=stopped")
     assert rows_of(table.read()) == before
     for value in (9, 10):
         table.upsert(2, frame(spark, [("a", value)], table.schema))
@@ -127,16 +145,31 @@ def test_versions_finish_where_the_cluster_turns_success_markers_off(spark, tabl
     assert table.latest_version() == 1
 
 
-def test_a_lookup_opens_only_the_months_that_it_needs(spark, tmp_path):
+def test_a_lookup_opens_only_the_periods_that_it_needs(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "date date", time="date", compact_every=2)
     for version, date in enumerate([day(0), day(40), None]):
         table.upsert(version, frame(spark, [(date,)], table.schema))
-    # April's files are ruined on purpose, so that reading one would fail the test.
-    ruined = [path.write_text("") for path in tmp_path.rglob("month=2024-04-01/*.parquet")]
+    # The later period's files are ruined on purpose, so that reading one would fail the test.
+    later = int(at(40 * 86400).timestamp()) // (table.period_days * 86400)
+    ruined = [path.write_text("") for path in tmp_path.rglob(f"period={later}/*.parquet")]
     wanted = frame(spark, [(day(0),), (day(1),), (None,)], table.schema)
     assert ruined and rows_of(table.read(matching=wanted)) == [(None,), (day(0),)]
 
 
+def test_a_table_without_keys_rewrites_a_row_once_and_lists_only_recent_changes(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), "id long")
+    versions = [255, 256, 511, 512, 513]
+    for version in versions:
+        table.upsert(version, frame(spark, [(version,)], table.schema))
+    assert spark.read.parquet(f"{tmp_path}/merged").count() == 4
+    assert rows_of(table.read(before=512)) == [(255,), (256,), (511,)]
+
+    listed = []
+    monkeypatch.setattr(parquet, "list_paths", lambda *args: listed.append(runtime.list_paths(*args)) or listed[-1])
+    assert rows_of(table.read()) == [(version,) for version in versions]
+    assert not any("changes/era=0/" in path or "changes/era=1/" in path for paths in listed for path in paths)
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     configured = spark.conf.get(runtime.CHECKPOINT_SETTING)
     assert all(configured in path for path in runtime.materialize(spark.range(3)).inputFiles())

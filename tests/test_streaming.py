@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.forecasting.listeners import USER
+from earshot.forecasting import arima, running
+from earshot.forecasting.listeners import USER, forecast_sessions
 from earshot.operators.daily import SESSION_COUNT, user_daily_sessions
 from earshot.operators.series import fill_calendar, pack_series
 from earshot.plans import streams
@@ -19,7 +20,7 @@ from earshot.streaming.charts import LongestSessionSongStream
 from earshot.streaming.feed import replay, watch_feed
 from earshot.streaming.forecasts import ForecastUpdateStream
 from earshot.streaming.ingest import CleanPlayStream, PlayFileStream, QuarantiningLoader
-from earshot.streaming.sessions import SessionStream
+from earshot.streaming.sessions import DailySessionStream, SessionStream
 from tests import gaussian
 from tests.support import (
     SONG_PLAYS,
@@ -27,6 +28,7 @@ from tests.support import (
     at,
     day,
     frame,
+    packed,
     paths,
     rows_of,
     run_sql,
@@ -41,10 +43,15 @@ def profiles(spark):
     return frame(spark, [(user,) for user in "uvw"], "user_id string")
 
 
-def deliver(job, *plays):
-    """Land plays given as (user, played, received, track), and let the job catch up."""
+def land(job, *plays):
+    """Land plays given as (user, played, received, track)."""
     rows = [(0, at(received), user, at(ts), None, None, track, "n") for user, ts, received, track in plays]
-    frame(job.spark, rows, FEED_SCHEMA).write.parquet(f"{job.folder}/landing", mode="append")
+    frame(job.spark, rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{job.folder}/landing", mode="append")
+
+
+def deliver(job, *plays):
+    """Land plays, and let the job catch up from its saved progress."""
+    land(job, *plays)
     until_done(job.catch_up, watch_feed(job.spark, f"{job.folder}/landing"))
 
 
@@ -103,6 +110,33 @@ def test_a_session_stays_open_exactly_as_long_as_a_play_can_join_it(spark, tmp_p
     assert [row[0] for row in rows_of(job.open_sessions())] == ["v", "v"]
 
 
+def test_any_arrival_closes_the_sessions_that_no_play_can_reach_any_more(spark, tmp_path, profiles):
+    job = SessionStream(spark, str(tmp_path), profiles)
+    deliver(job, ("u", 0, 0, "t"), ("v", 1, 1, "t"))
+    deliver(job, ("stranger", 0, DAY + 1201, "t"))
+    assert rows_of(job.closed_sessions()) == [("u", at(0), at(0), 0, 1)]
+
+
+@pytest.mark.parametrize("kind", [CleanPlayStream, DailySessionStream])
+def test_a_new_profile_counts_while_running_and_after_a_restart(spark, tmp_path, kind):
+    def sign_up(user):
+        frame(spark, [(user,)], "user_id string").write.parquet(f"{tmp_path}/profiles", mode="append")
+
+    sign_up("first")
+    job = kind(spark, f"{tmp_path}/job", spark.read.parquet(f"{tmp_path}/profiles"))
+    land(job, ("first", 0, 0, "t"))
+    queries = job.start(watch_feed(spark, f"{job.folder}/landing"), processingTime="200 milliseconds")
+    queries[0].processAllAvailable()
+    sign_up("second")
+    land(job, ("second", 1, 1, "t"))
+    for query in queries:
+        query.processAllAvailable()
+        query.stop()
+    sign_up("third")
+    deliver(job, ("third", 2, 2, "t"))
+    assert rows_of(job.result().select("user_id")) == [("first",), ("second",), ("third",)]
+
+
 def test_redeliveries_are_dropped_and_mistimed_rows_set_aside(spark, tmp_path, profiles):
     job = CleanPlayStream(spark, str(tmp_path), profiles)
     deliver(job, ("u", 0.5, 1, "t"), ("u", 300 * DAY, 2, "ahead"), ("v", DAY, DAY, "t"))
@@ -112,6 +146,13 @@ def test_redeliveries_are_dropped_and_mistimed_rows_set_aside(spark, tmp_path, p
     assert reasons == [("ahead", "dated_ahead"), ("late", "too_late")]
 
 
+def test_a_session_that_climbs_into_the_top_brings_its_earlier_plays(spark, tmp_path, profiles):
+    job = LongestSessionSongStream(spark, str(tmp_path), profiles, sessions=1)
+    deliver(job, ("u", 0, 0, "led"), ("u", 1, 1, "led"), ("v", DAY - 5, DAY, "early"))
+    deliver(job, ("v", DAY + 1, DAY + 1, "late"), ("v", DAY + 2, DAY + 2, "late"))
+    assert rows_of(job.result()) == [("early", "n", 1), ("late", "n", 2)]
+
+
 def test_a_closed_session_returns_to_the_top_when_two_open_ones_join(spark, tmp_path, profiles):
     job = LongestSessionSongStream(spark, str(tmp_path), profiles, sessions=2)
     old = [("u", n * 5000, n * 5000, f"old{n}") for n in range(4)]
@@ -129,6 +170,7 @@ def test_models_advance_over_closed_days_without_being_refitted(spark, tmp_path,
     job = ForecastUpdateStream(spark, str(tmp_path), profiles)
     until_done(job.prepare, frame(spark, log, SONG_PLAYS))
     coefficients = job.models.read().first()["coefficients"]
+    assert coefficients == arima.extend(packed(spark, {"u": y[:38]})).first()["coefficients"]
 
     on_last_logged_day = ("u", 40 * DAY - 5000, 40 * DAY, "t")
     deliver(job, on_last_logged_day, ("u", 40 * DAY, 40 * DAY, "t"), ("v", 41 * DAY, 42 * DAY - 1, "t"))
@@ -145,18 +187,24 @@ def test_a_returning_listener_gets_no_runaway_forecast(spark, tmp_path, profiles
     job = ForecastUpdateStream(spark, str(tmp_path), profiles)
     job.prepare(frame(spark, [("u", at(0), "t", "n")], SONG_PLAYS), int(at(200 * DAY).timestamp()))
     deliver(job, ("u", 201 * DAY, 201 * DAY, "t"), ("v", 203 * DAY, 203 * DAY, "t"))
-    assert 0 < paths(job.result(), "forecasted_sessions")["u"].max() < 1
+    means, is_fallback = paths(job.result(), "forecasted_sessions", "is_fallback")["u"]
+    assert 0 < means.max() < 1 and is_fallback.all()
 
 
-def test_advanced_series_equal_those_built_in_one_go(spark, awkward_dir, tmp_path):
+def test_advanced_models_forecast_like_series_built_in_one_go(spark, awkward_dir, tmp_path):
     (as_of,) = streams.stream_forecast_updates(spark, awkward_dir, str(tmp_path)).select("as_of").first()
     plays, profiles = dated_log(spark, awkward_dir)
     job = ForecastUpdateStream(spark, str(tmp_path / "forecast-updates"), profiles)
     feed = job.admitted(read_table(spark, awkward_dir, "play_feed"))
     days = user_daily_sessions(plays.select(feed.columns).union(feed), profiles=profiles)
     dense = fill_calendar(days.where(F.col("date") <= as_of), USER, SESSION_COUNT, end=F.lit(as_of))
-    expected = pack_series(dense, USER, SESSION_COUNT)
-    assert_same_rows(job.models.read().select(expected.columns), expected)
+    models, columns = job.models.read(), ["forecasted_sessions", "upper_bound", "is_fallback"]
+    series = pack_series(dense, USER, SESSION_COUNT).join(models.select(*USER, "coefficients"), "user_id")
+    found, expected = paths(job.result(), *columns), paths(forecast_sessions(series), *columns)
+    assert found.keys() == expected.keys()
+    for user in found:
+        np.testing.assert_allclose(found[user], expected[user], atol=1e-6)
+    assert models.agg(F.max(F.size("history"))).first()[0] == running.KEPT_DAYS
 
 
 @pytest.mark.usefixtures("stop_after_every_write")
