@@ -45,7 +45,8 @@ def _combined_anchors(anchors: Callable[..., Anchors], block: list[tuple]) -> li
     rows = np.repeat(np.arange(len(block)), [len(found[0]) for found in per_row])
     doc_ids = np.array([row[0] for row in block], np.int64)[rows]
 
-    order = np.argsort(hashes[:, 0])
+    # A stable sort makes a repeated task send the same occurrence, whatever machine it runs on.
+    order = np.argsort(hashes[:, 0], kind="stable")
     heads = run_heads(*hashes[order].T)
     counted, known = np.zeros((2, len(order)), bool)
     counted[order], known[order[:-1]] = heads, ~heads[1:]

@@ -145,7 +145,8 @@ def _leaks(matches: DataFrame, min_tokens: int) -> DataFrame:
     )
 
     def variety(pairs: Column, *sides: str) -> Column:
-        return F.size(F.array_distinct(F.transform(pairs, lambda pair: F.concat_ws(" ", *[pair[side] for side in sides]))))
+        values = F.transform(pairs, lambda pair: F.concat_ws(" ", *[pair[side] for side in sides]))
+        return F.size(F.array_distinct(values))
 
     slots = F.filter("pairs", lambda pair: _is_slot(pair.code))
     names = F.filter("pairs", lambda pair: pair.code == _NAME)

@@ -17,6 +17,7 @@ from earshot.operators.graphs import component_roots
 from earshot.operators.relational import join_lookup, require_columns
 
 _LEAF = ["label", "length", "leaf"]
+_FINDINGS = "node long, links long, target long"
 
 
 def near_duplicate_vectors(
@@ -46,7 +47,8 @@ def near_duplicate_vectors(
     require_columns(embeddings, "vec_id", "embedding", "label")
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
-    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
+    has_direction = finite & F.exists(vector, lambda value: value != 0)
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & has_direction
     fingerprint = F.when(usable, F.struct("label", F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "label", vector, fingerprint.alias("same"))
     distinct = store(
@@ -68,7 +70,7 @@ def near_duplicate_vectors(
     routed = store(with_computed(nodes, partial(_route, forests), "homes array<long>, leaves array<long>"))
 
     tiles = _leaf_tiles(routed, 4 * leaf_size)
-    found = store(map_groups(tiles, [*_LEAF, *TILE], partial(_compare, threshold), "node long, links long, target long"))
+    found = store(map_groups(tiles, [*_LEAF, *TILE], partial(_compare, threshold), _FINDINGS))
     roots = component_roots(found.select(F.col("node").alias("source"), "target"))
     groups = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -139,9 +141,9 @@ def _compare_tile(threshold: float, rows: pa.RecordBatch) -> tuple[np.ndarray, n
         unseen = ~reaches[guests, home_of[hosts]]
         hosts, guests = hosts[unseen], guests[unseen]
 
-    links = (np.bincount(hosts, copies[guests], len(rows)) + np.bincount(guests, copies[hosts], len(rows))).astype(np.int64)
+    links = np.bincount(hosts, copies[guests], len(rows)) + np.bincount(guests, copies[hosts], len(rows))
     linked = links > 0
-    return nodes[linked], links[linked], nodes[_local_roots(len(rows), hosts, guests)[linked]]
+    return nodes[linked], links[linked].astype(np.int64), nodes[_local_roots(len(rows), hosts, guests)[linked]]
 
 
 def _local_roots(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """The sentences of common licences and notices, and the order in which they make up each licence."""
 
+from itertools import product
+
 # A sentence is looked at only if it holds one of these, in lower case.
 LEGAL_WORDS = (
     "licen", "copyright", "rights", "permi", "redistribut", "warrant", "acknowledg", "domain", "commons",
@@ -25,6 +27,8 @@ SPELLINGS = (
     ("no ?deriv(?:ative works|atives|s)", "nd"),
 )
 
+_VERSIONS = {"$1": r"(\d\.\d)\b", "$1.0": r"(\d)\b"}
+_SCOPES = {"or-later": r" [a-z ]{0,50}later\b", "only": ""}
 _GNU = ("AGPL", "LGPL", "GPL")
 _COMMONS = ("BY-NC-SA", "BY-NC-ND", "BY-NC", "BY-SA", "BY-ND", "BY")
 _NAMED = {
@@ -43,12 +47,14 @@ _NOTICE = rf"\b(?:{_UNDER}|subject to the terms of the |spdx license identifier
 # Known sentences as (identifier, pattern on the normalised sentence); earlier ones take precedence.
 SENTENCES = (
     ("DENIAL", rf"\b(?:not|never|no longer) (?:be |been )?{_UNDER}.*"),
-    *((f"NOTICE:{name}-$1.0-or-later", rf"{_NOTICE}{name.lower()} {_BY_THE_FOUNDATION}(\d) [a-z ]{{0,50}}later\b") for name in _GNU),
-    ("NOTICE:LGPL-2.1-or-later", rf"{_NOTICE}lgpl {_BY_THE_FOUNDATION}2\.1 [a-z ]{{0,50}}later\b"),
-    ("NOTICE:LGPL-2.1-only", rf"{_NOTICE}lgpl {_BY_THE_FOUNDATION}2\.1\b"),
-    *((f"NOTICE:{name}-$1.0-only", rf"{_NOTICE}{name.lower()} {_BY_THE_FOUNDATION}(\d)\b") for name in _GNU),
-    *((f"NOTICE:CC-{terms}-2.5", rf"{_NOTICE}cc {terms.lower().replace('-', ' ')} 2\.5\b") for terms in _COMMONS),
-    *((f"NOTICE:CC-{terms}-$1.0", rf"{_NOTICE}cc {terms.lower().replace('-', ' ')} (\d)\b") for terms in _COMMONS),
+    *(
+        (f"NOTICE:{name}-{version}-{scope}", f"{_NOTICE}{name.lower()} {_BY_THE_FOUNDATION}{number}{proviso}")
+        for name, (version, number), (scope, proviso) in product(_GNU, _VERSIONS.items(), _SCOPES.items())
+    ),
+    *(
+        (f"NOTICE:CC-{terms}-{version}", f"{_NOTICE}cc {terms.lower().replace('-', ' ')} {number}")
+        for terms, (version, number) in product(_COMMONS, _VERSIONS.items())
+    ),
     *((f"NOTICE:{name}", rf"{_NOTICE}{wording}\b") for name, wording in _NAMED.items()),
     ("MIT_GRANT", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("MIT_KEEP_NOTICE", "copyright notice and this permission notice (?:[a-z ]{0,40})shall be included in all copies"),

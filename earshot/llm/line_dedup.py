@@ -67,7 +67,8 @@ def remove_repeated_lines(
     """
     texts = text_bytes(docs)
     probes = map_blocks(texts, partial(_distinct_lines, min_length), "doc_id long, lead long, fingerprint long")
-    lines = store(probes.groupBy("lead", "fingerprint").agg(F.count("*").alias("count"), F.max("doc_id").alias("keeper")))
+    holders = F.count("*").alias("count"), F.max("doc_id").alias("keeper")
+    lines = store(probes.groupBy("lead", "fingerprint").agg(*holders))
     repeated = lines.where(F.col("count") > 1)
     line_count = repeated.count()
     shard_count = line_count // shard_lines + 1

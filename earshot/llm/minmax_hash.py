@@ -181,7 +181,8 @@ def _confirmed(candidates: DataFrame, shingle_words: int, least: Fraction, pairs
 
 def _unsettled_tiles(members: DataFrame, roots: DataFrame, sketches: DataFrame, block_rows: int) -> DataFrame:
     """Tile the buckets that span several groups, leaving out the tiles within their largest group."""
-    placed = store(members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
+    root = F.coalesce("root", "node").alias("root")
+    placed = store(members.join(roots, "node", "left").select("bucket", "node", root))
     unsettled = (
         placed.groupBy("bucket", "root")
         .count()

@@ -42,8 +42,9 @@ def patchwork(seed: int, count: int = 60) -> list[tuple[int, str | None]]:
         for _ in range(draw.randrange(1, 5)):
             start = draw.randrange(len(pool))
             words += pool[start : start + draw.randrange(70)] + prose(draw.random(), draw.randrange(25))
-        texts.append("".join(word + draw.choice([" "] * 30 + ["\n", "\t ", "\x0b", " "]) for word in words))
-    odd = [None, "", " \n\t", "a" * 700, "ab " * 200, "é€😀 " * 90, "\x00" * 150, "\x00" * 99, texts[0], texts[1].upper()]
+        texts.append("".join(word + draw.choice([" "] * 30 + ["\n", "\t ", "\x0b", "\xa0"]) for word in words))
+    odd = [None, "", " \n\t", "a" * 700, "ab " * 200, "é€😀 " * 90, "\x00" * 150, "\x00" * 99]
+    texts += [texts[0], texts[1].upper()]
     ids = draw.sample(range(-50, 500), len(texts) + len(odd))
     return list(zip(ids, texts + odd))
 

@@ -23,7 +23,7 @@ def test_reworded_questions_leak_only_if_their_slots_are_consistent(spark, broad
         (QUESTION, [1], False),
         (QUESTION.lower(), [1], False),
         (QUESTION.upper().replace(" ", " \n"), [1], False),
-        (TEMPLATE.format("Émile", "1,200.5", "miles", "Kim", "twelve", "miles", "Émile", "Kim", "1,200.5"), [1], True),
+        (TEMPLATE.format("Éva", "1,200.5", "miles", "Kim", "twelve", "miles", "Éva", "Kim", "1,200.5"), [1], True),
         (TEMPLATE.format("Lea", 4, "miles", "Kim", 9, "miles", "Tom", "Kim", 4), [], False),
         (TEMPLATE.format("Lea", 4, "miles", "Lea", 9, "miles", "Lea", "Lea", 4), [], False),
         (TEMPLATE.format("Lea", 4, "miles", "Kim", 9, "hours", "Lea", "Kim", 4), [], False),
@@ -45,7 +45,7 @@ def test_reworded_questions_leak_only_if_their_slots_are_consistent(spark, broad
 
 def test_odd_rows(spark):
     late_leak = "1," * 50_000 + " ".join(prose(3, 100_000)) + " " + QUESTION
-    docs = documents(spark, [(1, None), (2, ""), (3, late_leak), (None, QUESTION), (4, "x"), (4, "x"), *[(5, QUESTION)] * 2])
+    docs = documents(spark, [(1, None), (2, ""), (3, late_leak), (None, QUESTION), *[(4, "x"), (5, QUESTION)] * 2])
     benchmark = frame(spark, [(None, QUESTION), (None, QUESTION), (1, None), (2, "")], ITEMS)
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [1, 2, 4, 4]

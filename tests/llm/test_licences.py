@@ -58,7 +58,8 @@ def test_notices_are_named_and_their_order_matters(spark):
 def test_odd_rows(spark):
     notice = "Released under the MIT License."
     endless_sentence, many_sentences = " ".join(prose(1, 100_000)), ". ".join(prose(2, 50_000))
-    rows = [(1, None), (2, ""), (None, notice), (3, f"{endless_sentence} {notice}"), *[(4, f"{many_sentences}. {notice}")] * 2]
+    rows = [(1, None), (2, ""), (None, notice), (3, f"{endless_sentence} {notice}")]
+    rows += [(4, f"{many_sentences}. {notice}")] * 2
     found = sorted((row.doc_id or 0, row.sentences) for row in scan_licences(documents(spark, rows)).collect())
     assert found == [(0, ["NOTICE:MIT"]), (1, []), (2, []), (3, ["NOTICE:MIT"]), *[(4, ["NOTICE:MIT"])] * 2]
     assert scan_licences(documents(spark, [])).collect() == []

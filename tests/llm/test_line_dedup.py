@@ -38,8 +38,9 @@ def test_the_hash_is_minimal_perfect_and_small(count):
 @pytest.mark.parametrize("plan", PLANS)
 def test_lines_match_a_dictionary(spark, plan):
     draw = random.Random(0)
-    pool = [" ".join(prose(seed, draw.randrange(4, 12))) for seed in range(200)] + ["é" * 39, "é" * 40, "É" * 40, ""] * 3
-    forms = [str, str, str.upper, " {}\r".format, "{} ".format]
+    pool = [" ".join(prose(seed, draw.randrange(4, 12))) for seed in range(200)]
+    pool += ["é" * 39, "é" * 40, "É" * 40, ""] * 3
+    forms = [str, str, str.upper, " {}\r".format, "{}\xa0".format]
     texts = ["\n".join(draw.choice(forms)(draw.choice(pool)) for _ in range(draw.randrange(20))) for _ in range(150)]
     rows = list(enumerate([*texts, None, "", "\n", (pool[0] * 3 + "\n") * 20_000], start=-20))
     cut = remove_repeated_lines(documents(spark, rows), **plan)

@@ -10,6 +10,7 @@ from tests.llm.test_minmax_hash import all_pairs_groups
 from tests.support import assert_same_rows, run_sql
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+TABLES = ("documents", "labels", "benchmark")
 
 
 @pytest.mark.parametrize("name", ["repeated_line_removal", "repeated_passage_removal"])
@@ -20,7 +21,7 @@ def test_queries_match_their_sql(spark, data_dir, name):
 
 def test_every_stage_takes_effect(spark, data_dir):
     result = corpus_pipeline.run(spark, data_dir).toPandas()
-    docs, labels, items = (read_table(spark, data_dir, name).toPandas() for name in ("documents", "labels", "benchmark"))
+    docs, labels, items = (read_table(spark, data_dir, name).toPandas() for name in TABLES)
     assert list(result.columns) == [*docs.columns, "shard", "slot"]
     assert result.merge(labels).toxic.mean() < 0.02 < labels.toxic.mean()
     assert all(kept for *_, kept in all_pairs_groups(set(zip(result.doc_id, result.text)), 5).values())
@@ -41,6 +42,6 @@ def test_stages_pass_odd_rows_along(spark, data_dir):
 
 
 def test_empty_tables(spark, data_dir, tmp_path):
-    for name in ("documents", "labels", "benchmark"):
+    for name in TABLES:
         read_table(spark, data_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -56,8 +56,8 @@ def test_every_match_holds_a_whole_trigger(length, text):
 
 def test_phrase_suffixes_are_prefix_free():
     parser, text = Parser(16), "".join(random.Random(0).choices("ab", k=5000)).encode()
-    spans = zip(*parser.parse(text))
-    suffixes = sorted({text[i : place + parser.trigger_bytes] for start, place in spans for i in range(start, place + 1)})
+    spans, width = zip(*parser.parse(text)), parser.trigger_bytes
+    suffixes = sorted({text[i : place + width] for start, place in spans for i in range(start, place + 1)})
     assert not any(later.startswith(earlier) for earlier, later in zip(suffixes, suffixes[1:]))
 
 
@@ -95,7 +95,8 @@ def test_odd_rows(spark, remove):
     rows = [(None, passage), (1, passage), (2, long_text), (3, long_text[-1000:]), (3, "short"), (4, None), (4, None)]
     removed = sorted((row.doc_id or 0, row.n_removed > 0) for row in remove(documents(spark, rows)).collect())
     first_copy_goes = remove is remove_repeated_passages
-    assert removed[:3] == [(0, False), (1, False), (2, first_copy_goes)] and removed[4:] == [(3, True), *[(4, False)] * 2]
+    assert removed[:3] == [(0, False), (1, False), (2, first_copy_goes)]
+    assert removed[4:] == [(3, True), *[(4, False)] * 2]
     twice = remove(documents(spark, [(1, passage)] * 2)).collect()
     assert [row.n_removed > 0 for row in twice] == [first_copy_goes] * 2
     assert remove(documents(spark, [])).collect() == []

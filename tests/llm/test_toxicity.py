@@ -57,7 +57,7 @@ def test_unigrams_by_hand():
 
 def test_odd_rows(spark, model):
     rude_ending = " ".join(prose(1, 100_000, 300)) + " grobnik" * 5000
-    docs = documents(spark, [(1, None), (2, ""), (3, "?!"), (None, "grobnik"), (4, rude_ending), (5, text(9)), (5, text(9))])
+    docs = documents(spark, [(1, None), (2, ""), (3, "?!"), (None, "grobnik"), (4, rude_ending), *[(5, text(9))] * 2])
     scores = by_id(score_toxicity(docs, model), "score")
     assert [scores[doc_id] for doc_id in (1, 2, 3)] == [0, 0, 0] and min(scores[None], scores[4]) > 0.5
     kept = drop_toxic(docs, model)
