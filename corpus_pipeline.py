@@ -4,12 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the Parquet t
 ``labels`` and ``benchmark``. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.llm.decontamination import drop_contaminated
 from earshot.llm.minmax_hash import drop_near_duplicates
 from earshot.llm.mixing import apply_mix, cyclic_weights, plan_mix
-from earshot.llm.sharding import assign_shards, stored_size
+from earshot.llm.sharding import assign_shards, stored_size, write_shards
 from earshot.llm.steps import store
 from earshot.llm.toxicity import drop_toxic, fit_toxicity
 from earshot.sources.tables import read_table
@@ -56,3 +58,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write its shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_path", help="new folder for the shards")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    write_shards(run(spark, options.data_dir), options.output_path)
+
+
+if __name__ == "__main__":
+    main()

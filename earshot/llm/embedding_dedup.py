@@ -1,5 +1,6 @@
 """Grouping near-duplicate embeddings, compared within the leaves of a random-projection forest."""
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -57,19 +58,8 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first(vector).alias("embedding"))
     )
 
-    depth = F.greatest(F.ceil(F.log2(F.count("*") / leaf_size)), F.lit(0)).alias("depth")
-    depths = store(distinct.groupBy("label", "length").agg(depth))
-    nodes = join_lookup(distinct.drop("same"), depths, ["label", "length"])
     grow = partial(Forest.grow, cosine=threshold, spill=spill, miss_rate=miss_rate, seed=seed)
-    sample = store(nodes.where(F.col("depth") > 0).orderBy(F.xxhash64("node")).limit(sample_size)).toArrow()
-    deepest = depths.agg(F.max("depth")).first()[0]
-    forests = {
-        length: grow(_unit_vectors(sample.filter(pc.field("length") == length).sort_by("node")), deepest)
-        for length in set(sample["length"].to_pylist())
-    }
-    routed = store(with_computed(nodes, partial(_route, forests), "homes array<long>, leaves array<long>"))
-
-    tiles = _leaf_tiles(routed, 4 * leaf_size)
+    tiles = _leaf_tiles(_indexed(distinct.drop("same"), grow, leaf_size, sample_size), 4 * leaf_size)
     found = store(map_groups(tiles, [*_LEAF, *TILE], partial(_compare, threshold), _FINDINGS))
     roots = component_roots(found.select(F.col("node").alias("source"), "target"))
     groups = (
@@ -86,6 +76,19 @@ def near_duplicate_vectors(
     )
 
 
+def _indexed(nodes: DataFrame, grow: Callable[..., Forest], leaf_size: int, sample_size: int) -> DataFrame:
+    """Grow a forest for each length of vector, and add each node's ``depth``, ``homes`` and ``leaves``."""
+    depth = F.greatest(F.ceil(F.log2(F.count("*") / leaf_size)), F.lit(0)).alias("depth")
+    depths = store(nodes.groupBy("label", "length").agg(depth))
+    nodes, deepest = join_lookup(nodes, depths, ["label", "length"]), depths.agg(F.max("depth")).first()[0]
+    sample = store(nodes.where(F.col("depth") > 0).orderBy(F.xxhash64("node")).limit(sample_size)).toArrow()
+    forests = {
+        length: grow(_unit_vectors(sample.filter(pc.field("length") == length).sort_by("node")), deepest)
+        for length in set(sample["length"].to_pylist())
+    }
+    return store(with_computed(nodes, partial(_route, forests), "homes array<long>, leaves array<long>"))
+
+
 def _unit_vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     vectors = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
     vectors /= abs(vectors).max(axis=1, keepdims=True)

@@ -19,10 +19,12 @@ def test_queries_match_their_sql(spark, data_dir, name):
     assert_same_rows(getattr(queries, name)(spark, data_dir), expected)
 
 
-def test_every_stage_takes_effect(spark, data_dir):
-    result = corpus_pipeline.run(spark, data_dir).toPandas()
+def test_every_stage_takes_effect(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", data_dir, f"{tmp_path}/shards"])
+    corpus_pipeline.main()
+    result = spark.read.parquet(f"{tmp_path}/shards").toPandas()
     docs, labels, items = (read_table(spark, data_dir, name).toPandas() for name in TABLES)
-    assert list(result.columns) == [*docs.columns, "shard", "slot"]
+    assert list(result.columns) == [*docs.columns, "slot", "shard"]
     assert result.merge(labels).toxic.mean() < 0.02 < labels.toxic.mean()
     assert all(kept for *_, kept in all_pairs_groups(set(zip(result.doc_id, result.text)), 5).values())
     assert not any(item in text for item in items.text for text in result.text)
