@@ -74,15 +74,15 @@ class VersionedTable:
         ``since_sec`` to the periods from that epoch second on.
         """
         versions = self._versions(before)
-        rows, changes = self._load(versions), self._load(versions[1:])
+        rows = stored = self._load(versions)
         if during is None and matching is not None and self.time in matching.columns:
             during = matching
         if versions and (during is not None or since_sec is not None):
-            is_reached = self._reached(during, since_sec)
-            rows, changes = rows.where(is_reached), changes.where(is_reached)
+            rows = stored = stored.where(self._reached(during, since_sec))
         if matching is not None:
             rows = join_lookup(rows, matching.distinct(), matching.columns, "left_semi")
         if self.keys and len(versions) > 1:
+            changes = stored.where(F.col("version") > versions[0].number)
             newest = changes.groupBy(*self.keys).agg(F.max("version").alias("newest"))
             replaced = F.col("version") < F.col("newest")
             rows = join_lookup(rows, newest, self.keys, "left_anti", replaced)
