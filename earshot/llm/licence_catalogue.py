@@ -58,7 +58,7 @@ SENTENCES = (
     *((f"NOTICE:{name}", rf"{_NOTICE}{wording}\b") for name, wording in _NAMED.items()),
     ("MIT_GRANT", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("MIT_KEEP_NOTICE", "copyright notice and this permission notice (?:[a-z ]{0,40})shall be included in all copies"),
-    ("ISC_GRANT", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee"),
+    ("ISC_GRANT", "to use copy modify and (?:or )?distribute this software for any purpose with or without fee"),
     ("ISC_KEEP_NOTICE", "copyright notice and this permission notice appear in all copies"),
     ("BSD_GRANT", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("BSD_SOURCE", "redistributions of source code must retain the above copyright notice"),
