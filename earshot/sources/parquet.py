@@ -42,9 +42,10 @@ class VersionedTable:
     therefore leaves the table as it was, and can simply be run again: a finished version is not
     written twice. One job at a time may write, in rising order of version.
 
-    The rows that a version holds for a key replace all earlier rows of that key, and every
-    ``compact_every`` versions they are folded into a snapshot. Without ``keys``, versions only add
-    rows, and only those latest versions are merged, so that no row is rewritten twice.
+    The rows that a version holds for a key replace all earlier rows of that key. Without ``keys``,
+    versions only add rows. Every ``compact_every`` versions, the latest ones are merged into one
+    folder, so no row is rewritten twice. Only a table with keys and no ``time``, which does not grow
+    with its age, gets a whole new snapshot instead.
 
     Given a column ``time``, rows are partitioned into periods of ``period_days``, and a lookup skips
     the periods that it does not reach. Rows without a time, and those marked by ``timeless``, are
@@ -81,12 +82,7 @@ class VersionedTable:
             rows = stored = stored.where(self._reached(during, since_sec))
         if matching is not None:
             rows = join_lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        if self.keys and len(versions) > 1:
-            changes = stored.where(F.col("version") > versions[0].number)
-            newest = changes.groupBy(*self.keys).agg(F.max("version").alias("newest"))
-            replaced = F.col("version") < F.col("newest")
-            rows = join_lookup(rows, newest, self.keys, "left_anti", replaced)
-        return self._present(rows)
+        return self._present(self._current(rows, stored, versions))
 
     def changed_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """Return the rows as of ``version`` and as of now, for the keys upserted in between."""
@@ -124,10 +120,19 @@ class VersionedTable:
     def compact(self) -> None:
         """Fold the latest changes into one folder. Later versions do not need theirs."""
         changes = [version for version in self._versions() if version.kind == _CHANGES]
-        if changes and self.keys:
+        if changes and self.keys and not self.time:
             self.replace(changes[-1].number, self.read())
         elif changes:
-            self._write(_MERGED, changes[-1].number, self._load(changes), False)
+            stored = self._load(changes)
+            self._write(_MERGED, changes[-1].number, self._current(stored, stored, changes), F.col("is_removal"))
+
+    def _current(self, rows: DataFrame, stored: DataFrame, versions: Sequence[_Version]) -> DataFrame:
+        """Drop those of ``rows`` whose key has a later version among the ``stored`` rows of ``versions``."""
+        if not self.keys or len(versions) < 2:
+            return rows
+        changes = stored.where(F.col("version") > versions[0].number)
+        newest = changes.groupBy(*self.keys).agg(F.max("version").alias("newest"))
+        return join_lookup(rows, newest, self.keys, "left_anti", F.col("version") < F.col("newest"))
 
     def _write(self, kind: str, version: int, rows: DataFrame, remove: Column | bool) -> None:
         parent = f"{kind}/era={version // _ERA_VERSIONS}"
@@ -175,8 +180,7 @@ class VersionedTable:
         for era in reversed(self._eras(_SNAPSHOTS)):
             if folded := self._finished(f"{_SNAPSHOTS}/era={era}/*", before=before)[-1:]:
                 break
-        if not self.keys:
-            folded += self._finished(f"{_MERGED}/*/*", folded[-1].number if folded else -1, before)
+        folded += self._finished(f"{_MERGED}/*/*", folded[-1].number if folded else -1, before)
         return folded + self._changes(folded[-1].number if folded else -1, before)
 
     def _changes(self, after: int, before: int | None = None) -> list[_Version]:

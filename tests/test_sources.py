@@ -170,6 +170,16 @@ def test_a_table_without_keys_rewrites_a_row_once_and_lists_only_recent_changes(
     assert not any("changes/era=0/" in path or "changes/era=1/" in path for paths in listed for path in paths)
 
 
+def test_merging_a_timed_table_keeps_its_removals_and_leaves_its_history_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "date date, value int", ["date"], "date", compact_every=2)
+    table.replace(0, frame(spark, [(day(n), 0) for n in range(4)], table.schema))
+    table.upsert(1, frame(spark, [(day(0), 1), (day(1), None)], table.schema), remove=F.col("value").isNull())
+    table.upsert(2, frame(spark, [(day(0), 2)], table.schema))
+    assert rows_of(table.read()) == [(day(0), 2), (day(2), 0), (day(3), 0)]
+    assert spark.read.parquet(f"{tmp_path}/merged").count() == 2
+    assert not any("/changes/" in path for path in table.read().inputFiles())
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     configured = spark.conf.get(runtime.CHECKPOINT_SETTING)
     assert all(configured in path for path in runtime.materialize(spark.range(3)).inputFiles())
