@@ -1,16 +1,21 @@
 """Recommend artists by factorizing everyone's listening history."""
 
-from pyspark.ml.recommendation import ALS
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.functions.arrow import list_rows, map_batches
 from earshot.operators.cleaning import of_known_users
 from earshot.operators.relational import join_lookup, top_per_group
-from earshot.runtime import materialize, shared_folder, task_count
+from earshot.runtime import materialize, shared_folder, spread, task_count
 
 _SHELVES = 4096
-# Users are scored in classes whose shortlists differ in length by this factor.
-_DEPTH_GROWTH = 8
+# Tasks hold the factors of this many artists at a time, a few tens of megabytes.
+_ARTISTS_PER_PASS = 250_000
 
 
 def recommend_artists(
@@ -28,12 +33,17 @@ def recommend_artists(
     users, artists = _numbered(counts, "user_id", "user"), _numbered(counts, "artist_id", "item")
     heard = join_lookup(join_lookup(counts, users, ["user_id"]), artists, ["artist_id"])
     heard = materialize(heard.select("user", "item", F.log1p("count").alias("rating")))
-    artist_count = artists.count()
-    scored = _shortlists(heard, users, artist_count, limit, factors, iterations) if artist_count else heard
-    unheard = scored.join(heard, ["user", "item"], "left_anti")
-    ranked = top_per_group(unheard, ["user"], [F.desc("rating"), "item"], limit, "suggestion_rank")
+    scored = heard.limit(0)
+    if artist_count := artists.count():
+        model = _fit(heard, factors, iterations)
+        histories = heard.groupBy("user").agg(F.collect_list("item").alias("heard"))
+        listeners = spread(model.userFactors.withColumnRenamed("id", "user").join(histories, "user"))
+        for first in range(0, artist_count, _ARTISTS_PER_PASS):
+            in_pass = F.col("id").between(first, first + _ARTISTS_PER_PASS - 1)
+            scored = scored.union(materialize(_best_unheard(listeners, model.itemFactors.where(in_pass), limit)))
+    ranked = top_per_group(scored, ["user"], [F.desc("rating"), "item"], limit, "suggestion_rank")
     return join_lookup(ranked.join(users, "user"), artists, ["item"]).select(
-        "user_id", "suggestion_rank", "artist_id", F.col("rating").cast("double").alias("score")
+        "user_id", "suggestion_rank", "artist_id", F.col("rating").alias("score")
     )
 
 
@@ -48,20 +58,23 @@ def _numbered(counts: DataFrame, key: str, number: str) -> DataFrame:
     return materialize(shelved.select(key, "partners", place.cast("int").alias(number)))
 
 
-def _shortlists(
-    heard: DataFrame, users: DataFrame, artist_count: int, limit: int, factors: int, iterations: int
-) -> DataFrame:
-    """Return each user's best-scored artists, so many that ``limit`` remain without those already heard."""
+def _fit(heard: DataFrame, factors: int, iterations: int) -> ALSModel:
     spark = heard.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    blocks = min(task_count(spark), spark.sparkContext.defaultParallelism)
-    learner = ALS(rank=factors, maxIter=iterations, regParam=0.1, implicitPrefs=True, seed=0)
-    model = learner.setNumBlocks(blocks).fit(heard)
-    depth = limit * F.pow(_DEPTH_GROWTH, F.ceil(F.log(float(_DEPTH_GROWTH), F.col("partners") / limit + 1)))
-    users = users.withColumn("depth", F.least(depth, F.lit(artist_count)).cast("int"))
-    lists = heard.limit(0)
-    for (own_depth,) in users.select("depth").distinct().collect():
-        best = model.recommendForUserSubset(users.where(F.col("depth") == own_depth), own_depth)
-        lists = lists.union(best.select("user", F.inline("recommendations")))
-    return lists
+    learner = ALS(rank=factors, maxIter=iterations, regParam=0.1, implicitPrefs=True, seed=0, checkpointInterval=4)
+    return learner.setNumBlocks(min(task_count(spark), spark.sparkContext.defaultParallelism)).fit(heard)
+
+
+def _best_unheard(listeners: DataFrame, artist_factors: DataFrame, limit: int) -> DataFrame:
+    """Score some artists for every listener in memory, and keep the best ``limit`` unheard ones."""
+    artists = artist_factors.toArrow().sort_by("id")
+    items, matrix = artists["id"].to_numpy(), np.array(list_rows(artists["features"].combine_chunks()), float)
+
+    def choose(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for user, taste, heard in zip(batch["user"].to_pylist(), *map(list_rows, (batch["features"], batch["heard"]))):
+            scores = np.where(np.isin(items, heard), -np.inf, matrix @ taste)
+            best = np.argpartition(-scores, min(limit, len(items) - 1))[:limit]
+            yield from ((user, items[row], scores[row]) for row in best if np.isfinite(scores[row]))
+
+    return map_batches(listeners, choose, "user int, item int, rating double")
