@@ -120,7 +120,8 @@ def longest_sessions(
     if limit <= _MAX_LISTED_USERS:
         winners = chosen.toArrow()
         chosen = plays.sparkSession.createDataFrame(winners, chosen.schema)
-        plays = plays.where(F.col("user_id").isin(winners["user_id"].unique().to_pylist()))
+        if not winners["user_id"].null_count:
+            plays = plays.where(F.col("user_id").isin(winners["user_id"].unique().to_pylist()))
     else:
         chosen = materialize(chosen)
     quotas = chosen.where(F.col("first_second").isNull()).groupBy("user_id").agg(F.count("*").alias("_quota"))

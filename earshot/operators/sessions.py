@@ -222,9 +222,10 @@ def _number_undated(undated: DataFrame, user: str, profiles: DataFrame | None) -
     Equal rows are counted instead of sorted. The distinct ones are stored once, cut into ranges of
     the full sort key; ranges are numbered separately and shifted by the sizes of those before them.
     """
-    order, copies = [user, *(name for name in SONG if name in undated.columns)], F.col("_copies")
+    order, copies = [user, *(name for name in SONG if name in undated.columns), "_tie"], F.col("_copies")
     counted = undated.groupBy(*undated.columns).agg(F.count("*").alias("_copies"))
-    ranged = counted.repartitionByRange(*order, F.xxhash64(*undated.columns))
+    tie_break = F.xxhash64(F.struct(*undated.columns).cast("string"))
+    ranged = counted.withColumn("_tie", tie_break).repartitionByRange(*order)
     distinct = materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
     def copies_before(groups: Sequence[str], ordering: Sequence[str]) -> Column:
@@ -237,7 +238,7 @@ def _number_undated(undated: DataFrame, user: str, profiles: DataFrame | None) -
         .transform(_keep_known, profiles, user)
         .select(user, "_range", copies_before([user], ["_range"]).alias("_range_start"))
     )
-    placed = distinct.withColumn("_place", copies_before([user, "_range"], [*order, *undated.columns]))
+    placed = distinct.withColumn("_place", copies_before([user, "_range"], order))
     before = F.col("_range_start") + F.col("_place")
     # A much-copied row is expanded in two steps with a shuffle between, so that many tasks share it.
     chunks = placed.join(ranges, [user, "_range"]).select(
