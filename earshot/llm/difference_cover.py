@@ -13,9 +13,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.anchors import Anchors, covered, marked_spans, repeated_ranges
+from earshot.llm.anchors import Anchors, covered, marked_spans, merge_ranges, repeated_ranges
 from earshot.llm.batches import map_documents, text_bytes
 from earshot.llm.hashing import slice_hashes
+from earshot.llm.steps import store
 
 # Perfect difference sets by period: the sparsest covers there are.
 COVERS = {
@@ -30,6 +31,7 @@ COVERS = {
     91: (0, 1, 3, 9, 27, 49, 56, 61, 77, 81),
 }
 
+_EXTENSIONS = "doc_id long, text binary, offset int, longest binary"
 _RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start: int, stop: int>>, text binary"
 
 
@@ -41,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
     and as ``text`` the kept words joined by single spaces.
 
     Anchors are hashed at cover positions only. Each one that occurs twice is then extended both
-    ways, to all the windows that hold it. Extensions meet by their 128-bit hash rather than pair by
+    ways, to all the windows that hold it. Those meet by their 128-bit hash rather than pair by
     pair, so the cost follows the amount of repeated text and not the square of its copies.
 
     Null, empty and short texts lose nothing; long ones are read whole. A repeated row is a second
@@ -52,7 +54,10 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
     period = max(period for period in COVERS if period <= max(2 * window_words // 3, 1))
     texts = text_bytes(docs)
     anchored = repeated_ranges(texts, partial(_cover_anchors, window_words, period))
-    repeated = repeated_ranges(texts.join(anchored, "doc_id"), partial(_extensions, window_words), lanes=2)
+    extended = map_documents(texts.join(anchored, "doc_id"), partial(_extensions, window_words), _EXTENSIONS)
+    # Copies mostly share their longest word. Side by side, they are matched before the next shuffle.
+    extended = store(extended.hint("rebalance", "longest").sortWithinPartitions("longest").drop("longest"))
+    repeated = repeated_ranges(extended, partial(_windows, window_words), lanes=2)
     result = map_documents(texts.join(repeated, "doc_id", "left"), partial(_cut, window_words), _RESULT)
     return result.withColumn("text", F.col("text").cast("string"))
 
@@ -76,11 +81,19 @@ def _cover_anchors(window: int, period: int, text: bytes) -> Anchors:
     return hashes, np.maximum(places - period + 1, 0), np.minimum(places + 1, window_count)
 
 
-def _extensions(window: int, text: bytes, starts: np.ndarray, stops: np.ndarray) -> Anchors:
-    """Hash the windows around repeated anchors; each stands for its own start."""
-    spaced, offsets = _spaced_words(text)
-    places = np.flatnonzero(covered(max(len(offsets) - window, 0), starts, stops))
-    return slice_hashes(spaced, offsets[places], offsets[places + window], lanes=2), places, places + 1
+def _extensions(window: int, doc_id: int, text: bytes, starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple]:
+    """Yield the stretches of words that the windows around repeated anchors span."""
+    words = text.split()
+    for start, stop in zip(*merge_ranges(starts, stops)):
+        stretch = words[start : stop + window - 1]
+        yield doc_id, b" ".join(stretch), start, max(stretch, key=len, default=b"")
+
+
+def _windows(window: int, stretch: bytes, offset: int) -> Anchors:
+    """Hash every window of a stretch; each stands for its own start in the document."""
+    spaced, offsets = _spaced_words(stretch)
+    places = offset + np.arange(len(offsets) - window)
+    return slice_hashes(spaced, offsets[:-window], offsets[window:], lanes=2), places, places + 1
 
 
 def _cut(window: int, doc_id: int, text: bytes, starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple]:
