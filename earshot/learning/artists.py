@@ -48,14 +48,14 @@ def recommend_artists(
 
 
 def _numbered(counts: DataFrame, key: str, number: str) -> DataFrame:
-    """Give each key a ``number`` from 0, the same in every run, and the count of its ``partners``."""
+    """Give each key a ``number`` from 0 that is the same in every run."""
     shelf = F.pmod(F.xxhash64(key), F.lit(_SHELVES)).alias("shelf")
-    keys = counts.groupBy(key).agg(F.count("*").alias("partners")).select("*", shelf)
+    keys = counts.select(key).distinct().select(key, shelf)
     so_far = F.sum("count").over(Window.orderBy("shelf"))
     shelves = keys.groupBy("shelf").count().select("shelf", so_far.alias("shelf_end"))
     place = F.col("shelf_end") - F.row_number().over(Window.partitionBy("shelf").orderBy(key))
     shelved = keys.join(F.broadcast(shelves), "shelf")
-    return materialize(shelved.select(key, "partners", place.cast("int").alias(number)))
+    return materialize(shelved.select(key, place.cast("int").alias(number)))
 
 
 def _fit(heard: DataFrame, factors: int, iterations: int) -> ALSModel:
