@@ -20,12 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.anchors import Anchors, covered, marked_ranges, marked_spans, repeated_ranges
+from earshot.llm.anchors import Anchors, covered, marked_ranges, marked_spans, merge_ranges, repeated_ranges
 from earshot.llm.batches import map_documents, map_groups, run_heads, text_bytes
 from earshot.llm.hashing import GOLDEN, slice_hashes
 from earshot.llm.steps import store
 from earshot.operators.relational import join_lookup
 
+_STRETCHES = "text binary, doc_id long, place int"
 _ENTRIES = "phrase binary, following binary, doc_id long, place int"
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: int, stop: int>>, kept binary"
 
@@ -84,9 +85,9 @@ def remove_repeated_bytes(docs: DataFrame, match_bytes: int = 100, bucket_entrie
     a character; ``make_valid_utf8`` turns such bytes back into text.
 
     A trigger that occurs once has a bucket of one, which needs no sorting, so only hashes travel
-    for most of the corpus. Equal entries of the parse collapse into their earliest, which makes the
-    sorting proportional to the distinct content. A bucket that still has more than
-    ``bucket_entries`` is split further; that changes no result.
+    for most of the corpus. Equal stretches of the rest, and then equal entries of their parse, collapse
+    into the earliest, which makes the sorting proportional to the distinct content. A bucket that
+    still has more than ``bucket_entries`` is split further; that changes no result.
 
     Null, empty and short texts lose nothing; long ones are read whole. A repeated row is not earlier
     than itself. Rows that share an id lose the same positions, and rows without an id take no part.
@@ -95,7 +96,8 @@ def remove_repeated_bytes(docs: DataFrame, match_bytes: int = 100, bucket_entrie
         raise ValueError(f"A match needs at least one byte, got {match_bytes}.")
     parser, texts = Parser(match_bytes), text_bytes(docs)
     contested = repeated_ranges(texts, partial(_closing_triggers, parser))
-    parse = map_documents(texts.join(contested, "doc_id"), partial(_parse_entries, parser), _ENTRIES)
+    stretches = map_documents(texts.join(contested, "doc_id"), partial(_stretches, match_bytes), _STRETCHES)
+    parse = map_documents(store(_earliest(stretches)), partial(_parse_entries, parser), _ENTRIES)
     trigger = F.substring("phrase", -parser.trigger_bytes, parser.trigger_bytes)
     entries = store(_earliest(parse).withColumn("bucket", F.xxhash64(trigger)))
     buckets = _split_crowded(entries, parser, bucket_entries)
@@ -115,19 +117,25 @@ def _closing_triggers(parser: Parser, text: bytes) -> Anchors:
     return slice_hashes(text, places, places + parser.trigger_bytes), starts, stops
 
 
-def _parse_entries(parser: Parser, doc_id: int, text: bytes, *contested: np.ndarray) -> Iterator[tuple]:
-    """Yield the contested phrases, each with as much of the following parse as a match can reach."""
+def _stretches(match_bytes: int, doc_id: int, text: bytes, *contested: np.ndarray) -> Iterator[tuple]:
+    """Yield the stretches of a text that its contested matches span. They parse as they do within it."""
+    for start, stop in zip(*merge_ranges(*contested)):
+        yield text[start : stop + match_bytes - 1], doc_id, start
+
+
+def _parse_entries(parser: Parser, text: bytes, doc_id: int, offset: int) -> Iterator[tuple]:
+    """Yield the phrases of a stretch, each with as much of the following parse as a match can reach."""
     starts, places = parser.parse(text)
-    chosen = covered(len(text), *contested)[starts]
     trigger, match, first_places = parser.trigger_bytes, parser.match_bytes, {}
-    for start, place in zip(starts[chosen].tolist(), places[chosen].tolist()):
+    for start, place in zip(starts.tolist(), places.tolist()):
         first_places.setdefault((text[start : place + trigger], text[place + trigger : place + match]), place)
-    return ((*entry, doc_id, place) for entry, place in first_places.items())
+    return ((*entry, doc_id, offset + place) for entry, place in first_places.items())
 
 
-def _earliest(entries: DataFrame) -> DataFrame:
-    first = F.min(F.struct("doc_id", "place")).alias("first")
-    return entries.groupBy("phrase", "following").agg(first).select("phrase", "following", "first.*")
+def _earliest(rows: DataFrame) -> DataFrame:
+    """Of rows that differ only in ``doc_id`` and ``place``, keep the first in the corpus."""
+    content, first = rows.drop("doc_id", "place").columns, F.min(F.struct("doc_id", "place")).alias("first")
+    return rows.groupBy(*content).agg(first).select(*content, "first.*")
 
 
 def _split_crowded(entries: DataFrame, parser: Parser, most: int) -> DataFrame:
@@ -141,6 +149,7 @@ def _split_crowded(entries: DataFrame, parser: Parser, most: int) -> DataFrame:
         .withColumn("length", F.explode(F.sequence(parser.match_bytes - F.length("following"), F.length("phrase"))))
         .withColumn("phrase", F.substring("phrase", -length, length))
         .withColumn("following", F.substring("following", 1, parser.match_bytes - length))
+        .drop("bucket", "length")
     )
     split = _earliest(suffixes).withColumn("bucket", F.xxhash64("phrase", "following"))
     return join_lookup(entries, crowded, ["bucket"], "left_anti").unionByName(split)
