@@ -1,7 +1,7 @@
 """Grouping near-duplicate embeddings, compared within the leaves of a random-projection forest."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ def near_duplicate_vectors(
     spill: float = 0.25,
     miss_rate: float = 1e-4,
     sample_size: int = 8192,
+    trees_per_step: int = 2,
     seed: int = 0,
 ) -> DataFrame:
     """Group the vectors that chains of links join, a link being a cosine of ``threshold`` or more.
@@ -41,6 +42,7 @@ def near_duplicate_vectors(
     at the threshold never meet; closer pairs are missed far less. Links are verified in double
     precision. Equal vectors collapse first and overfull leaves are tiled. A task counts the links
     that no earlier tree finds and reports one group per vector, so pairs are never written out.
+    Searching ``trees_per_step`` trees at a time bounds the disk that their copies of the vectors take.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
     has a null or non-finite component. A repeated row is another copy.
@@ -59,8 +61,8 @@ def near_duplicate_vectors(
     )
 
     grow = partial(Forest.grow, cosine=threshold, spill=spill, miss_rate=miss_rate, seed=seed)
-    tiles = _leaf_tiles(_indexed(distinct.drop("same"), grow, leaf_size, sample_size), 4 * leaf_size)
-    found = store(map_groups(tiles, [*_LEAF, *TILE], partial(_compare, threshold), _FINDINGS))
+    routed = _indexed(distinct.drop("same"), grow, leaf_size, sample_size)
+    found = _search_leaves(routed, threshold, 4 * leaf_size, trees_per_step)
     roots = component_roots(found.select(F.col("node").alias("source"), "target"))
     groups = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -107,6 +109,16 @@ def _route(forests: dict[int, Forest], rows: pa.RecordBatch) -> list[pa.Array]:
     return [pa.array(column, pa.list_(pa.int64())) for column in (homes, leaves)]
 
 
+def _search_leaves(routed: DataFrame, threshold: float, block_rows: int, trees_per_step: int) -> DataFrame:
+    """Return what ``_compare_tile`` finds in all leaves of all trees."""
+    tiles, tree = _leaf_tiles(routed, block_rows), F.expr("shiftright(leaf, int(depth))")
+    tree_count, steps = routed.agg(F.max(F.size("homes"))).first()[0] or 1, []
+    for first in range(0, tree_count, trees_per_step):
+        own = tiles.where(tree.between(first, first + trees_per_step - 1))
+        steps.append(store(map_groups(own, [*_LEAF, *TILE], partial(_compare, threshold), _FINDINGS)))
+    return reduce(DataFrame.union, steps)
+
+
 def _leaf_tiles(routed: DataFrame, block_rows: int) -> DataFrame:
     visits = routed.withColumn("leaf", F.explode("leaves"))
     blocks = visits.groupBy(*_LEAF).agg(block_count(F.count("*"), block_rows).alias("blocks"))
