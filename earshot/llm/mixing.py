@@ -43,8 +43,8 @@ def plan_mix(
     Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target`` and ``copies``.
 
     Duels are held in a tree whose nodes take about ``fan_in`` fractions and pass one on, so a large
-    source spreads over many tasks. Only the root's fraction is rounded alone: every source ends
-    within one document of its target. Draws are hashes, so reruns agree under any partitioning.
+    source spreads over many tasks. The root's fraction goes to the nearest whole, so every source ends
+    within half a document of its target. Draws are hashes, so reruns agree under any partitioning.
 
     Null is a source like any other; one without a positive weight or without words gets no copies.
     Null and empty texts have size 0. Rows that share a source and an id, even a null one, are taken
@@ -75,7 +75,8 @@ def plan_mix(
         F.pmod(F.xxhash64("doc_id", F.lit(seed)), "leaves").alias("node"),
     )
     rounded = _reduce_by_duels(fractions, most_leaves or 1, fan_in, seed)
-    copies = F.floor(rate) + (_draw(seed, "last") < F.col("chance")).cast("int")
+    bar = F.when(F.col("size") > 0, 0.5).otherwise(_draw(seed, "wordless"))
+    copies = F.floor(rate) + (F.col("chance") > bar).cast("int")
     return rounded.select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 

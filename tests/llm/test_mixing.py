@@ -32,7 +32,7 @@ def test_duels_keep_every_expectation_and_the_total():
     assert (~np.isin(outcomes, (0, 1))).sum(axis=1).max() == 1
 
 
-def test_sources_end_within_one_document_of_their_targets_under_any_partitioning(spark):
+def test_sources_end_within_half_a_document_of_their_targets_under_any_partitioning(spark):
     draw = random.Random(0)
     counts = {"Z": 900, "a": 3, "b": 150, "é": 200, "😀": 100, None: 400}
     sources = [source for source, count in counts.items() for _ in range(count)]
@@ -46,7 +46,7 @@ def test_sources_end_within_one_document_of_their_targets_under_any_partitioning
     for source, target in reshared_targets(sizes, weights).items():
         own = [row for row in plan if row.source == source]
         assert {row.source_size for row in own} == {sizes[source]} and own[0].target == pytest.approx(target)
-        assert abs(sum(row.size * row.copies for row in own) - target) < 40
+        assert abs(sum(row.size * row.copies for row in own) - target) < 20
         assert all(abs(row.copies - target / sizes[source]) < 1 for row in own)
     assert sorted(plan_mix(docs.repartition(7), cyclic_weights(docs), fan_in=12).collect()) == sorted(plan)
 
