@@ -1,6 +1,7 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,9 @@ from tests.support import SimulatedStop
 
 # Thousands of tiny Spark jobs gain nothing from the optimizing compiler.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+if sys.platform == "linux":
+    # Hadoop starts a shell command for every local file that it creates.
+    _QUICK_START += " -Djdk.lang.Process.launchMechanism=VFORK"
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +32,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.codegen.useIdInClassName", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
