@@ -5,24 +5,31 @@ that matter. Here a class keeps its own count only for an n-gram that *tells* th
 other bigram backs off to the unigram, and any other unigram gets the class's share of the pooled
 count. The discounts of both classes go to one shared continuation distribution.
 
-Arrays of counts and probabilities have a column for each class.
+``P(token | context) = mass[context, token] + backoff[context] * unigram[token]``. Its logarithm is a
+sum of weights for the token, the context and the bigram, and the models are kept as those weights.
 """
 
-import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.batches import joined_columns, map_blocks
-from earshot.llm.hashing import token_hashes
 from earshot.llm.steps import store
-
-# Long words come in pieces, so that an unseen form backs off to the stem that it shares with others.
-_TOKEN = re.compile(r"\w{1,5}")
-_TOKEN_BITS = 31
-_TEXT_START = 0
+from earshot.llm.term_weights import (
+    CLASSES,
+    FIRST_CONTEXT,
+    FIRST_TOKEN,
+    TEXT_START,
+    TOKEN_BITS,
+    TermWeights,
+    bigram_ids,
+    by_class,
+    token_ids,
+)
+from earshot.operators.relational import join_lookup
 
 
 @dataclass(frozen=True)
@@ -30,123 +37,121 @@ class Smoothing:
     """How counts become probabilities.
 
     An n-gram is telling if its rates in the classes differ by a factor of ``min_ratio``, with a G
-    statistic of ``min_evidence``; the default is exceeded by chance once in 10,000. The model keeps
-    the ``max_terms`` most frequent n-grams of each order, which bounds its size.
+    statistic of ``min_evidence``; the default is exceeded by chance once in 10,000.
     """
 
     discount: float = 0.75
     min_ratio: float = 6.0
     min_evidence: float = 15.1
-    max_terms: int = 250_000
-
-    def telling(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """Mark the rows of counts whose rates, out of the classes' totals, clearly differ."""
-        totals = np.maximum(totals, 1e-9)
-        expected = counts.sum(axis=1, keepdims=True) * totals / totals.sum(axis=-1, keepdims=True)
-        evidence = 2 * (counts * np.log(np.maximum(counts, 1) / np.maximum(expected, 1e-30))).sum(axis=1)
-        rates = counts / totals
-        return (evidence >= self.min_evidence) & (rates.max(axis=1) >= self.min_ratio * rates.min(axis=1))
-
-
-@dataclass(frozen=True)
-class ClassModels:
-    """Both models, as sorted keys with aligned rows of values. The last row stands for unknown keys.
-
-    ``P(token | context) = bigram_mass[context, token] + backoff[context] * unigram[token]``.
-    """
 
-    tokens: np.ndarray
-    unigram: np.ndarray
-    backoff: np.ndarray
-    bigrams: np.ndarray
-    bigram_mass: np.ndarray
+    def discounted(self, count: Column) -> Column:
+        """Return what is left of a count after the discount."""
+        return F.greatest(count - self.discount, F.lit(0.0))
 
-    def probabilities(self, ids: np.ndarray) -> np.ndarray:
-        """Return each class's probability of every token but the first, given the one before it."""
-        rows = _rows_of(ids, self.tokens)
-        own = self.bigram_mass[_rows_of(_bigram_ids(ids), self.bigrams)]
-        return own + self.backoff[rows[:-1]] * self.unigram[rows[1:]]
-
-    def log_likelihoods(self, text: bytes) -> np.ndarray | None:
-        """Return each class's log-likelihood per token, or None for a text without tokens."""
-        ids = token_ids(text)
-        return np.log(self.probabilities(ids)).mean(axis=0) if len(ids) > 1 else None
-
-
-def token_ids(text: bytes) -> np.ndarray:
-    """Return a mark for the start of the text, then the hashed id of each lower-cased token."""
-    hashes = token_hashes(_TOKEN.findall(text.decode(errors="replace").lower()))
-    return np.concatenate([[_TEXT_START], (hashes >> (64 - _TOKEN_BITS)).astype(np.int64)])
+    def telling(self, counts: Sequence[Column], totals: Sequence[Column | int]) -> Column:
+        """Tell whether the rates of an n-gram, its counts out of the classes' totals, clearly differ."""
+        totals = [F.greatest(F.lit(total), F.lit(1e-9)) for total in totals]
+        rates, pooled_rate = [count / total for count, total in zip(counts, totals)], sum(counts) / sum(totals)
+        evidence = 2 * sum(
+            F.when(count > 0, count * F.log(rate / pooled_rate)).otherwise(0.0) for count, rate in zip(counts, rates)
+        )
+        return (evidence >= self.min_evidence) & (F.greatest(*rates) >= self.min_ratio * F.least(*rates))
 
 
-def fit_class_models(examples: DataFrame, smoothing: Smoothing) -> ClassModels:
+def fit_class_models(examples: DataFrame, smoothing: Smoothing, broadcast_terms: int) -> TermWeights:
     """Estimate the models from rows of ``label`` (0 or 1) and ``text`` as bytes.
 
     Every n-gram is counted once for each distinct token that precedes it in its class. These are the
-    continuation counts of Kneser-Ney, and with them thousands of copies of a text weigh as one.
+    continuation counts of Kneser-Ney, and with them thousands of copies of a text weigh as one. No
+    n-gram is pruned. The result's ``per_token`` means are the log-likelihoods per token.
     """
-    trigrams = map_blocks(examples.select("label", "text"), _trigrams, "label int, before int, bigram long")
-    by_class = [F.count_if(F.col("label") == label).alias(f"count_{label}") for label in (0, 1)]
-    bigrams = store(trigrams.distinct().groupBy(F.col("bigram").alias("key")).agg(*by_class))
-
-    key, is_context = F.col("key"), F.col("is_context")
-    roles = F.stack(F.lit(2), F.shiftright(key, _TOKEN_BITS), F.lit(True), key % 2**_TOKEN_BITS, F.lit(False))
-    tokens = (
-        bigrams.select(roles.alias("key", "is_context"), "count_0", "count_1")
-        .groupBy("key")
-        .agg(
-            *[F.count_if(~is_context & (F.col(f"count_{label}") > 0)).alias(f"count_{label}") for label in (0, 1)],
-            *[F.sum(is_context.cast("int") * F.col(f"count_{label}")).alias(f"followers_{label}") for label in (0, 1)],
-        )
-    )
-    return _smooth(*[_most_frequent(counts, smoothing.max_terms) for counts in (tokens, bigrams)], smoothing)
-
-
-def _bigram_ids(ids: np.ndarray) -> np.ndarray:
-    return ids[:-1] << _TOKEN_BITS | ids[1:]
+    bigrams = store(_bigram_counts(examples))
+    tokens, unknown = _with_unigrams(store(_token_counts(bigrams)), smoothing)
+    gains = [F.log(F.col(f"unigram_{label}") / unknown[label]) for label in CLASSES]
+    priority = F.floor(F.log2(F.col("count_0") + F.col("count_1") + 1))
+    weights = _weights(tokens, F.col("token") + FIRST_TOKEN, gains, priority)
+    weights = weights.union(_pair_weights(bigrams, tokens, smoothing))
+    return TermWeights.hold(store(weights), np.log(unknown).tolist(), broadcast_terms)
 
 
 def _trigrams(block: list[tuple]) -> list[np.ndarray]:
     texts = [(label, token_ids(text)) for label, text in block]
     return joined_columns(
-        (np.full(len(ids) - 1, label), np.concatenate([[_TEXT_START], ids])[:-2], _bigram_ids(ids))
+        (np.full(len(ids) - 1, label), np.concatenate([[TEXT_START], ids])[:-2], bigram_ids(ids))
         for label, ids in texts
     )
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> np.ndarray:
-    """Return the top rows as a matrix in order of key, and then a row of zeros under the greatest key."""
-    top = counts.orderBy((F.col("count_0") + F.col("count_1")).desc(), "key").limit(limit)
-    table = store(top).toArrow().sort_by("key")
-    unknown = [np.iinfo(np.int64).max] + [0] * (table.num_columns - 1)
-    return np.vstack([np.column_stack([column.to_numpy() for column in table.columns]), unknown])
+def _bigram_counts(examples: DataFrame) -> DataFrame:
+    trigrams = map_blocks(examples.select("label", "text"), _trigrams, "label int, before int, bigram long")
+    counts = [F.count_if(F.col("label") == label).alias(f"count_{label}") for label in CLASSES]
+    return trigrams.distinct().groupBy("bigram").agg(*counts)
+
+
+def _with_ends(bigrams: DataFrame) -> DataFrame:
+    bigram = F.col("bigram")
+    return bigrams.withColumns({"context": F.shiftright(bigram, TOKEN_BITS), "token": bigram % 2**TOKEN_BITS})
+
 
+def _token_counts(bigrams: DataFrame) -> DataFrame:
+    """Return per ``token`` and class the ``count`` of its contexts, and the ``followers`` that it is a context of."""
+    roles = F.stack(F.lit(2), "context", F.lit(True), "token", F.lit(False)).alias("token", "leads")
+    leads, counts = F.col("leads"), by_class("count")
+    return (
+        _with_ends(bigrams)
+        .select(roles, *counts)
+        .groupBy("token")
+        .agg(
+            *[F.count_if(~leads & (counts[label] > 0)).alias(f"count_{label}") for label in CLASSES],
+            *[F.sum(leads.cast("int") * counts[label]).alias(f"followers_{label}") for label in CLASSES],
+        )
+    )
 
-def _rows_of(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    rows = np.searchsorted(keys, wanted)
-    return np.where(keys[rows] == wanted, rows, -1)
 
+def _with_unigrams(tokens: DataFrame, smoothing: Smoothing) -> tuple[DataFrame, list[float]]:
+    """Add each class's ``unigram``; also return the probability that each gives an unknown token.
 
-def _smooth(tokens: np.ndarray, bigrams: np.ndarray, smoothing: Smoothing) -> ClassModels:
-    token_keys, continuations, followers = tokens[:, 0].copy(), tokens[:, 1:3], tokens[:, 3:]
-    contexts = _rows_of(bigrams[:, 0] >> _TOKEN_BITS, token_keys)
-    own = smoothing.telling(bigrams[:, 1:], followers[contexts]) & (contexts >= 0)
-    own[-1] = True
-    mass = np.maximum(bigrams[own, 1:] - smoothing.discount, 0) / np.maximum(followers[contexts[own]], 1)
-    backoff = np.ones(followers.shape)
-    np.subtract.at(backoff, contexts[own], mass)
-    return ClassModels(token_keys, _unigrams(continuations, smoothing), backoff, bigrams[own, 0], mass)
+    A class's discounted counts are interpolated with the shared model, and that with the uniform one.
+    """
 
+    def sums(*values: Column) -> list[float]:
+        return [value or 0 for value in tokens.agg(*map(F.sum, values)).first()]
 
-def _unigrams(counts: np.ndarray, smoothing: Smoothing) -> np.ndarray:
-    """Interpolate each class's discounted counts with the shared model, and that with the uniform one."""
+    counts = by_class("count")
+    pooled = smoothing.discounted(sum(counts))
+    vocabulary, pooled_total, *totals = sums(F.lit(1), pooled, *counts)
+    uniform = (1 - pooled_total / max(sum(totals), 1)) / (vocabulary + 1)
+    shared = pooled / max(sum(totals), 1) + uniform
+
+    own, unigrams, unknown = smoothing.telling(counts, totals), {}, []
+    for label, count in enumerate(counts):
+        own_total, in_class, in_both, shared_total = sums(
+            F.when(own, smoothing.discounted(count)), *[F.when(~own, value) for value in (count, sum(counts), pooled)]
+        )
+        share, total = in_class / max(in_both, 1), max(totals[label], 1)
+        left_over = 1 - (own_total + share * shared_total) / total
+        mass = F.when(own, smoothing.discounted(count)).otherwise(share * pooled) / total
+        unigrams[f"unigram_{label}"] = mass + left_over * shared
+        unknown.append(left_over * uniform)
+    return tokens.withColumns(unigrams), unknown
+
+
+def _pair_weights(bigrams: DataFrame, tokens: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """Return the weights of the telling bigrams and of their contexts; all others weigh nothing."""
+    counts, followers, backoffs, unigrams = map(by_class, ("count", "followers", "backoff", "unigram"))
+    followed = tokens.select(F.col("token").alias("context"), *followers)
+    telling = store(join_lookup(_with_ends(bigrams), followed, ["context"]).where(smoothing.telling(counts, followers)))
+
+    kept, totals = map(smoothing.discounted, counts), [F.greatest(total, F.lit(1)) for total in followers]
+    masses, left_over = zip(*[(own / total, 1 - F.sum(own) / F.max(total)) for own, total in zip(kept, totals)])
+    contexts = telling.groupBy("context").agg(*[left_over[label].alias(f"backoff_{label}") for label in CLASSES])
+    pairs = join_lookup(join_lookup(telling, contexts, ["context"]), tokens.select("token", *unigrams), ["token"])
+    gains = [F.log1p(mass / (backoff * unigram)) for mass, backoff, unigram in zip(masses, backoffs, unigrams)]
+    above_any_token = F.lit(64)
+    return _weights(pairs, F.col("bigram"), gains, above_any_token).union(
+        _weights(contexts, F.col("context") + FIRST_CONTEXT, [F.log(share) for share in backoffs], above_any_token)
+    )
 
-    def interpolated(discounted: np.ndarray, totals: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        mass = np.maximum(discounted, 0) / np.maximum(totals, 1)
-        return mass + (1 - mass.sum(axis=0)) * lower
 
-    pooled, totals = counts.sum(axis=1, keepdims=True) - smoothing.discount, counts.sum(axis=0)
-    shared = interpolated(pooled, totals.sum(), 1 / len(counts))
-    own = smoothing.telling(counts, totals)
-    shares = counts[~own].sum(axis=0) / max(counts[~own].sum(), 1)
-    return interpolated(np.where(own[:, None], counts - smoothing.discount, shares * pooled), totals, shared)
+def _weights(rows: DataFrame, term: Column, weights: Sequence[Column], priority: Column) -> DataFrame:
+    return rows.select(term, *weights, priority).toDF("term", "weight_0", "weight_1", "priority")

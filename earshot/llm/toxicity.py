@@ -1,20 +1,17 @@
 """Scoring toxicity by how much likelier a text is under a model of toxic text than of ordinary text."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import map_documents, text_bytes
-from earshot.llm.kneser_ney import ClassModels, Smoothing, fit_class_models
+from earshot.llm.batches import text_bytes
+from earshot.llm.kneser_ney import Smoothing, fit_class_models
 from earshot.llm.steps import store
+from earshot.llm.term_weights import TermWeights
 from earshot.operators.relational import broadcast_if_few, require_columns
 
-_SCORES = "doc_id long, score double, ordinary_log_likelihood double, toxic_log_likelihood double"
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -23,28 +20,36 @@ class ToxicityModel:
     The margin is the toxic log-likelihood per token less the ordinary one. At ``cut`` the score is 0.5.
     """
 
-    models: ClassModels
+    models: TermWeights
     cut: float
     slope: float
 
-    def assess(self, text: bytes) -> tuple[float, float | None, float | None]:
-        """Return a text's score and its two log-likelihoods; without tokens it scores 0 and has none."""
-        likelihoods = self.models.log_likelihoods(text)
-        if likelihoods is None:
-            return 0.0, None, None
-        ordinary, toxic = likelihoods.tolist()
-        logit = self.slope * (toxic - ordinary - self.cut)
-        return float(np.exp(-np.logaddexp(0, -logit))), ordinary, toxic
+    def assess(self, docs: DataFrame) -> DataFrame:
+        """Return each ``row`` with its ``score`` and both log-likelihoods; without tokens it scores 0 and has none."""
+        score = 1 / (1 + F.exp(self.slope * (self.cut - _margin())))
+        return self.models.per_token(docs).select(
+            "row",
+            F.coalesce(score, F.lit(0.0)).alias("score"),
+            F.col("mean_0").alias("ordinary_log_likelihood"),
+            F.col("mean_1").alias("toxic_log_likelihood"),
+        )
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, examples_per_class: int = 10_000, smoothing: Smoothing = Smoothing()
+    docs: DataFrame,
+    labels: DataFrame,
+    examples_per_class: int = 10_000,
+    smoothing: Smoothing = Smoothing(),
+    broadcast_terms: int = 2_000_000,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks, by ``doc_id``, as ``toxic`` (1) or not (0).
 
     At most ``examples_per_class`` of each class are used, chosen by a hash of their id so that reruns
     agree. Null ids and other labels are ignored; a document labelled both ways counts as toxic. With
     no toxic example every score is 0, and with only toxic ones every text with a token scores 1.
+
+    The models keep every word of their examples. Up to ``broadcast_terms`` of their terms, at 24 bytes
+    each, go to the tasks that score, and any others are joined; the scores are the same.
     """
     require_columns(labels, "doc_id", "toxic")
     texts, label = text_bytes(docs), F.col("toxic").cast("int")
@@ -60,7 +65,7 @@ def fit_toxicity(
         for kind in (0, 1)
     )
     examples = store(texts.join(broadcast_if_few(ordinary.union(toxic), 2 * examples_per_class), "doc_id"))
-    models = fit_class_models(examples, smoothing)
+    models = fit_class_models(examples, smoothing, broadcast_terms)
     return ToxicityModel(models, *_calibrate(*_margins(examples, models), np.array(class_sizes)))
 
 
@@ -68,33 +73,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return per row ``doc_id``, a ``score`` from 0 to 1, and both log-likelihoods per token.
 
     The score depends on the whole text and on nothing else, so repeated rows agree and ids may be
-    null. Null and empty texts score 0. This is one scan without a shuffle.
+    null. Null and empty texts score 0. With a model that is broadcast whole, nothing is shuffled.
     """
-    return map_documents(text_bytes(docs), lambda doc_id, text: [(doc_id, *model.assess(text))], _SCORES)
+    return model.assess(text_bytes(docs)).select("row.doc_id", "*").drop("row")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Return the rows whose ``text`` scores below ``threshold``, with all their columns."""
+    require_columns(docs, "text")
+    return model.assess(docs).where(F.col("score") < threshold).select("row.*")
 
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([model.assess(text.as_py() or b"")[0] for text in texts], pa.float64())
 
-    return docs.where(score(F.col("text").cast("binary")) < threshold)
+def _margin() -> Column:
+    return F.col("mean_1") - F.col("mean_0")
 
 
-def _margins(examples: DataFrame, models: ClassModels) -> tuple[np.ndarray, np.ndarray]:
+def _margins(examples: DataFrame, models: TermWeights) -> tuple[np.ndarray, np.ndarray]:
     """Return the margin and the label of each example that has tokens, in order of margin."""
-
-    def margin(doc_id: int, text: bytes, label: int) -> Iterator[tuple]:
-        likelihoods = models.log_likelihoods(text)
-        if likelihoods is not None:
-            yield doc_id, label, likelihoods[1] - likelihoods[0]
-
-    margins = map_documents(examples, margin, "doc_id long, label int, margin double")
-    table = margins.groupBy("doc_id", "label").agg(F.max("margin").alias("margin")).toArrow()
-    table = table.sort_by([("margin", "ascending"), ("label", "ascending")])
+    margins = models.per_token(examples).groupBy("row.doc_id", "row.label").agg(F.max(_margin()).alias("margin"))
+    table = margins.toArrow().drop_null().sort_by([("margin", "ascending"), ("label", "ascending")])
     return table["margin"].to_numpy(), table["label"].to_numpy()
 
 

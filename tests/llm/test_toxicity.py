@@ -1,15 +1,15 @@
-"""Toxicity scores, against a hand-computed model and held-out labels. The insults here are made up."""
+"""Toxicity scores, against a plain Python model and held-out labels. The insults here are made up."""
 
 import random
 
 import numpy as np
 import pytest
 
-from earshot.llm.kneser_ney import Smoothing, _unigrams, token_ids
 from earshot.llm.queries import toxicity_scores
 from earshot.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from earshot.sources.tables import read_table
 from tests.llm.corpora import by_id, documents, prose
+from tests.llm.plain_kneser_ney import PlainModels
 from tests.support import frame
 
 LABELS = "doc_id long, toxic int"
@@ -22,14 +22,27 @@ def text(seed, *inserted):
     return " ".join(words)
 
 
+# Toxic texts hold a rude word, or two harmless words side by side. One is copied 500 times.
+EXAMPLES = [
+    *[(i, text(i, "get", "bent") if i % 2 else text(i, f"r{i}"), 0) for i in range(400)],
+    *[(i, text(i, "grobnik" if i % 2 else "get bent"), 1) for i in range(400, 600)],
+    *[(i, text(1, "grobnik", "teapot"), 1) for i in range(600, 1100)],
+]
+
+
+def fitted(spark, **options):
+    labels = [(doc_id, label) for doc_id, _, label in EXAMPLES] + [(None, 1), (1, None), (2, 7), (5000, 1), (401, 0)]
+    return fit_toxicity(documents(spark, [row[:2] for row in EXAMPLES]), frame(spark, labels, LABELS), **options)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    """Toxic texts hold a rude word, or two harmless words side by side. One is copied 500 times."""
-    rows = [(i, text(i, "get", "bent") if i % 2 else text(i), 0) for i in range(400)]
-    rows += [(i, text(i, "grobnik" if i % 2 else "get bent"), 1) for i in range(400, 600)]
-    rows += [(i, text(1, "grobnik", "teapot"), 1) for i in range(600, 1100)]
-    labels = [(doc_id, label) for doc_id, _, label in rows] + [(None, 1), (1, None), (2, 7), (5000, 1), (401, 0)]
-    return fit_toxicity(documents(spark, [row[:2] for row in rows]), frame(spark, labels, LABELS))
+    return fitted(spark)
+
+
+@pytest.fixture(scope="module")
+def plain():
+    return PlainModels([row[1:] for row in EXAMPLES])
 
 
 def test_words_unseen_forms_and_word_pairs_are_caught_but_copies_teach_nothing(spark, model):
@@ -39,20 +52,27 @@ def test_words_unseen_forms_and_word_pairs_are_caught_but_copies_teach_nothing(s
     assert [scores[i] >= 0.5 for i in range(6)] == [True, True, True, False, False, False]
 
 
-@pytest.mark.parametrize("context", [b"get", b"grobn", b"never"])
-def test_each_class_is_a_probability_distribution(model, context):
-    following = [*model.models.tokens[:-1], 1]
-    ids = np.column_stack([np.full(len(following), token_ids(context)[-1]), following]).ravel()
-    assert model.models.probabilities(ids)[::2].sum(axis=0) == pytest.approx([1, 1])
-
-
-def test_unigrams_by_hand():
-    """The first token is telling; the others share their pooled counts three to one."""
-    counts = np.array([[0, 20], [27, 9], [3, 1]])
-    shared = (np.array([20, 36, 4]) - 0.75) / 60 + 2.25 / 60 / 3
-    ordinary = np.array([0, 0.75 * 35.25, 0.75 * 3.25]) / 30 + 1.125 / 30 * shared
-    toxic = np.array([19.25, 0.25 * 35.25, 0.25 * 3.25]) / 30 + 1.125 / 30 * shared
-    assert _unigrams(counts, Smoothing()) == pytest.approx(np.column_stack([ordinary, toxic]))
+@pytest.mark.parametrize("context", ["get", "grobn", "never"])
+def test_each_class_is_a_probability_distribution(spark, model, plain, context):
+    """The mark for a text's start follows nothing, so it is as likely as an unknown token."""
+    texts = [context, *[f"{context} {token}" for token in plain.tokens - {"^"}], f"{context} other"]
+    scores = score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id")
+    alone, *pairs = np.array(scores.select("ordinary_log_likelihood", "toxic_log_likelihood").collect())
+    following = np.exp(2 * np.array(pairs) - alone)
+    start_mark = following[-1]
+    assert following.sum(axis=0) + start_mark == pytest.approx([1, 1])
+
+
+@pytest.mark.parametrize("broadcast_terms", [0, 400, 10_000])
+def test_likelihoods_equal_the_plain_model_however_many_terms_are_broadcast(spark, plain, broadcast_terms):
+    model = fitted(spark, broadcast_terms=broadcast_terms)
+    assert len(model.models.held.terms) <= broadcast_terms + 1
+    assert (model.models.rest is None) == (broadcast_terms == 10_000)
+    texts = [*[text(7, "get bent", "r2 r2")] * 3, "grobnik r4 get", "r6", "never seen", "", None]
+    docs = documents(spark, enumerate(texts))
+    found = by_id(score_toxicity(docs, model), "ordinary_log_likelihood", "toxic_log_likelihood")
+    assert found == {i: pytest.approx(plain.log_likelihoods(words), abs=1e-9) for i, words in enumerate(texts)}
+    assert sorted(row.doc_id for row in drop_toxic(docs.where("doc_id NOT IN (4, 5)"), model).collect()) == [6, 7]
 
 
 def test_odd_rows(spark, model):
