@@ -1,8 +1,10 @@
-"""Licence recognition on made-up documents that quote standard notices."""
+"""Licence recognition on made-up documents that quote standard notices, and on the tables."""
 
 import textwrap
 
 from earshot.llm.licences import scan_licences
+from earshot.llm.queries import declared_licences
+from earshot.sources.tables import read_table
 from tests.llm.corpora import by_id, documents, prose
 
 GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -63,3 +65,17 @@ def test_odd_rows(spark):
     found = sorted((row.doc_id or 0, row.sentences) for row in scan_licences(documents(spark, rows)).collect())
     assert found == [(0, ["NOTICE:MIT"]), (1, []), (2, []), (3, ["NOTICE:MIT"]), *[(4, ["NOTICE:MIT"])] * 2]
     assert scan_licences(documents(spark, [])).collect() == []
+
+
+def test_exactly_the_notices_in_the_tables_are_found(spark, data_dir):
+    wordings = {
+        "Apache-2.0": "Apache License, Version 2.0",
+        "CC-BY-NC-4.0": "CC BY-NC 4.0",
+        "GPL-3.0-only": "GNU General Public License, version 3",
+        "LicenseRef-All-Rights-Reserved": "All rights reserved",
+        "MIT": "MIT License",
+    }
+    texts = by_id(read_table(spark, data_dir, "documents"), "text")
+    expected = {i: [name for name, wording in wordings.items() if wording in (text or "")] for i, text in texts.items()}
+    assert by_id(declared_licences(spark, data_dir), "licences") == expected
+    assert {name for names in expected.values() for name in names} == set(wordings)

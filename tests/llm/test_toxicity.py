@@ -75,6 +75,12 @@ def test_likelihoods_equal_the_plain_model_however_many_terms_are_broadcast(spar
     assert sorted(row.doc_id for row in drop_toxic(docs.where("doc_id NOT IN (4, 5)"), model).collect()) == [6, 7]
 
 
+def test_filtering_weighs_each_text_once_and_shuffles_nothing(spark, model, data_dir, capsys):
+    drop_toxic(read_table(spark, data_dir, "documents"), model).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("held_sums(") == 1 and "Exchange" not in plan
+
+
 def test_odd_rows(spark, model):
     rude_ending = " ".join(prose(1, 100_000, 300)) + " grobnik" * 5000
     docs = documents(spark, [(1, None), (2, ""), (3, "?!"), (None, "grobnik"), (4, rude_ending), *[(5, text(9))] * 2])
