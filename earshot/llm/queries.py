@@ -16,6 +16,7 @@ from earshot.llm.minmax_hash import near_duplicate_groups
 from earshot.llm.mixing import cyclic_weights, plan_mix
 from earshot.llm.prefix_free import remove_repeated_bytes
 from earshot.llm.sharding import assign_shards, stored_size
+from earshot.llm.steps import store
 from earshot.llm.toxicity import fit_toxicity, score_toxicity
 from earshot.sources.tables import read_table
 
@@ -130,7 +131,7 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = ["lang", "source", "n_chars"]
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
     docs = read_table(spark, data_dir, "documents").select("doc_id", *dimensions, stored_size().alias("size"), checksum)
-    return assign_shards(docs, dimensions, shards=8).select(
+    return assign_shards(store(docs), dimensions, shards=8).select(
         *("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )

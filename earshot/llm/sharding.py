@@ -30,16 +30,18 @@ def assign_shards(
     within one document of equal instead. Rows in one cell follow a hash of their ``doc_id``, so a
     crowded cell spreads over tasks and shards, and reruns agree. Whole rows are shuffled once.
 
-    Nulls sort first in every dimension. Repeated rows get slots of their own, and by ``size`` count as
-    one document. Columns already named ``shard`` or ``slot`` are replaced; all others stay.
+    Nulls sort first in every dimension, and a row without an id is placed by a hash of all its values.
+    Repeated rows get slots of their own, and by ``size`` count as one document. Columns already named
+    ``shard`` or ``slot`` are replaced; all others stay. An empty table gives no rows.
     """
     require_columns(docs, "doc_id", *dimensions)
     if shards < 1 or not 0 < len(dimensions) * bits < 64:
         raise ValueError(f"Cannot cut {shards} shards along {len(dimensions)} dimensions of {bits} bits.")
     docs, row_count = docs.drop("shard", "slot"), docs.count()
+    stand_in = F.when(F.col("doc_id").isNull(), F.struct("*").cast("string"))
     placed = docs.select(
         hilbert_index(_quantile_cells(docs, dimensions, row_count, bits), bits).alias("curve"),
-        F.xxhash64("doc_id").alias("ticket"),
+        F.xxhash64("doc_id", stand_in).alias("ticket"),
         F.coalesce(F.lit(1) if size is None else size, F.lit(0)).cast("long").alias("size"),
         F.struct("*").alias("row"),
     )

@@ -2,14 +2,17 @@
 
 import itertools
 import random
+import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.llm.queries import hilbert_shards
 from earshot.llm.sharding import assign_shards, hilbert_index, stored_size, write_shards
-from tests.llm.corpora import documents
+from earshot.sources.tables import read_table
+from tests.llm.corpora import by_id, documents
 from tests.support import assert_same_rows, frame
 
 SCHEMA = "doc_id long, source string, year int, text string"
@@ -55,6 +58,13 @@ def test_sizes_are_within_one_document_of_equal(spark):
     assert (abs(rows.groupby("shard").bytes.sum() - rows.bytes.sum() / 8) < largest_with_its_repeats).all()
 
 
+def test_rows_without_an_id_in_one_cell_spread_over_all_shards(spark):
+    docs = documents(spark, [(None, "hot", 2000, f"text {i:03}") for i in range(400)], SCHEMA)
+    rows = assign_shards(docs, ["source", "year"], 8, stored_size()).toPandas()
+    assert_gapless(rows)
+    assert list(rows.groupby("shard").size()) == [50] * 8
+
+
 def test_written_files_span_a_quarter_of_each_dimension(spark, tmp_path):
     grid = spark.range(1024).selectExpr("id AS doc_id", "id % 32 AS x", "id DIV 32 AS y")
     sharded = assign_shards(grid, ["x", "y"], 16)
@@ -70,3 +80,12 @@ def test_fewer_rows_than_shards_and_dimensions_without_values(spark, count):
     docs = documents(spark, [(i, None, None, "long " * 200_000) for i in range(count)], SCHEMA)
     placed = assign_shards(docs, ["source", "year"], 8).select("shard", "slot").collect()
     assert sorted(placed) == [(shard, 0) for shard in range(count)]
+
+
+def test_the_report_places_every_document_with_its_size_and_checksum(spark, data_dir):
+    texts = {i: (text or "").encode() for i, text in by_id(read_table(spark, data_dir, "documents"), "text").items()}
+    rows = hilbert_shards(spark, data_dir).toPandas()
+    assert_gapless(rows)
+    assert np.ptp(rows.groupby("shard").size()) <= 1 and rows.shard.max() == 7
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert sorted(zip(rows.doc_id, rows["size"], rows.text_crc32)) == sorted(expected)
