@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from earshot.llm.steps import store, with_totals_before
 from earshot.operators.relational import broadcast_if_few, require_columns
 
+# Rows are ordered by their spot, and those that share one are numbered together in one task.
+_SPOT = ["curve", "ticket", "content", "serial"]
+
 
 def stored_size() -> Column:
     """Return a document's size in a shard: the UTF-8 bytes of its ``text``, plus one for a separator."""
@@ -21,7 +24,12 @@ def stored_size() -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, dimensions: Sequence[str], shards: int, size: Column | None = None, bits: int = 8
+    docs: DataFrame,
+    dimensions: Sequence[str],
+    shards: int,
+    size: Column | None = None,
+    bits: int = 8,
+    spot_rows: int = 1024,
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` in that shard, both gapless from 0 along the curve.
 
@@ -31,8 +39,9 @@ def assign_shards(
     crowded cell spreads over tasks and shards, and reruns agree. Whole rows are shuffled once.
 
     Nulls sort first in every dimension, and a row without an id is placed by a hash of all its values.
-    Repeated rows get slots of their own, and by ``size`` count as one document. Columns already named
-    ``shard`` or ``slot`` are replaced; all others stay. An empty table gives no rows.
+    Rows that repeat an id get slots of their own. Up to ``spot_rows`` of them in a cell count by ``size``
+    as one document; more count singly and spread like any other rows. Columns already named ``shard``
+    or ``slot`` are replaced; all others stay. An empty table gives no rows.
     """
     require_columns(docs, "doc_id", *dimensions)
     if shards < 1 or not 0 < len(dimensions) * bits < 64:
@@ -42,12 +51,12 @@ def assign_shards(
     placed = docs.select(
         hilbert_index(_quantile_cells(docs, dimensions, row_count, bits), bits).alias("curve"),
         F.xxhash64("doc_id", stand_in).alias("ticket"),
+        *[F.lit(0).cast("long").alias(name) for name in ("content", "serial")],
         F.coalesce(F.lit(1) if size is None else size, F.lit(0)).cast("long").alias("size"),
         F.struct("*").alias("row"),
     )
-    spot = ["curve", "ticket"]
-    spots = placed.groupBy(*spot).agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
-    spots = with_totals_before(spots, spot, "rows", "size")
+    placed, spots = _uncrowded_spots(placed, spot_rows)
+    spots = with_totals_before(spots, _SPOT, "rows", "size")
 
     position = F.col("position")
     if size is None:
@@ -55,11 +64,10 @@ def assign_shards(
         first_position = _quotient(shard * max(row_count, shards) + shards - 1, shards)
     else:
         spots, shard, first_position = _cut_by_size(store(spots), shards), F.col("shard"), F.col("first_position")
-    tie_break = F.when(F.col("rows") > 1, F.xxhash64(F.col("row").cast("string")))
-    turn = F.row_number().over(Window.partitionBy(*spot).orderBy(tie_break))
+    turn = F.row_number().over(Window.partitionBy(*_SPOT).orderBy(F.when(F.col("rows") > 1, _content_hash())))
     return (
         placed.drop("size")
-        .join(spots, spot)
+        .join(spots, _SPOT)
         .withColumn("position", F.col("rows_before") + turn - 1)
         .select("row.*", shard.cast("int").alias("shard"), (position - first_position).alias("slot"))
     )
@@ -128,6 +136,30 @@ def _cell_of(docs: DataFrame, dimension: str, floors: list[tuple]) -> Column:
     return F.lit([0, *(cell for cell, _ in floors)])[reached]
 
 
+def _content_hash() -> Column:
+    return F.xxhash64(F.col("row").cast("string"))
+
+
+def _uncrowded_spots(placed: DataFrame, spot_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Return the rows with at most ``spot_rows`` to a spot, and each spot's number of ``rows`` and ``size``.
+
+    Each row of a fuller spot gets its own. Serial numbers are stored, so a repeated task cannot change
+    them, and they only order rows of equal content, so they do not show in the result.
+    """
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_SPOT).agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
+
+    spots, is_crowded = store(totals(placed)), F.col("rows") > spot_rows
+    crowded_count = spots.where(is_crowded).count()
+    if not crowded_count:
+        return placed, spots
+    crowded = broadcast_if_few(spots.where(is_crowded).select(*_SPOT), crowded_count)
+    own_spot = {"content": _content_hash(), "serial": F.monotonically_increasing_id()}
+    singled = store(placed.join(crowded, _SPOT, "left_semi").withColumns(own_spot))
+    return placed.join(crowded, _SPOT, "left_anti").union(singled), spots.where(~is_crowded).union(totals(singled))
+
+
 def _cut_by_size(spots: DataFrame, shards: int) -> DataFrame:
     """Give each spot the ``shard`` in which it starts, and the ``first_position`` of that shard."""
     total = spots.agg(F.sum("size")).first()[0] or 1

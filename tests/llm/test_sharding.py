@@ -65,6 +65,20 @@ def test_rows_without_an_id_in_one_cell_spread_over_all_shards(spark):
     assert list(rows.groupby("shard").size()) == [50] * 8
 
 
+@pytest.mark.parametrize("texts", [1, 150])
+def test_rows_that_crowd_one_id_spread_over_all_shards_and_reruns_agree(spark, texts):
+    crowd = [(7, "hot", 2000, f"text {i % texts:03}") for i in range(300)]
+    docs = documents(spark, crowd + [(i, "hot", 2000, "text ...") for i in range(100, 200)], SCHEMA)
+    sharded, again = (
+        assign_shards(dealt, ["source", "year"], 8, stored_size(), spot_rows=10) for dealt in (docs, docs.repartition(5))
+    )
+    rows = sharded.toPandas()
+    assert_gapless(rows)
+    assert list(rows.groupby("shard").size()) == [50] * 8
+    assert_same_rows(sharded.drop("shard", "slot"), docs.drop("shard", "slot"))
+    assert_same_rows(again, sharded)
+
+
 def test_written_files_span_a_quarter_of_each_dimension(spark, tmp_path):
     grid = spark.range(1024).selectExpr("id AS doc_id", "id % 32 AS x", "id DIV 32 AS y")
     sharded = assign_shards(grid, ["x", "y"], 16)
