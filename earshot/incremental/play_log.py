@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.operators.relational import join_lookup
+from earshot.runtime import sized_tasks
 from earshot.sources.parquet import VersionedTable
 from earshot.sources.tables import PLAY_SCHEMA
 
@@ -22,19 +22,20 @@ class PlayLog:
 
     def build(self, plays: DataFrame) -> None:
         """Store the distinct plays as version 0."""
-        self.table.replace(0, self._fingerprinted(plays).distinct())
+        with sized_tasks(plays):
+            self.table.replace(0, self._fingerprinted(plays), distinct=True)
 
     def merge(self, version: int, delivery: DataFrame) -> DataFrame:
         """Add the delivered plays that the log lacks, and return them.
 
-        The log is first narrowed by time and a hash of the row. Those twelve bytes let Spark do
-        without a shuffle of the log for far larger deliveries than whole rows would. What is left
-        is compared in full, so a hash collision loses nothing.
+        The log is narrowed by time and a hash of the row as it is read, so only plays that resemble
+        a delivered one are shuffled. Those are compared in full, so a hash collision loses nothing.
         """
         offered = self._fingerprinted(delivery)
         similar = self.table.read(before=version, matching=offered.select("ts", "fingerprint"))
-        absent = join_lookup(offered.distinct(), similar, self._identity, "left_anti")
-        self.table.upsert(version, absent)
+        both = offered.withColumn("_is_new", F.lit(True)).union(similar.withColumn("_is_new", F.lit(False)))
+        absent = both.groupBy(*self._identity).agg(F.every("_is_new").alias("_is_new")).where("_is_new")
+        self.table.upsert(version, self._fingerprinted(absent))
         return self.table.written_in(version).drop("fingerprint")
 
     def _fingerprinted(self, plays: DataFrame) -> DataFrame:
