@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.incremental.play_log import PlayLog
 from earshot.operators import relational
+from earshot.plans.incremental import upsert_sessions
 from earshot.runtime import settings
 from tests.support import SONG_PLAYS, frame, rows_of
 
@@ -58,3 +59,14 @@ def test_a_log_is_shuffled_once_when_built_and_not_for_a_delivery(spark, tmp_pat
     assert times_shuffled(lambda: log.build(plays)) < 1.3
     assert times_shuffled(lambda: log.merge(1, old.union(new))) < 0.1
     assert rows_of(log.table.written_in(1).drop("fingerprint")) == rows_of(new)
+
+
+def test_keeping_sessions_current_shuffles_the_plays_once(spark, tmp_path, plays, times_shuffled):
+    late = plays.where("unix_seconds(ts) % 10000 = 0").withColumn("track_name", F.lit("other"))
+    plays.write.parquet(f"{tmp_path}/plays.parquet")
+    late.withColumn("received_at", F.timestamp_seconds(F.lit(0))).write.parquet(f"{tmp_path}/play_feed.parquet")
+    late.select(F.nullif("user_id", F.lit("u0")).alias("user_id")).write.parquet(f"{tmp_path}/profiles.parquet")
+    changes = []
+    assert times_shuffled(lambda: changes.extend(upsert_sessions(spark, str(tmp_path)).collect())) < 1.3
+    found = sorted((row.user_id, row.action, row.track_count) for row in changes)
+    assert found == sorted((f"u{number}", "update", 1001) for number in range(1, 40))
