@@ -2,22 +2,51 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.clock import epoch_seconds
-from earshot.operators.sessions import (
-    DEFAULT_GAP_SEC,
-    merge_spans,
-    opens_run,
-    session_slots,
-    session_spans,
-    span_duration,
-)
+from earshot.operators.sessions import DEFAULT_GAP_SEC, opens_run, session_slots
+from earshot.runtime import materialize, sized_tasks
 
 CANDIDATE_GAPS_SEC = (300, 600, 1200, 1800, 3600, 21600)
 
 
+def _sessions_by_gap(slots: DataFrame, gaps_sec: Sequence[int]) -> DataFrame:
+    """Return ``gap_sec``, ``track_count`` and ``duration`` of every session under each gap limit.
+
+    One walk over a user's slots carries, for each limit, where the current session began. The slot
+    that ends a session describes it, so nothing is sorted or grouped once per limit.
+    """
+    first, last, plays_so_far = F.col("first_second"), F.col("last_second"), F.col("plays_so_far")
+    in_order = Window.partitionBy("user_id").orderBy(first)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def at_opening(value: Column, gap: int) -> Column:
+        return F.max(F.when(F.col("pause_before") <= gap, None).otherwise(value)).over(so_far)
+
+    def session(gap: int) -> Column:
+        return F.struct(
+            F.lit(gap).alias("gap_sec"),
+            (plays_so_far - at_opening(plays_so_far - F.col("track_count"), gap)).alias("track_count"),
+            (last - at_opening(first, gap)).alias("duration"),
+        )
+
+    placed = slots.withColumns(
+        {
+            "pause_before": first - F.lag(last).over(in_order),
+            "pause_after": F.lead(first).over(in_order) - last,
+            "plays_so_far": F.sum("track_count").over(so_far),
+        }
+    )
+    return (
+        placed.select("pause_after", F.array(*map(session, gaps_sec)).alias("sessions"))
+        .select("pause_after", F.inline("sessions"))
+        .where(F.col("pause_after").isNull() | (F.col("pause_after") > F.col("gap_sec")))
+        .drop("pause_after")
+    )
+
+
 def sweep_gap_limits(
     plays: DataFrame,
     gaps_sec: Sequence[int] = CANDIDATE_GAPS_SEC,
@@ -26,21 +55,22 @@ def sweep_gap_limits(
 ) -> DataFrame:
     """Describe the sessions that dated plays form under each gap limit.
 
-    The plays are read once. A wider gap only joins sessions of the narrowest one, so those are
-    merged again for every limit.
+    A wider gap only joins sessions of the narrowest one, so the slots of that one serve all limits.
     """
-    each_gap = F.explode(F.lit(sorted(set(gaps_sec)))).alias("gap_sec")
-    narrowest = session_spans(plays, min(gaps_sec), profiles=profiles)
+    gaps_sec = sorted(set(gaps_sec))
+    each_gap = F.explode(F.lit(gaps_sec)).alias("gap_sec")
     summary = (
-        merge_spans(narrowest.select("*", each_gap), F.col("gap_sec"), ["user_id", "gap_sec"])
+        _sessions_by_gap(session_slots(plays, min(gaps_sec), profiles=profiles), gaps_sec)
         .groupBy("gap_sec")
         .agg(
             F.count("*").alias("session_count"),
             F.count_if(F.col("track_count") == 1).alias("single_play_sessions"),
             F.max("track_count").alias("max_track_count"),
-            F.avg(span_duration()).alias("avg_duration_sec"),
+            F.avg("duration").alias("avg_duration_sec"),
         )
     )
+    with sized_tasks(plays):
+        summary = materialize(summary)
     limits = plays.sparkSession.range(0, 1, numPartitions=1).select(each_gap)
     complete = limits.join(F.broadcast(summary), "gap_sec", "left")
     return complete.fillna(0, ["session_count", "single_play_sessions"])
