@@ -1,9 +1,8 @@
 """Operators that look at consecutive plays: gaps, transitions, repeat loops and resubmissions.
 
-Plays are ordered by second and then by song. They are sorted only within one user's slot (see
-``sessions``); what came before a slot is handed over through the much smaller table of slots. A slot
-that holds a large share of all plays is cut into parts that hand over likewise. All inputs must have
-a time.
+Plays are ordered by second and then by song. They are shuffled once and sorted within *parts* of a
+user's history. Most users are one part. One who holds a large share of all plays is cut into many, and
+each cut tells the parts beside it which play and session lie there. All inputs must have a time.
 """
 
 from collections.abc import Sequence
@@ -12,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from earshot.functions.clock import epoch_seconds
-from earshot.operators.relational import broadcast_if_few, join_lookup
+from earshot.operators.profiles import known_users
+from earshot.operators.relational import join_lookup
 from earshot.operators.sessions import (
     DEFAULT_GAP_SEC,
     SONG,
@@ -21,9 +21,10 @@ from earshot.operators.sessions import (
     session_slots,
     slot_of,
 )
-from earshot.runtime import materialize, task_count
+from earshot.runtime import materialize, task_count, tasks_for
 
 _CUTS_PER_TASK = 8
+_PART = ["user_id", "part"]
 
 
 def play_gaps(plays: DataFrame, *, profiles: DataFrame | None = None) -> DataFrame:
@@ -51,18 +52,24 @@ def play_gaps(plays: DataFrame, *, profiles: DataFrame | None = None) -> DataFra
 
 
 def _in_part(columns: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy("user_id", "slot", "part").orderBy("second", *columns)
+    return Window.partitionBy(*_PART).orderBy("second", *columns)
 
 
-def _slot_cuts(timed: DataFrame, step: Column, gap_sec: int, most: int) -> DataFrame:
-    """Return for crowded slots the sorted ``cuts``: the last step of each part but the final one.
+def _cuts(timed: DataFrame, step: Column, gap_sec: int, stride: int) -> DataFrame:
+    """Return for busy users the last ``step`` of each ``part`` but the final one, with its session.
 
-    They are drawn from all plays, ``most`` in all, so a slot is cut in proportion to its share.
+    One in ``stride`` of all steps is drawn, so users are cut in proportion to their share.
     """
-    drawn = timed.orderBy(F.xxhash64(*timed.columns)).limit(most)
-    slots = drawn.groupBy("user_id", slot_of(F.col("second"), gap_sec).alias("slot"))
-    crowded = slots.agg(F.sort_array(F.collect_set(step)).alias("cuts")).where(F.size("cuts") > 1)
-    return broadcast_if_few(materialize(crowded), most)
+    drawn = timed.where(F.xxhash64(*timed.columns) % stride == 0).distinct()
+    own = drawn.groupBy("user_id").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    cuts = materialize(own.where(F.size("steps") > 1).select("user_id", F.posexplode("steps").alias("part", "step")))
+    busy = timed.join(F.broadcast(cuts.select("user_id")), "user_id", "left_semi")
+    whole_session = Window.partitionBy("user_id", "session_no")
+    slots = session_slots(busy, gap_sec, time="second").select(
+        "user_id", "slot", "session_no", F.sum("track_count").over(whole_session).alias("session_track_count")
+    )
+    slotted = cuts.withColumn("slot", slot_of(F.col("step.second"), gap_sec))
+    return materialize(slots.join(F.broadcast(slotted), ["user_id", "slot"]).drop("slot"))
 
 
 def _with_part(steps: DataFrame, step: Column, most_cuts: int) -> DataFrame:
@@ -80,39 +87,46 @@ def _steps(
     """Return the distinct (user, second, ``columns``) steps of every session.
 
     Each has its number of ``copies``, its ``session_no`` and ``session_track_count``, and
-    ``previous``: the step before it as a struct, null at the start of a session.
+    ``previous``: the step before it as a struct, null at the start of a session. ``is_cut`` marks
+    the few sessions that may lie in several parts.
     """
     timed = plays.select("user_id", epoch_seconds(plays).alias("second"), *columns)
-    step = F.struct("second", *columns)
-    slots = session_slots(
-        timed, gap_sec, profiles=profiles, time="second", aggregates=[F.max(step).alias("last_step")]
-    )
-    step_before = F.lag("last_step").over(Window.partitionBy("user_id").orderBy("first_second"))
-    whole_session = Window.partitionBy("user_id", "session_no")
-    handovers = slots.select(
-        "user_id",
-        "slot",
-        "session_no",
-        F.sum("track_count").over(whole_session).alias("session_track_count"),
-        step_before.alias("handover"),
+    timed = timed.where(F.col("user_id").isNotNull() & F.col("second").isNotNull())
+    step, play_count = F.struct("second", *columns), timed.count()
+    tasks = max(task_count(plays.sparkSession), tasks_for(play_count))
+    cuts = _cuts(timed, step, gap_sec, play_count // (_CUTS_PER_TASK * tasks) + 1)
+    cut_lists = F.broadcast(cuts.groupBy("user_id").agg(F.sort_array(F.collect_list("step")).alias("cuts")))
+    steps = (
+        timed.join(cut_lists, "user_id", "left")
+        .transform(_with_part, step, cuts.count())
+        .repartition(tasks, *_PART)
+        .groupBy(*timed.columns, "part")
+        .agg(F.count("*").alias("copies"))
     )
-    most_cuts = _CUTS_PER_TASK * task_count(plays.sparkSession)
-    cuts = _slot_cuts(timed, step, gap_sec, most_cuts)
-    before_parts = F.concat(F.array("handover"), F.coalesce("cuts", F.array()))
-    handovers = handovers.join(cuts, ["user_id", "slot"], "left").select(
-        *handovers.drop("handover").columns, F.posexplode(before_parts).alias("part", "handover")
+    if profiles is not None:
+        parts = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.array_size("cuts")))).alias("part")
+        known = known_users(profiles).join(cut_lists, "user_id", "left").select("user_id", parts)
+        steps = steps.join(known.hint("shuffle_hash"), _PART)
+
+    cut = F.struct("step", "session_no", "session_track_count")
+    lower = cuts.select("user_id", (F.col("part") + 1).alias("part"), cut.alias("lower"))
+    upper = cuts.select(*_PART, cut.alias("upper"))
+    previous, session_no = F.coalesce(F.lag(step).over(_in_part(columns)), "lower.step"), F.col("session_no")
+    so_far = _in_part(columns).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = F.count_if(F.col("previous").isNull()).over(so_far)
+    size_at_cut = F.coalesce(
+        F.when(session_no == F.col("lower.session_no"), F.col("lower.session_track_count")),
+        F.when(session_no == F.col("upper.session_no"), F.col("upper.session_track_count")),
     )
-    handover = F.when(F.col("second") - F.col("handover.second") <= gap_sec, F.col("handover"))
-    # A merge join leaves the steps partitioned by part, which the window then needs anyway.
+    size_in_part = F.sum("copies").over(Window.partitionBy(*_PART, "session_no"))
     return (
-        timed.groupBy(*timed.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("slot", slot_of(F.col("second"), gap_sec))
-        .join(cuts, ["user_id", "slot"], "left")
-        .transform(_with_part, step, most_cuts)
-        .join(handovers.hint("merge"), ["user_id", "slot", "part"])
-        .withColumn("previous", F.coalesce(F.lag(step).over(_in_part(columns)), handover))
-        .drop("handover")
+        steps.join(F.broadcast(lower), _PART, "left")
+        .withColumn("previous", previous)
+        .withColumn("previous", F.when(F.col("second") - F.col("previous.second") <= gap_sec, F.col("previous")))
+        .withColumn("session_no", F.zeroifnull("lower.session_no") + opened)
+        .join(F.broadcast(upper), _PART, "left")
+        .withColumns({"is_cut": size_at_cut.isNotNull(), "session_track_count": F.coalesce(size_at_cut, size_in_part)})
+        .drop("lower", "upper")
     )
 
 
@@ -145,14 +159,19 @@ def track_transitions(
         return F.struct(F.col(source).alias("source"), count.cast("long").alias("moves"))
 
     moves = F.array(move("previous.track_id", F.lit(1)), move("track_id", F.col("copies") - 1))
+    # A session within one part is counted there. Only the cut ones, one per cut at most, go on by name.
+    cut_sessions = F.collect_set(F.when(F.col("is_cut"), F.struct("user_id", "session_no")))
+    session = [*_PART, "session_no", "is_cut"]
     pairs = materialize(
         _steps(plays, ["track_id"], gap_sec, profiles)
-        .select("user_id", "session_no", F.col("track_id").alias("next_track_id"), F.inline(moves))
+        .select(*session, F.col("track_id").alias("next_track_id"), F.inline(moves))
         .where(F.col("source").isNotNull() & (F.col("moves") > 0))
-        .groupBy(F.col("source").alias("track_id"), "next_track_id")
+        .groupBy(*session, F.col("source").alias("track_id"), "next_track_id")
+        .agg(F.sum("moves").alias("moves"))
+        .groupBy("track_id", "next_track_id")
         .agg(
             F.sum("moves").alias("transition_count"),
-            F.count_distinct("user_id", "session_no").alias("session_count"),
+            (F.count_if(~F.col("is_cut")) + F.size(cut_sessions)).alias("session_count"),
         )
     )
     leaving = pairs.groupBy("track_id").agg(F.sum("transition_count").alias("leaving"))
@@ -169,7 +188,7 @@ def repeat_loops(
 ) -> DataFrame:
     """Find the runs of at least ``min_plays`` consecutive plays of one song within a session.
 
-    Runs are first found inside each part of a slot. A piece numbered 0 continues a run from the part before.
+    Runs are first found inside each part. A piece numbered 0 continues a run from the part before.
     Short pieces that touch neither edge of their part are whole runs, and so need no second look.
     """
     continues = F.struct(*[F.col("previous")[name].alias(name) for name in SONG]) == F.struct(*SONG)
@@ -182,7 +201,7 @@ def repeat_loops(
                 "ends_part": F.lead("second").over(_in_part(SONG)).isNull(),
             }
         )
-        .groupBy(*run, "slot", "part", "piece")
+        .groupBy(*run, "part", "piece")
         .agg(
             F.min("second").alias("first_second"),
             F.max("second").alias("last_second"),

@@ -143,3 +143,20 @@ def test_slots_give_what_walking_the_plays_gives(spark, plays, gap):
     runs = [(len(list(run)), len(s)) for s in sessions for _, run in groupby(s, key=lambda p: p[2])]
     loops = sequences.repeat_loops(table, 3, gap).select("play_count", "session_track_count")
     assert rows_of(loops) == sorted(run for run in runs if run[0] >= 3)
+
+
+@pytest.mark.parametrize("gap", [1, 5, 100])
+def test_a_session_counts_once_however_a_busy_user_is_cut(spark, gap):
+    busy = [("u", n // 2 + 3 * (n // 40) + 20 * (n // 300), f"t{n // 7 % 3}", "n") for n in range(1500)]
+    plays = [*busy, ("v", 0, "t0", "n"), ("v", 1, "t1", "n")]
+    strangers = [(user, *play[1:]) for user in ("w", None) for play in busy[:500]]
+    table = frame(spark, plays + strangers, "user_id string, ts bigint, track_id string, track_name string")
+    profiles, sessions = frame(spark, zip("uuv"), "user_id string"), sessions_by_hand(plays, gap)
+
+    moves = [Counter((a[2], b[2]) for a, b in pairwise(session)) for session in sessions]
+    pairs = [(*pair, count, sum(pair in own for own in moves)) for pair, count in sum(moves, Counter()).items()]
+    assert rows_of(sequences.track_transitions(table, gap, profiles=profiles).drop("share")) == sorted(pairs)
+
+    runs = [(len(list(run)), len(s)) for s in sessions for _, run in groupby(s, key=lambda p: p[2])]
+    loops = sequences.repeat_loops(table, 5, gap, profiles=profiles).select("play_count", "session_track_count")
+    assert rows_of(loops) == sorted(run for run in runs if run[0] >= 5)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.incremental.play_log import PlayLog
 from earshot.operators import relational
+from earshot.operators.sequences import track_transitions
 from earshot.plans.incremental import upsert_sessions
 from earshot.runtime import settings
 from tests.support import SONG_PLAYS, frame, rows_of
@@ -70,3 +71,9 @@ def test_keeping_sessions_current_shuffles_the_plays_once(spark, tmp_path, plays
     assert times_shuffled(lambda: changes.extend(upsert_sessions(spark, str(tmp_path)).collect())) < 1.3
     found = sorted((row.user_id, row.action, row.track_count) for row in changes)
     assert found == sorted((f"u{number}", "update", 1001) for number in range(1, 40))
+
+
+def test_transitions_shuffle_the_plays_once_and_then_only_pairs(plays, times_shuffled):
+    pairs = []
+    assert times_shuffled(lambda: pairs.extend(track_transitions(plays, profiles=plays).collect())) < 1.6
+    assert [row[2:] for row in pairs] == [(40, 40, 1.0)] * 999
