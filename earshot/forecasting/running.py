@@ -51,19 +51,19 @@ class _Filters:
         return np.hstack([self.days, self.squares, self.extremes, self.past, flat_covariance])
 
     def absorb(self, series: list[np.ndarray]) -> None:
-        """Take in each series' new days, which are all but its first eight."""
+        """Take in each series' new days, which are all but its first eight. The longest series come first."""
         self.extremes = np.maximum(self.extremes, [arima.series_extremes(y) for y in series])
         counts = np.array([len(y) - MEMORY for y in series])
-        changes, starts = np.concatenate([difference(y) for y in series]), np.cumsum(counts) - counts
+        changes, starts = difference(np.concatenate(series)), np.cumsum(counts + MEMORY) - (counts + MEMORY)
         from_change, from_error = self._carried()
-        step = np.eye(MEMORY, k=1) - from_error[:, :, None] * np.eye(MEMORY)[0]
+        step, carried = np.eye(MEMORY, k=1) - from_error[:, :, None] * np.eye(MEMORY)[0], from_change + from_error
         for day in range(counts.max()):
-            rows = np.flatnonzero(counts > day)
+            rows = slice(np.count_nonzero(counts > day))
             change, past, covariance = changes[starts[rows] + day, None], self.past[rows], self.covariance[rows]
             surprise, variance = change - past[:, :1], covariance[:, 0, :1] + 1
             gain = covariance[:, 0] / variance
             past, covariance = past + gain * surprise, covariance - gain[:, :, None] * covariance[:, None, 0]
-            self.past[rows] = (step[rows] @ past[:, :, None])[:, :, 0] + (from_change + from_error)[rows] * change
+            self.past[rows] = (step[rows] @ past[:, :, None])[:, :, 0] + carried[rows] * change
             self.covariance[rows] = step[rows] @ covariance @ step[rows].mT
             self.squares[rows] += surprise**2 / variance
             self.days[rows] += 1
@@ -73,17 +73,18 @@ class _Filters:
 
         The recursion runs for ten inputs at once: the state, a unit of each of its parts, and a unit error.
         """
-        from_change, from_error = (weights[:, None] for weights in self._carried())
-        past = np.zeros((len(self.past), MEMORY + 2, MEMORY + 1))
-        past[:, 0, :-1], past[:, 1:-1, :-1] = self.past, np.eye(MEMORY)
-        values, error = np.zeros((*past.shape[:2], MEMORY + horizon)), np.eye(MEMORY + 2)[:, -1:]
-        values[:, 0, :MEMORY] = last_days
+        from_change, from_error = (weights.T[:, None].copy() for weights in self._carried())
+        # The axes are (day, input, series), so that each step works on contiguous memory.
+        past = np.zeros((MEMORY + 1, MEMORY + 2, len(self.past)))
+        past[:-1, 0], past[:-1, 1:-1] = self.past.T, np.eye(MEMORY)[:, :, None]
+        values, error = np.zeros((MEMORY + horizon, *past.shape[1:])), np.eye(MEMORY + 2)[:, -1:]
+        values[:MEMORY, 0] = last_days.T
         for day in range(MEMORY, MEMORY + horizon):
-            change = past[..., :1] + error
-            carried = values[..., day - 1] + values[..., day - PERIOD] - values[..., day - MEMORY]
-            values[..., day] = change[..., 0] + carried
-            past[..., :-1], error = past[..., 1:] + from_change * change + from_error * error, 0
-        means, exposure, response = values[:, 0, MEMORY:], values[:, 1:-1, MEMORY:], values[:, -1, MEMORY:]
+            change = past[0] + error
+            values[day] = change + (values[day - 1] + values[day - PERIOD] - values[day - MEMORY])
+            past[:-1], error = past[1:] + from_change * change + from_error * error, 0
+        future = np.ascontiguousarray(values[MEMORY:].T)
+        means, exposure, response = future[:, 0], future[:, 1:-1], future[:, -1]
         spread = np.cumsum(response**2, axis=1) + ((self.covariance @ exposure) * exposure).sum(axis=1)
         return means, np.sqrt(np.maximum(self.squares / self.days * spread, 0))
 
@@ -105,12 +106,14 @@ def advance(models: DataFrame, horizon: int = DEFAULT_HORIZON_DAYS) -> DataFrame
         histories, coefficients, states = (list_rows(batch[name]) for name in ("history", "coefficients", "state"))
         results = np.full((len(batch), 2 * horizon + sum(_STATE_WIDTHS)), np.nan)
         unstarted = results[0, 2 * horizon :].copy()
+        unseen = [y[KEPT_DAYS - MEMORY if len(state) else 0 :] for y, state in zip(histories, states)]
         fitted = [row for row, own in enumerate(coefficients) if len(own)]
+        fitted.sort(key=lambda row: -len(unseen[row]))
         for start in range(0, len(fitted), _SERIES_PER_BLOCK):
             rows = fitted[start : start + _SERIES_PER_BLOCK]
             stored = np.array([states[row] if len(states[row]) else unstarted for row in rows])
             filters = _Filters.resume(np.array([coefficients[row] for row in rows]), stored)
-            filters.absorb([histories[row][KEPT_DAYS - MEMORY if len(states[row]) else 0 :] for row in rows])
+            filters.absorb([unseen[row] for row in rows])
             means, stddevs = filters.forecast(np.array([histories[row][-MEMORY:] for row in rows]), horizon)
             means[arima.runs_away(means, stddevs, filters.extremes)] = np.nan
             results[rows] = np.hstack([means, stddevs, filters.states()])
