merge_feed_into_log: search the stored log once for waiting deliveries

Symptom: A few late plays made every delivery read the whole stored log again, and each delivery was cut out of the feed four times.
Evidence: On 4.3M plays the job read 36,334,826 rows: 12.7M in three searches of the stored log and 5.8M in 13 scans of the feed.
Fix: PlayLog.stage reads each waiting delivery once and looks up their late plays in one pass. Each delivery is still its own version, compared with those matches and with the versions added since.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 918 -> 923 s, shuffle 5.19 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 4.34 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3799 -> 3301 s, shuffle 31.44 -> 30.27 GB, spill 0.00 -> 0.00 GB, read 44.13 -> 26.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 303 -> 302 MB; with hot keys, at 1 GB of input CPU 1028 -> 843 s, shuffle 4.95 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 4.10 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,13 +1,28 @@
 """A stored play log that holds every play once, however often and late it is delivered."""
 
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earshot.runtime import sized_tasks
+from earshot.operators.relational import sieve
+from earshot.runtime import materialize, sized_tasks
 from earshot.sources.parquet import VersionedTable
 from earshot.sources.tables import PLAY_SCHEMA
 
+_LOOKUP = ("ts", "fingerprint")
+
+
+class StagedDelivery(NamedTuple):
+    """A delivery's ``plays``, with those stored up to the version ``as_of`` that resemble any in its backlog."""
+
+    plays: DataFrame
+    similar: DataFrame
+    as_of: int
+
 
 class PlayLog:
     """Distinct plays. A play is identified by all columns of ``schema``, null equalling null."""
@@ -25,14 +40,35 @@ class PlayLog:
         with sized_tasks(plays):
             self.table.replace(0, self._fingerprinted(plays), distinct=True)
 
-    def merge(self, version: int, delivery: DataFrame) -> DataFrame:
+    def stage(self, backlog: Sequence[DataFrame]) -> list[StagedDelivery]:
+        """Prepare waiting deliveries for ``merge``, reading each of them and the stored log only once.
+
+        A few late plays make a delivery reach most periods of the log. Staged deliveries share that
+        search, and each then searches only the versions that were added since. The log is not changed.
+        """
+        if not backlog:
+            return []
+        offered = [materialize(self._fingerprinted(delivery)) for delivery in backlog]
+        keys, as_of = reduce(DataFrame.union, offered).select(*_LOOKUP), self.table.latest_version()
+        # Plays of periods that the log lacks cannot match, and would only enlarge the sieve.
+        period = self.table.period_of(keys)
+        late = keys.where(period.isNull() | period.isin(self.table.stored_periods()))
+        similar = materialize(self.table.read(before=as_of + 1, matching=materialize(late)))
+        return [StagedDelivery(plays, similar, as_of) for plays in offered]
+
+    def merge(self, version: int, delivery: DataFrame | StagedDelivery) -> DataFrame:
         """Add the delivered plays that the log lacks, and return them.
 
         The log is narrowed by time and a hash of the row as it is read, so only plays that resemble
         a delivered one are shuffled. Those are compared in full, so a hash collision loses nothing.
         """
-        offered = self._fingerprinted(delivery)
-        similar = self.table.read(before=version, matching=offered.select("ts", "fingerprint"))
+        if isinstance(delivery, StagedDelivery):
+            offered = delivery.plays
+            added_since = self.table.written_between(delivery.as_of, version, during=offered)
+            similar = sieve(delivery.similar.union(added_since), offered.select(*_LOOKUP))
+        else:
+            offered = self._fingerprinted(delivery)
+            similar = self.table.read(before=version, matching=offered.select(*_LOOKUP))
         both = offered.withColumn("_is_new", F.lit(True)).union(similar.withColumn("_is_new", F.lit(False)))
         absent = both.groupBy(*self._identity).agg(F.every("_is_new").alias("_is_new")).where("_is_new")
         self.table.upsert(version, self._fingerprinted(absent))

@@ -37,7 +37,7 @@ def merge_feed_into_log(spark: SparkSession, data_dir: str, output: str | None =
     log.build(read_table(spark, data_dir, "plays"))
     deliveries = split_by_arrival(read_table(spark, data_dir, "play_feed"))
     merged = log.plays(before=1).withColumn("is_added", F.lit(False))
-    for version, delivery in enumerate(deliveries, start=1):
+    for version, delivery in enumerate(log.stage(deliveries), start=1):
         merged = merged.union(log.merge(version, delivery).withColumn("is_added", F.lit(True)))
     counts = [F.count("*").alias("play_count"), F.count_if("is_added").alias("added_count")]
     return with_date(merged).groupBy("date").agg(*counts)

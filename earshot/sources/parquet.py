@@ -94,6 +94,12 @@ class VersionedTable:
         """Return the rows that one call of ``upsert`` stored."""
         return self._present(self._load(self._changes(version - 1, version + 1)))
 
+    def written_between(self, after: int, before: int, during: DataFrame) -> DataFrame:
+        """Return the rows that ``upsert`` stored strictly between two versions, in the periods of ``during``."""
+        versions = self._changes(after, before)
+        rows = self._load(versions)
+        return self._present(rows.where(self._reached(during, None)) if versions else rows)
+
     def removed_in(self, version: int) -> DataFrame:
         """Return the keys that one call of ``upsert`` removed."""
         return self._load(self._changes(version - 1, version + 1)).where("is_removal").select(*self.keys)
@@ -102,6 +108,15 @@ class VersionedTable:
         """Return the newest finished version, or -1 for a table that was never written."""
         return max((version.number for version in self._versions()), default=-1)
 
+    def period_of(self, rows: DataFrame) -> Column:
+        """Return the period in which the column ``time`` of ``rows`` lies."""
+        return self._period(epoch_seconds(rows, self.time))
+
+    def stored_periods(self) -> list[int]:
+        """Return the periods under which rows are filed, from the names of their folders."""
+        listings = [list_paths(self.spark, version.path, "period=*[0-9]") for version in self._versions()]
+        return sorted({int(path.rsplit("=", 1)[1]) for paths in listings for path in paths})
+
     def require_in_step(self, source: "VersionedTable", version: int) -> None:
         """Refuse ``version`` while this table lacks an earlier one of the table it is derived from."""
         pending = source.latest_version()

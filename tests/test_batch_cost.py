@@ -1,5 +1,6 @@
 """How many stored rows a job touches: a small delivery must cost the same after any history."""
 
+from collections import Counter
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from earshot.incremental.sessions import SessionStore
 from earshot.plans.cleaning import top_songs_after_repair
+from earshot.plans.incremental import merge_feed_into_log
 from earshot.runtime import settings
 from earshot.sources.tables import FEED_SCHEMA
 from earshot.streaming.charts import LongestSessionSongStream
@@ -74,6 +76,16 @@ def test_a_delivery_costs_the_same_after_a_history_ten_times_as_long(spark, tmp_
     assert min(costs[0]) > 0 and costs[1] == costs[0]
 
 
+def most_scans(scanned, folder):
+    return max(Counter(path for path in scanned if folder in path).values())
+
+
+def test_merging_a_feed_reads_each_delivery_and_the_stored_log_once(spark, awkward_dir, tmp_path, scanned):
+    merge_feed_into_log(spark, awkward_dir, str(tmp_path))
+    assert most_scans(scanned, "/play-log/snapshots/") == 1
+    assert most_scans(scanned, "/play_feed.parquet") == len(list(tmp_path.glob("play-log/changes/*/version=*"))) == 3
+
+
 def test_the_repaired_chart_scans_the_plays_twice(spark, awkward_dir, scanned):
     chart = top_songs_after_repair(spark, awkward_dir)
     assert sum(path.endswith("plays.parquet") for path in [*scanned, *chart.inputFiles()]) == 2

@@ -57,6 +57,23 @@ def test_a_delivery_sent_again_adds_no_play(spark, tmp_path):
     assert log.plays().count() == 3
 
 
+@pytest.mark.parametrize("is_built", [True, False])
+def test_staged_deliveries_add_each_absent_play_once_also_after_a_restart(spark, tmp_path, is_built):
+    schema = "ts timestamp, a string, b string"
+    old, lookalike, new = (at(0), "x", None), (at(0), None, "x"), (at(90 * 86400), "", "")
+    undated, blank, before_1970 = (None, "x", None), (None, None, None), (at(-60 * 365 * 86400), "x", "y")
+    history = [undated, before_1970, old]
+    log = PlayLog(spark, str(tmp_path / "a log"), schema)
+    if is_built:
+        until_done(log.build, frame(spark, history, schema))
+    delivered = [[*history, new, new], [], [old, new, blank, blank], [blank, lookalike, undated]]
+    backlog = [frame(spark, rows, schema) for rows in delivered]
+    until_done(log.merge, 1, log.stage(backlog)[0])
+    added = [rows_of(until_done(log.merge, *step)) for step in enumerate(log.stage(backlog), start=1)]
+    assert added == [[new] if is_built else [*history, new], [], [blank], [lookalike]]
+    assert log.plays().count() == 6 and log.stage([]) == []
+
+
 def test_sessions_equal_a_rebuild(spark, tmp_path, old_and_new):
     plays, deliveries, everything = old_and_new
     store = SessionStore(spark, str(tmp_path))
