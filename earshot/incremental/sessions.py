upsert_sessions: stop repeating lookups of plays, sessions and users

Symptom: Every delivery searched the whole play log and recomputed its slots five times, the report read the old sessions twice, and cleaning looked a user up once per play.
Evidence: On 4.3M plays the job read 43,826,661 rows in 136 stages: 11.1M in three log searches and 5.8M in 13 feed scans. Each delivery fetched half of all sessions, and the user lookup sent 3.9M ids to one task.
Fix: Each lookup is made once: deliveries share one search of the log, their slots are stored once and fetch sessions by user and period, the report takes current rows from the changes, and profiles are joined to distinct users.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1341 -> 1003 s, shuffle 4.75 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 5.78 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 285 -> 268 MB; at 6 GB of input CPU 5518 -> 3745 s, shuffle 29.96 -> 26.31 GB, spill 0.05 -> 0.00 GB, read 50.97 -> 34.60 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 846 -> 772 MB; with hot keys, at 1 GB of input CPU 1157 -> 993 s, shuffle 4.55 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 5.45 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.clock import DAY_SEC, day_number
-from earshot.incremental.play_log import PlayLog
+from earshot.incremental.play_log import PlayLog, StagedDelivery
 from earshot.operators.relational import join_lookup
 from earshot.operators.sessions import (
     DEFAULT_GAP_SEC,
@@ -13,6 +13,7 @@ from earshot.operators.sessions import (
     session_upserts,
     span_times,
 )
+from earshot.runtime import materialize
 from earshot.sources.parquet import VersionedTable
 
 SESSION_KEYS = ("user_id", "session_start")
@@ -42,26 +43,29 @@ class SessionStore:
         sessions = session_spans(self.log.plays(before=1), self.gap_sec)
         self.table.replace(0, sessions.select("user_id", *span_times(), "track_count"))
 
-    def apply(self, version: int, delivery: DataFrame) -> None:
+    def apply(self, version: int, delivery: DataFrame | StagedDelivery) -> None:
         """Write the inserts, updates and deletes that a delivery of plays causes.
 
         A stored session's bounds and count say all that matters about its plays, so the new plays
-        are merged with the sessions around them and no old play is sessionized again.
+        are merged with the sessions around them and no old play is sessionized again. Several
+        waiting deliveries are cheaper to apply after ``log.stage``.
         """
         self.table.require_in_step(self.log.table, version)
-        fresh = activity_slots(self.log.merge(version, delivery), self.gap_sec)
+        fresh = materialize(activity_slots(self.log.merge(version, delivery), self.gap_sec))
         changes = session_upserts(fresh, self._sessions_near(fresh, version), self.gap_sec)
         self.table.upsert(version, changes.select("*", *span_times()), remove=F.col("is_absorbed"))
 
     def _sessions_near(self, fresh: DataFrame, version: int) -> DataFrame:
         """Return, as spans, the sessions within a gap of the hours that a user's new spans cover on any day."""
+        since, until = F.col("first_second") - self.gap_sec, F.col("last_second") + self.gap_sec
         reaches = fresh.groupBy("user_id", day_number("first_second")).agg(
-            (F.min("first_second") - self.gap_sec).alias("since"),
-            (F.max("last_second") + self.gap_sec).alias("until"),
+            F.min(since).alias("since"), F.max(until).alias("until")
         )
-        start_days = reaches.select(F.explode(F.sequence(day_number("since") - 1, day_number("until"))).alias("day"))
-        starts = start_days.select((F.col("day") * DAY_SEC).alias("session_start"))
-        stored = self.table.read(version, fresh.select("user_id"), during=starts).select(
+        start_days = fresh.withColumn("day", F.explode(F.sequence(day_number(since) - 1, day_number(until))))
+        starts = start_days.select("user_id", (F.col("day") * DAY_SEC).alias("session_start"))
+        # Sessions that last over a day are filed under the null period.
+        periods = F.explode(F.array(self.table.period_of(starts), F.lit(None))).alias("period")
+        stored = self.table.read(version, starts.select("user_id", periods), during=starts).select(
             "user_id",
             F.unix_seconds("session_start").alias("first_second"),
             F.unix_seconds("session_end").alias("last_second"),

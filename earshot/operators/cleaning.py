@@ -40,7 +40,9 @@ def of_known_users(rows: DataFrame, profiles: DataFrame, *, bulk: bool = False)
     if not bulk:
         return join_lookup(rows, known_users(profiles), ["user_id"], "left_semi")
     users = rows.select("user_id").distinct()
-    unknown = materialize(users.join(known_users(profiles), "user_id", "left_anti"))
+    # Spark would move an anti join ahead of the distinct, and look up every row instead of every user.
+    marked = users.join(known_users(profiles).withColumn("_is_known", F.lit(True)), "user_id", "left")
+    unknown = materialize(marked.where(F.col("_is_known").isNull()).select("user_id"))
     return join_lookup(rows, broadcast_if_few(unknown, unknown.count()), ["user_id"], "left_anti")
 
 

@@ -67,7 +67,7 @@ def upsert_sessions(spark: SparkSession, data_dir: str, output: str | None = Non
     """Keep the stored sessions current under new and late plays, and return the net change."""
     store = SessionStore(spark, work_folder(spark, "session-store", output))
     store.build(of_known_users(*dated_log(spark, data_dir), bulk=True))
-    for version, delivery in enumerate(_clean_deliveries(spark, data_dir), start=1):
+    for version, delivery in enumerate(store.log.stage(_clean_deliveries(spark, data_dir)), start=1):
         store.apply(version, delivery)
     return session_changes(*store.table.changed_since(0))
 

@@ -87,8 +87,15 @@ class VersionedTable:
 
     def changed_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """Return the rows as of ``version`` and as of now, for the keys upserted in between."""
-        touched = self._load(self._changes(after=version)).select(*self.keys)
-        return self.read(version + 1, touched), self.read(matching=touched)
+        changes = self._changes(after=version)
+        written = self._load(changes)
+        touched = written.select(*self.keys)
+        if changes == [later for later in self._versions() if later.number > version]:
+            # No snapshot or merge has followed, so the changes alone hold their keys' current rows.
+            current = self._present(self._current(written, written, changes))
+        else:
+            current = self.read(matching=touched)
+        return self.read(version + 1, touched), current
 
     def written_in(self, version: int) -> DataFrame:
         """Return the rows that one call of ``upsert`` stored."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from earshot.incremental.sessions import SessionStore
 from earshot.plans.cleaning import top_songs_after_repair
-from earshot.plans.incremental import merge_feed_into_log
+from earshot.plans.incremental import merge_feed_into_log, upsert_sessions
 from earshot.runtime import settings
 from earshot.sources.tables import FEED_SCHEMA
 from earshot.streaming.charts import LongestSessionSongStream
@@ -86,6 +86,15 @@ def test_merging_a_feed_reads_each_delivery_and_the_stored_log_once(spark, awkwa
     assert most_scans(scanned, "/play_feed.parquet") == len(list(tmp_path.glob("play-log/changes/*/version=*"))) == 3
 
 
+def test_upserting_sessions_repeats_no_lookup(spark, awkward_dir, tmp_path, scanned):
+    upsert_sessions(spark, awkward_dir, str(tmp_path)).write.parquet(f"{tmp_path}/result")
+    # The old plays are sessionized and searched; the old sessions serve three deliveries and the report.
+    assert most_scans(scanned, "/plays/snapshots/") == 2
+    assert most_scans(scanned, "/sessions/snapshots/") <= 4
+    assert most_scans(scanned, "/play_feed.parquet") == 3
+    assert most_scans(scanned, "/plays/changes/era=0/version=3/") == 1
+
+
 def test_the_repaired_chart_scans_the_plays_twice(spark, awkward_dir, scanned):
     chart = top_songs_after_repair(spark, awkward_dir)
     assert sum(path.endswith("plays.parquet") for path in [*scanned, *chart.inputFiles()]) == 2

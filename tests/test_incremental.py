@@ -97,6 +97,22 @@ def test_a_late_play_joins_two_sessions(spark, tmp_path):
     assert rows_of(days.changes_in(1)) == [("u", day(0), 2, 1)]
 
 
+def test_a_late_play_finds_sessions_that_began_in_another_period(spark, tmp_path):
+    store = SessionStore(spark, str(tmp_path))
+    period_sec = store.table.period_days * 86400
+    edge = -int(at(0).timestamp()) % period_sec
+    for_days = range(edge - 3 * 86400, edge + 3 * 86400, 1200)
+    until_done(store.build, plays_of(spark, earlier=[0, edge - 600], later=[edge + 600], long=for_days))
+    late = plays_of(spark, earlier=[edge + 600] * 2, later=[edge - 600], long=[for_days[-1] + 1200])
+    until_done(store.apply, 1, *store.log.stage([late]))
+    assert rows_of(session_changes(*store.table.changed_since(0))) == [
+        ("earlier", at(edge - 600), "update", at(edge + 600), 2),
+        ("later", at(edge - 600), "insert", at(edge + 600), 2),
+        ("later", at(edge + 600), "delete", at(edge + 600), 1),
+        ("long", at(for_days[0]), "update", at(for_days[-1] + 1200), len(for_days) + 1),
+    ]
+
+
 def test_a_half_applied_delivery_cannot_be_skipped(spark, tmp_path):
     store = SessionStore(spark, str(tmp_path))
     with pytest.raises(SimulatedStop):

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.operators import cleaning
 from earshot.operators.cleaning import of_known_users
 from earshot.operators.rankings import longest_spans
 from earshot.operators.sequences import _steps
@@ -16,7 +17,7 @@ from earshot.runtime import settings
 from earshot.sources.tsv import read_plays
 from earshot.streaming.feed import watch_feed
 from earshot.streaming.ingest import CleanPlayStream
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = NO_BROADCAST | {
@@ -98,6 +99,14 @@ def test_cleaning_splits_a_hot_user_even_before_a_per_user_aggregate(spark, lops
         assert "skew=true" in executed_plan(known.groupBy("user_id").agg(F.max("track_id")))
 
 
+def test_bulk_cleaning_looks_up_each_user_once(spark, monkeypatch):
+    rows = frame(spark, zip(["u", "u", "stranger", "", None]), "user_id string")
+    profiles, plans = frame(spark, zip(["u", "u", "", None]), "user_id string"), []
+    monkeypatch.setattr(cleaning, "materialize", lambda step: plans.append(step._jdf.queryExecution()) or step)
+    assert rows_of(of_known_users(rows, profiles, bulk=True)) == [("",), ("u",), ("u",)]
+    assert re.search(r"Join.*\n\W*Aggregate", plans[0].optimizedPlan().toString())
+
+
 def test_the_main_ranking_shuffles_only_aggregates_and_rescans_only_the_winners(spark, data_dir):
     plays, profiles = complete_log(spark, data_dir)
     with settings(spark, NO_BROADCAST):

@@ -126,6 +126,16 @@ def test_a_version_replaces_or_removes_all_rows_of_its_keys(spark, table):
     assert all("snapshots/era=0/version=2" in path for path in table.read().inputFiles())
 
 
+def test_changed_keys_show_their_current_rows_also_after_a_new_snapshot(spark, table):
+    table.upsert(1, frame(spark, [("b", 5), (None, 6)], table.schema))
+    table.upsert(2, frame(spark, [("b", None), (None, 7), (None, 7)], table.schema), remove=F.col("value").isNull())
+    old, new = table.changed_since(0)
+    assert (rows_of(old), rows_of(new)) == ([(None, 4), ("b", 3)], [(None, 7), (None, 7)])
+    assert not any("/snapshots/" in path for path in new.inputFiles())
+    table.replace(3, frame(spark, [("a", 8), ("b", 9)], table.schema))
+    assert rows_of(table.changed_since(0)[1]) == [("b", 9)]
+
+
 def test_an_unfinished_version_is_invisible_and_a_finished_one_is_final(spark, table):
     before = rows_of(table.read())
     unfinished = frame(spark, [("a", 8, False)], f"{table.schema}, is_removal boolean")
