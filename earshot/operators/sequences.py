song_transitions: read the plays less often to plan their parts

Symptom: The plays were scanned in full three times before the scan that orders them: to count them, to draw the cuts, and to find the sessions of a few busy users.
Evidence: On 4.3M plays the job read 19,775,951 rows, 12.8M of them in those three scans, which yielded 15 cuts.
Fix: One scan stores candidate cuts, which give both the task count and the cuts, and the busy users' ids go to the reader as a filter. Every play is still ordered and counted. repeat_loops, song_flow_rank and next_song_prediction share this step; their cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 785 -> 768 s, shuffle 3.27 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.41 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 520 -> 587 MB; at 6 GB of input CPU 3165 -> 2938 s, shuffle 18.78 -> 18.76 GB, spill 0.00 -> 0.00 GB, read 22.37 -> 14.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 587 -> 621 MB; with hot keys, at 1 GB of input CPU 833 -> 752 s, shuffle 2.86 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.14 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -24,6 +24,10 @@ from earshot.operators.sessions import (
 from earshot.runtime import materialize, task_count, tasks_for
 
 _CUTS_PER_TASK = 8
+# Tasks and cuts are planned on one in this many plays. That decides where a play is sorted, never a result.
+_PLANNING_STRIDE = 100
+# Up to this many busy users are named in a filter, by which a reader can skip the other users' data.
+_MAX_NAMED_USERS = 1000
 _PART = ["user_id", "part"]
 
 
@@ -55,15 +59,27 @@ def _in_part(columns: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*_PART).orderBy("second", *columns)
 
 
-def _cuts(timed: DataFrame, step: Column, gap_sec: int, stride: int) -> DataFrame:
+def _one_in(timed: DataFrame, stride: int) -> DataFrame:
+    return timed.where(F.xxhash64(*timed.columns) % stride == 0)
+
+
+def _of_users(timed: DataFrame, users: DataFrame) -> DataFrame:
+    named = [row.user_id for row in users.head(_MAX_NAMED_USERS + 1)]
+    if len(named) <= _MAX_NAMED_USERS:
+        return timed.where(F.col("user_id").isin(named))
+    return timed.join(F.broadcast(users), "user_id", "left_semi")
+
+
+def _cuts(timed: DataFrame, candidates: DataFrame, step: Column, gap_sec: int, stride: int) -> DataFrame:
     """Return for busy users the last ``step`` of each ``part`` but the final one, with its session.
 
-    One in ``stride`` of all steps is drawn, so users are cut in proportion to their share.
+    One in ``stride`` of all steps is drawn, so users are cut in proportion to their share. They are
+    found among ``candidates``, the steps that a divisor of ``stride`` has drawn.
     """
-    drawn = timed.where(F.xxhash64(*timed.columns) % stride == 0).distinct()
+    drawn = _one_in(candidates, stride).distinct()
     own = drawn.groupBy("user_id").agg(F.sort_array(F.collect_list(step)).alias("steps"))
     cuts = materialize(own.where(F.size("steps") > 1).select("user_id", F.posexplode("steps").alias("part", "step")))
-    busy = timed.join(F.broadcast(cuts.select("user_id")), "user_id", "left_semi")
+    busy = _of_users(timed, cuts.where(F.col("part") == 0).select("user_id"))
     whole_session = Window.partitionBy("user_id", "session_no")
     slots = session_slots(busy, gap_sec, time="second").select(
         "user_id", "slot", "session_no", F.sum("track_count").over(whole_session).alias("session_track_count")
@@ -92,9 +108,11 @@ def _steps(
     """
     timed = plays.select("user_id", epoch_seconds(plays).alias("second"), *columns)
     timed = timed.where(F.col("user_id").isNotNull() & F.col("second").isNotNull())
-    step, play_count = F.struct("second", *columns), timed.count()
-    tasks = max(task_count(plays.sparkSession), tasks_for(play_count))
-    cuts = _cuts(timed, step, gap_sec, play_count // (_CUTS_PER_TASK * tasks) + 1)
+    candidates = materialize(_one_in(timed, _PLANNING_STRIDE))
+    step, candidate_count = F.struct("second", *columns), candidates.count()
+    tasks = max(task_count(plays.sparkSession), tasks_for(candidate_count * _PLANNING_STRIDE))
+    stride = _PLANNING_STRIDE * (candidate_count // (_CUTS_PER_TASK * tasks) + 1)
+    cuts = _cuts(timed, candidates, step, gap_sec, stride)
     cut_lists = F.broadcast(cuts.groupBy("user_id").agg(F.sort_array(F.collect_list("step")).alias("cuts")))
     steps = (
         timed.join(cut_lists, "user_id", "left")

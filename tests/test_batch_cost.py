@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from earshot.incremental.sessions import SessionStore
 from earshot.plans.cleaning import top_songs_after_repair
 from earshot.plans.incremental import merge_feed_into_log, upsert_sessions
+from earshot.plans.sessions import song_transitions
 from earshot.runtime import settings
 from earshot.sources.tables import FEED_SCHEMA
 from earshot.streaming.charts import LongestSessionSongStream
@@ -95,6 +96,21 @@ def test_upserting_sessions_repeats_no_lookup(spark, awkward_dir, tmp_path, scan
     assert most_scans(scanned, "/plays/changes/era=0/version=3/") == 1
 
 
+@pytest.mark.parametrize("user, scans", [("'shared'", 3), ("string(id)", 2)])
+def test_transitions_plan_in_one_scan_and_rescan_only_for_busy_users(
+    spark, tmp_path, scanned, monkeypatch, user, scans
+):
+    plays = spark.range(5000, numPartitions=1).selectExpr(
+        f"{user} AS user_id", "timestamp_seconds(id) AS ts", "'t' AS track_id", "'n' AS track_name"
+    )
+    plays.write.parquet(f"{tmp_path}/plays.parquet")
+    plays.select("user_id").write.parquet(f"{tmp_path}/profiles.parquet")
+    count = type(plays).count
+    monkeypatch.setattr(type(plays), "count", lambda rows: scanned.extend(rows.inputFiles()) or count(rows))
+    song_transitions(spark, str(tmp_path))
+    assert sum("/plays.parquet/" in path for path in scanned) == scans
+
+
 def test_the_repaired_chart_scans_the_plays_twice(spark, awkward_dir, scanned):
     chart = top_songs_after_repair(spark, awkward_dir)
     assert sum(path.endswith("plays.parquet") for path in [*scanned, *chart.inputFiles()]) == 2

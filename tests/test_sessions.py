@@ -123,6 +123,14 @@ def sessions_by_hand(plays, gap):
     return sessions
 
 
+@pytest.fixture(scope="module", autouse=True)
+def cut_few_plays_too():
+    """Plan on every play, so that inputs of a few rows are cut into parts as large ones are."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sequences, "_PLANNING_STRIDE", 1)
+        yield
+
+
 @settings(max_examples=8, deadline=None, derandomize=True)
 @given(PLAYS, st.integers(0, 5))
 def test_slots_give_what_walking_the_plays_gives(spark, plays, gap):
@@ -160,3 +168,14 @@ def test_a_session_counts_once_however_a_busy_user_is_cut(spark, gap):
     runs = [(len(list(run)), len(s)) for s in sessions for _, run in groupby(s, key=lambda p: p[2])]
     loops = sequences.repeat_loops(table, 5, gap, profiles=profiles).select("play_count", "session_track_count")
     assert rows_of(loops) == sorted(run for run in runs if run[0] >= 5)
+
+
+@pytest.mark.parametrize("stride, named_users", [(1, 0), (1, 1000), (10**9, 1000)])
+def test_transitions_of_odd_rows_do_not_depend_on_the_cuts(spark, monkeypatch, stride, named_users):
+    monkeypatch.setattr(sequences, "_PLANNING_STRIDE", stride)
+    monkeypatch.setattr(sequences, "_MAX_NAMED_USERS", named_users)
+    steps = [(0, "a"), (0, "a"), (0, "b"), (1, None), (2, "a"), (3, "b"), (9, "a"), (10, "b"), (None, "a")]
+    plays = [(user, *step) for user in ("u", "", None) for step in steps]
+    table = frame(spark, plays, "user_id string, ts bigint, track_id string")
+    expected = [("a", "a", 2, 2, 0.25), ("a", "b", 6, 4, 0.75), ("b", None, 2, 2, 1.0)]
+    assert rows_of(sequences.track_transitions(table, 1)) == expected
